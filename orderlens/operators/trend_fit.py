@@ -22,7 +22,7 @@ SEASONALITY_PRIOR_SCALE = 10.0
 # Relative to the largest value. Keeps the system solvable when the model can hit every point.
 _MIN_NOISE_SD = 1e-3
 _MAX_ITERATIONS = 300
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-5
 
 # Monthly data can tell only six harmonics apart, and the sine of the sixth is zero in every month.
 _ANGLES = np.outer(np.arange(12), np.arange(1, 7)) * (2 * np.pi / 12)
@@ -73,18 +73,18 @@ def _posterior_mode(
     penalised = np.arange(design.shape[1]) >= changes.start
     prior_sd = np.where(penalised, SEASONALITY_PRIOR_SCALE, 1.0)
     prior_sd[changes] = prior_scale
-    weights = np.zeros(design.shape[1])
-    residuals = np.zeros_like(target)
+    gram, moments = design.T @ design, design.T @ target
+    weights, noise_variance = np.zeros_like(moments), _MIN_NOISE_SD**2
     for _ in range(_MAX_ITERATIONS):
-        noise_variance = max(np.mean(residuals**2), _MIN_NOISE_SD**2)
-        scaled = design * prior_sd
-        smoother = np.linalg.solve(scaled.T @ scaled + np.diag(noise_variance * penalised), scaled.T)
-        previous, weights = weights, prior_sd * (smoother @ target)
-        residuals = target - design @ weights
-        prior_sd[changes] = np.sqrt(prior_scale * np.abs(weights[changes]))
+        fit_term = gram * np.outer(prior_sd, prior_sd)
+        system = fit_term + np.diag(noise_variance * penalised)
+        previous, weights = weights, prior_sd * np.linalg.solve(system, prior_sd * moments)
         if np.abs(weights - previous).max() < _TOLERANCE:
             break
-    return weights, float(np.sum(scaled * smoother.T))
+        residuals = target - design @ weights
+        noise_variance = max(residuals @ residuals / len(target), _MIN_NOISE_SD**2)
+        prior_sd[changes] = np.sqrt(prior_scale * np.abs(weights[changes]))
+    return weights, float(np.trace(np.linalg.solve(system, fit_term)))
 
 
 def _noise_sd(target: np.ndarray, residuals: np.ndarray, used_freedom: float) -> float:

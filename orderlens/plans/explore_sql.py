@@ -13,6 +13,8 @@ SELECT count(*) AS line_count, min(order_date) AS first_order, max(order_date) A
 FROM typed
 """
 
+EDA_REPORT = DATASET_PROFILE
+
 ANNUAL_SUMMARY = f"""
 WITH {TYPED}, years AS (
     SELECT year(order_date)::INT AS yr, count(DISTINCT order_id) AS orders, {half_even(SALES, 0)}::BIGINT AS whole,

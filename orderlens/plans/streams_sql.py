@@ -1,6 +1,7 @@
 """DuckDB statements for what the streaming jobs hold once they have seen a whole table."""
 
 from orderlens.plans.ingest_sql import PARSED
+from orderlens.plans.refresh_sql import KPI_REGIONAL_MART
 from orderlens.plans.shared_sql import CLEANED, DAYS, DELAYED, DELAYED_COUNT, SALES, SHIPPED, TYPED
 
 STREAM_CSV_INGEST = f"""
@@ -17,6 +18,8 @@ SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, product_
 FROM cleaned
 """
 
+STREAM_KPI_REGIONAL = KPI_REGIONAL_MART
+
 STREAM_CUSTOMER_ACTIVITY = f"""
 WITH {TYPED}, buyers AS (
     SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,

@@ -52,10 +52,8 @@ class Versions:
         return self.spark.read.schema(schema).parquet(self.path(number))
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
-        """Publish a table as the next version, or as version ``number`` unless that is complete already."""
-        number = self.next_number() if number is None else number
-        if not self.is_complete(number):
-            rows.write.parquet(self.path(number), mode="overwrite")
+        """Publish a table as version ``number``, by default the next one."""
+        rows.write.parquet(self.path(self.next_number() if number is None else number), mode="overwrite")
 
     def publish(self, save: Callable[[str], None]) -> str:
         """Publish whatever ``save`` writes into the folder that it is given, and return that folder."""

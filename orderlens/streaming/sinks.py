@@ -12,10 +12,11 @@ from orderlens.sources.versions import Versions
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Append a batch to a table as a partition of its own, unless that is complete already."""
-    partition = f"{path}/batch={batch_id}"
-    if not storage.is_complete(rows.sparkSession, partition):
-        rows.write.parquet(partition, mode="overwrite")
+    """Append a batch to a table as a partition of its own, which a replay replaces.
+
+    A replay must not be skipped: a stateful stream commits its state only when the rows are consumed.
+    """
+    rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
 
 
 def read_latest(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
@@ -28,6 +29,8 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, key: str) ->
 def add_to_totals(change: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
     """Add a batch's sums to a small table of running sums, published as one version per batch."""
     totals = Versions(change.sparkSession, path)
+    if totals.is_complete(batch_id):
+        return
     sums = (F.sum(f.name).cast(f.dataType).alias(f.name) for f in change.schema if f.name not in keys)
     totals.write(totals.read(change.schema).unionByName(change).groupBy(*keys).agg(*sums), batch_id)
 

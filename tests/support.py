@@ -1,6 +1,8 @@
 """Builders for small inputs, and the comparison of a DataFrame with a DuckDB statement."""
 
+import contextlib
 import datetime
+import io
 import math
 from decimal import Decimal
 from pathlib import Path
@@ -101,6 +103,19 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_empty_tables(folder: Path) -> str:
+    for name in TABLE_SCHEMAS:
+        deliver(folder, name, [])
+    return str(folder)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
