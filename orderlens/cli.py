@@ -2,31 +2,35 @@
 
 import argparse
 import datetime
+import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from orderlens.plans import cleansing, delay, estimates, explore, forecast, ingest, kpis, quality, refresh, rfm, streams, warehouse
+from orderlens import plans
 from orderlens.session import build_session, output_folder
 from orderlens.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
-_PLAN_MODULES = (refresh, ingest, warehouse, quality, cleansing, kpis, estimates, explore, rfm, forecast, delay, streams)
+
+def _is_job(function: object) -> bool:
+    if not inspect.isfunction(function) or function.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules that take a session and an input location and return a table."""
-    found = {}
-    for module in _PLAN_MODULES:
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame:
-                found[name] = function
-    return found
+    jobs = {}
+    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        members = inspect.getmembers(importlib.import_module(entry.name), _is_job)
+        jobs |= {name: job for name, job in members if job.__module__ == entry.name}
+    return jobs
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -49,9 +53,10 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="job")
     for name, job in commands().items():
         description = inspect.getdoc(job)
-        subcommand = subcommands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        subcommand = subcommands.add_parser(name, help=summary, description=description)
         subcommand.set_defaults(job=job)
-        subcommand.add_argument("--input", required=True, help="a folder of tables, catalog:<database>, or export files")
+        subcommand.add_argument("--input", required=True, help="a folder of tables, catalog:<database>, or files")
         subcommand.add_argument("--output", help="the folder to write to")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -16,9 +16,10 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def clean_text(text: Column | str) -> Column:
-    """The trimmed text, or null if nothing is left."""
-    return null_if_empty(trimmed(text))
+def is_blank(name: str) -> Column:
+    """Whether a text column is null, empty or only white space."""
+    # All such text sorts before "!", so nearly every value is ruled out without being trimmed.
+    return F.isnull(name) | ((F.col(name) < "!") & (trimmed(name) == ""))
 
 
 def caseless(text: Column | str) -> Column:

@@ -1,6 +1,8 @@
 """From the raw export to typed, cleaned and enriched order lines."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from orderlens.functions import rules
 from orderlens.functions.dates import day_first_date, quarter_label
-from orderlens.functions.text import clean_text, null_if_empty, trimmed
+from orderlens.functions.text import is_blank, null_if_empty, trimmed
 from orderlens.schema import DATE_COLUMNS, KEY_COLUMNS, NOT_NULL_COLUMNS
 
 
@@ -17,6 +19,11 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
+def _evaluated_once(value: Column) -> Column:
+    """The same value, but the optimizer cannot copy its costly expression into every later filter on it."""
+    return F.explode(F.array(value))
+
+
 def trim_strings(rows: DataFrame) -> DataFrame:
     """Remove outer ASCII white space from every string column."""
     return rows.withColumns({name: trimmed(name) for name in text_columns(rows)})
@@ -39,10 +46,8 @@ def normalize_segment(rows: DataFrame) -> DataFrame:
 
 def parse_dates(rows: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Turn trimmed day/month/year text into dates. Text that names no calendar day becomes null."""
-    # Exploding a one-element array changes no rows. It keeps the optimizer from copying the parser
-    # into every later filter on the date, which would parse each value several times.
     for name in columns:
-        rows = rows.withColumn(name, F.explode(F.array(day_first_date(name))))
+        rows = rows.withColumn(name, _evaluated_once(day_first_date(name)))
     return rows
 
 
@@ -90,7 +95,7 @@ def revenue_band(lines: DataFrame, medium: int = rules.MEDIUM_REVENUE, high: int
 def typed_lines(raw: DataFrame, *columns: str) -> DataFrame:
     """Every raw row with text trimmed, empty text as null and dates parsed; only ``columns`` if given."""
     rows = raw.select(*columns) if columns else raw
-    return parse_dates(blank_to_null(trim_strings(rows)), [name for name in DATE_COLUMNS if name in rows.columns])
+    return parse_dates(blank_to_null(trim_strings(rows)), _dates_among(rows.columns))
 
 
 def dated_lines(raw: DataFrame, *columns: str) -> DataFrame:
@@ -103,30 +108,42 @@ def shipped_lines(raw: DataFrame, *columns: str) -> DataFrame:
     return with_delivery(typed_lines(raw, *DATE_COLUMNS, *columns).dropna(subset=DATE_COLUMNS))
 
 
+def standardized_lines(raw: DataFrame) -> DataFrame:
+    """``typed_lines`` with a postal code on every row and the segment in title case."""
+    return normalize_segment(fill_postal_code(typed_lines(raw)))
+
+
+def _missing(raw: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    texts = text_columns(raw)
+    return {name: is_blank(name) if name in texts else F.isnull(name) for name in columns}
+
+
+def _dates_among(columns: Sequence[str]) -> list[str]:
+    return [name for name in DATE_COLUMNS if name in columns]
+
+
 def accepted_lines(raw: DataFrame, required: Sequence[str] = KEY_COLUMNS) -> DataFrame:
-    """The cleaned rows that have every ``required`` column. Repeats stay."""
-    return normalize_segment(fill_postal_code(typed_lines(raw).dropna(subset=required)))
+    """The standardized rows that have every ``required`` column. Repeats stay."""
+    # Testing the raw values spares trimming the columns that the caller goes on to drop.
+    complete = raw.where(~reduce(or_, _missing(raw, required).values()))
+    return standardized_lines(complete).dropna(subset=_dates_among(required))
 
 
 def loadable_lines(raw: DataFrame) -> DataFrame:
-    """The cleaned rows that the warehouse takes: nothing but the postal code may be missing."""
+    """The standardized rows that the warehouse takes: nothing but the postal code may be missing."""
     return accepted_lines(raw, NOT_NULL_COLUMNS)
 
 
-def reject_reason(required: Sequence[str]) -> Column:
-    """Why a raw row lacks a ``required`` column, such as ``missing order_id``; null if it lacks none."""
-    missing = [F.when(F.isnull(clean_text(name)), f"missing {name}") for name in required]
-    unreadable = [
-        F.when(F.isnull(day_first_date(trimmed(name))), f"unreadable {name}")
-        for name in required
-        if name in DATE_COLUMNS
-    ]
-    return F.coalesce(*missing, *unreadable)
+def reject_reason(raw: DataFrame, required: Sequence[str]) -> Column:
+    """Why a row of ``raw`` lacks a ``required`` column, such as ``missing order_id``; null if it lacks none."""
+    faults = [(condition, f"missing {name}") for name, condition in _missing(raw, required).items()]
+    faults += [(F.isnull(day_first_date(trimmed(name))), f"unreadable {name}") for name in _dates_among(required)]
+    return reduce(lambda reason, fault: reason.when(*fault), faults[1:], F.when(*faults[0]))
 
 
 def rejected_lines(raw: DataFrame, required: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """The rows that ``accepted_lines`` leaves out, exactly as they arrived, each with its ``reason``."""
-    return raw.withColumn("reason", reject_reason(required)).where(F.isnotnull("reason"))
+    return raw.withColumn("reason", _evaluated_once(reject_reason(raw, required))).where(F.isnotnull("reason"))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:

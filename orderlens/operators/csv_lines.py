@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import csv_text
 from orderlens.functions.numbers import total
-from orderlens.functions.text import null_if_empty, snake_case
-from orderlens.schema import EXPORT_SCHEMA, MONEY
+from orderlens.functions.text import snake_case
+from orderlens.operators.cleansing import standardized_lines
+from orderlens.schema import DATE_COLUMNS, EXPORT_SCHEMA, MONEY, NOT_NULL_COLUMNS
 
 LINE_KEY = ("file_name", "line_no")
 _ORIGIN = (*LINE_KEY, "received_on")
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _is_data() -> Column:
@@ -24,21 +25,17 @@ def _is_well_formed() -> Column:
     return csv_text.is_order_record(F.col("line_text"))
 
 
-def parse_order_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+def _fields_and(lines: DataFrame, *kept: Column | str) -> DataFrame:
+    record = F.from_csv("line_text", EXPORT_SCHEMA.toDDL(), {"escape": '"'})
+    return lines.withColumn("record", record).select(*kept, "record.*")
+
+
+def parse_order_lines(lines: DataFrame) -> DataFrame:
     """The well-formed lines as raw export rows, with their file, line number and arrival date.
 
-    Nothing is trimmed and an empty field is null. With ``strict`` a malformed line fails the job.
+    Nothing is trimmed and an empty field is null.
     """
-    keep = _is_well_formed()
-    if strict:
-        fault = csv_text.order_record_fault(F.col("line_text"))
-        keep = F.when(keep, True).otherwise(F.raise_error(F.format_string("%s, line %d: %s", *LINE_KEY, fault)))
-    records = lines.where(F.when(_is_data(), keep)).withColumn("fields", csv_text.split_record(F.col("line_text")))
-    values = (
-        null_if_empty(csv_text.unquoted(F.get("fields", index))).try_cast(field.dataType).alias(field.name)
-        for index, field in enumerate(EXPORT_SCHEMA)
-    )
-    return records.select(*_ORIGIN, *values)
+    return _fields_and(lines.where(_is_data() & _is_well_formed()), *_ORIGIN)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -47,6 +44,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_data() & ~_is_well_formed()).select(*_ORIGIN, "line_text", reason.alias("reason"))
 
 
+def stage_order_lines(lines: DataFrame) -> DataFrame:
+    """Every data line, parsed and standardized in one pass for a warehouse load.
+
+    A line that is malformed or lacks a required value has a ``reason`` and keeps its ``line_text``.
+    """
+    # Inside a struct, the file name and the text are out of reach of the trimming.
+    raw = _fields_and(lines.where(_is_data()), F.struct(*_ORIGIN, "line_text").alias("origin"))
+    reason = F.when(~_is_well_formed(), csv_text.order_record_fault(F.col("line_text")))
+    for name in NOT_NULL_COLUMNS:
+        reason = reason.when(F.isnull(name), f"no readable {name}" if name in DATE_COLUMNS else f"missing {name}")
+    return (
+        standardized_lines(raw)
+        .select("origin.*", *EXPORT_SCHEMA.names)
+        .withColumn("reason", reason)
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    )
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: its lines, malformed lines and sales, and whether it is accepted, which takes no error."""
     judged = lines.withColumn("well_formed", F.when(_is_data(), _is_well_formed()))

@@ -64,7 +64,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
         active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active_customers"), F.sum("sales").cast("double").alias("sales"))
-        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month")))
+        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
     )
     return cohorts.select(
         "cohort_month",

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from orderlens.errors import DataQualityError
 from orderlens.operators.cleansing import blank_to_null
 from orderlens.operators.features import FEATURES, LABEL, PROFILE, line_counts, with_features
+from orderlens.operators.joins import lookup
 from orderlens.operators.sampling import SEED, balanced_weights
-from orderlens.session import checkpointed, small_table
+from orderlens.session import checkpointed, materialized, small_table
 
 TREES = 200
 TREE_DEPTH = 4
@@ -27,7 +28,7 @@ RISK_CATEGORIES = ("ship_mode", "region", "category")
 RISK_PREDICTORS = (*RISK_CATEGORIES, "order_month")
 
 # A fit runs hundreds of short jobs, so it gets only as many tasks as its rows can keep busy.
-_ROWS_PER_TASK = 20_000
+_ROWS_PER_TASK = 8_000
 # Up to this many codes of a feature, a tree can split between any two of them.
 _MAX_BINS = 256
 
@@ -101,6 +102,7 @@ def fit_boosted_trees(counts: DataFrame, codes: DataFrame, trees: int = TREES) -
         maxDepth=TREE_DEPTH,
         stepSize=LEARNING_RATE,
         maxBins=_MAX_BINS,
+        checkpointInterval=5,
         seed=SEED,
     )
     return DelayModel(estimator.fit(_training_set(_with_vector(_merged(counts), codes), PROFILE)), codes)
@@ -111,6 +113,14 @@ def score_delays(rows: DataFrame, model: DelayModel) -> DataFrame:
     return model.classifier.transform(_with_vector(rows, model.codes)).select(*rows.columns, _probability())
 
 
+def score_by_profile(lines: DataFrame, profiles: DataFrame, model: DelayModel) -> DataFrame:
+    """``score_delays`` for very many lines: each of their ``profiles`` is scored once and looked up."""
+    profile = F.struct(*PROFILE).alias("_profile")
+    scored = score_delays(profiles.select(*PROFILE).distinct(), model)
+    scores = materialized(scored.select(profile, "delay_probability"))
+    return lookup(lines.select("*", profile), {"_profile": scores}, "left").drop("_profile")
+
+
 def odds_ratios(model: DelayModel) -> DataFrame:
     """The factor by which one more unit of each term multiplies a logistic model's odds of a delay."""
     terms = {"intercept": model.classifier.intercept, **dict(zip(FEATURES, model.classifier.coefficients))}

@@ -45,7 +45,8 @@ def annual_summary(lines: DataFrame) -> DataFrame:
         .withColumn("previous", F.lag("sales").over(Window.orderBy("yr")))
     )
     growth = rounded_percent(F.col("sales") - F.col("previous"), "previous", HALF_EVEN)
-    return years.select("yr", "orders", F.col("sales").cast("double"), "customers", growth.alias("yoy_pct")).orderBy("yr")
+    report = years.select("yr", "orders", F.col("sales").cast("double"), "customers", growth.alias("yoy_pct"))
+    return report.orderBy("yr")
 
 
 def monthly_sales_for_year(lines: DataFrame, year: int) -> DataFrame:
@@ -114,35 +115,36 @@ def delivery_histogram(lines: DataFrame, bins: int = 8) -> DataFrame:
     )
 
 
-def delay_overview(lines: DataFrame, dimensions: Sequence[str] = DELAY_DIMENSIONS) -> DataFrame:
-    """Delayed and on-time shipped lines per value of each dimension, and overall as dimension ``all``."""
-    dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in dimensions), F.lit("all"))
-    counts = lines.groupingSets([[], *([name] for name in dimensions)], *dimensions).agg(
-        dimension.alias("dimension"), F.count("*").alias("lines"), F.count_if(is_late()).alias("delayed")
-    )
-    # Grouping sets give no overall row without lines; an empty one is added so that it is always there.
-    overall = small_table(lines.sparkSession, "dimension string", [("all",)])
-    value = F.when(F.col("dimension") == "all", "all").otherwise(F.coalesce(*dimensions))
+def delay_overview(counts: DataFrame, dimensions: Sequence[str] = DELAY_DIMENSIONS) -> DataFrame:
+    """Delayed and on-time lines per value of each dimension, and overall as dimension and value ``all``.
+
+    ``counts`` has the number of shipped ``lines`` by the dimensions and ``is_delayed``.
+    """
+    lines, delayed = total("lines"), total(F.col("lines") * F.col("is_delayed"))
+    # An empty overall row is added, so that the report has one even without lines.
+    overall = small_table(counts.sparkSession, "dimension string, value string", [("all", "all")])
     return (
-        counts.unionByName(overall, allowMissingColumns=True)
-        .groupBy("dimension", value.alias("value"))
+        counts.withColumn("all", F.lit("all"))
+        .unpivot(["is_delayed", "lines"], ["all", *dimensions], "dimension", "value")
+        .dropna(subset=["value"])
+        .unionByName(overall, allowMissingColumns=True)
+        .groupBy("dimension", "value")
         .agg(
-            total("lines").alias("total_lines"),
-            total("delayed").alias("delayed_lines"),
-            (total("lines") - total("delayed")).alias("on_time_lines"),
-            rounded_percent(F.sum("delayed"), F.sum("lines"), HALF_EVEN).alias("delay_rate_pct"),
+            lines.alias("total_lines"),
+            delayed.alias("delayed_lines"),
+            (lines - delayed).alias("on_time_lines"),
+            rounded_percent(delayed, lines, HALF_EVEN).alias("delay_rate_pct"),
         )
-        .dropna(subset=["value"])
     )
 
 
-def delay_rate_by(lines: DataFrame, dimensions: Sequence[str] = ("region", "category")) -> DataFrame:
-    """The delay rate of shipped lines per value of each dimension."""
-    rates = delay_overview(lines, dimensions).where(F.col("dimension") != "all")
+def delay_rate_by(counts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Just the delay rate per value of each dimension."""
+    rates = delay_overview(counts, dimensions).where(F.col("dimension") != "all")
     return rates.select("dimension", "value", "delay_rate_pct")
 
 
-def delay_by_ship_mode(lines: DataFrame) -> DataFrame:
+def delay_by_ship_mode(counts: DataFrame) -> DataFrame:
     """Delayed lines, all shipped lines and the delay rate per ship mode."""
-    modes = delay_overview(lines, ["ship_mode"]).where(F.col("dimension") != "all")
+    modes = delay_overview(counts, ["ship_mode"]).where(F.col("dimension") != "all")
     return modes.select(F.col("value").alias("ship_mode"), "delayed_lines", "total_lines", "delay_rate_pct")

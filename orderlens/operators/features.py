@@ -37,10 +37,10 @@ def label_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str] = TEX
     keys = {f"_{name}_value": name for name in columns}
     keyed = rows.withColumns({key: F.coalesce(name, F.lit(MISSING_LABEL)) for key, name in keys.items()})
     tables = {
-        key: codes.where(F.col("feature") == name).select(F.col("value").alias(key), F.col("code").alias(f"{name}_code"))
+        key: codes.where(F.col("feature") == name).select("value", "code").toDF(key, f"{name}_code")
         for key, name in keys.items()
     }
-    encoded = lookup(keyed, tables, "left", spread_by=rows.columns)
+    encoded = lookup(keyed, tables, "left")
     added = [f"{name}_code" for name in columns]
     return encoded.select(*rows.columns, *added).fillna(UNSEEN_CODE, added)
 

@@ -12,24 +12,18 @@ _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 4
 
 
-def lookup(
-    rows: DataFrame,
-    tables: Mapping[str, DataFrame],
-    how: str = "inner",
-    spread_by: Sequence[str] = ("row_id",),
-) -> DataFrame:
+def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to lookup ``tables``, each given under the name of its unique key column.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is joined by a
-    shuffle in which hot keys are salted with a hash of the ``spread_by`` columns. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    shuffle in which hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     joined = rows
     for key, table in tables.items():
-        if _fits_broadcast(table):
+        if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
         else:
-            joined = _salted_join(joined, table, key, how, spread_by, _hot_keys(rows, key))
+            joined = _salted_join(joined, table, key, how, _hot_keys(rows, key))
     return joined
 
 
@@ -37,11 +31,12 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ())
     """Inner-join ``rows`` to a summary that has one row per ``keys``, or at most one row without keys."""
     if keys:
         return rows.join(summary, list(keys))
-    only_row = summary.select(F.struct(*summary.columns)).scalar()
-    return rows.withColumn("_summary", only_row).where(F.isnotnull("_summary")).select(*rows.columns, "_summary.*")
+    joined = rows.withColumn("_summary", summary.select(F.struct(*summary.columns)).scalar())
+    return joined.where(F.isnotnull("_summary")).select(*rows.columns, "_summary.*")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of a table's size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= threshold
@@ -54,19 +49,21 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     size of the data. The sample only steers how rows are spread, never which rows are joined.
     """
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(F.col(key).alias("_hot_key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("_hot_key").count()
+    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = counts.select("_hot_key", F.ceil(share * pieces).alias("_salts"))
+    salts = counts.select(F.col(key).alias("_hot_key"), F.ceil(share * pieces).alias("_salts"))
     return checkpointed(salts.where(F.col("_salts") > 1))
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: Sequence[str], hot_keys: DataFrame
-) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: DataFrame) -> DataFrame:
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))
-    repeated = with_salts(table).select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    # Salting by input partition also spreads exact copies, which a hash of the row would not, and it
+    # gives a retried task the same salts, which a random number would not.
+    own_salt = F.pmod(F.spark_partition_id(), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = with_salts(rows).select(*rows.columns, own_salt.alias("_salt"))
+    repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")

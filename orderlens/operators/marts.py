@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import ratio, total
 from orderlens.functions.rules import days_to_ship, is_late
+from orderlens.operators.joins import lookup
+from orderlens.session import materialized
 
 REGIONAL_KEYS = ("region", "order_year", "order_quarter")
 DAILY_KEYS = ("order_date", "ship_mode")
@@ -64,10 +66,13 @@ def upsert_daily_sales(mart: DataFrame, stored_facts: DataFrame, new_facts: Data
     its facts rather than added to. That also makes it harmless to apply the same facts twice.
     """
     keys = list(DAILY_KEYS)
-    touched = new_facts.select(keys).distinct()
-    facts = stored_facts.join(touched, keys, "left_semi").unionByName(new_facts.select(*stored_facts.columns))
+    touched = materialized(new_facts.select(keys).distinct())
+    # The plain bound reaches the scan, where it skips the files of older days.
+    recent = stored_facts.where(F.col("order_date") >= touched.agg(F.min("order_date")).scalar())
+    same_days = lookup(recent, {"order_date": touched.select("order_date").distinct()}, "left_semi")
     restated = (
-        daily_sales(facts)
+        daily_sales(same_days.unionByName(new_facts.select(*stored_facts.columns)))
+        .join(touched, keys, "left_semi")
         .join(mart.select(*keys, F.lit("updated").alias("change")), keys, "left")
         .fillna({"change": "inserted"})
     )

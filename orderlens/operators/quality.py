@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from orderlens.errors import DataQualityError
 from orderlens.functions.dates import day_first_date
 from orderlens.functions.numbers import percent, total
-from orderlens.functions.text import trimmed
 from orderlens.operators.cleansing import blank_to_null, parse_dates, text_columns, trim_strings
 from orderlens.operators.joins import lookup
 from orderlens.schema import (
@@ -38,9 +37,11 @@ def require_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cleansing_audit(raw: DataFrame) -> DataFrame:
     """One row that counts what cleansing changes, rejects and removes; a row can count in several columns."""
-    padded = reduce(or_, (F.col(name) != trimmed(name) for name in text_columns(raw)))
+    texts = text_columns(raw)
     rows = (
-        blank_to_null(trim_strings(raw.withColumn("padded", padded)))
+        trim_strings(raw.withColumn("untrimmed", F.struct(*texts)))
+        .withColumn("padded", reduce(or_, (F.col(name) != F.col("untrimmed")[name] for name in texts)))
+        .transform(blank_to_null)
         .withColumns({f"has_{name}": F.isnotnull(name) for name in DATE_COLUMNS})
         .transform(parse_dates)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import total
 from orderlens.functions.text import caseless
 from orderlens.operators.cleansing import dedup_rows, with_delivery
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import fits_broadcast, lookup
 from orderlens.schema import CUSTOMER_ATTRIBUTES, FACT_ATTRIBUTES, PRODUCT_ATTRIBUTES, Star
 from orderlens.session import materialized
 
@@ -47,13 +47,21 @@ def merge_rows(existing: DataFrame, unseen: DataFrame) -> DataFrame:
 
 def facts_with(star: Star, *attributes: str) -> DataFrame:
     """Facts with the named customer and product attributes. Facts that a needed dimension lacks drop out."""
+    missing = [name for name in attributes if name not in star.fact_orders.columns]
     tables = {}
     for key, dimension in (("customer_id", star.dim_customers), ("product_id", star.dim_products)):
-        if wanted := [name for name in attributes if name in dimension.columns]:
+        if wanted := [name for name in missing if name in dimension.columns]:
             tables[key] = dimension.select(key, *wanted)
     return lookup(star.fact_orders, tables)
 
 
+def prejoin_customers(star: Star, *attributes: str) -> Star:
+    """The star for several reports by customer attributes: if their join needs a shuffle, it is done once."""
+    if fits_broadcast(star.dim_customers.select("customer_id", *attributes)):
+        return star
+    return star._replace(fact_orders=materialized(facts_with(star, *attributes)))
+
+
 def _spellings(lines: DataFrame, column: str) -> DataFrame:
     """Each exact spelling of an id with its lines and sales; the least ``precedence`` names a set of ids."""
     return (

@@ -88,8 +88,11 @@ def _posterior_mode(
 
 
 def _noise_sd(target: np.ndarray, residuals: np.ndarray, used_freedom: float) -> float:
-    """The spread of a month around the model; the series' own spread if the fit leaves too little to tell."""
+    """The spread of a new month around the model, which includes the error of the fitted coefficients.
+
+    If the fit leaves too little freedom to tell, the series' own spread stands in.
+    """
     spare_freedom = len(target) - used_freedom
     if spare_freedom < 2:
         return float(np.std(target, ddof=1))
-    return float(np.sqrt(residuals @ residuals / spare_freedom))
+    return float(np.sqrt(residuals @ residuals / spare_freedom * (1 + used_freedom / len(target))))

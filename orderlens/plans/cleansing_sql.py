@@ -1,6 +1,15 @@
 """DuckDB statements for the single cleansing steps."""
 
-from orderlens.plans.shared_sql import DAYS, DELAYED, LEAST_ROW_FIRST, STANDARDISED, TEXT_COLUMNS, TYPED, real_date, trim
+from orderlens.plans.shared_sql import (
+    DAYS,
+    DELAYED,
+    LEAST_ROW_FIRST,
+    STANDARDIZED,
+    TEXT_COLUMNS,
+    TYPED,
+    real_date,
+    trim,
+)
 
 CALENDAR_COLUMNS = """year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
     'Q' || quarter(order_date) AS order_quarter"""
@@ -14,14 +23,14 @@ TRIM_STRINGS = f"SELECT * REPLACE ({_TRIMMED}) FROM raw_order_lines"
 
 BLANK_TO_NULL = f"SELECT * REPLACE ({_NULLED}) FROM raw_order_lines"
 
-FILL_POSTAL_CODE = f"WITH {TYPED}, {STANDARDISED} SELECT row_id, postal_code FROM standardised"
+FILL_POSTAL_CODE = f"WITH {TYPED}, {STANDARDIZED} SELECT row_id, postal_code FROM standardized"
 
 DEDUP_ROWS = f"""
 SELECT * FROM raw_order_lines WHERE row_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY {LEAST_ROW_FIRST}) = 1
 """
 
-NORMALIZE_SEGMENT = f"WITH {TYPED}, {STANDARDISED} SELECT row_id, segment FROM standardised"
+NORMALIZE_SEGMENT = f"WITH {TYPED}, {STANDARDIZED} SELECT row_id, segment FROM standardized"
 
 PARSE_DATES = f"WITH {TYPED} SELECT row_id, order_date, ship_date FROM typed"
 

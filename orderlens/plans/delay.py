@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import clean_text
+from orderlens.functions.text import is_blank
 from orderlens.operators import delay_models, evaluation, features, sampling
 from orderlens.operators.cleansing import dated_lines, delay_flag, shipped_lines
 from orderlens.operators.delay_models import TREES, DelayModel
@@ -21,14 +21,24 @@ from orderlens.sources.csv_files import csv_sink, read_csv_export
 from orderlens.sources.tables import read_export, read_facts, replace_table, replace_tables
 from orderlens.sources.versions import Versions
 
+_SCORED_COLUMNS = ("row_id", "order_id", "customer_name", "ship_mode", "region", "category", "sub_category")
+_UNSHIPPED_COLUMNS = ("row_id", "order_id", "order_date", "ship_mode", "segment", "region", "category", "sub_category")
+
 
 class _Holdout(NamedTuple):
     """Line counts split 80/20 within each class, and the label codes of all lines."""
 
-    train: DataFrame
-    test: DataFrame
+    counts: DataFrame
     codes: DataFrame
 
+    @property
+    def train(self) -> DataFrame:
+        return self.counts.where(F.col("split") == "train")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.counts.where(F.col("split") == "test")
+
 
 def _lines(spark: SparkSession, source: str, *more_columns: str) -> DataFrame:
     return features.with_order_month(shipped_lines(read_export(spark, source), "row_id", *TEXT_FEATURES, *more_columns))
@@ -40,8 +50,7 @@ def _labelled_facts(spark: SparkSession, source: str) -> DataFrame:
 
 def _holdout(lines: DataFrame) -> _Holdout:
     counts = checkpointed(sampling.split_counts(lines, LABEL, PROFILE, draw_by=("row_id", "order_date", "ship_date")))
-    is_test = F.col("split") == "test"
-    return _Holdout(counts.where(~is_test), counts.where(is_test), features.label_codes(counts))
+    return _Holdout(counts, features.label_codes(counts))
 
 
 def _trainers(trees: int) -> dict[str, evaluation.Trainer]:
@@ -98,7 +107,8 @@ def stratified_folds_and_weights(spark: SparkSession, source: str) -> DataFrame:
 
 def baseline_delay_roc(spark: SparkSession, source: str) -> DataFrame:
     """The ROC curve and AUC of looking up past delay rates: the yardstick for the trained models."""
-    scored = evaluation.score_by_delay_rate(_lines(spark, source), ("ship_mode", "region", "sub_category", "order_month"))
+    looked_up_by = ("ship_mode", "region", "sub_category", "order_month")
+    scored = evaluation.score_by_delay_rate(_lines(spark, source), looked_up_by)
     curve = checkpointed(evaluation.roc_curve(scored))
     return curve.withColumn("auc", evaluation.roc_auc(curve).select("auc").scalar()).drop("area")
 
@@ -141,7 +151,9 @@ def delay_classification_report(spark: SparkSession, source: str, *, trees: int
     return evaluation.classification_report(delay_models.score_delays(data.test, model))
 
 
-def delay_boosted_model(spark: SparkSession, source: str, output: str | None = None, *, trees: int = TREES) -> DataFrame:
+def delay_boosted_model(
+    spark: SparkSession, source: str, output: str | None = None, *, trees: int = TREES
+) -> DataFrame:
     """Fit and store the boosted model, and publish its splits and leaf values as ``tree_nodes`` for audit."""
     output = output_folder(spark, source, output)
     data = _holdout(_lines(spark, source))
@@ -152,19 +164,18 @@ def delay_boosted_model(spark: SparkSession, source: str, output: str | None = N
 def score_unshipped_lines(
     spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None, trees: int = TREES
 ) -> DataFrame:
-    """The delay probability of every line that has not shipped yet, so that likely delays are handled first.
+    """Write ``unshipped_lines`` with each one's delay probability, so that likely delays are handled first.
 
     ``model`` is the folder of a stored boosted model. Without it one is trained on all shipped lines and stored.
     """
+    output = output_folder(spark, source, output)
     if model is None:
         counts = checkpointed(features.line_counts(_lines(spark, source)))
-        trained = delay_models.fit_boosted_trees(counts, features.label_codes(counts), trees)
-        model = _store(spark, trained, output_folder(spark, source, output))
-    waiting = read_export(spark, source).where(F.isnull(clean_text("ship_date")))
+        model = _store(spark, delay_models.fit_boosted_trees(counts, features.label_codes(counts), trees), output)
+    waiting = read_export(spark, source).where(is_blank("ship_date"))
     lines = features.with_order_month(dated_lines(waiting, "row_id", "order_id", *TEXT_FEATURES))
-    return delay_models.score_delays(lines, DelayModel.load(spark, model)).select(
-        "row_id", "order_id", "order_date", "ship_mode", "segment", "region", "category", "sub_category", "delay_probability"
-    )
+    scored = delay_models.score_delays(lines, DelayModel.load(spark, model))
+    return replace_table(scored.select(*_UNSHIPPED_COLUMNS, "delay_probability"), output, "unshipped_lines")
 
 
 def delay_prediction(
@@ -181,7 +192,7 @@ def delay_prediction(
     boosted = models["boosted"]
     curves = _curves(data, models)
     reports = {
-        "delay_rates": delay_overview(lines),
+        "delay_rates": delay_overview(data.counts),
         "model_comparison": _comparison(data, curves),
         "roc_curves": _curve_points(curves),
         "feature_importance": delay_models.feature_importance(boosted),
@@ -189,17 +200,8 @@ def delay_prediction(
     }
     if cross_validate:
         reports["cross_validation"] = _cross_validation(lines, trees)
-    scored = delay_models.score_delays(lines, boosted).select(
-        "row_id",
-        "order_id",
-        "customer_name",
-        "ship_mode",
-        "region",
-        "category",
-        "sub_category",
-        "delivery_days",
-        LABEL,
-        "delay_probability",
+    scored = delay_models.score_by_profile(lines, data.counts, boosted).select(
+        *_SCORED_COLUMNS, "delivery_days", LABEL, "delay_probability"
     )
     export, _ = run_together(
         spark, [partial(csv_sink, scored, output, "scored_lines_csv"), partial(replace_tables, spark, reports, output)]

@@ -1,9 +1,12 @@
 """Exploratory reports straight from the raw export. Repeated rows all count, and regions are the line's own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import explore
 from orderlens.operators.cleansing import shipped_lines, typed_lines
+from orderlens.operators.features import line_counts
 from orderlens.schema import DATE_COLUMNS
 from orderlens.session import materialized, output_folder
 from orderlens.sources.tables import read_export, replace_tables
@@ -17,8 +20,8 @@ def _lines(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return typed_lines(read_export(spark, source), *columns)
 
 
-def _shipped(spark: SparkSession, source: str) -> DataFrame:
-    return shipped_lines(read_export(spark, source), *explore.DELAY_DIMENSIONS)
+def _shipped_counts(spark: SparkSession, source: str, dimensions: Sequence[str]) -> DataFrame:
+    return line_counts(shipped_lines(read_export(spark, source), *dimensions), dimensions)
 
 
 def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -63,17 +66,17 @@ def delivery_histogram(spark: SparkSession, source: str, *, bins: int = 8) -> Da
 
 def delay_overview(spark: SparkSession, source: str) -> DataFrame:
     """Delayed and on-time lines overall and by ship mode, region and category."""
-    return explore.delay_overview(_shipped(spark, source))
+    return explore.delay_overview(_shipped_counts(spark, source, explore.DELAY_DIMENSIONS))
 
 
 def delay_by_ship_mode(spark: SparkSession, source: str) -> DataFrame:
     """Delayed lines and the delay rate of each ship mode."""
-    return explore.delay_by_ship_mode(_shipped(spark, source))
+    return explore.delay_by_ship_mode(_shipped_counts(spark, source, ["ship_mode"]))
 
 
-def delay_rate_by(spark: SparkSession, source: str) -> DataFrame:
-    """The delay rate by region and by category."""
-    return explore.delay_rate_by(_shipped(spark, source))
+def delay_rate_by(spark: SparkSession, source: str, *, dimensions: Sequence[str] = ("region", "category")) -> DataFrame:
+    """The delay rate for each value of some text columns, by default region and category."""
+    return explore.delay_rate_by(_shipped_counts(spark, source, dimensions), dimensions)
 
 
 def eda_report(spark: SparkSession, source: str, output: str | None = None, *, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -7,7 +7,8 @@ _DELAY_RATE = half_even(f"100 * {DELAYED_COUNT}", 1, per="count(*)")
 DATASET_PROFILE = f"""
 WITH {TYPED}
 SELECT count(*) AS line_count, min(order_date) AS first_order, max(order_date) AS last_order,
-    count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, count(DISTINCT product_id) AS products,
+    count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+    count(DISTINCT product_id) AS products,
     {half_even(SALES, 2)} AS total_revenue, {half_even("sum(sales)", 2, per="count(sales)")} AS avg_order_line,
     {_DELAY_RATE} AS delay_rate_pct
 FROM typed
@@ -21,7 +22,8 @@ WITH {TYPED}, years AS (
         count(DISTINCT customer_id) AS customers
     FROM typed WHERE order_date IS NOT NULL GROUP BY ALL
 ), compared AS (SELECT *, lag(whole) OVER (ORDER BY yr) AS earlier FROM years)
-SELECT yr, orders, whole::DOUBLE AS sales, customers, {half_even("100 * (whole - earlier)", 1, per="earlier")} AS yoy_pct
+SELECT yr, orders, whole::DOUBLE AS sales, customers,
+    {half_even("100 * (whole - earlier)", 1, per="earlier")} AS yoy_pct
 FROM compared
 """
 
@@ -43,7 +45,8 @@ SALES_BY_REGION = f"WITH {_sales_by('region')} SELECT region, amount::DOUBLE AS
 
 CATEGORY_SHARE = f"""
 WITH {_sales_by("category")}
-SELECT category, amount::DOUBLE AS sales, {half_even("100 * amount", 1, per="sum(amount) OVER ()")} AS share_pct FROM sums
+SELECT category, amount::DOUBLE AS sales, {half_even("100 * amount", 1, per="sum(amount) OVER ()")} AS share_pct
+FROM sums
 """
 
 TOP_SUB_CATEGORIES = f"""
@@ -67,13 +70,16 @@ FROM bins LEFT JOIN waits ON wait >= bin_start AND (wait < bin_end OR bin = 8) G
 _DELAY_COUNTS = f"""count(*) AS total_lines, {DELAYED_COUNT} AS delayed_lines,
     count(*) - {DELAYED_COUNT} AS on_time_lines, {_DELAY_RATE} AS delay_rate_pct"""
 
-DELAY_OVERVIEW = f"""WITH {SHIPPED} SELECT 'all' AS dimension, 'all' AS "value", {_DELAY_COUNTS} FROM shipped""" + "".join(
+_OVERALL_DELAYS = f"""WITH {SHIPPED} SELECT 'all' AS dimension, 'all' AS "value", {_DELAY_COUNTS} FROM shipped"""
+
+DELAY_OVERVIEW = _OVERALL_DELAYS + "".join(
     f" UNION ALL SELECT '{name}', {name}, {_DELAY_COUNTS} FROM shipped WHERE {name} IS NOT NULL GROUP BY {name}"
     for name in ("ship_mode", "region", "category")
 )
 
 DELAY_BY_SHIP_MODE = f"""
-SELECT "value" AS ship_mode, delayed_lines, total_lines, delay_rate_pct FROM ({DELAY_OVERVIEW}) WHERE dimension = 'ship_mode'
+SELECT "value" AS ship_mode, delayed_lines, total_lines, delay_rate_pct
+FROM ({DELAY_OVERVIEW}) WHERE dimension = 'ship_mode'
 """
 
 DELAY_RATE_BY = f"""

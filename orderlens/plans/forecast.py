@@ -79,7 +79,8 @@ def grouped_sales_forecast(
 ) -> DataFrame:
     """Forecast every series on its own and export actuals, fitted values and 80% intervals as CSV."""
     model, monthly = _fitted(spark, source, keys)
-    months = checkpointed(forecast.actual_vs_forecast(model, monthly, keys).select(*keys, "ds", "phase", "y", *_PREDICTION))
+    months = forecast.actual_vs_forecast(model, monthly, keys)
+    months = checkpointed(months.select(*keys, "ds", "phase", "y", *_PREDICTION))
     csv_sink(months, output_folder(spark, source, output), "forecast_csv")
     return months
 
@@ -120,4 +121,5 @@ def forecast_model_parameters(
     ``forecast.forecast_predict`` works from the stored table, so later forecasts need no refit.
     """
     model = forecast.fit_before_holdout(_series(spark, source, keys), keys)
-    return forecast.model_parameters(replace_table(model, output_folder(spark, source, output), "forecast_models"), keys)
+    stored = replace_table(model, output_folder(spark, source, output), "forecast_models")
+    return forecast.model_parameters(stored, keys)

@@ -13,7 +13,8 @@ _SERIES = f"""{TYPED}, sums AS (
 
 MONTHLY_SERIES = f"""
 WITH {TYPED}
-SELECT date_trunc('month', order_date)::DATE AS ds, {SALES}::DOUBLE AS y FROM typed WHERE order_date IS NOT NULL GROUP BY ALL
+SELECT date_trunc('month', order_date)::DATE AS ds, {SALES}::DOUBLE AS y
+FROM typed WHERE order_date IS NOT NULL GROUP BY ALL
 """
 
 MONTHLY_SERIES_SPLIT = f"WITH {_SERIES} SELECT * REPLACE (y::DOUBLE AS y) FROM series"
@@ -29,7 +30,8 @@ FUTURE_CALENDAR = f"""
 WITH {_SERIES}, train AS (SELECT region, sub_category, ds FROM series WHERE NOT is_holdout)
 SELECT * FROM train
 UNION ALL
-SELECT region, sub_category, (max(ds) + to_months(unnest(range(1, 11))::INT))::DATE FROM train GROUP BY region, sub_category
+SELECT region, sub_category, (max(ds) + to_months(unnest(range(1, 11))::INT))::DATE
+FROM train GROUP BY region, sub_category
 """
 
 SEASONAL_BASELINE_ACCURACY = f"""

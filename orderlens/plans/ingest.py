@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.errors import DataQualityError
 from orderlens.operators import csv_lines
 from orderlens.session import output_folder
 from orderlens.sources.csv_files import csv_sink, read_csv_export
@@ -9,10 +10,16 @@ from orderlens.sources.tables import read_csv_lines, read_export, replace_table
 
 
 def csv_scan_typed(spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
-    """Read dropped CSV files with the export's schema. Malformed lines go to ``quarantine``, or fail if strict."""
+    """Read dropped CSV files with the export's schema into ``staged_lines``; malformed lines go to ``quarantine``.
+
+    With ``strict``, any malformed line fails the job before anything is staged.
+    """
+    output = output_folder(spark, source, output)
     lines = read_csv_lines(spark, source)
-    replace_table(csv_lines.malformed_lines(lines), output_folder(spark, source, output), "quarantine")
-    return csv_lines.parse_order_lines(lines, strict).drop("received_on")
+    quarantine = replace_table(csv_lines.malformed_lines(lines), output, "quarantine")
+    if strict and (first := quarantine.orderBy(*csv_lines.LINE_KEY).first()):
+        raise DataQualityError(f"{first.file_name}, line {first.line_no}: {first.reason}")
+    return replace_table(csv_lines.parse_order_lines(lines), output, "staged_lines").drop("received_on")
 
 
 def csv_scan_inferred(spark: SparkSession, source: str) -> DataFrame:

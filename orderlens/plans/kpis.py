@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import customers, drilldowns, kpis
 from orderlens.operators.quality import table_row_counts
+from orderlens.operators.star import prejoin_customers
 from orderlens.session import output_folder
 from orderlens.sources.tables import read_facts, read_star, replace_table, replace_tables
 
@@ -70,25 +71,24 @@ def quarterly_heatmap(spark: SparkSession, source: str) -> DataFrame:
     return kpis.quarterly_heatmap(read_star(spark, source))
 
 
-DASHBOARD_REPORTS = (
-    annual_kpis,
-    monthly_trend,
-    regional_performance,
-    category_breakdown,
-    top_customers,
-    segment_analysis,
-    ship_mode_performance,
-    state_sales,
-    new_vs_returning,
-    ship_mode_by_segment,
-    top_products,
-    quarterly_heatmap,
-)
-
-
 def kpi_report_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the twelve dashboard reports, each as a table of its own, and return their row counts."""
-    reports = {report.__name__: report(spark, source) for report in DASHBOARD_REPORTS}
+    star = read_star(spark, source)
+    with_customers = prejoin_customers(star, "region", "segment", "state")
+    reports = {
+        "annual_kpis": kpis.annual_kpis(star.fact_orders),
+        "monthly_trend": kpis.monthly_trend(star.fact_orders),
+        "regional_performance": kpis.regional_performance(with_customers),
+        "category_breakdown": kpis.category_breakdown(star),
+        "top_customers": customers.top_customers(star),
+        "segment_analysis": kpis.segment_analysis(with_customers),
+        "ship_mode_performance": kpis.ship_mode_performance(star.fact_orders),
+        "state_sales": kpis.state_sales(with_customers),
+        "new_vs_returning": customers.new_vs_returning(star.fact_orders),
+        "ship_mode_by_segment": kpis.ship_mode_by_segment(with_customers),
+        "top_products": kpis.top_products(star),
+        "quarterly_heatmap": kpis.quarterly_heatmap(with_customers),
+    }
     written = replace_tables(spark, reports, output_folder(spark, source, output))
     return table_row_counts(written).withColumnRenamed("table_name", "report")
 

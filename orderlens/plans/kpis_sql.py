@@ -25,7 +25,9 @@ _MEAN_DAYS = half_up("waited", 1, per="lines")
 _LATE_PERCENT = half_up("100 * late", 1, per="lines")
 
 ANNUAL_KPIS = f"""
-WITH years AS (SELECT *, round(amount, 2) AS cents, lag(round(amount, 2)) OVER (ORDER BY yr) AS earlier FROM {_totals(_YEAR)})
+WITH years AS (
+    SELECT *, round(amount, 2) AS cents, lag(round(amount, 2)) OVER (ORDER BY yr) AS earlier FROM {_totals(_YEAR)}
+)
 SELECT yr, order_ids AS total_orders, cents::DOUBLE AS total_sales, customer_ids AS active_customers,
     {half_up("100 * (cents - earlier)", 1, per="earlier")} AS yoy_growth_pct
 FROM years
@@ -157,7 +159,9 @@ POSITIONAL JOIN ({BEST_SUB_CATEGORY}) s (best_sub_category, best_sub_category_sa
 """
 
 COHORT_RETENTION = """
-WITH members AS (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM fact_orders GROUP BY ALL),
+WITH members AS (
+    SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM fact_orders GROUP BY ALL
+),
 sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY ALL)
 SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since,
     count(DISTINCT customer_id) AS active_customers, cohort_size,
@@ -180,7 +184,8 @@ WITH months AS (
         sum(amount) OVER (PARTITION BY category) AS overall
     FROM {_totals(f"category, {_YEAR}, month(order_date)::INT AS mon", _WITH_PRODUCTS)}
 )
-SELECT category, mon AS "month", sum(amount)::DOUBLE AS sales, 12 * sum(amount) / nullif(max(overall), 0) AS seasonal_index,
+SELECT category, mon AS "month", sum(amount)::DOUBLE AS sales,
+    12 * sum(amount) / nullif(max(overall), 0) AS seasonal_index,
     count(*) FILTER (place = 1) AS peak_years
 FROM months GROUP BY ALL
 """
@@ -188,7 +193,8 @@ FROM months GROUP BY ALL
 REVENUE_GROWTH_DRIVERS = f"""
 WITH years AS (SELECT *, amount / order_ids AS worth FROM {_totals(f"region, {_YEAR}", _WITH_CUSTOMERS)})
 SELECT this.region, this.yr, this.amount::DOUBLE AS sales, this.order_ids AS orders, this.worth AS avg_order_value,
-    (this.amount - past.amount)::DOUBLE AS sales_change, (this.order_ids - past.order_ids) * past.worth AS volume_effect,
+    (this.amount - past.amount)::DOUBLE AS sales_change,
+    (this.order_ids - past.order_ids) * past.worth AS volume_effect,
     (this.worth - past.worth) * this.order_ids AS value_effect
 FROM years this LEFT JOIN years past ON past.region = this.region AND past.yr = this.yr - 1
 """

@@ -58,7 +58,7 @@ def dimension_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 def region_attribution_gap(spark: SparkSession, source: str) -> DataFrame:
     """How much revenue changes region when lines are credited to the customer's stored address."""
-    lines = typed_lines(read_export(spark, source), "row_id", "customer_id", "region", "sales")
+    lines = typed_lines(read_export(spark, source), "customer_id", "region", "sales")
     return quality.region_attribution_gap(lines, read_table(spark, source, "dim_customers"))
 
 

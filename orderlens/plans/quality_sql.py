@@ -105,7 +105,8 @@ WITH {TYPED}, recased AS (SELECT * REPLACE ({title_case("segment")} AS segment)
 
 REGION_ATTRIBUTION_GAP = f"""
 WITH {TYPED}, pairs AS (
-    SELECT typed.region AS line_region, dim_customers.region AS customer_region, count(*) AS line_count, {SALES} AS amount
+    SELECT typed.region AS line_region, dim_customers.region AS customer_region, count(*) AS line_count,
+        {SALES} AS amount
     FROM typed LEFT JOIN dim_customers USING (customer_id) GROUP BY ALL
 )
 SELECT line_region, customer_region, line_count, amount::DOUBLE AS total_sales,

@@ -18,7 +18,8 @@ FROM enriched GROUP BY ALL
 
 KPI_CATEGORY_MART = f"""
 WITH {_ENRICHED}
-SELECT category, sub_category, order_year, {SALES}::DOUBLE AS total_sales, count(*) AS line_items, avg(sales) AS avg_sale
+SELECT category, sub_category, order_year, {SALES}::DOUBLE AS total_sales, count(*) AS line_items,
+    avg(sales) AS avg_sale
 FROM enriched GROUP BY ALL
 """
 

@@ -34,7 +34,8 @@ def rfm_segmentation(spark: SparkSession, source: str, output: str | None = None
         "scatter": rfm.rfm_scatter(segments),
     }
     customers = _for_output(segments)
-    run_together(spark, [partial(csv_sink, customers, output, "customers_csv"), partial(replace_tables, spark, tables, output)])
+    export = partial(csv_sink, customers, output, "customers_csv")
+    run_together(spark, [export, partial(replace_tables, spark, tables, output)])
     return customers
 
 

@@ -18,7 +18,8 @@ def _quintile(metric: str, table: str) -> str:
 def _segmented(name: str, lines: str) -> str:
     """The common table expression ``name``, with the customers of ``lines`` scored and segmented."""
     return f"""{name}_metrics AS (
-        SELECT customer_id, customer_name, ((SELECT max(order_date) FROM {lines}) - max(order_date) + 1)::INT AS recency,
+        SELECT customer_id, customer_name,
+            ((SELECT max(order_date) FROM {lines}) - max(order_date) + 1)::INT AS recency,
             count(DISTINCT order_id) AS frequency, {SALES} AS monetary,
             row_number() OVER (ORDER BY count(DISTINCT order_id), customer_id, customer_name) AS place
         FROM {lines} GROUP BY customer_id, customer_name

@@ -64,13 +64,13 @@ DELAYED_COUNT = "count(*) FILTER (ship_date - order_date > 5)"
 SALES = "coalesce(sum(sales), 0)"
 
 TYPED = typed_from("raw_order_lines")
-STANDARDISED = f"""standardised AS (
+STANDARDIZED = f"""standardized AS (
     SELECT * REPLACE (coalesce(postal_code, '00000') AS postal_code, {title_case("segment")} AS segment) FROM typed
 )"""
 LEAST_ROW_FIRST = ", ".join(f"{name} NULLS LAST" for name in EXPORT_COLUMNS)
-CLEANED = f"""{TYPED}, {STANDARDISED}, cleaned AS (
-    SELECT * FROM standardised WHERE {all_present(KEY_COLUMNS)}
+CLEANED = f"""{TYPED}, {STANDARDIZED}, cleaned AS (
+    SELECT * FROM standardized WHERE {all_present(KEY_COLUMNS)}
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY {LEAST_ROW_FIRST}) = 1
 )"""
-LOADABLE = f"{TYPED}, {STANDARDISED}, loadable AS (SELECT * FROM standardised WHERE {all_present(NOT_NULL_COLUMNS)})"
+LOADABLE = f"{TYPED}, {STANDARDIZED}, loadable AS (SELECT * FROM standardized WHERE {all_present(NOT_NULL_COLUMNS)})"
 SHIPPED = f"{TYPED}, shipped AS (SELECT * FROM typed WHERE {all_present(DATE_COLUMNS)})"

@@ -6,7 +6,8 @@ from orderlens.plans.shared_sql import CLEANED, DAYS, DELAYED, DELAYED_COUNT, SA
 
 STREAM_CSV_INGEST = f"""
 WITH {PARSED}
-SELECT received_on, count(*) FILTER (well_formed) AS staged_lines, count(*) FILTER (NOT well_formed) AS quarantined_lines,
+SELECT received_on, count(*) FILTER (well_formed) AS staged_lines,
+    count(*) FILTER (NOT well_formed) AS quarantined_lines,
     {SALES}::DOUBLE AS staged_sales
 FROM parsed GROUP BY ALL
 """

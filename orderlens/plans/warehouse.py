@@ -1,5 +1,6 @@
 """Loading, extending and publishing the star schema."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,17 @@ from pyspark.sql import functions as F
 from orderlens.errors import DataQualityError
 from orderlens.operators import marts, quality, star
 from orderlens.operators.cleansing import loadable_lines, rejected_lines, with_delivery
-from orderlens.operators.csv_lines import LINE_KEY, malformed_lines, parse_order_lines
+from orderlens.operators.csv_lines import LINE_KEY, stage_order_lines
 from orderlens.schema import NOT_NULL_COLUMNS, PRIMARY_KEYS, Star
 from orderlens.session import materialized, output_folder, run_together, small_table
 from orderlens.sources import storage
-from orderlens.sources.database import create_database, create_star_schema, drop_table, jdbc_options, table_sink_overwrite
+from orderlens.sources.database import (
+    create_database,
+    create_star_schema,
+    drop_table,
+    jdbc_options,
+    table_sink_overwrite,
+)
 from orderlens.sources.tables import (
     CATALOG_PREFIX,
     read_csv_lines,
@@ -48,6 +55,41 @@ def fact_orders(spark: SparkSession, source: str) -> DataFrame:
     return star.fact_orders(_loadable(spark, source))
 
 
+def _row_counts(tables: Star) -> dict[str, int]:
+    return dict(quality.table_row_counts(tables._asdict()).collect())
+
+
+def _key_counts(lines: DataFrame) -> dict[str, int]:
+    """The number of distinct keys that the lines hold for each warehouse table."""
+    return lines.agg(*(F.count_distinct(key).alias(name) for name, key in PRIMARY_KEYS.items())).first().asDict()
+
+
+def _require_row_counts(tables: Star, expected: dict[str, int]) -> dict[str, int]:
+    if (counts := _row_counts(tables)) != expected:
+        raise DataQualityError(f"the load left {counts} rows instead of {expected}")
+    return counts
+
+
+def load_star(lines: DataFrame, database: str, first_by: Sequence[str] = ()) -> Star:
+    """Recreate the three tables of a catalog database from loadable lines, verify them, and return them."""
+    spark = lines.sparkSession
+    create_star_schema(spark, database)
+    expected, *_ = run_together(
+        spark,
+        [
+            partial(_key_counts, lines),
+            partial(star.dim_customers(lines).write.insertInto, f"{database}.dim_customers"),
+            partial(star.dim_products(lines).write.insertInto, f"{database}.dim_products"),
+        ],
+    )
+    star.fact_orders(lines, first_by=first_by).write.insertInto(f"{database}.fact_orders")
+
+    loaded = read_star(spark, CATALOG_PREFIX + database)
+    _require_row_counts(loaded, expected)
+    quality.require_no_violations(quality.primary_key_violations(loaded), quality.check_foreign_keys(loaded))
+    return loaded
+
+
 def star_schema_load(
     spark: SparkSession,
     source: str,
@@ -63,34 +105,24 @@ def star_schema_load(
     """
     output = output_folder(spark, source, output)
     database = create_database(spark, f"{output}/warehouse", database)
-    files = read_csv_lines(spark, source)
     staging = f"{database}.staged_order_lines"
     try:
         # Staging comes first, so that unreadable input leaves the present tables alone.
-        staged = table_sink_overwrite(parse_order_lines(files), staging)
-        create_star_schema(spark, database)
-        lines = loadable_lines(staged)
+        staged = table_sink_overwrite(stage_order_lines(read_csv_lines(spark, source)), staging)
+        refused = staged.where(F.isnotnull("reason")).select(*LINE_KEY, "line_text", "reason")
+        lines = staged.where(F.isnull("reason"))
         if caseless_ids:
             lines = star.unify_ids(star.unify_ids(lines, "customer_id"), "product_id")
-        refused = malformed_lines(files).unionByName(rejected_lines(staged, NOT_NULL_COLUMNS), allowMissingColumns=True)
-        received, loadable, rejected, *_ = run_together(
+        loaded, loadable, rejected = run_together(
             spark,
             [
-                files.where(F.col("line_no") != 1).count,
+                partial(load_star, lines, database, first_by=LINE_KEY),
                 lines.count,
                 lambda: replace_table(refused, output, "quarantine").count(),
-                partial(star.dim_customers(lines).write.insertInto, f"{database}.dim_customers"),
-                partial(star.dim_products(lines).write.insertInto, f"{database}.dim_products"),
             ],
         )
-        star.fact_orders(lines, first_by=LINE_KEY).write.insertInto(f"{database}.fact_orders")
     finally:
         drop_table(spark, staging)
-
-    if loadable + rejected != received:
-        raise DataQualityError(f"{received} lines were received, but {loadable} loadable and {rejected} rejected")
-    loaded = read_star(spark, CATALOG_PREFIX + database)
-    quality.require_no_violations(quality.primary_key_violations(loaded), quality.check_foreign_keys(loaded))
     return quality.warehouse_sanity(loaded).select(
         F.col("dim_customers_rows").alias("customers"),
         F.col("dim_products_rows").alias("products"),
@@ -103,10 +135,6 @@ def star_schema_load(
     )
 
 
-def _row_counts(tables: Star) -> dict[str, int]:
-    return dict(quality.table_row_counts(tables._asdict()).collect())
-
-
 def load_increment(raw: DataFrame, warehouse: str) -> DataFrame:
     """Append an export's unseen customers, products and lines to the tables in a folder; report per table.
 
@@ -129,7 +157,7 @@ def load_increment(raw: DataFrame, warehouse: str) -> DataFrame:
             partial(materialized, star.dim_customers(lines, stored.dim_customers)),
             partial(materialized, star.dim_products(lines, stored.dim_products)),
             partial(materialized, star.fact_orders(lines, stored.fact_orders)),
-            lines.agg(*(F.count_distinct(key).alias(name) for name, key in PRIMARY_KEYS.items())).first,
+            partial(_key_counts, lines),
         ],
     )
     new = Star(*unseen)
@@ -146,10 +174,10 @@ def load_increment(raw: DataFrame, warehouse: str) -> DataFrame:
     append("fact_orders")
 
     loaded = read_star(spark, warehouse)
-    after, _ = run_together(
-        spark, [partial(_row_counts, loaded), partial(quality.require_no_violations, quality.primary_key_violations(loaded))]
-    )
-    report = [(name, before[name], inserted[name], offered[name] - inserted[name], after[name]) for name in Star._fields]
+    after = _require_row_counts(loaded, {name: before[name] + inserted[name] for name in Star._fields})
+    quality.require_no_violations(quality.primary_key_violations(loaded))
+    skipped = {name: offered[name] - inserted[name] for name in Star._fields}
+    report = [(name, before[name], inserted[name], skipped[name], after[name]) for name in Star._fields]
     return small_table(spark, _LOAD_REPORT, report)
 
 
@@ -224,7 +252,7 @@ def fact_table_publish(
     if (jdbc := jdbc_options(spark)) is None:
         folder = f"{output_folder(spark, source, output)}/reporting"
         table = f"{create_database(spark, folder, database)}.{table}"
-    published = table_sink_overwrite(with_delivery(read_facts(spark, source)), table, jdbc)
+    published = table_sink_overwrite(with_delivery(read_facts(spark, source)), table, jdbc, split_by="row_id")
     return published.groupBy(F.year("order_date").alias("yr")).agg(
         F.count("*").alias("line_count"),
         F.sum("sales").cast("double").alias("total_sales"),

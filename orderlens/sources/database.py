@@ -7,6 +7,7 @@ to Spark's JDBC source as options: ``url``, ``user``, ``password``, ``driver``,
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.schema import PRIMARY_KEYS, TABLE_SCHEMAS
 
@@ -52,12 +53,20 @@ def create_star_schema(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet", {"table": table})
 
 
-def table_sink_overwrite(rows: DataFrame, table: str, jdbc: dict[str, str] | None = None) -> DataFrame:
-    """Drop and recreate a table with ``rows``, in the catalog or in the ``jdbc`` database, and read it back."""
+def table_sink_overwrite(
+    rows: DataFrame, table: str, jdbc: dict[str, str] | None = None, split_by: str | None = None
+) -> DataFrame:
+    """Drop and recreate a table with ``rows``, in the catalog or in the ``jdbc`` database, and read it back.
+
+    A database table is read back in parallel, by ranges of the numeric column ``split_by``, if that is given.
+    """
     spark = rows.sparkSession
     if jdbc is None:
         rows.write.saveAsTable(table, format="parquet", mode="overwrite")
         return spark.table(table)
     options = jdbc | {"dbtable": table, "truncate": "false"}
     rows.write.format("jdbc").options(**options).mode("overwrite").save()
+    if split_by:
+        least, greatest = rows.agg(F.min(split_by), F.max(split_by)).first()
+        options |= {"partitionColumn": split_by, "lowerBound": least or 0, "upperBound": greatest or 0}
     return spark.read.format("jdbc").options(**options).load()

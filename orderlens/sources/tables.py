@@ -62,8 +62,9 @@ def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_numbered_lines(spark, source)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table, or no rows if nothing has been written yet."""
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The given columns of a Parquet table, or no rows if nothing has been written yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not storage.exists(spark, path):
         return small_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -44,7 +44,7 @@ class Versions:
         """The newest complete version."""
         return next(filter(self.is_complete, self.numbers()), None)
 
-    def read(self, schema: StructType) -> DataFrame:
+    def read(self, schema: StructType | str) -> DataFrame:
         """The current version as a table; no rows if there is none."""
         number = self.current()
         if number is None:

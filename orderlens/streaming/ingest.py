@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from orderlens.functions.numbers import total
 from orderlens.operators.csv_lines import malformed_lines, parse_order_lines
@@ -24,8 +23,8 @@ def csv_ingest_writer(lines: DataFrame, output: str) -> DataStreamWriter:
 
 def read_ingest_summary(spark: SparkSession, output: str) -> DataFrame:
     """Per day of arrival: the lines that were staged and quarantined, and the staged sales."""
-    staged = read_if_present(spark, f"{output}/staged_lines", StructType.fromDDL("received_on date, sales decimal(12,4)"))
-    refused = read_if_present(spark, f"{output}/quarantine", StructType.fromDDL("received_on date, reason string"))
+    staged = read_if_present(spark, f"{output}/staged_lines", "received_on date, sales decimal(12,4)")
+    refused = read_if_present(spark, f"{output}/quarantine", "received_on date, reason string")
     return (
         staged.unionByName(refused, allowMissingColumns=True)
         .groupBy("received_on")

@@ -1,11 +1,12 @@
 """Running figures over the raw order stream, in which repeated rows all count."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from orderlens.functions.dates import month_start, week_start
 from orderlens.functions.numbers import percent, ratio, total
@@ -24,13 +25,27 @@ _WEEKLY_DELAYS = (
 _STAR_SALES = "order_month date, segment string, category string, line_count long, total_sales decimal(22,4)"
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Streaming deduplication has no map-side step and would send all copies of a hot row to one task,
+    so every Arrow batch is thinned to its distinct rows before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+
+
 def customer_activity_writer(raw: DataFrame, output: str) -> DataStreamWriter:
     """Keep each customer's first and last order, distinct orders and spend; append what a batch changes.
 
     State has one small entry per customer and one per order, so no entry grows with a busy customer.
     """
     lines = dated_lines(raw, "customer_id", "order_id", "sales").dropna(subset=["customer_id"])
-    new_orders = lines.select("customer_id", F.col("order_id").alias("new_order")).dropna().dropDuplicates()
+    new_orders = _first_sightings(lines.select("customer_id", F.col("order_id").alias("new_order")).dropna())
     activity = (
         lines.unionByName(new_orders, allowMissingColumns=True)
         .groupBy("customer_id")
@@ -47,7 +62,7 @@ def customer_activity_writer(raw: DataFrame, output: str) -> DataStreamWriter:
 
 def read_customer_activity(spark: SparkSession, output: str) -> DataFrame:
     """Each customer's current figures, with recency and churn status as of the day after the latest order."""
-    customers = read_latest(spark, f"{output}/customer_activity", StructType.fromDDL(_ACTIVITY), "customer_id")
+    customers = read_latest(spark, f"{output}/customer_activity", _ACTIVITY, "customer_id")
     recency = F.datediff(customers.agg(F.max("last_order")).scalar(), "last_order") + 1
     return customers.withColumn("recency", recency).withColumn("churn_status", churn_status(F.col("recency")))
 
@@ -70,7 +85,7 @@ def weekly_delay_writer(raw: DataFrame, output: str) -> DataStreamWriter:
 
 def read_weekly_delays(spark: SparkSession, output: str) -> DataFrame:
     """The weekly delay figures as of the last finished batch."""
-    return Versions(spark, f"{output}/weekly_delays").read(StructType.fromDDL(_WEEKLY_DELAYS))
+    return Versions(spark, f"{output}/weekly_delays").read(_WEEKLY_DELAYS)
 
 
 def star_sales_writer(raw: DataFrame, customers: DataFrame, products: DataFrame, output: str) -> DataStreamWriter:
@@ -84,7 +99,7 @@ def star_sales_writer(raw: DataFrame, customers: DataFrame, products: DataFrame,
     # Joining batch by batch lets large dimensions be salted, which a stream-static join cannot do.
     def add(batch: DataFrame, batch_id: int) -> None:
         change = (
-            lookup(dated_lines(batch, "row_id", *dimensions, "sales"), dimensions, "left")
+            lookup(dated_lines(batch, *dimensions, "sales"), dimensions, "left")
             .withColumn("order_month", month_start("order_date"))
             .groupBy(*keys)
             .agg(F.count("*").alias("line_count"), total("sales").alias("total_sales"))
@@ -96,5 +111,5 @@ def star_sales_writer(raw: DataFrame, customers: DataFrame, products: DataFrame,
 
 def read_star_sales(spark: SparkSession, output: str) -> DataFrame:
     """Monthly sales by segment and category as of the last finished batch."""
-    totals = Versions(spark, f"{output}/star_sales").read(StructType.fromDDL(_STAR_SALES))
+    totals = Versions(spark, f"{output}/star_sales").read(_STAR_SALES)
     return totals.withColumn("total_sales", F.col("total_sales").cast("double"))

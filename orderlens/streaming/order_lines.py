@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from orderlens.operators.cleansing import accepted_lines, calendar_parts, dedup_rows, rejected_lines
+from orderlens.operators.cleansing import calendar_parts, clean_lines, dedup_rows, rejected_lines
 from orderlens.operators.joins import lookup
 from orderlens.operators.marts import REGIONAL_KEYS, regional_figures, regional_totals
 from orderlens.schema import LINE_SCHEMA
@@ -25,6 +25,7 @@ _RANGE_BITS = 26
 _MAX_PARTITIONS = 4096
 
 _STORED_SCHEMA = StructType([*LINE_SCHEMA, StructField("id_range", IntegerType())])
+_MEASURED = ("row_id", "order_id", "order_date", "ship_date", "region", "sales")
 
 
 def _id_range() -> Column:
@@ -36,19 +37,22 @@ def read_order_lines(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/order_lines", LINE_SCHEMA)
 
 
-def _stored_in_ranges_of(arrivals: DataFrame, output: str) -> DataFrame:
-    spark = arrivals.sparkSession
-    path = f"{output}/order_lines"
-    if not storage.exists(spark, path):
-        return small_table(spark, LINE_SCHEMA)
-    ranges = [number for (number,) in arrivals.select(_id_range()).dropna().distinct().collect()]
-    return read_if_present(spark, path, _STORED_SCHEMA).where(F.col("id_range").isin(ranges)).drop("id_range")
+def _stored_in_ranges_of(rows: DataFrame, output: str) -> DataFrame:
+    """The stored lines of the partitions that the ids of ``rows`` fall into."""
+    ranges = [number for (number,) in rows.select(_id_range()).dropna().distinct().collect()]
+    stored = read_if_present(rows.sparkSession, f"{output}/order_lines", _STORED_SCHEMA)
+    return stored.where(F.col("id_range").isin(ranges)).drop("id_range")
 
 
-def _upsert(batch: DataFrame, arrivals: DataFrame, neighbours: DataFrame, batch_id: int, output: str) -> None:
+def _upsert(batch: DataFrame, arrivals: DataFrame, batch_id: int, output: str) -> None:
+    path = f"{output}/order_lines"
     append_batch(rejected_lines(batch), batch_id, f"{output}/quarantine")
-    merged = dedup_rows(neighbours.unionByName(arrivals)).withColumn("id_range", _id_range())
-    replace_partitions(merged, batch_id, f"{output}/order_lines", "id_range")
+    if storage.exists(batch.sparkSession, path):
+        merged = dedup_rows(_stored_in_ranges_of(batch, output).unionByName(arrivals))
+        replace_partitions(merged.withColumn("id_range", _id_range()), batch_id, path, "id_range")
+    else:
+        # Nothing can be lost yet, and a replay merges with whatever part of this write got through.
+        arrivals.withColumn("id_range", _id_range()).write.parquet(path, partitionBy="id_range")
 
 
 def order_lines_writer(raw: DataFrame, output: str) -> DataStreamWriter:
@@ -58,42 +62,41 @@ def order_lines_writer(raw: DataFrame, output: str) -> DataStreamWriter:
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch, accepted_lines(batch), _stored_in_ranges_of(batch, output), batch_id, output)
+        _upsert(batch, clean_lines(batch), batch_id, output)
 
     return checkpointed_writer(raw, output).foreachBatch(upsert)
 
 
 def kpi_regional_writer(raw: DataFrame, output: str) -> DataStreamWriter:
     """Like ``order_lines_writer``, and keep ``kpi_regional`` equal to a rebuild from the line table."""
+    mart = f"{output}/kpi_regional"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialized(accepted_lines(batch))
-        neighbours = _stored_in_ranges_of(batch, output)
+        arrivals = materialized(clean_lines(batch))
         # The mart goes first: its change can be worked out only while the old lines are still in place.
-        if not Versions(batch.sparkSession, f"{output}/kpi_regional").is_complete(batch_id):
-            change = _regional_change(read_order_lines(batch.sparkSession, output), neighbours, arrivals)
-            add_to_totals(change, batch_id, f"{output}/kpi_regional", REGIONAL_KEYS)
-        _upsert(batch, arrivals, neighbours, batch_id, output)
+        if not Versions(batch.sparkSession, mart).is_complete(batch_id):
+            add_to_totals(_regional_change(arrivals, output), batch_id, mart, REGIONAL_KEYS)
+        _upsert(batch, arrivals, batch_id, output)
 
     return checkpointed_writer(raw, output).foreachBatch(update)
 
 
-def _regional_change(stored: DataFrame, neighbours: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _regional_change(arrivals: DataFrame, output: str) -> DataFrame:
     """What the arrivals add to the regional totals, or take from them where a line is replaced.
 
     Totals of disjoint sets of orders add up, distinct order counts included. So the change is the
     difference that the arrivals make to just the orders they concern.
     """
+    stored = read_order_lines(arrivals.sparkSession, output)
     if stored.isEmpty():
-        return regional_totals(calendar_parts(dedup_rows(arrivals)))
-    arriving_ids = arrivals.select("row_id").distinct()
-    versions = materialized(neighbours.join(arriving_ids, "row_id", "left_semi")).unionByName(arrivals)
-    first_quarter = versions.agg(F.trunc(F.min("order_date"), "quarter")).first()[0]
-    orders = materialized(versions.select("order_id").distinct())
-    recent = stored.where(F.col("order_date") >= F.lit(first_quarter))
-    measured = ["row_id", "order_id", "order_date", "ship_date", "region", "sales"]
-    before = materialized(lookup(recent, {"order_id": orders}, "left_semi").select(measured))
-    after = before.join(arriving_ids, "row_id", "left_anti").unionByName(dedup_rows(versions).select(measured))
+        return regional_totals(calendar_parts(arrivals))
+    arriving_ids = arrivals.select("row_id")
+    challenged = materialized(_stored_in_ranges_of(arrivals, output).join(arriving_ids, "row_id", "left_semi"))
+    versions = challenged.unionByName(arrivals)
+    first_quarter = versions.agg(F.trunc(F.min("order_date"), "quarter")).scalar()
+    recent = stored.where(F.col("order_date") >= first_quarter).select(*_MEASURED)
+    before = materialized(lookup(recent, {"order_id": versions.select("order_id").distinct()}, "left_semi"))
+    after = before.join(arriving_ids, "row_id", "left_anti").unionByName(dedup_rows(versions).select(*_MEASURED))
 
     added, removed = regional_totals(calendar_parts(after)), regional_totals(calendar_parts(before))
     negated = {name: -F.col(name) for name in removed.columns if name not in REGIONAL_KEYS}

@@ -3,7 +3,6 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from orderlens.operators.cleansing import dated_lines, delay_flag
 from orderlens.operators.delay_models import RISK_CATEGORIES, fit_risk_model, score_risk
@@ -39,4 +38,4 @@ def delay_scoring_writer(raw: DataFrame, model: PipelineModel, output: str) -> D
 
 def read_scored_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines scored so far."""
-    return read_if_present(spark, f"{output}/scored_lines", StructType.fromDDL(_SCORED_LINES))
+    return read_if_present(spark, f"{output}/scored_lines", _SCORED_LINES)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.sources import storage
 from orderlens.sources.tables import read_if_present
@@ -19,10 +18,10 @@ def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
     rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
     """The newest row of each key in a table of updates written by ``append_batch``."""
-    updates = read_if_present(spark, path, StructType([*schema, StructField("batch", LongType())]))
-    values = F.struct(*(name for name in schema.names if name != key))
+    updates = read_if_present(spark, path, f"{schema}, batch long")
+    values = F.struct(*updates.drop(key, "batch").columns)
     return updates.groupBy(key).agg(F.max_by(values, "batch").alias("latest")).select(key, "latest.*")
 
 

@@ -14,7 +14,7 @@ _PRODUCT_IDS = ["P1"] * 6 + [f"P{number}" for number in range(2, 15)]
 _REGIONS = ["West", "East", "east", "nan", "all"]
 _MODES = ["Standard Class", "Standard Class", "Same Day", "Standard Class Signed Parcel"]
 _AMOUNTS = ["0", "0.5", "1.005", "2.5", "-2.5", "199.9999", "200", "1000", "99999999.9999", "-41.125"]
-_BAD_DATES = ["31/02/2017", "29/2/2018", "2017-03-08", "8/3/17", "12/25/2017", "pending", "1/1/0000", "1/1/20170", "١/1/2017"]
+_BAD_DATES = "31/02/2017 29/2/2018 2017-03-08 8/3/17 12/25/2017 pending 1/1/0000 1/1/20170 \u0661/1/2017".split()
 _PRODUCT_NAMES = ["Tape", 'Tape, 1" x 2", clear', "Left\\Right\\", "two\nlines", '"', "x" * 2500]
 
 
@@ -31,7 +31,7 @@ def _raw_lines(draw: random.Random) -> list[dict]:
             return value
         if name.endswith("_date") and chance > 0.05:
             return draw.choice(_BAD_DATES)
-        return draw.choice(["", " \t", f" {value}", f"{value}\r\n", f"\v{value}\f", f"\t{value} ", f"{value} "])
+        return draw.choice(["", " \t", f" {value}", f"{value}\r\n", f"\v{value}\f", f"\t{value} ", f"{value}\N{NBSP}"])
 
     lines = []
     for _ in range(600):
@@ -98,7 +98,11 @@ def _csv_lines() -> list[dict]:
         *csv_file("b.csv", well_formed),
         *csv_file("a.csv", [*malformed, csv_record(row_id=2, sales=7)], "2018-01-02"),
         *csv_file("header_only.csv", [], "2018-01-03"),
-        *csv_file("other.csv", ["1,2.5,,x", "-2,3,,4", "too,few"], header='﻿"Row ID", Net (€),Empty,Sub-Category'),
+        *csv_file(
+            "other.csv",
+            ["1,2.5,,x", "-2,3,,4", "too,few"],
+            header='\N{BYTE ORDER MARK}"Row ID", Net (€),Empty,Sub-Category',
+        ),
         *csv_file("broken_header.csv", ["1,2"], header='a,"b'),
     ]
 

@@ -42,7 +42,8 @@ def customer(customer_id: str = "C1", **changes) -> dict:
 
 
 def product(product_id: str = "P1", **changes) -> dict:
-    return {"product_id": product_id, "product_name": "Tape", "category": "Office", "sub_category": "Adhesives"} | changes
+    attributes = {"product_name": "Tape", "category": "Office", "sub_category": "Adhesives"}
+    return {"product_id": product_id} | attributes | changes
 
 
 def raw_line(row_id: int | None = 1, sales=10, **changes) -> dict:

@@ -10,16 +10,17 @@ from tests.support import day, export, plan_of, raw_line, rows_of
 
 
 def test_trimming_removes_ascii_white_space_only(spark):
-    texts = small_table(spark, "text string", zip([" \t\n\v\f\ra b\r\n", " a ", "  ", None]))
+    texts = small_table(spark, "text string", zip([" \t\n\v\f\ra b\r\n", "\N{NBSP}a\N{NBSP}", "  ", None]))
     trimmed = cleansing.trim_strings(texts)
-    assert rows_of(trimmed) == [("a b",), (" a ",), ("",), (None,)]
+    assert rows_of(trimmed) == [("a b",), ("\N{NBSP}a\N{NBSP}",), ("",), (None,)]
     assert rows_of(cleansing.blank_to_null(trimmed))[2] == (None,)
 
 
 def test_only_real_day_first_dates_parse(spark):
     real = {"8/11/2017": day("2017-11-08"), "08/11/2017": day("2017-11-08"), "29/2/2016": day("2016-02-29")}
     unreal = ["31/02/2017", "29/2/2100", "0/1/2017", "1/13/2017", "2017-11-08", "2017", "8/11/17", "8/11/2017 9:00"]
-    texts = small_table(spark, "text string, order_date string", [(text, text) for text in [*real, *unreal, "1/1/2017\n"]])
+    pairs = [(text, text) for text in [*real, *unreal, "1/1/2017\n"]]
+    texts = small_table(spark, "text string, order_date string", pairs)
     parsed = dict(rows_of(cleansing.parse_dates(texts, ["order_date"])))
     assert {text: date for text, date in parsed.items() if date} == real
 
@@ -59,7 +60,8 @@ def test_copies_of_a_line_are_dropped_before_the_shuffle(spark):
 
 
 def test_rejected_rows_keep_their_values_and_get_a_reason(spark):
-    raw = export(spark, raw_line(None), raw_line(2, customer_id=" "), raw_line(3, order_date=" soon"), raw_line(4, city=""))
+    rejects = [raw_line(None), raw_line(2, customer_id=" "), raw_line(3, order_date=" soon")]
+    raw = export(spark, *rejects, raw_line(4, city=""))
     assert rows_of(cleansing.rejected_lines(raw), "row_id", "order_date", "reason") == [
         (None, "01/03/2017", "missing row_id"),
         (2, "01/03/2017", "missing customer_id"),

@@ -18,7 +18,7 @@ def test_the_refresh_runs_on_a_csv_file(spark, tmp_path):
 
 
 def test_a_report_takes_options_and_is_written_under_its_name(spark, awkward_tables, tmp_path):
-    arguments = ["top_customers", "--input", awkward_tables, "--output", str(tmp_path), "--n", "2", "--as-of", "2030-01-01"]
+    arguments = ["top_customers", "--input", awkward_tables, "--output", str(tmp_path), "--n=2", "--as-of=2030-01-01"]
     assert cli.main(arguments) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/top_customers"), "churn_status") == [("Churn Risk",)] * 2
 

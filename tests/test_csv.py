@@ -4,15 +4,14 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
-from orderlens.operators import csv_lines
+from orderlens.errors import DataQualityError
 from orderlens.plans import ingest
 from orderlens.schema import EXPORT_COLUMNS
 from orderlens.session import small_table
 from orderlens.sources import csv_files
 from orderlens.sources.tables import read_export
-from tests.support import assert_same_rows, csv_file, csv_record, deliver, raw_line, rows_of, table
+from tests.support import assert_same_rows, csv_file, csv_record, deliver, raw_line, rows_of
 
 
 def _drop(folder: Path, name: str, lines: list[str], ending: str = "\n", start: str = "") -> str:
@@ -49,14 +48,15 @@ def test_malformed_lines_are_quarantined_with_their_fault(spark, tmp_path):
     assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "line_text", "reason")) == faults
 
 
-def test_strict_parsing_names_the_bad_line(spark):
-    lines = table(spark, "order_csv_lines", csv_file("a.csv", [csv_record(), "1,2"]))
-    with pytest.raises(PySparkException, match="a.csv, line 3: wrong number of fields"):
-        csv_lines.parse_order_lines(lines, strict=True).count()
+def test_strict_parsing_names_the_first_bad_line(spark, tmp_path):
+    source = deliver(tmp_path, "order_csv_lines", csv_file("a.csv", [csv_record(), "1,2", ""]))
+    with pytest.raises(DataQualityError, match="a.csv, line 3: wrong number of fields"):
+        ingest.csv_scan_typed(spark, source, strict=True)
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    texts = [*_tricky_texts('a",\\ \t\n\r'), "05401", "\U0001f600", "#note", "null", "﻿", "x" * 50_000, None]
+    oddities = ["05401", "\U0001f600", "#note", "null", "\N{BYTE ORDER MARK}", "x" * 50_000, None]
+    texts = [*_tricky_texts('a",\\ \t\n\r'), *oddities]
     rows = small_table(spark, "first string, id int, last string", [(text, i, text) for i, text in enumerate(texts)])
     path = csv_files.csv_sink(rows, str(tmp_path), "texts")
     expected = [(text or None, i, text or None) for i, text in enumerate(texts)]
@@ -65,7 +65,8 @@ def test_any_text_survives_an_export(spark, tmp_path):
     by_other_tool = []
     for part in Path(path).glob("*.csv"):
         with open(part, newline="", encoding="utf-8") as file:
-            by_other_tool += [(row["first"] or None, int(row["id"]), row["last"] or None) for row in csv.DictReader(file)]
+            _, *records = csv.reader(file)
+        by_other_tool += [(first or None, int(number), last or None) for first, number, last in records]
     assert_same_rows(by_other_tool, expected)
 
 
@@ -79,7 +80,7 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_the_export_can_be_csv_files(spark, tmp_path, ending):
     record = csv_record(product_name='"Tape, 1"" x 2""\nclear"', city=" padded ", sales="1.5")
-    raw = read_export(spark, _drop(tmp_path, "a.csv", [record], ending, start="﻿"))
+    raw = read_export(spark, _drop(tmp_path, "a.csv", [record], ending, start="\N{BYTE ORDER MARK}"))
     assert rows_of(raw, "product_name", "city", "postal_code", "sales") == [
         ('Tape, 1" x 2"\nclear', " padded ", "05401", Decimal("1.5"))
     ]
@@ -100,6 +101,6 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     configure("spark.sql.files.maxPartitionBytes", "700")
     _drop(tmp_path, "short.csv", ["2", "", "4"])
     lines = csv_files.read_numbered_lines(spark, _drop(tmp_path, "long.csv", [str(n) for n in range(2, 1001)]))
-    numbered = [(Path(name).name, number, text) for name, number, text in rows_of(lines.drop("received_on")) if number > 1]
+    numbered = [(Path(name).name, number, text) for name, number, _, text in rows_of(lines) if number > 1]
     expected = [("long.csv", n, str(n)) for n in range(2, 1001)]
     assert sorted(numbered) == [*expected, ("short.csv", 2, "2"), ("short.csv", 3, ""), ("short.csv", 4, "4")]

@@ -91,7 +91,8 @@ def test_the_prediction_job_beats_a_lookup_and_writes_its_reports(spark, sample_
 
 
 def test_published_trees_reproduce_the_models_probabilities(spark, awkward_tables, tmp_path):
-    nodes = {(row.tree, row.node): row for row in delay.delay_boosted_model(spark, awkward_tables, str(tmp_path), trees=4).collect()}
+    published = delay.delay_boosted_model(spark, awkward_tables, str(tmp_path), trees=4)
+    nodes = {(row.tree, row.node): row for row in published.collect()}
     model = delay_models.DelayModel.load(spark, str(next(tmp_path.glob("delay_model/version=*"))))
     lines = features.with_order_month(shipped_lines(read_export(spark, awkward_tables), *features.TEXT_FEATURES))
 
@@ -123,7 +124,8 @@ def test_unshipped_lines_are_scored_by_a_stored_model_whatever_their_values(spar
         raw_line(1005, ship_date=None, order_date="soon"),
     ]
     source = deliver(tmp_path / "in", "raw_order_lines", _history(lambda n: n % 2 == 0) + waiting)
-    scores = sorted(rows_of(delay.score_unshipped_lines(spark, source, str(tmp_path), trees=3), "row_id", "delay_probability"))
+    trained = delay.score_unshipped_lines(spark, source, str(tmp_path), trees=3)
+    scores = sorted(rows_of(trained, "row_id", "delay_probability"))
     assert [row_id for row_id, _ in scores] == [1001, 1001, 1002, 1003]
     assert scores[0][1] == scores[1][1] > 0.5 > scores[2][1] and 0 < scores[3][1] < 1
 
@@ -136,4 +138,5 @@ def test_each_fold_is_scored_by_a_model_that_has_not_seen_it(spark, tmp_path):
     # In the first fifth of the lines the rule is reversed, so a model that learnt from the rest gets it all wrong.
     source = deliver(tmp_path, "raw_order_lines", _history(lambda n: n % 2 == (n < 100)))
     folds = sorted(rows_of(delay.delay_cross_validation(spark, source, trees=2)))
-    assert folds == [(model, fold, 100, float(fold > 1), 0.8) for model in ("boosted", "logistic") for fold in range(1, 6)]
+    models = ("boosted", "logistic")
+    assert folds == [(model, fold, 100, float(fold > 1), 0.8) for model in models for fold in range(1, 6)]

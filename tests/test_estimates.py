@@ -15,10 +15,11 @@ def test_distinct_counts_are_close_for_months_years_and_overall(spark, request,
     exact = connect(folder).sql(
         """SELECT period, count(*), sum(sales)::DOUBLE, count(DISTINCT order_id), count(DISTINCT customer_id),
             count(DISTINCT product_id)
-        FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), year(order_date)::TEXT, 'all']) AS period FROM fact_orders)
+        FROM fact_orders, unnest([strftime(order_date, '%Y-%m'), year(order_date)::TEXT, 'all']) periods (period)
         GROUP BY period ORDER BY period"""
     )
-    for estimated, true in zip(sorted(rows_of(estimates.approx_distinct_kpis(spark, folder))), exact.fetchall(), strict=True):
+    periods = sorted(rows_of(estimates.approx_distinct_kpis(spark, folder)))
+    for estimated, true in zip(periods, exact.fetchall(), strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2] == pytest.approx(true[2], rel=1e-12)
         assert estimated[3:] == pytest.approx(true[3:], rel=0.03, abs=1)

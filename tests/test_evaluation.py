@@ -19,7 +19,11 @@ def test_tied_scores_make_one_point_and_count_half(spark):
 def test_auc_equals_the_share_of_correctly_ordered_pairs(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw = random.Random(3)
-    rows = [(name, label, round(draw.random() + label / 4, 2), draw.randint(1, 9)) for name in "ab" for label in (0, 1) * 150]
+    rows = [
+        (name, label, round(draw.random() + label / 4, 2), draw.randint(1, 9))
+        for name in "ab"
+        for label in (0, 1) * 150
+    ]
 
     def by_pairs(model: str) -> float:
         late, on_time = ([row[2:] for row in rows if row[:2] == (model, label)] for label in (1, 0))

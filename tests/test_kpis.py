@@ -36,7 +36,8 @@ def test_kpis_round_ties_away_from_zero_and_exploration_to_even(spark, amount, h
 
 
 def test_a_tie_that_a_double_cannot_hold_still_rounds_up(spark):
-    assert kpis.executive_snapshot(_facts(spark, fact(1, sales=1), fact(2, sales="1.01"))).first().avg_order_value == 1.01
+    facts = _facts(spark, fact(1, sales=1), fact(2, sales="1.01"))
+    assert kpis.executive_snapshot(facts).first().avg_order_value == 1.01
 
 
 def test_churn_status_changes_after_180_and_365_idle_days(spark):
@@ -81,7 +82,7 @@ def test_reports_come_sorted(spark, awkward_tables, report, order):
     assert len(rows) > 1 and rows == sorted(rows, key=order)
 
 
-def test_exporting_again_replaces_the_reports(spark, sample_tables, awkward_tables, tmp_path):
+def test_exporting_again_replaces_the_reports(spark, sample_tables, awkward_tables, tmp_path, without_broadcast):
     kpi_plans.kpi_report_export(spark, sample_tables, str(tmp_path))
     kpi_plans.kpi_report_export(spark, awkward_tables, str(tmp_path))
     assert len(list(tmp_path.iterdir())) == 12

@@ -26,7 +26,8 @@ def _rows(count: int) -> list[tuple]:
 
 def test_positions_run_on_across_blocks_and_restart_per_group(spark, many_blocks):
     rows = _rows(2000)
-    ranked = ranking.with_position(small_table(spark, "team string, score int, id int", rows), [F.desc("score"), "id"], ["team"])
+    players = small_table(spark, "team string, score int, id int", rows)
+    ranked = ranking.with_position(players, [F.desc("score"), "id"], by=["team"])
     expected = []
     for team in "ab":
         members = sorted((row for row in rows if row[0] == team), key=lambda row: (-row[1], row[2]))
@@ -69,12 +70,20 @@ def test_rank_scores_equal_pandas_bins_of_ordinal_ranks(spark, many_blocks, coun
 def test_every_pair_of_scores_has_its_segment(spark):
     # Rows are recency scores 1 to 5 and columns frequency scores 1 to 5.
     grid = ["XPAAA", "PPAAA", "PPLLL", "RRLCC", "RRLCC"]
-    names = {"X": "Lost", "P": "Potential Loyalists", "A": "At Risk", "L": "Loyal Customers", "R": "Recent Customers", "C": "Champions"}
+    names = {
+        "C": "Champions",
+        "L": "Loyal Customers",
+        "R": "Recent Customers",
+        "P": "Potential Loyalists",
+        "A": "At Risk",
+        "X": "Lost",
+    }
     pairs = small_table(spark, "r int, f int", [(r, f) for r in range(1, 6) for f in range(1, 6)])
     assert rows_of(pairs.select(rfm_segment(F.col("r"), F.col("f")))) == [(names[code],) for code in "".join(grid)]
 
 
 def test_recency_counts_to_the_day_after_the_latest_order_or_to_a_given_day(spark):
-    lines = typed_lines(export(spark, raw_line(order_date="1/3/2017"), raw_line(order_date="4/3/2017", customer_id="C2")))
+    raw = export(spark, raw_line(order_date="1/3/2017"), raw_line(order_date="4/3/2017", customer_id="C2"))
+    lines = typed_lines(raw)
     assert sorted(rows_of(rfm.rfm_metrics(lines), "recency")) == [(1,), (4,)]
     assert sorted(rows_of(rfm.rfm_metrics(lines, day("2017-03-14")), "recency")) == [(10,), (13,)]

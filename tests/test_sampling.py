@@ -70,6 +70,7 @@ def test_split_counts_stay_exact_with_copies(rows_with_copies, draw_by):
 
 
 def test_balanced_weights_give_each_class_half(spark):
-    assert set(rows_of(sampling.balanced_weights(_classes(spark, 80, 20), "label"), "label", "weight")) == {(0, 0.625), (1, 2.5)}
+    weighted = sampling.balanced_weights(_classes(spark, 80, 20), "label")
+    assert set(rows_of(weighted, "label", "weight")) == {(0, 0.625), (1, 2.5)}
     counts = small_table(spark, "label int, lines int", [(0, 60), (0, 20), (1, 20)])
     assert sorted(rows_of(sampling.balanced_weights(counts, "label", "lines"), "weight")) == [(12.5,), (37.5,), (50.0,)]

@@ -12,11 +12,13 @@ from tests.support import assert_same_rows, plan_of, rows_of
 
 def _skewed(spark, hot_key: str):
     key = F.when(F.col("id") % 3 == 0, F.expr(hot_key)).otherwise(F.col("id") % 1000)
-    rows = spark.range(30_000).select(F.col("id").alias("row_id"), key.alias("key"))
+    rows = spark.range(30_000, numPartitions=64).select(F.col("id").alias("row_id"), key.alias("key"))
     return rows, spark.range(900).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
 
 
-@pytest.mark.parametrize(("how", "hot_key"), [("inner", "7"), ("left", "null"), ("left_semi", "7"), ("left_anti", "950")])
+@pytest.mark.parametrize(
+    ("how", "hot_key"), [("inner", "7"), ("left", "null"), ("left_semi", "7"), ("left_anti", "950")]
+)
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, without_broadcast, how, hot_key):
     rows, table = _skewed(spark, hot_key)
     assert_same_rows(rows_of(lookup(rows, {"key": table}, how)), rows_of(rows.join(table, "key", how)))
@@ -54,7 +56,13 @@ def test_reports_read_only_the_columns_they_need(spark, awkward_tables, report,
 
 @pytest.mark.parametrize(
     "report",
-    [kpis.executive_summary, kpis.top_customers, quality.warehouse_sanity, explore.delivery_histogram, delay.baseline_delay_roc],
+    [
+        kpis.executive_summary,
+        kpis.top_customers,
+        quality.warehouse_sanity,
+        explore.delivery_histogram,
+        delay.baseline_delay_roc,
+    ],
 )
 def test_overall_figures_are_attached_without_cross_joins_or_python(spark, awkward_tables, report):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(report(spark, awkward_tables)))

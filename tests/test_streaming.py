@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlens.plans import streams, streams_sql
-from orderlens.plans.shared_sql import TYPED
+from orderlens.plans.shared_sql import DELAYED, TYPED
 from orderlens.sources import storage
 from orderlens.streaming import monitors, order_lines
 from orderlens.streaming.runner import read_table_stream, run_until_caught_up
@@ -121,6 +121,7 @@ def test_every_line_is_scored_once_and_by_the_same_model_after_a_restart(spark,
 
 
 def test_streamed_probabilities_follow_each_ship_modes_delay_rate(spark, sample_tables):
-    means = dict(rows_of(streams.stream_delay_scoring(spark, sample_tables).groupBy("ship_mode").avg("delay_probability")))
-    rates = connect(sample_tables).sql("SELECT ship_mode, avg((ship_date - order_date > 5)::INT) FROM fact_orders GROUP BY 1")
+    scored = streams.stream_delay_scoring(spark, sample_tables)
+    means = dict(rows_of(scored.groupBy("ship_mode").avg("delay_probability")))
+    rates = connect(sample_tables).sql(f"SELECT ship_mode, avg({DELAYED}) FROM fact_orders GROUP BY ship_mode")
     assert all(means[mode] == pytest.approx(rate, abs=0.03) for mode, rate in rates.fetchall())

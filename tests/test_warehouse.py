@@ -52,10 +52,12 @@ def test_a_full_load_replaces_the_tables_and_leaves_no_staging(spark, tmp_path,
         *csv_file("b.csv", [csv_record(row_id=2, sales=1), csv_record(row_id=1, region="East", postal_code="")]),
         *csv_file("a.csv", [csv_record(row_id=2, sales=50, ship_date="9/3/2017"), "cut off", csv_record(city=" ")]),
     ]
-    totals = warehouse.star_schema_load(spark, deliver(tmp_path / "new", "order_csv_lines", files), output, database="full_load")
+    new = deliver(tmp_path / "new", "order_csv_lines", files)
+    totals = warehouse.star_schema_load(spark, new, output, database="full_load")
 
     assert rows_of(totals) == [(1, 1, 2, day("2017-03-01"), day("2017-03-01"), 60.0, 2, 1)]
-    assert {table.name for table in spark.catalog.listTables("full_load")} == {"dim_customers", "dim_products", "fact_orders"}
+    tables = sorted(table.name for table in spark.catalog.listTables("full_load"))
+    assert tables == ["dim_customers", "dim_products", "fact_orders"]
     assert rows_of(spark.table("full_load.dim_customers"), "region", "postal_code") == [("East", "00000")]
     facts = spark.table("full_load.fact_orders").orderBy("row_id")
     assert rows_of(facts, "delivery_days", "is_delayed") == [(3, 0), (8, 1)]
@@ -101,7 +103,9 @@ def test_a_load_that_stopped_after_the_dimensions_is_completed_by_a_rerun(spark,
     assert rows_of(report, "rows_inserted", "rows_after") == [(0, 2), (0, 2), (2, 3)]
 
 
-@pytest.mark.parametrize("merge", [warehouse.dim_customers_merge, warehouse.dim_products_merge, warehouse.fact_orders_merge])
+@pytest.mark.parametrize(
+    "merge", [warehouse.dim_customers_merge, warehouse.dim_products_merge, warehouse.fact_orders_merge]
+)
 def test_merging_the_same_export_again_changes_nothing(spark, source, tmp_path, merge):
     once = merge(spark, source, str(tmp_path / "merged"))
     twice = merge(spark, deliver(tmp_path / "merged", "raw_order_lines", _EXPORT))
@@ -111,7 +115,8 @@ def test_merging_the_same_export_again_changes_nothing(spark, source, tmp_path,
 
 def test_the_daily_mart_counts_an_order_once_however_often_its_lines_are_applied(spark, source, output):
     first = warehouse.daily_sales_mart_upsert(spark, source, output).orderBy("order_date")
-    assert rows_of(first, "orders", "line_count", "total_sales", "change") == [(1, 2, 15.1234, "updated"), (1, 1, 7, "inserted")]
+    figures = rows_of(first, "orders", "line_count", "total_sales", "change")
+    assert figures == [(1, 2, 15.1234, "updated"), (1, 1, 7, "inserted")]
     again = warehouse.daily_sales_mart_upsert(spark, source, output)
     assert_same_rows(rows_of(again.drop("change")), rows_of(first.drop("change")))
 
