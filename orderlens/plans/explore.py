@@ -86,7 +86,7 @@ def eda_report(spark: SparkSession, source: str, output: str | None = None, *, y
     tables = {
         "dataset_profile": explore.dataset_profile(dated),
         "annual_summary": explore.annual_summary(dated),
-        "monthly_sales": explore.monthly_sales_for_year(dated, year),
+        "monthly_sales_peak": explore.monthly_sales_for_year(dated, year),
         "delivery_histogram": explore.delivery_histogram(dated),
         "sales_by_region": sales_by_region(spark, source),
         "category_share": category_share(spark, source),

@@ -98,9 +98,18 @@ def forecast_holdout_accuracy(
     return _predicted_holdout(*_fitted(spark, source, keys), keys).select(*keys, "ds", "y", "yhat", *errors)
 
 
-def forward_forecast(spark: SparkSession, source: str, *, keys: Sequence[str] = ("region",)) -> DataFrame:
-    """The six-month outlook of each series in whole units, with 80% bounds and its total."""
-    return forecast.forecast_total(forecast.forward_forecast(*_fitted(spark, source, keys), keys), keys)
+def forward_forecast(
+    spark: SparkSession, source: str, *, keys: Sequence[str] = ("region",), model: str | None = None
+) -> DataFrame:
+    """The six-month outlook of each series in whole units, with 80% bounds and its total.
+
+    ``model`` is the path of a table that ``forecast_model_parameters`` stored for the same keys; it saves the fit.
+    """
+    if model is None:
+        fitted, monthly = _fitted(spark, source, keys)
+    else:
+        fitted, monthly = spark.read.parquet(model), _series(spark, source, keys)
+    return forecast.forecast_total(forecast.forward_forecast(fitted, monthly, keys), keys)
 
 
 def forecast_trend_component(spark: SparkSession, source: str, *, keys: Sequence[str] = ("category",)) -> DataFrame:
@@ -118,7 +127,7 @@ def forecast_model_parameters(
 ) -> DataFrame:
     """Fit every series, store the models as ``forecast_models``, and list their coefficients one per row.
 
-    ``forecast.forecast_predict`` works from the stored table, so later forecasts need no refit.
+    ``forward_forecast`` can work from the stored table, so later forecasts need no refit.
     """
     model = forecast.fit_before_holdout(_series(spark, source, keys), keys)
     stored = replace_table(model, output_folder(spark, source, output), "forecast_models")

@@ -87,7 +87,7 @@ def run_etl(
         tables = dict(zip(("order_lines", *_MARTS), written))
         if jdbc := jdbc_options(spark):
             for name, table in tables.items():
-                table_sink_overwrite(table, name, jdbc)
+                table_sink_overwrite(table, name, jdbc, split_by="row_id" if table is lines else None)
             log.record("database", "written")
         publish_release(spark, release)
     return {name: read_published(spark, output, name, table.schema) for name, table in tables.items()}

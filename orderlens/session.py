@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlens.errors import ConfigurationError
+from orderlens.sources import storage
 
 T = TypeVar("T")
 
@@ -49,18 +50,13 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="orderlens-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/orderlens-{uuid.uuid4().hex}"
+    return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, source: str, output: str | None) -> str:
-    """Where a job writes: ``output``, which must not be its input, or else a new scratch folder."""
+    """Where a job writes: ``output``, which must not be its input, or else a new one in the shared folder."""
     if output is None:
-        return scratch_folder(spark)
+        return f"{shared_folder(spark)}/orderlens-output-{uuid.uuid4().hex}"
     if output.rstrip("/") == source.rstrip("/"):
         raise ConfigurationError("a job replaces tables in its output folder, so that must not be its input")
     return output.rstrip("/")
@@ -87,8 +83,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def materialized(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers can prune columns and the planner knows the size."""
     spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
+    path = storage.temporary_folder(spark, shared_folder(spark))
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.errors import DataQualityError
 from orderlens.schema import PRIMARY_KEYS, TABLE_SCHEMAS
 
 JDBC_SETTING_PREFIX = "spark.orderlens.jdbc."
@@ -69,4 +70,8 @@ def table_sink_overwrite(
     if split_by:
         least, greatest = rows.agg(F.min(split_by), F.max(split_by)).first()
         options |= {"partitionColumn": split_by, "lowerBound": least or 0, "upperBound": greatest or 0}
-    return spark.read.format("jdbc").options(**options).load()
+    published = spark.read.format("jdbc").options(**options).load()
+    # Each task commits on its own, so one that is retried after its commit inserts its rows twice.
+    if (found := published.count()) != (expected := rows.count()):
+        raise DataQualityError(f"{table} holds {found} rows instead of {expected}; publish it again")
+    return published

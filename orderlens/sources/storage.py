@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file into a folder once all of its data is committed.
@@ -47,11 +49,10 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def discard_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a working folder that the caller has just written itself.
-
-    The marker goes first, so that a removal cut short never leaves something that looks complete.
-    """
-    for path in (f"{folder}/{SUCCESS_MARKER}", folder):
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder under ``parent`` that is removed again when the application ends."""
+    path = f"{parent}/orderlens-temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

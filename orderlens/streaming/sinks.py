@@ -41,11 +41,10 @@ def replace_partitions(rows: DataFrame, batch_id: int, path: str, column: str) -
     staged first, and a replay of the batch finishes the swap from the staged copy.
     """
     spark = rows.sparkSession
-    staged = f"{path}_staged/batch={batch_id}"
-    resumed = storage.is_complete(spark, staged)
-    if not resumed:
+    staged = f"{path}_staged"
+    marker = f"{staged}/_BATCH_{batch_id}"
+    if not storage.exists(spark, marker):
         rows.write.parquet(staged, mode="overwrite")
+        storage.write_text(spark, marker)
     writer = spark.read.schema(rows.schema).parquet(staged).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
-    if not resumed:
-        storage.discard_own_folder(spark, staged)

@@ -4,7 +4,7 @@ import pytest
 
 from orderlens import cli
 from orderlens.errors import ConfigurationError
-from orderlens.session import run_together, scratch_folder, shared_folder
+from orderlens.session import output_folder, run_together, shared_folder
 from orderlens.sources.releases import read_published
 from tests.support import csv_file, csv_record, rows_of
 
@@ -38,7 +38,8 @@ def _session(master: str, settings: dict) -> SimpleNamespace:
 
 
 def test_scratch_space_is_in_the_configured_shared_folder():
-    assert scratch_folder(_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/o")
+    cluster = _session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert output_folder(cluster, "hdfs:///tables", None).startswith("hdfs:///shared/orderlens-")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -1,4 +1,5 @@
 import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -120,6 +121,9 @@ def test_a_stored_model_forecasts_without_a_refit(spark, awkward_tables, tmp_pat
     again = forecast.forecast_predict(stored, fresh.select(*plans.DETAIL_KEYS, "ds"), plans.DETAIL_KEYS)
     assert_same_rows(rows_of(again, *columns), rows_of(fresh, *columns))
 
+    outlook = partial(plans.forward_forecast, spark, awkward_tables, keys=plans.DETAIL_KEYS)
+    assert_same_rows(rows_of(outlook(model=str(tmp_path / "forecast_models"))), rows_of(outlook()))
+
 
 def test_the_total_forecast_beats_a_line_in_training_and_the_mean_on_the_holdout(spark, sample_tables, tmp_path):
     rows = plans.sales_forecast(spark, sample_tables, str(tmp_path)).toPandas().sort_values("ds")

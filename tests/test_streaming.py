@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from orderlens.plans import streams, streams_sql
 from orderlens.plans.shared_sql import DELAYED, TYPED
-from orderlens.sources import storage
 from orderlens.streaming import monitors, order_lines
 from orderlens.streaming.runner import read_table_stream, run_until_caught_up
 from tests.support import assert_matches_sql, assert_same_rows, connect, deliver, fact, raw_line, rows_of
@@ -91,13 +90,12 @@ def test_a_late_correction_moves_a_line_even_if_the_run_stops_between_mart_and_l
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "reason") == [("missing row_id",)]
 
 
-def test_a_stop_in_the_middle_of_swapping_partitions_loses_no_lines(spark, inbox, output, monkeypatch):
+def test_a_stop_in_the_middle_of_swapping_partitions_loses_no_lines(spark, inbox, output):
     streams.stream_order_lines_upsert(spark, deliver(inbox, "raw_order_lines", [raw_line(1), raw_line(2**30)]), output)
     untouched = set(Path(output).glob("order_lines/id_range=16/*.parquet"))
     source = deliver(inbox, "raw_order_lines", [raw_line(2)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(storage, "discard_own_folder", _stop)
-        streams.stream_order_lines_upsert(spark, source, output)
+    streams.stream_order_lines_upsert(spark, source, output)
+    _forget_last_commit(output)
     for file in Path(output).glob("order_lines/id_range=0/*.parquet"):
         file.unlink()
 
