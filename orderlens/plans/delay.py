@@ -16,7 +16,7 @@ from orderlens.operators.cleansing import dated_lines, delay_flag, shipped_lines
 from orderlens.operators.delay_models import TREES, DelayModel
 from orderlens.operators.explore import delay_overview
 from orderlens.operators.features import LABEL, PROFILE, TEXT_FEATURES
-from orderlens.session import checkpointed, output_folder, run_together, small_table
+from orderlens.session import checkpointed, in_background, output_folder, run_together, small_table
 from orderlens.sources.csv_files import csv_sink, read_csv_export
 from orderlens.sources.tables import read_export, read_facts, replace_table, replace_tables
 from orderlens.sources.versions import Versions
@@ -200,10 +200,9 @@ def delay_prediction(
     }
     if cross_validate:
         reports["cross_validation"] = _cross_validation(lines, trees)
-    scored = delay_models.score_by_profile(lines, data.counts, boosted).select(
-        *_SCORED_COLUMNS, "delivery_days", LABEL, "delay_probability"
-    )
-    export, _ = run_together(
-        spark, [partial(csv_sink, scored, output, "scored_lines_csv"), partial(replace_tables, spark, reports, output)]
-    )
+    with in_background(spark) as start:
+        start(replace_tables, spark, reports, output)
+        scored = delay_models.score_by_profile(lines, data.counts, boosted)
+        scored = scored.select(*_SCORED_COLUMNS, "delivery_days", LABEL, "delay_probability")
+        export = csv_sink(scored, output, "scored_lines_csv")
     return read_csv_export(spark, export, scored.schema)

@@ -1,14 +1,13 @@
 """Monthly sales forecasts from an export. Models never see the last four observed months of a series."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import forecast, series
 from orderlens.operators.cleansing import dated_lines
-from orderlens.session import checkpointed, output_folder, run_together
+from orderlens.session import checkpointed, in_background, output_folder
 from orderlens.sources.csv_files import csv_sink
 from orderlens.sources.tables import read_export, replace_table, replace_tables
 
@@ -69,8 +68,9 @@ def sales_forecast(spark: SparkSession, source: str, output: str | None = None)
         "holdout_accuracy": series.forecast_accuracy(_predicted_holdout(model, monthly, ())),
         "forward_forecast": forecast.forecast_total(forecast.forward_forecast(model, monthly)),
     }
-    export = partial(csv_sink, months.select("ds", *_PREDICTION), output, "forecast_csv")
-    run_together(spark, [export, partial(replace_tables, spark, tables, output)])
+    with in_background(spark) as start:
+        start(csv_sink, months.select("ds", *_PREDICTION), output, "forecast_csv")
+        replace_tables(spark, tables, output)
     return months.select("ds", "phase", "y", *_PREDICTION, "trend")
 
 

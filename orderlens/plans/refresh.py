@@ -3,7 +3,8 @@
 import datetime
 from collections.abc import Callable
 from contextlib import suppress
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from orderlens.operators.cleansing import clean_lines, enrich_lines, rejected_li
 from orderlens.operators.delay_models import RISK_PREDICTORS, etl_delay_score
 from orderlens.operators.quality import require_not_null
 from orderlens.schema import KEY_COLUMNS
-from orderlens.session import materialized, output_folder, run_together
+from orderlens.session import in_background, materialized, output_folder
 from orderlens.sources import storage
 from orderlens.sources.csv_files import csv_sink
 from orderlens.sources.database import jdbc_options, table_sink_overwrite
@@ -30,6 +31,49 @@ class RunStopped(OrderLensError):
     """A run was stopped on purpose between two of its stages."""
 
 
+@dataclass(frozen=True)
+class _Stages:
+    """Writes the parts of one release, skipping those that an earlier run has finished."""
+
+    spark: SparkSession
+    release: str
+    log: RunLog
+    stop_after: str | None
+
+    def run(self, name: str, write: Callable[[], object]) -> None:
+        if storage.is_complete(self.spark, f"{self.release}/{name}"):
+            self.log.record(name, "kept")
+            return
+        write()
+        self.log.record(name, "written")
+        if name == self.stop_after:
+            raise RunStopped(f"stopped after {name}")
+
+    def order_lines(self, raw: DataFrame, score_delays: bool) -> DataFrame:
+        path = f"{self.release}/order_lines"
+        lines = require_not_null(enrich_lines(clean_lines(raw)), KEY_COLUMNS)
+
+        def write() -> None:
+            rows = etl_delay_score(materialized(lines)) if score_delays else lines
+            # Folders by year and files in date order let readers skip what a date filter rules out.
+            rows.sortWithinPartitions("order_year", "order_date").write.parquet(path, "overwrite", "order_year")
+
+        self.run("order_lines", write)
+        score_column = ", delay_probability double" if score_delays else ""
+        return read_if_present(self.spark, path, lines.schema.toDDL() + score_column)
+
+    def mart(self, name: str, rows: DataFrame) -> DataFrame:
+        self.run(name, lambda: replace_table(rows, self.release, name))
+        return self.export(name, read_if_present(self.spark, f"{self.release}/{name}", rows.schema))
+
+    def export(self, name: str, table: DataFrame) -> DataFrame:
+        self.run(f"csv/{name}", lambda: csv_sink(table, f"{self.release}/csv", name))
+        return table
+
+    def quarantine(self, raw: DataFrame) -> None:
+        self.run("quarantine", lambda: replace_table(rejected_lines(raw), self.release, "quarantine"))
+
+
 def run_etl(
     spark: SparkSession,
     source: str,
@@ -49,42 +93,16 @@ def run_etl(
     with RunLog(spark, output, run_date) as log:
         raw = read_export(spark, source)
         release = open_release(spark, output, f"{input_fingerprint(raw)}_{'scored' if score_delays else 'plain'}")
-
-        def stage(name: str, write: Callable[[], object]) -> None:
-            if storage.is_complete(spark, f"{release}/{name}"):
-                log.record(name, "kept")
-                return
-            write()
-            log.record(name, "written")
-            if name == stop_after:
-                raise RunStopped(f"stopped after {name}")
-
-        def table_stage(name: str, rows: DataFrame) -> DataFrame:
-            stage(name, partial(replace_table, rows, release, name))
-            return read_if_present(spark, f"{release}/{name}", rows.schema)
-
-        def export_stage(name: str, table: DataFrame) -> DataFrame:
-            stage(f"csv/{name}", partial(csv_sink, table, f"{release}/csv", name))
-            return table
-
-        enriched = require_not_null(enrich_lines(clean_lines(raw)), KEY_COLUMNS)
-        stage("order_lines", partial(_write_order_lines, enriched, f"{release}/order_lines", score_delays))
-        shape = enriched.withColumn("delay_probability", F.lit(0.0)) if score_delays else enriched
-        lines = read_if_present(spark, f"{release}/order_lines", shape.schema)
+        stages = _Stages(spark, release, log, stop_after)
 
         # The marts come from the written lines, so the export is cleaned once and all three tables agree.
-        def build_mart(name: str) -> DataFrame:
-            return export_stage(name, table_stage(name, _MARTS[name](lines)))
-
-        *written, _ = run_together(
-            spark,
-            [
-                partial(export_stage, "order_lines", lines),
-                *(partial(build_mart, name) for name in _MARTS),
-                partial(table_stage, "quarantine", rejected_lines(raw)),
-            ],
-        )
-        tables = dict(zip(("order_lines", *_MARTS), written))
+        lines = stages.order_lines(raw, score_delays)
+        with in_background(spark) as start:
+            start(stages.quarantine, raw)
+            start(stages.export, "order_lines", lines)
+            built = {name: start(stages.mart, name, build(lines)) for name, build in _MARTS.items()}
+        tables = {"order_lines": lines} | {name: mart.result() for name, mart in built.items()}
+
         if jdbc := jdbc_options(spark):
             for name, table in tables.items():
                 table_sink_overwrite(table, name, jdbc, split_by="row_id" if table is lines else None)
@@ -93,13 +111,6 @@ def run_etl(
     return {name: read_published(spark, output, name, table.schema) for name, table in tables.items()}
 
 
-def _write_order_lines(lines: DataFrame, path: str, score_delays: bool) -> None:
-    if score_delays:
-        lines = etl_delay_score(materialized(lines))
-    # Folders by year and files in date order let readers skip what a date filter rules out.
-    lines.sortWithinPartitions("order_year", "order_date").write.parquet(path, "overwrite", "order_year")
-
-
 def daily_etl_refresh(
     spark: SparkSession, source: str, output: str | None = None, *, run_date: datetime.date | None = None
 ) -> DataFrame:

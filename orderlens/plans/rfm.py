@@ -1,13 +1,11 @@
 """RFM segmentation of the customers in an export."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import rfm
 from orderlens.operators.cleansing import dated_lines
-from orderlens.session import output_folder, run_together
+from orderlens.session import in_background, output_folder
 from orderlens.sources.csv_files import csv_sink
 from orderlens.sources.tables import read_export, replace_tables
 
@@ -34,8 +32,9 @@ def rfm_segmentation(spark: SparkSession, source: str, output: str | None = None
         "scatter": rfm.rfm_scatter(segments),
     }
     customers = _for_output(segments)
-    export = partial(csv_sink, customers, output, "customers_csv")
-    run_together(spark, [export, partial(replace_tables, spark, tables, output)])
+    with in_background(spark) as start:
+        start(csv_sink, customers, output, "customers_csv")
+        replace_tables(spark, tables, output)
     return customers
 
 

@@ -1,7 +1,6 @@
 """Loading, extending and publishing the star schema."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,25 +10,28 @@ from orderlens.operators import marts, quality, star
 from orderlens.operators.cleansing import loadable_lines, rejected_lines, with_delivery
 from orderlens.operators.csv_lines import LINE_KEY, stage_order_lines
 from orderlens.schema import NOT_NULL_COLUMNS, PRIMARY_KEYS, Star
-from orderlens.session import materialized, output_folder, run_together, small_table
+from orderlens.session import in_background, materialized, output_folder, small_table
 from orderlens.sources import storage
 from orderlens.sources.database import (
     create_database,
     create_star_schema,
-    drop_table,
     jdbc_options,
+    staging_table,
     table_sink_overwrite,
 )
+from orderlens.sources.releases import input_fingerprint
 from orderlens.sources.tables import (
     CATALOG_PREFIX,
+    append_rows,
+    holds_table,
     read_csv_lines,
     read_export,
     read_facts,
+    read_if_present,
     read_star,
     read_table,
     replace_table,
     replace_tables,
-    table_path,
 )
 from orderlens.sources.versions import Versions
 
@@ -64,28 +66,19 @@ def _key_counts(lines: DataFrame) -> dict[str, int]:
     return lines.agg(*(F.count_distinct(key).alias(name) for name, key in PRIMARY_KEYS.items())).first().asDict()
 
 
-def _require_row_counts(tables: Star, expected: dict[str, int]) -> dict[str, int]:
-    if (counts := _row_counts(tables)) != expected:
-        raise DataQualityError(f"the load left {counts} rows instead of {expected}")
-    return counts
-
-
 def load_star(lines: DataFrame, database: str, first_by: Sequence[str] = ()) -> Star:
     """Recreate the three tables of a catalog database from loadable lines, verify them, and return them."""
     spark = lines.sparkSession
     create_star_schema(spark, database)
-    expected, *_ = run_together(
-        spark,
-        [
-            partial(_key_counts, lines),
-            partial(star.dim_customers(lines).write.insertInto, f"{database}.dim_customers"),
-            partial(star.dim_products(lines).write.insertInto, f"{database}.dim_products"),
-        ],
-    )
+    with in_background(spark) as start:
+        start(star.dim_customers(lines).write.insertInto, f"{database}.dim_customers")
+        start(star.dim_products(lines).write.insertInto, f"{database}.dim_products")
+        expected = _key_counts(lines)
     star.fact_orders(lines, first_by=first_by).write.insertInto(f"{database}.fact_orders")
 
     loaded = read_star(spark, CATALOG_PREFIX + database)
-    _require_row_counts(loaded, expected)
+    if (counts := _row_counts(loaded)) != expected:
+        raise DataQualityError(f"the load left {counts} rows instead of {expected}")
     quality.require_no_violations(quality.primary_key_violations(loaded), quality.check_foreign_keys(loaded))
     return loaded
 
@@ -104,25 +97,17 @@ def star_schema_load(
     is kept. With ``caseless_ids``, customer and product ids that differ only in case or accents are one.
     """
     output = output_folder(spark, source, output)
-    database = create_database(spark, f"{output}/warehouse", database)
-    staging = f"{database}.staged_order_lines"
-    try:
-        # Staging comes first, so that unreadable input leaves the present tables alone.
-        staged = table_sink_overwrite(stage_order_lines(read_csv_lines(spark, source)), staging)
+    database = create_database(spark, output, database)
+    # Staging comes first, so that unreadable input leaves the present tables alone.
+    with staging_table(stage_order_lines(read_csv_lines(spark, source)), database) as staged:
         refused = staged.where(F.isnotnull("reason")).select(*LINE_KEY, "line_text", "reason")
         lines = staged.where(F.isnull("reason"))
         if caseless_ids:
             lines = star.unify_ids(star.unify_ids(lines, "customer_id"), "product_id")
-        loaded, loadable, rejected = run_together(
-            spark,
-            [
-                partial(load_star, lines, database, first_by=LINE_KEY),
-                lines.count,
-                lambda: replace_table(refused, output, "quarantine").count(),
-            ],
-        )
-    finally:
-        drop_table(spark, staging)
+        with in_background(spark) as start:
+            quarantine = start(replace_table, refused, output, "quarantine")
+            loadable = start(lines.count)
+            loaded = load_star(lines, database, first_by=LINE_KEY)
     return quality.warehouse_sanity(loaded).select(
         F.col("dim_customers_rows").alias("customers"),
         F.col("dim_products_rows").alias("products"),
@@ -130,8 +115,8 @@ def star_schema_load(
         "first_order",
         "last_order",
         "total_sales",
-        F.lit(rejected).cast("long").alias("rejected_lines"),
-        (loadable - F.col("fact_orders_rows")).alias("repeated_lines"),
+        quarantine.result().agg(F.count("*")).scalar().alias("rejected_lines"),
+        (loadable.result() - F.col("fact_orders_rows")).alias("repeated_lines"),
     )
 
 
@@ -139,62 +124,50 @@ def load_increment(raw: DataFrame, warehouse: str) -> DataFrame:
     """Append an export's unseen customers, products and lines to the tables in a folder; report per table.
 
     Only keys that a table lacks are inserted and no stored row changes, so running it again after a stop
-    completes the load. Rows that cannot be loaded replace the folder's ``quarantine``.
+    completes the load. Rows that cannot be loaded go to ``quarantined_rows``, in one partition per export.
     """
     spark = raw.sparkSession
     stored = read_star(spark, warehouse)
-    lines, _, before = run_together(
-        spark,
-        [
-            partial(materialized, loadable_lines(raw)),
-            partial(replace_table, rejected_lines(raw, NOT_NULL_COLUMNS), warehouse, "quarantine"),
-            partial(_row_counts, stored),
-        ],
-    )
-    *unseen, offered = run_together(
-        spark,
-        [
-            partial(materialized, star.dim_customers(lines, stored.dim_customers)),
-            partial(materialized, star.dim_products(lines, stored.dim_products)),
-            partial(materialized, star.fact_orders(lines, stored.fact_orders)),
-            partial(_key_counts, lines),
-        ],
-    )
-    new = Star(*unseen)
-
-    def append(name: str) -> None:
-        path = table_path(spark, warehouse, name)
-        getattr(new, name).select(*spark.read.parquet(path).columns).write.parquet(path, mode="append")
-
-    inserted, *_ = run_together(
-        spark, [partial(_row_counts, new), partial(append, "dim_customers"), partial(append, "dim_products")]
-    )
-    new_facts_in_place = read_star(spark, warehouse)._replace(fact_orders=new.fact_orders)
-    quality.require_no_violations(quality.check_foreign_keys(new_facts_in_place))
-    append("fact_orders")
+    with in_background(spark) as start:
+        refused = rejected_lines(raw, NOT_NULL_COLUMNS)
+        start(replace_table, refused, warehouse, f"quarantined_rows/export={input_fingerprint(raw)}")
+        staged = start(materialized, loadable_lines(raw))
+        before = _row_counts(stored)
+    lines = staged.result()
+
+    with in_background(spark) as start:
+        start(append_rows, star.dim_customers(lines, stored.dim_customers), warehouse, "dim_customers")
+        start(append_rows, star.dim_products(lines, stored.dim_products), warehouse, "dim_products")
+        offered = _key_counts(lines)
+    quality.require_no_violations(quality.check_foreign_keys(read_star(spark, warehouse)._replace(fact_orders=lines)))
+    append_rows(star.fact_orders(lines, stored.fact_orders), warehouse, "fact_orders")
 
     loaded = read_star(spark, warehouse)
-    after = _require_row_counts(loaded, {name: before[name] + inserted[name] for name in Star._fields})
     quality.require_no_violations(quality.primary_key_violations(loaded))
-    skipped = {name: offered[name] - inserted[name] for name in Star._fields}
-    report = [(name, before[name], inserted[name], skipped[name], after[name]) for name in Star._fields]
+    after = _row_counts(loaded)
+    inserted = {name: after[name] - before[name] for name in Star._fields}
+    report = [(name, before[name], count, offered[name] - count, after[name]) for name, count in inserted.items()]
     return small_table(spark, _LOAD_REPORT, report)
 
 
-def star_incremental_load(
-    spark: SparkSession, source: str, output: str | None = None, *, export: str | None = None
-) -> DataFrame:
-    """Load an export into the warehouse in the output folder, which starts as a copy of the input's.
+def _copy_table(spark: SparkSession, source: str, output: str, name: str) -> None:
+    """Copy the rows that the output lacks, so that a copy cut short is finished and nothing is overwritten."""
+    rows, path, key = read_table(spark, source, name), f"{output}/{name}", PRIMARY_KEYS[name]
+    missing = rows.join(read_if_present(spark, path, rows.select(key).schema), key, "left_anti")
+    (with_delivery(missing) if name == "fact_orders" else missing).write.parquet(path, mode="append")
 
-    ``export`` names the export if it does not lie beside the input's warehouse tables.
+
+def star_incremental_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Insert an export's unseen customers, products and lines into the warehouse in the output folder.
+
+    On the first run that warehouse starts as a copy of the one in the input location.
     """
     output = output_folder(spark, source, output)
-    missing = [name for name in Star._fields if not storage.is_complete(spark, f"{output}/{name}")]
-    copies = {name: read_table(spark, source, name) for name in missing}
-    if "fact_orders" in copies:
-        copies["fact_orders"] = with_delivery(copies["fact_orders"])
-    replace_tables(spark, copies, output)
-    return load_increment(read_export(spark, export or source), output)
+    with in_background(spark) as start:
+        for name in Star._fields:
+            if holds_table(spark, source, name) and not storage.is_complete(spark, f"{output}/{name}"):
+                start(_copy_table, spark, source, output, name)
+    return load_increment(read_export(spark, source), output)
 
 
 def dim_customers_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -229,13 +202,10 @@ def daily_sales_mart_upsert(spark: SparkSession, source: str, output: str | None
     mart = Versions(spark, f"{output_folder(spark, source, output)}/daily_sales")
     stored = read_facts(spark, source)
     starting_mart = marts.daily_sales(stored)
-    new_facts, _ = run_together(
-        spark,
-        [
-            partial(materialized, star.fact_orders(_loadable(spark, source), stored)),
-            lambda: mart.write(starting_mart) if mart.current() is None else None,
-        ],
-    )
+    with in_background(spark) as start:
+        if mart.current() is None:
+            start(mart.write, starting_mart)
+        new_facts = materialized(star.fact_orders(_loadable(spark, source), stored))
     updated = marts.upsert_daily_sales(mart.read(starting_mart.schema), stored, new_facts)
     mart.write(updated)
     return mart.read(updated.schema)
@@ -250,8 +220,7 @@ def fact_table_publish(
     """
     table = "fact_orders"
     if (jdbc := jdbc_options(spark)) is None:
-        folder = f"{output_folder(spark, source, output)}/reporting"
-        table = f"{create_database(spark, folder, database)}.{table}"
+        table = f"{create_database(spark, output_folder(spark, source, output), database)}.{table}"
     published = table_sink_overwrite(with_delivery(read_facts(spark, source)), table, jdbc, split_by="row_id")
     return published.groupBy(F.year("order_date").alias("yr")).agg(
         F.count("*").alias("line_count"),

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -88,11 +89,27 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give ``start(action, *arguments)``, which runs a Spark action beside the caller's own.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The block ends when all started actions have, and fails if one did. They inherit the caller's job group
+    and tags, so cancelling the caller cancels them too.
     """
+    started = []
+
+    def start(action: Callable, *arguments: object) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+        return started[-1]
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+        yield start
+    for future in started:
+        future.result()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once and return their results in order."""
+    with in_background(spark) as start:
+        futures = [start(action) for action in actions]
+    return [future.result() for future in futures]

@@ -5,12 +5,17 @@ to Spark's JDBC source as options: ``url``, ``user``, ``password``, ``driver``,
 """
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.errors import DataQualityError
-from orderlens.schema import PRIMARY_KEYS, TABLE_SCHEMAS
+from orderlens.schema import TABLE_SCHEMAS, Star
+from orderlens.session import small_table
+from orderlens.sources import storage
 
 JDBC_SETTING_PREFIX = "spark.orderlens.jdbc."
 
@@ -34,24 +39,37 @@ def create_database(spark: SparkSession, folder: str, name: str | None = None) -
 
     The default name is derived from the folder, so runs with different outputs never share tables.
     """
+    folder = storage.absolute(spark, folder)
     name = name or f"orderlens_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": name, "folder": folder})
     return name
 
 
-def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a catalog table if it is there."""
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+@contextmanager
+def staging_table(rows: DataFrame, database: str) -> Iterator[DataFrame]:
+    """Hold ``rows`` in a new table of a catalog database, which is dropped when the block ends."""
+    spark = rows.sparkSession
+    table = f"{database}.staging_{uuid.uuid4().hex}"
+    rows.write.saveAsTable(table, format="parquet")
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+
+
+def _replace_catalog_table(rows: DataFrame, table: str) -> None:
+    # With its path spelled out, a table can also be replaced by a session whose catalog has not seen it.
+    catalog = rows.sparkSession.catalog
+    database, _, name = table.rpartition(".")
+    folder = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=f"{folder}/{name}")
 
 
 def create_star_schema(spark: SparkSession, database: str) -> None:
     """Drop the three warehouse tables of a catalog database and create them empty."""
-    for name in PRIMARY_KEYS:
-        table = f"{database}.{name}"
+    for name in Star._fields:
         computed = ", delivery_days INT, is_delayed INT" if name == "fact_orders" else ""
-        columns = TABLE_SCHEMAS[name].toDDL() + computed
-        drop_table(spark, table)
-        spark.sql(f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet", {"table": table})
+        _replace_catalog_table(small_table(spark, TABLE_SCHEMAS[name].toDDL() + computed), f"{database}.{name}")
 
 
 def table_sink_overwrite(
@@ -63,7 +81,7 @@ def table_sink_overwrite(
     """
     spark = rows.sparkSession
     if jdbc is None:
-        rows.write.saveAsTable(table, format="parquet", mode="overwrite")
+        _replace_catalog_table(rows, table)
         return spark.table(table)
     options = jdbc | {"dbtable": table, "truncate": "false"}
     rows.write.format("jdbc").options(**options).mode("overwrite").save()

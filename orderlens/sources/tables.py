@@ -24,7 +24,8 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return with_suffix if storage.exists(spark, with_suffix) else f"{folder}/{name}"
 
 
-def _holds(spark: SparkSession, location: str, name: str) -> bool:
+def holds_table(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether a location is a catalog database or a folder with a table of that name."""
     return location.startswith(CATALOG_PREFIX) or storage.exists(spark, table_path(spark, location, name))
 
 
@@ -48,7 +49,7 @@ def read_star(spark: SparkSession, location: str) -> Star:
 
 def read_export(spark: SparkSession, source: str) -> DataFrame:
     """The raw order export, from a location with ``raw_order_lines`` or from Parquet or CSV files."""
-    if _holds(spark, source, "raw_order_lines"):
+    if holds_table(spark, source, "raw_order_lines"):
         return read_table(spark, source, "raw_order_lines")
     if source.rstrip("/").endswith(".parquet") or storage.any_match(spark, f"{source}/*.parquet"):
         return spark.read.parquet(source).select(*EXPORT_SCHEMA.names).to(EXPORT_SCHEMA)
@@ -57,7 +58,7 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
     """Dropped CSV files line by line, from a location with ``order_csv_lines`` or from the files."""
-    if _holds(spark, source, "order_csv_lines"):
+    if holds_table(spark, source, "order_csv_lines"):
         return read_table(spark, source, "order_csv_lines")
     return read_numbered_lines(spark, source)
 
@@ -70,6 +71,12 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def append_rows(rows: DataFrame, folder: str, name: str) -> None:
+    """Append to an existing table those columns of ``rows`` that it has."""
+    path = table_path(rows.sparkSession, folder, name)
+    rows.select(*rows.sparkSession.read.parquet(path).columns).write.parquet(path, mode="append")
+
+
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``folder/name``, in place of an earlier one, and read them back."""
     path = f"{folder}/{name}"

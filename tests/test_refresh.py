@@ -5,6 +5,7 @@ import pytest
 from orderlens.errors import ConfigurationError, OrderLensError
 from orderlens.plans import refresh
 from orderlens.sources.csv_files import read_csv_export
+from orderlens.sources.database import JDBC_SETTING_PREFIX
 from orderlens.sources.releases import current_release, read_published
 from orderlens.sources.run_log import read_run_log
 from tests.support import assert_same_rows, day, deliver, raw_line, rows_of
@@ -90,6 +91,13 @@ def test_scoring_appends_a_probability_to_the_published_lines(spark, source, out
     assert dict(rows_of(lines, "row_id", "delay_probability")) == pytest.approx({1: 0, 2: 1}, abs=1e-3)
 
 
+def test_a_configured_database_gets_the_three_tables(spark, source, output, configure):
+    url = "jdbc:derby:memory:refresh;create=true"
+    configure(f"{JDBC_SETTING_PREFIX}url", url)
+    for name, table in refresh.run_etl(spark, source, output).items():
+        assert_same_rows(rows_of(spark.read.jdbc(url, name)), rows_of(table))
+
+
 def test_a_job_refuses_to_write_into_its_input(spark, source):
     with pytest.raises(ConfigurationError):
         refresh.kpi_regional_mart(spark, source, source + "/")

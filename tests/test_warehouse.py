@@ -1,4 +1,6 @@
+import os
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +22,7 @@ from tests.support import (
     raw_line,
     rows_of,
     star,
+    table,
 )
 
 _EXPORT = [
@@ -56,7 +59,7 @@ def test_a_full_load_replaces_the_tables_and_leaves_no_staging(spark, tmp_path,
     totals = warehouse.star_schema_load(spark, new, output, database="full_load")
 
     assert rows_of(totals) == [(1, 1, 2, day("2017-03-01"), day("2017-03-01"), 60.0, 2, 1)]
-    tables = sorted(table.name for table in spark.catalog.listTables("full_load"))
+    tables = sorted(entry.name for entry in spark.catalog.listTables("full_load"))
     assert tables == ["dim_customers", "dim_products", "fact_orders"]
     assert rows_of(spark.table("full_load.dim_customers"), "region", "postal_code") == [("East", "00000")]
     facts = spark.table("full_load.fact_orders").orderBy("row_id")
@@ -68,6 +71,15 @@ def test_a_full_load_replaces_the_tables_and_leaves_no_staging(spark, tmp_path,
     assert rows_of(kpis.best_region(spark, "catalog:full_load")) == [("East", 60.0)]
 
 
+def test_a_load_replaces_tables_that_another_catalog_wrote_and_can_be_extended(spark, source, tmp_path, output):
+    files = deliver(tmp_path / "drops", "order_csv_lines", csv_file("a.csv", [csv_record()]))
+    relative_output = os.path.relpath(output)
+    for database in ("first_session", "second_session"):
+        assert rows_of(warehouse.star_schema_load(spark, files, relative_output, database=database), "facts") == [(1,)]
+    report = warehouse.star_incremental_load(spark, f"{source}/raw_order_lines.parquet", output)
+    assert rows_of(report, "rows_before", "rows_after") == [(1, 2), (1, 2), (1, 3)]
+
+
 def test_a_load_can_ignore_case_and_accents_in_ids(spark, tmp_path, output):
     lines = [csv_record(row_id=row_id, customer_id=name) for row_id, name in enumerate(["é1", "E1", "e1", "E2"])]
     source = deliver(tmp_path / "in", "order_csv_lines", csv_file("a.csv", lines))
@@ -88,7 +100,7 @@ def test_an_incremental_load_inserts_only_unseen_keys_and_can_be_repeated(spark,
         ("C2", "East", "00000"),
     ]
     assert sorted(rows_of(loaded.fact_orders, "row_id", "sales")) == [(1, Decimal("10.1234")), (2, 7), (3, 5)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine"), "row_id", "reason") == [(4, "missing ship_date")]
+    assert rows_of(spark.read.parquet(f"{output}/quarantined_rows"), "row_id", "reason") == [(4, "missing ship_date")]
     assert read_facts(spark, source).count() == 1
 
 
@@ -103,6 +115,13 @@ def test_a_load_that_stopped_after_the_dimensions_is_completed_by_a_rerun(spark,
     assert rows_of(report, "rows_inserted", "rows_after") == [(0, 2), (0, 2), (2, 3)]
 
 
+def test_rows_already_in_the_output_warehouse_survive_the_first_load(spark, source, output):
+    table(spark, "fact_orders", [fact(1, sales=1), fact(50)]).write.parquet(f"{output}/fact_orders")
+    Path(output, "fact_orders", "_SUCCESS").unlink()
+    warehouse.star_incremental_load(spark, source, output)
+    assert sorted(rows_of(read_facts(spark, output), "row_id", "sales")) == [(1, 1), (2, 7), (3, 5), (50, 10)]
+
+
 @pytest.mark.parametrize(
     "merge", [warehouse.dim_customers_merge, warehouse.dim_products_merge, warehouse.fact_orders_merge]
 )
