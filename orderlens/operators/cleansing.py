@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,8 +124,9 @@ def _dates_among(columns: Sequence[str]) -> list[str]:
 
 def accepted_lines(raw: DataFrame, required: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """The standardized rows that have every ``required`` column. Repeats stay."""
-    # Testing the raw values spares trimming the columns that the caller goes on to drop.
-    complete = raw.where(~reduce(or_, _missing(raw, required).values()))
+    # Testing the raw values spares trimming the columns that the caller goes on to drop. Each column
+    # gets a condition of its own: planning time doubles with every column that a single one spans.
+    complete = raw.where(reduce(and_, (~missing for missing in _missing(raw, required).values())))
     return standardized_lines(complete).dropna(subset=_dates_among(required))
 
 
