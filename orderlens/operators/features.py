@@ -27,7 +27,8 @@ def with_order_month(lines: DataFrame) -> DataFrame:
 
 def label_codes(rows: DataFrame, columns: Sequence[str] = TEXT_FEATURES) -> DataFrame:
     """``feature, value, code``: each column's distinct values, numbered from 0 in code-point order."""
-    values = rows.select(*columns).fillna(MISSING_LABEL).unpivot([], list(columns), "feature", "value").distinct()
+    combinations = rows.select(*columns).fillna(MISSING_LABEL).distinct()
+    values = combinations.unpivot([], list(columns), "feature", "value").distinct()
     ranked = with_position(values, ["value"], by=["feature"])
     return materialized(ranked.select("feature", "value", (F.col("position") - 1).cast("int").alias("code")))
 

@@ -4,6 +4,7 @@ A customer is a pair of id and name. Figures round half to even.
 """
 
 import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,13 @@ CUSTOMER = ("customer_id", "customer_name")
 SPEND_PER_BUBBLE_UNIT = 80
 
 
+def _attributable(lines: DataFrame) -> DataFrame:
+    return lines.dropna(subset=[*CUSTOMER, "order_date"])
+
+
 def _per_customer(lines: DataFrame, *more_measures: Column) -> DataFrame:
     customers = (
-        lines.dropna(subset=[*CUSTOMER, "order_date"])
+        _attributable(lines)
         .groupBy(*CUSTOMER)
         .agg(
             F.max("order_date").alias("last_order"),
@@ -61,6 +66,11 @@ def _with_segment(scored: DataFrame) -> DataFrame:
     return scored.withColumn("segment", rfm_segment(F.col("r_score"), F.col("f_score")))
 
 
+def _segmented(customers: DataFrame) -> DataFrame:
+    """Customers with their segment, without the work of scoring their spend."""
+    return _with_segment(_with_scores(_with_recency(customers), "r_score", "f_score"))
+
+
 def rfm_scores(lines: DataFrame, snapshot: datetime.date | None = None) -> DataFrame:
     """``rfm_metrics`` with each metric's quintile from 1 (worst) to 5 (best), and their sum ``rfm_score``.
 
@@ -132,23 +142,26 @@ def rfm_scatter(rfm: DataFrame) -> DataFrame:
 
 def segment_migration(lines: DataFrame) -> DataFrame:
     """Customers and their spend by segment before the latest year (``New`` if absent then) and segment now."""
-    # Each order is dated by its first year, so that yearly order counts add up to distinct orders
-    # for any cutoff, and both periods come from one pass over the lines.
-    order = Window.partitionBy(*CUSTOMER, "order_id")
-    years = checkpointed(
-        lines.dropna(subset=[*CUSTOMER, "order_date"])
-        .groupBy(*CUSTOMER, "order_id", F.year("order_date").alias("yr"))
-        .agg(F.max("order_date").alias("last_order"), total("sales").alias("monetary"))
-        .withColumn("frequency", (F.isnotnull("order_id") & (F.col("yr") == F.min("yr").over(order))).cast("int"))
-        .transform(_combine_activity, "yr")
+    kept = _attributable(lines)
+    is_earlier = F.year("order_date") < kept.agg(F.year(F.max("order_date"))).scalar()
+    # Both periods are measured in the same two aggregations, so the lines are shuffled only once.
+    customers = checkpointed(
+        kept.withColumn("earlier_date", F.when(is_earlier, F.col("order_date")))
+        .groupBy(*CUSTOMER, "order_id")
+        .agg(*(F.max(name).alias(name) for name in ("order_date", "earlier_date")), total("sales").alias("sales"))
+        .groupBy(*CUSTOMER)
+        .agg(
+            F.max("order_date").alias("last_order"),
+            F.count("order_id").alias("frequency"),
+            F.max("earlier_date").alias("earlier_last_order"),
+            F.count_if(F.isnotnull("order_id") & F.isnotnull("earlier_date")).alias("earlier_frequency"),
+            F.sum("sales").alias("monetary"),
+        )
     )
-
-    def segmented(period: DataFrame) -> DataFrame:
-        customers = _with_recency(checkpointed(_combine_activity(period)))
-        return _with_segment(_with_scores(customers, "r_score", "f_score"))
-
-    earlier_years = years.where(F.col("yr") < years.agg(F.max("yr")).scalar())
-    before, now = run_together(lines.sparkSession, [lambda: segmented(earlier_years), lambda: segmented(years)])
+    earlier = customers.dropna(subset=["earlier_last_order"]).select(
+        *CUSTOMER, *(F.col(f"earlier_{name}").alias(name) for name in ("last_order", "frequency"))
+    )
+    before, now = run_together(lines.sparkSession, [partial(_segmented, earlier), partial(_segmented, customers)])
     return (
         now.join(before.select(*CUSTOMER, F.col("segment").alias("from_segment")), list(CUSTOMER), "left")
         .fillna({"from_segment": "New"})
@@ -157,14 +170,6 @@ def segment_migration(lines: DataFrame) -> DataFrame:
     )
 
 
-def _combine_activity(parts: DataFrame, *keys: str) -> DataFrame:
-    return parts.groupBy(*CUSTOMER, *keys).agg(
-        F.max("last_order").alias("last_order"),
-        F.sum("frequency").alias("frequency"),
-        F.sum("monetary").alias("monetary"),
-    )
-
-
 def delay_exposure(lines: DataFrame) -> DataFrame:
     """Per segment: the customers, lines and sales that late delivery has touched."""
     delays = [
@@ -172,9 +177,8 @@ def delay_exposure(lines: DataFrame) -> DataFrame:
         F.count_if(is_late()).alias("delayed_lines"),
         total(F.when(is_late(), F.col("sales"))).alias("delayed_sales"),
     ]
-    customers = _with_recency(_per_customer(lines, *delays))
     return (
-        _with_segment(_with_scores(customers, "r_score", "f_score"))
+        _segmented(_per_customer(lines, *delays))
         .groupBy("segment")
         .agg(
             F.count("*").alias("customers"),

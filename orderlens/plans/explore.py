@@ -8,13 +8,11 @@ from orderlens.operators import explore
 from orderlens.operators.cleansing import shipped_lines, typed_lines
 from orderlens.operators.features import line_counts
 from orderlens.schema import DATE_COLUMNS
-from orderlens.session import materialized, output_folder
+from orderlens.session import output_folder
 from orderlens.sources.tables import read_export, replace_tables
 
 DEFAULT_YEAR = 2018
 
-_PROFILE_COLUMNS = (*DATE_COLUMNS, "order_id", "customer_id", "product_id", "sales")
-
 
 def _lines(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return typed_lines(read_export(spark, source), *columns)
@@ -26,7 +24,8 @@ def _shipped_counts(spark: SparkSession, source: str, dimensions: Sequence[str])
 
 def dataset_profile(spark: SparkSession, source: str) -> DataFrame:
     """The export's size, date range, distinct ids, revenue and delay rate."""
-    return explore.dataset_profile(_lines(spark, source, *_PROFILE_COLUMNS))
+    lines = _lines(spark, source, *DATE_COLUMNS, "order_id", "customer_id", "product_id", "sales")
+    return explore.dataset_profile(lines)
 
 
 def annual_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -81,13 +80,11 @@ def delay_rate_by(spark: SparkSession, source: str, *, dimensions: Sequence[str]
 
 def eda_report(spark: SparkSession, source: str, output: str | None = None, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """Write the tables behind the exploratory dashboard and return the export's profile."""
-    # Four of the tables need dates, so those are parsed once; the other three read two raw columns each.
-    dated = materialized(_lines(spark, source, *_PROFILE_COLUMNS))
     tables = {
-        "dataset_profile": explore.dataset_profile(dated),
-        "annual_summary": explore.annual_summary(dated),
-        "monthly_sales_peak": explore.monthly_sales_for_year(dated, year),
-        "delivery_histogram": explore.delivery_histogram(dated),
+        "dataset_profile": dataset_profile(spark, source),
+        "annual_summary": annual_summary(spark, source),
+        "monthly_sales_peak": monthly_sales_peak(spark, source, year=year),
+        "delivery_histogram": delivery_histogram(spark, source),
         "sales_by_region": sales_by_region(spark, source),
         "category_share": category_share(spark, source),
         "top_sub_categories": top_sub_categories(spark, source),

@@ -27,9 +27,9 @@ def rfm_segmentation(spark: SparkSession, source: str, output: str | None = None
     output = output_folder(spark, source, output)
     segments = _segments(spark, source)
     tables = {
-        "segment_summary": rfm.rfm_summary(segments),
-        "priority_lists": rfm.priority_lists(segments),
-        "scatter": rfm.rfm_scatter(segments),
+        "rfm_segment_summary": rfm.rfm_summary(segments),
+        "rfm_priority_lists": rfm.priority_lists(segments),
+        "rfm_scatter": rfm.rfm_scatter(segments),
     }
     customers = _for_output(segments)
     with in_background(spark) as start:

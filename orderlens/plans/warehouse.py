@@ -66,6 +66,11 @@ def _key_counts(lines: DataFrame) -> dict[str, int]:
     return lines.agg(*(F.count_distinct(key).alias(name) for name, key in PRIMARY_KEYS.items())).first().asDict()
 
 
+def _in_date_order(facts: DataFrame) -> DataFrame:
+    """Parquet has no indexes; within files in date order, a date filter can skip whole blocks instead."""
+    return facts.sortWithinPartitions("order_date")
+
+
 def load_star(lines: DataFrame, database: str, first_by: Sequence[str] = ()) -> Star:
     """Recreate the three tables of a catalog database from loadable lines, verify them, and return them."""
     spark = lines.sparkSession
@@ -74,7 +79,7 @@ def load_star(lines: DataFrame, database: str, first_by: Sequence[str] = ()) ->
         start(star.dim_customers(lines).write.insertInto, f"{database}.dim_customers")
         start(star.dim_products(lines).write.insertInto, f"{database}.dim_products")
         expected = _key_counts(lines)
-    star.fact_orders(lines, first_by=first_by).write.insertInto(f"{database}.fact_orders")
+    _in_date_order(star.fact_orders(lines, first_by=first_by)).write.insertInto(f"{database}.fact_orders")
 
     loaded = read_star(spark, CATALOG_PREFIX + database)
     if (counts := _row_counts(loaded)) != expected:
@@ -140,7 +145,7 @@ def load_increment(raw: DataFrame, warehouse: str) -> DataFrame:
         start(append_rows, star.dim_products(lines, stored.dim_products), warehouse, "dim_products")
         offered = _key_counts(lines)
     quality.require_no_violations(quality.check_foreign_keys(read_star(spark, warehouse)._replace(fact_orders=lines)))
-    append_rows(star.fact_orders(lines, stored.fact_orders), warehouse, "fact_orders")
+    append_rows(_in_date_order(star.fact_orders(lines, stored.fact_orders)), warehouse, "fact_orders")
 
     loaded = read_star(spark, warehouse)
     quality.require_no_violations(quality.primary_key_violations(loaded))

@@ -18,15 +18,23 @@ from orderlens.sources import storage
 
 T = TypeVar("T")
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Stream state grows with the orders seen, so it is kept off the heap and checkpointed by its changes.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # One job here can generate more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_STORE_SETTINGS,
 }
 
 MAX_CONCURRENT_ACTIONS = 6

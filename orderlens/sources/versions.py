@@ -44,9 +44,9 @@ class Versions:
         """The newest complete version."""
         return next(filter(self.is_complete, self.numbers()), None)
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The current version as a table; no rows if there is none."""
-        number = self.current()
+    def read(self, schema: StructType | str, number: int | None = None) -> DataFrame:
+        """Version ``number`` as a table. By default the current one, or no rows if there is none yet."""
+        number = self.current() if number is None else number
         if number is None:
             return small_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(number))

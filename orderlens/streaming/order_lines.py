@@ -13,9 +13,9 @@ from orderlens.operators.cleansing import calendar_parts, clean_lines, dedup_row
 from orderlens.operators.joins import lookup
 from orderlens.operators.marts import REGIONAL_KEYS, regional_figures, regional_totals
 from orderlens.schema import LINE_SCHEMA
-from orderlens.session import materialized, small_table
+from orderlens.session import small_table
 from orderlens.sources import storage
-from orderlens.sources.tables import read_if_present
+from orderlens.sources.tables import read_if_present, replace_table
 from orderlens.sources.versions import Versions
 from orderlens.streaming.runner import checkpointed_writer
 from orderlens.streaming.sinks import add_to_totals, append_batch, replace_partitions
@@ -37,6 +37,11 @@ def read_order_lines(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, f"{output}/order_lines", LINE_SCHEMA)
 
 
+def _work_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Compute ``rows`` once. Each batch reuses the folder, so a long-running stream leaves no trail."""
+    return replace_table(rows, f"{output}/work", name)
+
+
 def _stored_in_ranges_of(rows: DataFrame, output: str) -> DataFrame:
     """The stored lines of the partitions that the ids of ``rows`` fall into."""
     ranges = [number for (number,) in rows.select(_id_range()).dropna().distinct().collect()]
@@ -72,7 +77,7 @@ def kpi_regional_writer(raw: DataFrame, output: str) -> DataStreamWriter:
     mart = f"{output}/kpi_regional"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialized(clean_lines(batch))
+        arrivals = _work_table(clean_lines(batch), output, "arrivals")
         # The mart goes first: its change can be worked out only while the old lines are still in place.
         if not Versions(batch.sparkSession, mart).is_complete(batch_id):
             add_to_totals(_regional_change(arrivals, output), batch_id, mart, REGIONAL_KEYS)
@@ -91,11 +96,12 @@ def _regional_change(arrivals: DataFrame, output: str) -> DataFrame:
     if stored.isEmpty():
         return regional_totals(calendar_parts(arrivals))
     arriving_ids = arrivals.select("row_id")
-    challenged = materialized(_stored_in_ranges_of(arrivals, output).join(arriving_ids, "row_id", "left_semi"))
-    versions = challenged.unionByName(arrivals)
+    challenged = _stored_in_ranges_of(arrivals, output).join(arriving_ids, "row_id", "left_semi")
+    versions = _work_table(challenged, output, "challenged").unionByName(arrivals)
     first_quarter = versions.agg(F.trunc(F.min("order_date"), "quarter")).scalar()
     recent = stored.where(F.col("order_date") >= first_quarter).select(*_MEASURED)
-    before = materialized(lookup(recent, {"order_id": versions.select("order_id").distinct()}, "left_semi"))
+    concerned = lookup(recent, {"order_id": versions.select("order_id").distinct()}, "left_semi")
+    before = _work_table(concerned, output, "concerned")
     after = before.join(arriving_ids, "row_id", "left_anti").unionByName(dedup_rows(versions).select(*_MEASURED))
 
     added, removed = regional_totals(calendar_parts(after)), regional_totals(calendar_parts(before))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlens.schema import TABLE_SCHEMAS
-from orderlens.session import SESSION_SETTINGS, STATE_STORE_SETTING
+from orderlens.session import STATE_STORE_SETTINGS
 from orderlens.sources.tables import table_path
 
 MAX_BATCH_BYTES = 16 * 2**30
@@ -30,15 +30,15 @@ def checkpointed_writer(stream: DataFrame, output: str, mode: str = "append") ->
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB unless the session names a store, because it grows with the orders seen."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, SESSION_SETTINGS[STATE_STORE_SETTING])
+    """Apply the state store settings that the session leaves open, for the length of a run."""
+    open_settings = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, STATE_STORE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter) -> None:

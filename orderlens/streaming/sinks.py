@@ -30,8 +30,10 @@ def add_to_totals(change: DataFrame, batch_id: int, path: str, keys: Sequence[st
     totals = Versions(change.sparkSession, path)
     if totals.is_complete(batch_id):
         return
+    if batch_id > 0:
+        change = change.unionByName(totals.read(change.schema, batch_id - 1))
     sums = (F.sum(f.name).cast(f.dataType).alias(f.name) for f in change.schema if f.name not in keys)
-    totals.write(totals.read(change.schema).unionByName(change).groupBy(*keys).agg(*sums), batch_id)
+    totals.write(change.groupBy(*keys).agg(*sums), batch_id)
 
 
 def replace_partitions(rows: DataFrame, batch_id: int, path: str, column: str) -> None:

@@ -134,6 +134,25 @@ def test_unshipped_lines_are_scored_by_a_stored_model_whatever_their_values(spar
     assert sorted(rows_of(reused, "row_id", "delay_probability")) == scores
 
 
+@pytest.fixture
+def separable(tmp_path) -> str:
+    return deliver(tmp_path, "raw_order_lines", _history(lambda n: n % 2 == 0))
+
+
+def test_both_models_separate_separable_lines(spark, separable):
+    comparison = sorted(rows_of(delay.delay_model_comparison(spark, separable, trees=2)))
+    assert comparison == [("boosted", 400, 100, 50, 1.0), ("logistic", 400, 100, 50, 1.0)]
+    curves = delay.delay_roc_curves(spark, separable, trees=2).orderBy("model", "point")
+    assert rows_of(curves, "point", "fpr", "tpr") == [(0, 0, 0), (1, 0, 1), (2, 1, 1)] * 2
+
+
+def test_the_one_deciding_feature_gets_all_importance_and_perfect_scores(spark, separable):
+    importance = rows_of(delay.delay_feature_importance(spark, separable, trees=2))
+    assert importance[:3] == [("ship_mode", 1.0, 1), ("category", 0.0, 2), ("month", 0.0, 3)]
+    report = delay.delay_classification_report(spark, separable, trees=2)
+    assert rows_of(report, "f1_score", "accuracy") == [(1.0, 1.0)] * 4
+
+
 def test_each_fold_is_scored_by_a_model_that_has_not_seen_it(spark, tmp_path):
     # In the first fifth of the lines the rule is reversed, so a model that learnt from the rest gets it all wrong.
     source = deliver(tmp_path, "raw_order_lines", _history(lambda n: n % 2 == (n < 100)))

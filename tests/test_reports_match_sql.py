@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from orderlens.cli import commands
+from orderlens.plans import explore, rfm
 from tests.support import assert_matches_sql, write_empty_tables
 
 
@@ -54,3 +55,12 @@ def test_report_matches_its_statement(comparisons, name):
 @pytest.mark.parametrize("name", JOINS_TO_DIMENSIONS)
 def test_report_is_the_same_when_dimensions_are_too_large_to_broadcast(spark, awkward_tables, without_broadcast, name):
     _compare(spark, name, awkward_tables)
+
+
+@pytest.mark.parametrize(("job", "tables"), [(explore.eda_report, 7), (rfm.rfm_segmentation, 3)])
+def test_the_tables_that_a_job_writes_are_the_reports_of_their_names(spark, awkward_tables, tmp_path, job, tables):
+    job(spark, awkward_tables, str(tmp_path))
+    written = [path for path in tmp_path.iterdir() if not path.name.endswith("_csv")]
+    assert len(written) == tables
+    for path in written:
+        assert_matches_sql(spark.read.parquet(str(path)), _statement(REPORTS[path.name]), awkward_tables)
