@@ -7,10 +7,13 @@ needs no stack, however long a field is.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.schema import EXPORT_COLUMNS
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = '[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _ROW_ID = r"\d{0,18}+"
 _AMOUNT = r"(?:-?\d{1,8}+(?:\.\d{1,4}+)?+)?+"
 _TEXT_FIELDS = rf"(?:,{_FIELD}){{{len(EXPORT_COLUMNS) - 2}}}+"
@@ -54,3 +57,11 @@ def unquoted(field: Column) -> Column:
     """A field's value: enclosing quotes removed and doubled ones made single."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def parse_record(line: Column, schema: StructType) -> Column:
+    """The fields of a well-formed record as a struct, untrimmed and with empty ones as null."""
+    # The parser takes an unquoted U+FFFF for a line ending and carries the rest over into the next row.
+    all_quoted = F.regexp_replace(F.concat(F.lit(","), line), f',(?:"({_QUOTED_TEXT})"|({_BARE_TEXT}))', ',"$1$2"')
+    safe = F.when(line.contains("\uffff"), F.substr(all_quoted, F.lit(2))).otherwise(line)
+    return F.from_csv(safe, schema.toDDL(), {"escape": '"'})

@@ -25,17 +25,13 @@ def _is_well_formed() -> Column:
     return csv_text.is_order_record(F.col("line_text"))
 
 
-def _fields_and(lines: DataFrame, *kept: Column | str) -> DataFrame:
-    record = F.from_csv("line_text", EXPORT_SCHEMA.toDDL(), {"escape": '"'})
-    return lines.withColumn("record", record).select(*kept, "record.*")
-
-
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """The well-formed lines as raw export rows, with their file, line number and arrival date.
 
     Nothing is trimmed and an empty field is null.
     """
-    return _fields_and(lines.where(_is_data() & _is_well_formed()), *_ORIGIN)
+    record = csv_text.parse_record(F.col("line_text"), EXPORT_SCHEMA)
+    return lines.where(_is_data() & _is_well_formed()).withColumn("record", record).select(*_ORIGIN, "record.*")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -49,17 +45,20 @@ def stage_order_lines(lines: DataFrame) -> DataFrame:
 
     A line that is malformed or lacks a required value has a ``reason`` and keeps its ``line_text``.
     """
-    # Inside a struct, the file name and the text are out of reach of the trimming.
-    raw = _fields_and(lines.where(_is_data()), F.struct(*_ORIGIN, "line_text").alias("origin"))
-    reason = F.when(~_is_well_formed(), csv_text.order_record_fault(F.col("line_text")))
+    text = F.col("line_text")
+    raw = (
+        lines.where(_is_data())
+        .withColumn("fault", F.when(~_is_well_formed(), csv_text.order_record_fault(text)))
+        .withColumn("record_text", F.when(F.isnull("fault"), text))
+        .withColumn("record", csv_text.parse_record(F.col("record_text"), EXPORT_SCHEMA))
+        # Inside a struct, the file name and the text are out of reach of the trimming.
+        .select(F.struct(*_ORIGIN, "line_text").alias("origin"), "fault", "record.*")
+    )
+    reason = F.when(F.isnotnull("fault"), F.col("fault"))
     for name in NOT_NULL_COLUMNS:
         reason = reason.when(F.isnull(name), f"no readable {name}" if name in DATE_COLUMNS else f"missing {name}")
-    return (
-        standardized_lines(raw)
-        .select("origin.*", *EXPORT_SCHEMA.names)
-        .withColumn("reason", reason)
-        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    )
+    staged = standardized_lines(raw).select("origin.*", *EXPORT_SCHEMA.names, reason.alias("reason"))
+    return staged.withColumn("line_text", F.when(F.isnotnull("reason"), text))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

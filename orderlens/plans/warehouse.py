@@ -32,6 +32,7 @@ from orderlens.sources.tables import (
     read_table,
     replace_table,
     replace_tables,
+    table_path,
 )
 from orderlens.sources.versions import Versions
 
@@ -157,9 +158,9 @@ def load_increment(raw: DataFrame, warehouse: str) -> DataFrame:
 
 def _copy_table(spark: SparkSession, source: str, output: str, name: str) -> None:
     """Copy the rows that the output lacks, so that a copy cut short is finished and nothing is overwritten."""
-    rows, path, key = read_table(spark, source, name), f"{output}/{name}", PRIMARY_KEYS[name]
+    rows, path, key = read_table(spark, source, name), table_path(spark, output, name), PRIMARY_KEYS[name]
     missing = rows.join(read_if_present(spark, path, rows.select(key).schema), key, "left_anti")
-    (with_delivery(missing) if name == "fact_orders" else missing).write.parquet(path, mode="append")
+    append_rows(with_delivery(missing) if name == "fact_orders" else missing, output, name)
 
 
 def star_incremental_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -170,7 +171,7 @@ def star_incremental_load(spark: SparkSession, source: str, output: str | None =
     output = output_folder(spark, source, output)
     with in_background(spark) as start:
         for name in Star._fields:
-            if holds_table(spark, source, name) and not storage.is_complete(spark, f"{output}/{name}"):
+            if holds_table(spark, source, name) and not storage.is_complete(spark, table_path(spark, output, name)):
                 start(_copy_table, spark, source, output, name)
     return load_increment(read_export(spark, source), output)
 

@@ -4,6 +4,7 @@ A *location* is a folder with one Parquet table per name (``fact_orders`` or ``f
 or ``catalog:<database>`` for tables of the Spark catalog.
 """
 
+import secrets
 from collections.abc import Mapping
 from functools import partial
 
@@ -72,9 +73,14 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def append_rows(rows: DataFrame, folder: str, name: str) -> None:
-    """Append to an existing table those columns of ``rows`` that it has."""
-    path = table_path(rows.sparkSession, folder, name)
-    rows.select(*rows.sparkSession.read.parquet(path).columns).write.parquet(path, mode="append")
+    """Append ``rows`` to the table of that name; if it has data already, only the columns that it has."""
+    spark = rows.sparkSession
+    path = table_path(spark, folder, name)
+    if storage.any_match(spark, f"{path}/*.parquet"):
+        rows = rows.select(*spark.read.parquet(path).columns)
+    # By default all appends share one folder of pending files, so this one would also commit
+    # whatever a killed run had left there.
+    rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31)).parquet(path, mode="append")
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -80,13 +80,13 @@ def _csv_lines() -> list[dict]:
         csv_record(row_id='"2"', sales='"-0.5"', product_name='"Tape, 1"" x 2"", clear"', postal_code='""'),
         csv_record(row_id="9" * 18, sales="99999999.9999", product_name='"' + 'a"",' * 3000 + '"', product_id="P2"),
         csv_record(row_id="007", product_name="Left\\", city=" Sampleton\t", customer_id="c1"),
-        csv_record(row_id=8, product_name='""""'),
+        csv_record(row_id=8, product_name='""""', city="\uffff"),
         csv_record(row_id="", sales=""),
         csv_record(row_id=9, order_date="31/02/2017"),
     ]
     malformed = [
         "",
-        "1,2,3",
+        "1,2\uffff,3",
         csv_record() + ",",
         csv_record(product_name='"unclosed'),
         csv_record(product_name='27" wide'),

@@ -26,7 +26,7 @@ def _tricky_texts(alphabet: str) -> list[str]:
 
 
 def test_fields_parse_like_the_standard_library_writes_them(spark, tmp_path):
-    texts = _tricky_texts('a", \\é')
+    texts = _tricky_texts('a", \\é\uffff')
     with open(tmp_path / "all.csv", "w", newline="") as file:
         records = ([(raw_line(i, city=text))[name] for name in EXPORT_COLUMNS] for i, text in enumerate(texts))
         csv.writer(file).writerows([EXPORT_COLUMNS, *records])

@@ -115,6 +115,16 @@ def test_a_load_that_stopped_after_the_dimensions_is_completed_by_a_rerun(spark,
     assert rows_of(report, "rows_inserted", "rows_after") == [(0, 2), (0, 2), (2, 3)]
 
 
+def test_files_that_a_killed_load_left_pending_are_not_committed_by_the_rerun(spark, source, output):
+    pending = f"{output}/fact_orders/_temporary/0/task_1_0001_m_000000"
+    with_delivery(table(spark, "fact_orders", [fact(2)])).write.parquet(pending)
+    report = warehouse.star_incremental_load(spark, source, output)
+    assert rows_of(report)[-1] == ("fact_orders", 1, 2, 1, 3)
+
+    with_delivery(table(spark, "fact_orders", [fact(2)])).write.parquet(pending)
+    assert rows_of(warehouse.star_incremental_load(spark, source, output))[-1] == ("fact_orders", 3, 0, 3, 3)
+
+
 def test_rows_already_in_the_output_warehouse_survive_the_first_load(spark, source, output):
     table(spark, "fact_orders", [fact(1, sales=1), fact(50)]).write.parquet(f"{output}/fact_orders")
     Path(output, "fact_orders", "_SUCCESS").unlink()
