@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from orderlens import plans
-from orderlens.session import build_session, output_folder
-from orderlens.sources.tables import replace_table
+from orderlens.session import build_session
+from orderlens.sources.tables import output_folder, replace_table
 
 logger = logging.getLogger(__name__)
 

@@ -16,9 +16,9 @@ from orderlens.operators.cleansing import dated_lines, delay_flag, shipped_lines
 from orderlens.operators.delay_models import TREES, DelayModel
 from orderlens.operators.explore import delay_overview
 from orderlens.operators.features import LABEL, PROFILE, TEXT_FEATURES
-from orderlens.session import checkpointed, in_background, output_folder, run_together, small_table
+from orderlens.session import checkpointed, in_background, run_together, small_table
 from orderlens.sources.csv_files import csv_sink, read_csv_export
-from orderlens.sources.tables import read_export, read_facts, replace_table, replace_tables
+from orderlens.sources.tables import output_folder, read_export, read_facts, replace_table, replace_tables
 from orderlens.sources.versions import Versions
 
 _SCORED_COLUMNS = ("row_id", "order_id", "customer_name", "ship_mode", "region", "category", "sub_category")

@@ -8,8 +8,7 @@ from orderlens.operators import explore
 from orderlens.operators.cleansing import shipped_lines, typed_lines
 from orderlens.operators.features import line_counts
 from orderlens.schema import DATE_COLUMNS
-from orderlens.session import output_folder
-from orderlens.sources.tables import read_export, replace_tables
+from orderlens.sources.tables import output_folder, read_export, replace_tables
 
 DEFAULT_YEAR = 2018
 

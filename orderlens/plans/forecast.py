@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import forecast, series
 from orderlens.operators.cleansing import dated_lines
-from orderlens.session import checkpointed, in_background, output_folder
+from orderlens.session import checkpointed, in_background
 from orderlens.sources.csv_files import csv_sink
-from orderlens.sources.tables import read_export, replace_table, replace_tables
+from orderlens.sources.tables import output_folder, read_export, replace_table, replace_tables
 
 DETAIL_KEYS = ("region", "sub_category")
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.errors import DataQualityError
 from orderlens.operators import csv_lines
-from orderlens.session import output_folder
 from orderlens.sources.csv_files import csv_sink, read_csv_export
-from orderlens.sources.tables import read_csv_lines, read_export, replace_table
+from orderlens.sources.tables import output_folder, read_csv_lines, read_export, replace_table
 
 
 def csv_scan_typed(spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import customers, drilldowns, kpis
 from orderlens.operators.quality import table_row_counts
 from orderlens.operators.star import prejoin_customers
-from orderlens.session import output_folder
-from orderlens.sources.tables import read_facts, read_star, replace_table, replace_tables
+from orderlens.sources.tables import output_folder, read_facts, read_star, replace_table, replace_tables
 
 
 def annual_kpis(spark: SparkSession, source: str) -> DataFrame:

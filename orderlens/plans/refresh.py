@@ -16,13 +16,13 @@ from orderlens.operators.cleansing import clean_lines, enrich_lines, rejected_li
 from orderlens.operators.delay_models import RISK_PREDICTORS, etl_delay_score
 from orderlens.operators.quality import require_not_null
 from orderlens.schema import KEY_COLUMNS
-from orderlens.session import in_background, materialized, output_folder
+from orderlens.session import in_background, materialized
 from orderlens.sources import storage
 from orderlens.sources.csv_files import csv_sink
 from orderlens.sources.database import jdbc_options, table_sink_overwrite
 from orderlens.sources.releases import input_fingerprint, open_release, publish_release, read_published
 from orderlens.sources.run_log import RunLog
-from orderlens.sources.tables import read_export, read_if_present, replace_table
+from orderlens.sources.tables import output_folder, read_export, read_if_present, replace_table
 
 _MARTS = {"kpi_regional": marts.kpi_regional, "kpi_category": marts.kpi_category}
 

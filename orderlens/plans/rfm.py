@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import rfm
 from orderlens.operators.cleansing import dated_lines
-from orderlens.session import in_background, output_folder
+from orderlens.session import in_background
 from orderlens.sources.csv_files import csv_sink
-from orderlens.sources.tables import read_export, replace_tables
+from orderlens.sources.tables import output_folder, read_export, replace_tables
 
 
 def _lines(spark: SparkSession, source: str, *more_columns: str) -> DataFrame:

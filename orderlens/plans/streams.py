@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleansing import with_delivery
 from orderlens.schema import FACT_ATTRIBUTES
-from orderlens.session import output_folder
-from orderlens.sources.tables import read_star, read_table
+from orderlens.sources.tables import output_folder, read_star, read_table
 from orderlens.streaming import ingest, monitors, order_lines, scoring
 from orderlens.streaming.runner import read_table_stream, run_until_caught_up
 

@@ -10,7 +10,7 @@ from orderlens.operators import marts, quality, star
 from orderlens.operators.cleansing import loadable_lines, rejected_lines, with_delivery
 from orderlens.operators.csv_lines import LINE_KEY, stage_order_lines
 from orderlens.schema import NOT_NULL_COLUMNS, PRIMARY_KEYS, Star
-from orderlens.session import in_background, materialized, output_folder, small_table
+from orderlens.session import in_background, materialized, small_table
 from orderlens.sources import storage
 from orderlens.sources.database import (
     create_database,
@@ -24,6 +24,7 @@ from orderlens.sources.tables import (
     CATALOG_PREFIX,
     append_rows,
     holds_table,
+    output_folder,
     read_csv_lines,
     read_export,
     read_facts,

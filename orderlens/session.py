@@ -1,7 +1,6 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -62,15 +61,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, source: str, output: str | None) -> str:
-    """Where a job writes: ``output``, which must not be its input, or else a new one in the shared folder."""
-    if output is None:
-        return f"{shared_folder(spark)}/orderlens-output-{uuid.uuid4().hex}"
-    if output.rstrip("/") == source.rstrip("/"):
-        raise ConfigurationError("a job replaces tables in its output folder, so that must not be its input")
-    return output.rstrip("/")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,18 +5,32 @@ or ``catalog:<database>`` for tables of the Spark catalog.
 """
 
 import secrets
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlens.errors import ConfigurationError
 from orderlens.schema import EXPORT_SCHEMA, TABLE_SCHEMAS, Star
-from orderlens.session import run_together, small_table
+from orderlens.session import run_together, shared_folder, small_table
 from orderlens.sources import storage
 from orderlens.sources.csv_files import read_numbered_lines, read_typed_csv
 
 CATALOG_PREFIX = "catalog:"
+MULTI_LINE_SETTING = "spark.orderlens.csv.multiLine"
+
+
+def output_folder(spark: SparkSession, source: str, output: str | None) -> str:
+    """Where a job writes: ``output``, which must not be its input, or else a new one in the shared folder."""
+    if output is None:
+        return f"{shared_folder(spark)}/orderlens-output-{uuid.uuid4().hex}"
+    if source.startswith(CATALOG_PREFIX):
+        source = spark.catalog.getDatabase(source.removeprefix(CATALOG_PREFIX)).locationUri
+    if storage.absolute(spark, output) == storage.absolute(spark, source):
+        raise ConfigurationError("a job replaces tables in its output folder, so that must not be its input")
+    return output.rstrip("/")
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -54,7 +68,7 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
         return read_table(spark, source, "raw_order_lines")
     if source.rstrip("/").endswith(".parquet") or storage.any_match(spark, f"{source}/*.parquet"):
         return spark.read.parquet(source).select(*EXPORT_SCHEMA.names).to(EXPORT_SCHEMA)
-    return read_typed_csv(spark, source)
+    return read_typed_csv(spark, source, multi_line=spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false")
 
 
 def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 
 from orderlens import cli
 from orderlens.errors import ConfigurationError
-from orderlens.session import output_folder, run_together, shared_folder
+from orderlens.session import run_together, shared_folder
 from orderlens.sources.releases import read_published
+from orderlens.sources.tables import output_folder
 from tests.support import csv_file, csv_record, rows_of
 
 

@@ -10,7 +10,7 @@ from orderlens.plans import ingest
 from orderlens.schema import EXPORT_COLUMNS
 from orderlens.session import small_table
 from orderlens.sources import csv_files
-from orderlens.sources.tables import read_export
+from orderlens.sources.tables import MULTI_LINE_SETTING, read_export
 from tests.support import assert_same_rows, csv_file, csv_record, deliver, raw_line, rows_of
 
 
@@ -86,6 +86,14 @@ def test_the_export_can_be_csv_files(spark, tmp_path, ending):
     ]
 
 
+def test_a_large_export_without_line_breaks_can_be_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    configure(MULTI_LINE_SETTING, "false")
+    raw = read_export(spark, _drop(tmp_path, "a.csv", [csv_record(row_id=number) for number in range(100)]))
+    assert raw.rdd.getNumPartitions() > 1
+    assert sorted(rows_of(raw, "row_id")) == list(zip(range(100)))
+
+
 def test_a_malformed_row_fails_a_typed_read(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         csv_files.read_typed_csv(spark, _drop(tmp_path, "a.csv", [csv_record(row_id="R1")])).collect()

@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from orderlens.errors import DataQualityError
+from orderlens.errors import ConfigurationError, DataQualityError
 from orderlens.operators import quality
 from orderlens.operators.cleansing import with_delivery
 from orderlens.plans import explore, kpis, warehouse
-from orderlens.sources.database import JDBC_SETTING_PREFIX, jdbc_options, table_sink_overwrite
-from orderlens.sources.tables import read_facts, read_star
+from orderlens.sources.database import JDBC_SETTING_PREFIX, create_database, jdbc_options, table_sink_overwrite
+from orderlens.sources.tables import output_folder, read_facts, read_star
 from tests.support import (
     assert_same_rows,
     csv_file,
@@ -142,6 +142,14 @@ def test_merging_the_same_export_again_changes_nothing(spark, source, tmp_path,
     assert_same_rows(rows_of(twice.drop("is_new")), rows_of(once.drop("is_new")))
 
 
+def test_a_merge_refuses_to_overwrite_its_input_under_any_name(spark, source):
+    for same_place in (f"{source}/", os.path.relpath(source), f"catalog:{create_database(spark, source)}"):
+        with pytest.raises(ConfigurationError):
+            output_folder(spark, same_place, source)
+    with pytest.raises(ConfigurationError):
+        warehouse.dim_customers_merge(spark, source, source)
+
+
 def test_the_daily_mart_counts_an_order_once_however_often_its_lines_are_applied(spark, source, output):
     first = warehouse.daily_sales_mart_upsert(spark, source, output).orderBy("order_date")
     figures = rows_of(first, "orders", "line_count", "total_sales", "change")
