@@ -1,6 +1,8 @@
 """Small file operations on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,16 +47,21 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _glob(spark, pattern)]
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small UTF-8 file, such as a marker or a log entry."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small UTF-8 file, such as a marker or a log entry."""
+    write_bytes(spark, path, text.encode())
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder under ``parent`` that is removed again when the application ends."""
     path = f"{parent}/orderlens-temporary-{uuid.uuid4().hex}"
@@ -62,3 +69,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder under ``parent`` that is removed again when the block ends."""
+    path = temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
