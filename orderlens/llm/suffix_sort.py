@@ -93,6 +93,8 @@ def _mergesort(
             high[searching[~ahead]] = middle[~ahead]
             searching = searching[low[searching] < high[searching]]
 
+        # A collision can make the counts fall. Keeping them rising leaves a permutation for the verification to judge.
+        low = np.maximum.accumulate(left_run + low) - left_run
         from_left, from_right, targets = order[slots[~in_right_run]], order[right], right - width + low
         is_free = np.ones(len(order), bool)
         is_free[targets] = False
