@@ -8,7 +8,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, product
 from typing import NamedTuple
 
 # Common passwords and their usual ingredients, roughly from the most to the least frequent.
@@ -55,6 +55,8 @@ _DATE_FORMS = tuple(
 
 _MIN_WORD_LENGTH = 3
 _MIN_WALK_LENGTH = 3
+# The outer keys of a walk may be next to it by chance, and belong to another pattern.
+_WALK_MARGIN = 3
 _MAX_REPEAT_PERIOD = 16
 # An attacker also has to guess which of the five kinds of segment comes next.
 SEGMENT_COST = math.log10(5)
@@ -166,8 +168,10 @@ def _dates(password: str) -> Iterator[Segment]:
 def _keyboard_walks(password: str) -> Iterator[Segment]:
     steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(map(_KEYS.get, password))]
     for start, length in _true_runs(step in _NEIGHBOUR_STEPS for step in steps):
-        if length + 1 >= _MIN_WALK_LENGTH:
-            # Each straight stretch has a direction and a length to guess.
-            stretches = [sum(1 for _ in run) for _, run in groupby(steps[start : start + length])]
-            cost = math.log10(len(_KEYS)) + sum(math.log10(len(_NEIGHBOUR_STEPS) * keys) for keys in stretches)
-            yield Segment("walk", start, start + length + 1, cost)
+        for head, tail in product(range(_WALK_MARGIN), repeat=2):
+            first, last = start + head, start + length - tail
+            if last - first + 1 >= _MIN_WALK_LENGTH:
+                # Each straight stretch has a direction and a length to guess.
+                stretches = [sum(1 for _ in run) for _, run in groupby(steps[first:last])]
+                cost = math.log10(len(_KEYS)) + sum(math.log10(len(_NEIGHBOUR_STEPS) * keys) for keys in stretches)
+                yield Segment("walk", first, last + 1, cost)
