@@ -28,6 +28,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules that take a session and an input location and return a table."""
     jobs = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if entry.name.endswith("_sql"):
+            continue
         members = inspect.getmembers(importlib.import_module(entry.name), _is_job)
         jobs |= {name: job for name, job in members if job.__module__ == entry.name}
     return jobs

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import csv_text
 from orderlens.functions.numbers import total
 from orderlens.functions.text import snake_case
-from orderlens.operators.cleansing import standardized_lines
+from orderlens.operators.cleansing import dedup_rows, standardized_lines
 from orderlens.schema import DATE_COLUMNS, EXPORT_SCHEMA, MONEY, NOT_NULL_COLUMNS
 
 LINE_KEY = ("file_name", "line_no")
@@ -40,6 +40,12 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_data() & ~_is_well_formed()).select(*_ORIGIN, "line_text", reason.alias("reason"))
 
 
+def refused_files(lines: DataFrame) -> DataFrame:
+    """One row per file that has malformed lines: the first of them, with the ``status`` failed."""
+    faults = malformed_lines(lines).select(*LINE_KEY, "reason", "line_text")
+    return dedup_rows(faults, "file_name").withColumn("status", F.lit("failed"))
+
+
 def stage_order_lines(lines: DataFrame) -> DataFrame:
     """Every data line, parsed and standardized in one pass for a warehouse load.
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.numbers import ratio, total
 from orderlens.functions.rules import days_to_ship, is_late
 from orderlens.operators.joins import lookup
+from orderlens.operators.star import facts_with
+from orderlens.schema import Star
 from orderlens.session import materialized
 
 REGIONAL_KEYS = ("region", "order_year", "order_quarter")
@@ -49,6 +51,21 @@ def kpi_category(lines: DataFrame) -> DataFrame:
     )
 
 
+def star_totals(star: Star) -> DataFrame:
+    """Lines, sales and delivery totals by region and category, with the size of each in its dimension."""
+    cells = facts_with(star, "region", "category").groupBy("region", "category")
+    totals = cells.agg(
+        F.count("*").alias("line_count"),
+        F.sum("sales").cast("double").alias("total_sales"),
+        F.sum("delivery_days").alias("total_delivery_days"),
+        F.sum("is_delayed").alias("delayed_count"),
+    )
+    customers = star.dim_customers.groupBy("region").agg(F.count("*").alias("region_customers"))
+    products = star.dim_products.groupBy("category").agg(F.count("*").alias("category_products"))
+    sized = totals.join(customers, "region").join(products, "category")
+    return sized.select(*totals.columns, "region_customers", "category_products")
+
+
 def daily_sales(facts: DataFrame) -> DataFrame:
     """Orders, lines, sales and delayed lines by order date and ship mode."""
     return facts.groupBy(*DAILY_KEYS).agg(
@@ -59,21 +76,26 @@ def daily_sales(facts: DataFrame) -> DataFrame:
     )
 
 
-def upsert_daily_sales(mart: DataFrame, stored_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """The ``daily_sales`` mart with new facts taken in; ``change`` is ``kept``, ``inserted`` or ``updated``.
+def upsert_daily_sales(mart: DataFrame, facts: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
+    """The ``daily_sales`` mart brought in line with ``facts``; ``change`` is ``kept``, ``inserted`` or ``updated``.
 
-    A new line may belong to an order that is counted already, so a touched group is restated from all
-    its facts rather than added to. That also makes it harmless to apply the same facts twice.
+    Only the groups whose number of lines is off, and those of the facts in ``suspects``, are restated. A new line
+    may belong to an order that is counted already, so they are restated from all their facts rather than added to.
     """
     keys = list(DAILY_KEYS)
-    touched = materialized(new_facts.select(keys).distinct())
+    counts = facts.groupBy(keys).count().join(mart, keys, "full")
+    touched = counts.where("count IS DISTINCT FROM line_count").select(keys)
+    touched = materialized((touched if suspects is None else touched.union(suspects.select(keys))).distinct())
     # The plain bound reaches the scan, where it skips the files of older days.
-    recent = stored_facts.where(F.col("order_date") >= touched.agg(F.min("order_date")).scalar())
+    recent = facts.where(F.col("order_date") >= touched.agg(F.min("order_date")).scalar())
     same_days = lookup(recent, {"order_date": touched.select("order_date").distinct()}, "left_semi")
+
+    figures = F.struct(*mart.drop(*keys).columns)
+    change = F.when(F.isnull("before"), "inserted").when(F.col("before") == figures, "kept").otherwise("updated")
     restated = (
-        daily_sales(same_days.unionByName(new_facts.select(*stored_facts.columns)))
+        daily_sales(same_days)
         .join(touched, keys, "left_semi")
-        .join(mart.select(*keys, F.lit("updated").alias("change")), keys, "left")
-        .fillna({"change": "inserted"})
+        .join(mart.select(*keys, figures.alias("before")), keys, "left")
+        .select(*mart.columns, change.alias("change"))
     )
     return mart.join(touched, keys, "left_anti").withColumn("change", F.lit("kept")).unionByName(restated)

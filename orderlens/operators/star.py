@@ -9,7 +9,7 @@ from orderlens.functions.numbers import total
 from orderlens.functions.text import caseless
 from orderlens.operators.cleansing import dedup_rows, with_delivery
 from orderlens.operators.joins import fits_broadcast, lookup
-from orderlens.schema import CUSTOMER_ATTRIBUTES, FACT_ATTRIBUTES, PRODUCT_ATTRIBUTES, Star
+from orderlens.schema import CUSTOMER_ATTRIBUTES, FACT_ATTRIBUTES, PRIMARY_KEYS, PRODUCT_ATTRIBUTES, Star
 from orderlens.session import materialized
 
 
@@ -39,6 +39,43 @@ def fact_orders(lines: DataFrame, existing: DataFrame | None = None, first_by: S
     return with_delivery(_unseen_rows(lines, "row_id", first_by, FACT_ATTRIBUTES, existing))
 
 
+def daily_inserts(lines: DataFrame, stored: Star, first_by: Sequence[str]) -> Star:
+    """The rows that loading ``lines`` day by day would insert, each with the ``received_on`` that brings it.
+
+    Stored rows never change, so a key's first day decides, and all days can be worked out at once.
+    """
+
+    def unseen(name: str, then_by: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+        dated = lines.withColumn("_day", F.col("received_on"))
+        key, existing = PRIMARY_KEYS[name], getattr(stored, name)
+        return _unseen_rows(dated, key, ["_day", *then_by], [*attributes, "received_on"], existing)
+
+    return Star(
+        unseen("dim_customers", ["row_id"], CUSTOMER_ATTRIBUTES),
+        unseen("dim_products", ["row_id"], PRODUCT_ATTRIBUTES),
+        with_delivery(unseen("fact_orders", first_by, FACT_ATTRIBUTES)),
+    )
+
+
+def rows_with_keys(stored: Star, keys: Star) -> Star:
+    """The stored rows whose primary key is in the like-named table of ``keys``.
+
+    Spark broadcasts keys whose known size is small, so a small load does not shuffle the warehouse.
+    """
+    return Star(*(rows.join(own, key, "left_semi") for rows, own, key in zip(stored, keys, PRIMARY_KEYS.values())))
+
+
+def with_missing_references(star: Star) -> DataFrame:
+    """The facts with a ``reason`` that names the dimensions which lack their key, or null if neither does."""
+    known = {
+        "customer_id": star.dim_customers.select("customer_id", F.lit(True).alias("_customer")),
+        "product_id": star.dim_products.select("product_id", F.lit(True).alias("_product")),
+    }
+    faults = (F.when(F.isnull(f"_{name}"), f"unknown {name}") for name in ("customer", "product"))
+    reason = F.nullif(F.concat_ws(", ", *faults), F.lit("")).alias("reason")
+    return lookup(star.fact_orders, known, "left").select(*star.fact_orders.columns, reason)
+
+
 def merge_rows(existing: DataFrame, unseen: DataFrame) -> DataFrame:
     """Stored rows, untouched, and new ones, told apart by ``is_new``."""
     stored = existing.select(*unseen.columns).withColumn("is_new", F.lit(False))

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.errors import DataQualityError
 from orderlens.operators import csv_lines
-from orderlens.sources.csv_files import csv_sink, read_csv_export
+from orderlens.sources.csv_files import csv_sink, read_csv_export, refuse_faults
 from orderlens.sources.tables import output_folder, read_csv_lines, read_export, replace_table
 
 
@@ -16,8 +15,8 @@ def csv_scan_typed(spark: SparkSession, source: str, output: str | None = None,
     output = output_folder(spark, source, output)
     lines = read_csv_lines(spark, source)
     quarantine = replace_table(csv_lines.malformed_lines(lines), output, "quarantine")
-    if strict and (first := quarantine.orderBy(*csv_lines.LINE_KEY).first()):
-        raise DataQualityError(f"{first.file_name}, line {first.line_no}: {first.reason}")
+    if strict:
+        refuse_faults(quarantine)
     return replace_table(csv_lines.parse_order_lines(lines), output, "staged_lines").drop("received_on")
 
 

@@ -1,28 +1,36 @@
 """The daily refresh: clean the export, then replace the enriched line table and the two KPI marts."""
 
 import datetime
-from collections.abc import Callable
-from contextlib import suppress
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.errors import OrderLensError
+from orderlens.errors import ConfigurationError, OrderLensError
 from orderlens.functions.numbers import total
-from orderlens.operators import marts
+from orderlens.operators import csv_lines, marts
 from orderlens.operators.cleansing import clean_lines, enrich_lines, rejected_lines
 from orderlens.operators.delay_models import RISK_PREDICTORS, etl_delay_score
+from orderlens.operators.joins import lookup
 from orderlens.operators.quality import require_not_null
-from orderlens.schema import KEY_COLUMNS
+from orderlens.schema import EXPORT_COLUMNS, KEY_COLUMNS
 from orderlens.session import in_background, materialized
 from orderlens.sources import storage
 from orderlens.sources.csv_files import csv_sink
-from orderlens.sources.database import jdbc_options, table_sink_overwrite
-from orderlens.sources.releases import input_fingerprint, open_release, publish_release, read_published
+from orderlens.sources.database import jdbc_options, replace_database_tables
+from orderlens.sources.releases import expire_releases, holds_releases, open_release, publish_release
 from orderlens.sources.run_log import RunLog
-from orderlens.sources.tables import output_folder, read_export, read_if_present, replace_table
+from orderlens.sources.tables import (
+    input_fingerprint,
+    output_folder,
+    read_csv_lines,
+    read_export,
+    read_if_present,
+    replace_table,
+)
 
 _MARTS = {"kpi_regional": marts.kpi_regional, "kpi_category": marts.kpi_category}
 
@@ -31,17 +39,43 @@ class RunStopped(OrderLensError):
     """A run was stopped on purpose between two of its stages."""
 
 
-@dataclass(frozen=True)
-class _Stages:
+@dataclass
+class Release:
     """Writes the parts of one release, skipping those that an earlier run has finished."""
 
     spark: SparkSession
-    release: str
+    folder: str
     log: RunLog
     stop_after: str | None
+    main_tables: dict[str, DataFrame] = field(default_factory=dict)
 
-    def run(self, name: str, write: Callable[[], object]) -> None:
-        if storage.is_complete(self.spark, f"{self.release}/{name}"):
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table of the release and read it back."""
+        self._run(name, lambda: replace_table(rows, self.folder, name))
+        return read_if_present(self.spark, f"{self.folder}/{name}", rows.schema)
+
+    def export(self, name: str, table: DataFrame) -> DataFrame:
+        """Export a table as the CSV files of ``csv/name``."""
+        self._run(f"csv/{name}", lambda: csv_sink(table, f"{self.folder}/csv", name))
+        return table
+
+    def write_main_tables(self, cleaned: DataFrame, rejected: DataFrame, score_delays: bool = False) -> DataFrame:
+        """Write the enriched lines, both marts, their exports and the quarantine, and return the lines."""
+        # The marts come from the written lines, so the export is cleaned once and all three tables agree.
+        lines = self._order_lines(cleaned, score_delays)
+
+        def mart(name: str) -> DataFrame:
+            return self.export(name, self.table(name, _MARTS[name](lines)))
+
+        with in_background(self.spark) as start:
+            start(self.table, "quarantine", rejected)
+            start(self.export, "order_lines", lines)
+            built = {name: start(mart, name) for name in _MARTS}
+        self.main_tables = {"order_lines": lines} | {name: future.result() for name, future in built.items()}
+        return lines
+
+    def _run(self, name: str, write: Callable[[], object]) -> None:
+        if storage.is_complete(self.spark, f"{self.folder}/{name}"):
             self.log.record(name, "kept")
             return
         write()
@@ -49,29 +83,44 @@ class _Stages:
         if name == self.stop_after:
             raise RunStopped(f"stopped after {name}")
 
-    def order_lines(self, raw: DataFrame, score_delays: bool) -> DataFrame:
-        path = f"{self.release}/order_lines"
-        lines = require_not_null(enrich_lines(clean_lines(raw)), KEY_COLUMNS)
+    def _order_lines(self, cleaned: DataFrame, score_delays: bool) -> DataFrame:
+        path = f"{self.folder}/order_lines"
+        lines = require_not_null(enrich_lines(cleaned), KEY_COLUMNS)
 
         def write() -> None:
             rows = etl_delay_score(materialized(lines)) if score_delays else lines
             # Folders by year and files in date order let readers skip what a date filter rules out.
             rows.sortWithinPartitions("order_year", "order_date").write.parquet(path, "overwrite", "order_year")
 
-        self.run("order_lines", write)
+        self._run("order_lines", write)
         score_column = ", delay_probability double" if score_delays else ""
         return read_if_present(self.spark, path, lines.schema.toDDL() + score_column)
 
-    def mart(self, name: str, rows: DataFrame) -> DataFrame:
-        self.run(name, lambda: replace_table(rows, self.release, name))
-        return self.export(name, read_if_present(self.spark, f"{self.release}/{name}", rows.schema))
 
-    def export(self, name: str, table: DataFrame) -> DataFrame:
-        self.run(f"csv/{name}", lambda: csv_sink(table, f"{self.release}/csv", name))
-        return table
+@contextmanager
+def new_release(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    variant: str,
+    *,
+    input_table: str = "raw_order_lines",
+    run_date: datetime.date | None = None,
+    stop_after: str | None = None,
+) -> Iterator[Release]:
+    """Give a release to fill, log the run, and publish the release if the block ends without an error.
 
-    def quarantine(self, raw: DataFrame) -> None:
-        self.run("quarantine", lambda: replace_table(rejected_lines(raw), self.release, "quarantine"))
+    Readers see the previous release until then. An unfinished release of the same ``variant`` and from unchanged
+    input is continued. A configured SQL database gets a copy of the main tables.
+    """
+    with RunLog(spark, output, run_date) as log:
+        folder = open_release(spark, output, f"{input_fingerprint(spark, source, input_table)}_{variant}")
+        release = Release(spark, folder, log, stop_after)
+        yield release
+        if jdbc := jdbc_options(spark):
+            replace_database_tables(spark, release.main_tables, jdbc)
+            log.record("database", "written")
+        publish_release(spark, folder)
 
 
 def run_etl(
@@ -85,37 +134,56 @@ def run_etl(
 ) -> dict[str, DataFrame]:
     """Publish ``order_lines``, ``kpi_regional`` and ``kpi_category`` as one release and return them.
 
-    The release also holds the ``quarantine`` of rejected rows and CSV exports under ``csv``; a configured
-    SQL database gets a copy of the tables. Readers see the previous release until this one is whole. After
-    a failure, a run on unchanged input keeps the stages that were finished. ``stop_after`` names a stage
-    after which to fail, for rehearsing that.
+    The release also holds the ``quarantine`` of rejected rows and CSV exports under ``csv``. After a failure, a
+    run on unchanged input keeps the stages that were finished. ``stop_after`` names a stage after which to fail,
+    for rehearsing that.
     """
-    with RunLog(spark, output, run_date) as log:
+    variant = "scored" if score_delays else "plain"
+    with new_release(spark, source, output, variant, run_date=run_date, stop_after=stop_after) as release:
         raw = read_export(spark, source)
-        release = open_release(spark, output, f"{input_fingerprint(raw)}_{'scored' if score_delays else 'plain'}")
-        stages = _Stages(spark, release, log, stop_after)
+        release.write_main_tables(clean_lines(raw), rejected_lines(raw), score_delays)
+    return release.main_tables
 
-        # The marts come from the written lines, so the export is cleaned once and all three tables agree.
-        lines = stages.order_lines(raw, score_delays)
-        with in_background(spark) as start:
-            start(stages.quarantine, raw)
-            start(stages.export, "order_lines", lines)
-            built = {name: start(stages.mart, name, build(lines)) for name, build in _MARTS.items()}
-        tables = {"order_lines": lines} | {name: mart.result() for name, mart in built.items()}
 
-        if jdbc := jdbc_options(spark):
-            for name, table in tables.items():
-                table_sink_overwrite(table, name, jdbc, split_by="row_id" if table is lines else None)
-            log.record("database", "written")
-        publish_release(spark, release)
-    return {name: read_published(spark, output, name, table.schema) for name, table in tables.items()}
+def daily_etl_refresh(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    run_date: datetime.date | None = None,
+    keep_releases: int = 0,
+) -> DataFrame:
+    """Run the daily refresh and return the published lines: one per line id, with six derived fields.
 
+    With ``keep_releases``, all but that many of the newest releases are marked as expired.
+    """
+    output = output_folder(spark, source, output)
+    lines = run_etl(spark, source, output, run_date=run_date)["order_lines"]
+    if keep_releases:
+        expire_releases(spark, output, keep_releases)
+    return lines
 
-def daily_etl_refresh(
+
+def daily_etl_strict_import(
     spark: SparkSession, source: str, output: str | None = None, *, run_date: datetime.date | None = None
 ) -> DataFrame:
-    """Run the daily refresh and return the published lines: one per line id, with six derived fields."""
-    return run_etl(spark, source, output_folder(spark, source, output), run_date=run_date)["order_lines"]
+    """Run the daily refresh from dropped CSV files, refusing any file with a malformed line as a whole.
+
+    The release also lists the ``refused_files``, each with its first malformed line. Published lines and
+    quarantined rows name the file and line that they came from.
+    """
+    output = output_folder(spark, source, output)
+    with new_release(spark, source, output, "strict", input_table="order_csv_lines", run_date=run_date) as release:
+        lines = read_csv_lines(spark, source)
+        refused = release.table("refused_files", csv_lines.refused_files(lines))
+        accepted = csv_lines.parse_order_lines(lookup(lines, {"file_name": refused.select("file_name")}, "left_anti"))
+        # Inside a struct, the file name is out of reach of the trimming. It comes last, so it only breaks ties.
+        raw = accepted.select(*EXPORT_COLUMNS, F.struct(*csv_lines.LINE_KEY).alias("origin"))
+        published = release.write_main_tables(
+            clean_lines(raw).select(*EXPORT_COLUMNS, "origin.*"),
+            rejected_lines(raw).select("origin.*", *EXPORT_COLUMNS, "reason"),
+        )
+    return published.select(*EXPORT_COLUMNS, *csv_lines.LINE_KEY)
 
 
 def etl_delay_scoring(
@@ -145,8 +213,10 @@ def daily_etl_restart(spark: SparkSession, source: str, output: str | None = Non
 
 
 def _replace_mart(spark: SparkSession, source: str, output: str | None, name: str) -> DataFrame:
-    lines = enrich_lines(clean_lines(read_export(spark, source)))
-    return replace_table(_MARTS[name](lines), output_folder(spark, source, output), name)
+    output = output_folder(spark, source, output)
+    if holds_releases(spark, output):
+        raise ConfigurationError(f"{output} publishes {name} in releases; run the whole refresh, or use another folder")
+    return replace_table(_MARTS[name](enrich_lines(clean_lines(read_export(spark, source)))), output, name)
 
 
 def kpi_regional_mart(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,18 @@
 """DuckDB statements for the daily refresh."""
 
 from orderlens.plans.cleansing_sql import BAND_COLUMN, CALENDAR_COLUMNS
-from orderlens.plans.shared_sql import CLEANED, DAYS, DELAYED, SALES
+from orderlens.plans.ingest_sql import PARSED
+from orderlens.plans.shared_sql import (
+    CLEANED,
+    DAYS,
+    DELAYED,
+    LEAST_ROW_FIRST,
+    SALES,
+    STANDARDIZED,
+    all_present,
+    typed_from,
+)
+from orderlens.schema import EXPORT_COLUMNS, KEY_COLUMNS
 
 _ENRICHED = f"""{CLEANED}, enriched AS (
     SELECT *, {DAYS} AS delivery_days, {DELAYED} AS is_delayed, {CALENDAR_COLUMNS}, {BAND_COLUMN} FROM cleaned
@@ -31,3 +42,10 @@ SELECT 'kpi_regional', count(DISTINCT row(region, order_year, order_quarter)), {
 UNION ALL
 SELECT 'kpi_category', count(DISTINCT row(category, sub_category, order_year)), {SALES}::DOUBLE FROM enriched
 """
+
+DAILY_ETL_STRICT_IMPORT = f"""
+WITH {PARSED}, accepted AS (SELECT * FROM parsed QUALIFY bool_and(well_formed) OVER (PARTITION BY file_name)),
+{typed_from("accepted")}, {STANDARDIZED}
+SELECT {", ".join(EXPORT_COLUMNS)}, file_name, line_no FROM standardized WHERE {all_present(KEY_COLUMNS)}
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY {LEAST_ROW_FIRST}, file_name, line_no) = 1
+"""

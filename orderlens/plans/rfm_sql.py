@@ -15,7 +15,7 @@ def _quintile(metric: str, table: str) -> str:
     return "(1 + " + " + ".join(f"({edges}[{k}] < 5 * {metric})::INT" for k in range(1, 5)) + ")"
 
 
-def _segmented(name: str, lines: str) -> str:
+def segmented(name: str, lines: str) -> str:
     """The common table expression ``name``, with the customers of ``lines`` scored and segmented."""
     return f"""{name}_metrics AS (
         SELECT customer_id, customer_name,
@@ -39,7 +39,7 @@ def _segmented(name: str, lines: str) -> str:
     )"""
 
 
-_RFM = f"{_KEPT}, {_segmented('rfm', 'kept')}"
+_RFM = f"{_KEPT}, {segmented('rfm', 'kept')}"
 
 RFM_SEGMENTATION = f"WITH {_RFM} SELECT * REPLACE (monetary::DOUBLE AS monetary) FROM rfm"
 
@@ -84,7 +84,7 @@ SELECT customer_id, customer_name, segment, recency, frequency, monetary / 80 AS
 
 RFM_SEGMENT_MIGRATION = f"""
 WITH {_RFM}, earlier AS (SELECT * FROM kept WHERE year(order_date) < (SELECT max(year(order_date)) FROM kept)),
-{_segmented("past", "earlier")}
+{segmented("past", "earlier")}
 SELECT coalesce(past.segment, 'New') AS from_segment, rfm.segment AS to_segment, count(*) AS customers,
     sum(rfm.monetary)::DOUBLE AS monetary
 FROM rfm LEFT JOIN past USING (customer_id, customer_name) GROUP BY ALL

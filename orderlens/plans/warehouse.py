@@ -1,29 +1,32 @@
 """Loading, extending and publishing the star schema."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.errors import DataQualityError
-from orderlens.operators import marts, quality, star
+from orderlens.operators import history, marts, quality, star
 from orderlens.operators.cleansing import loadable_lines, rejected_lines, with_delivery
 from orderlens.operators.csv_lines import LINE_KEY, stage_order_lines
 from orderlens.schema import NOT_NULL_COLUMNS, PRIMARY_KEYS, Star
-from orderlens.session import in_background, materialized, small_table
+from orderlens.session import in_background, materialized, run_together, small_table
 from orderlens.sources import storage
 from orderlens.sources.database import (
     create_database,
     create_star_schema,
     jdbc_options,
+    point_catalog_table,
+    replace_database_tables,
     staging_table,
     table_sink_overwrite,
 )
-from orderlens.sources.releases import input_fingerprint
 from orderlens.sources.tables import (
     CATALOG_PREFIX,
     append_rows,
     holds_table,
+    input_fingerprint,
     output_folder,
     read_csv_lines,
     read_export,
@@ -68,26 +71,29 @@ def _key_counts(lines: DataFrame) -> dict[str, int]:
     return lines.agg(*(F.count_distinct(key).alias(name) for name, key in PRIMARY_KEYS.items())).first().asDict()
 
 
-def _in_date_order(facts: DataFrame) -> DataFrame:
+def in_date_order(facts: DataFrame) -> DataFrame:
     """Parquet has no indexes; within files in date order, a date filter can skip whole blocks instead."""
     return facts.sortWithinPartitions("order_date")
 
 
-def load_star(lines: DataFrame, database: str, first_by: Sequence[str] = ()) -> Star:
-    """Recreate the three tables of a catalog database from loadable lines, verify them, and return them."""
+def _verify_star(expected: dict[str, int], tables: dict[str, DataFrame]) -> None:
+    found = Star(**tables)
+    if (counts := _row_counts(found)) != expected:
+        raise DataQualityError(f"the tables hold {counts} rows instead of {expected}")
+    quality.require_no_violations(quality.primary_key_violations(found), quality.check_foreign_keys(found))
+
+
+def load_star(lines: DataFrame, database: str, first_by: Sequence[str] = ()) -> dict[str, int]:
+    """Recreate the three tables of a catalog database from loadable lines, verify them, and count their rows."""
     spark = lines.sparkSession
     create_star_schema(spark, database)
     with in_background(spark) as start:
         start(star.dim_customers(lines).write.insertInto, f"{database}.dim_customers")
         start(star.dim_products(lines).write.insertInto, f"{database}.dim_products")
         expected = _key_counts(lines)
-    _in_date_order(star.fact_orders(lines, first_by=first_by)).write.insertInto(f"{database}.fact_orders")
-
-    loaded = read_star(spark, CATALOG_PREFIX + database)
-    if (counts := _row_counts(loaded)) != expected:
-        raise DataQualityError(f"the load left {counts} rows instead of {expected}")
-    quality.require_no_violations(quality.primary_key_violations(loaded), quality.check_foreign_keys(loaded))
-    return loaded
+    in_date_order(star.fact_orders(lines, first_by=first_by)).write.insertInto(f"{database}.fact_orders")
+    _verify_star(expected, read_star(spark, CATALOG_PREFIX + database)._asdict())
+    return expected
 
 
 def star_schema_load(
@@ -114,44 +120,54 @@ def star_schema_load(
         with in_background(spark) as start:
             quarantine = start(replace_table, refused, output, "quarantine")
             loadable = start(lines.count)
-            loaded = load_star(lines, database, first_by=LINE_KEY)
-    return quality.warehouse_sanity(loaded).select(
-        F.col("dim_customers_rows").alias("customers"),
-        F.col("dim_products_rows").alias("products"),
-        F.col("fact_orders_rows").alias("facts"),
+            counts = load_star(lines, database, first_by=LINE_KEY)
+    rows = {name: F.lit(count).cast("long") for name, count in counts.items()}
+    return quality.fact_sanity(read_facts(spark, CATALOG_PREFIX + database)).select(
+        rows["dim_customers"].alias("customers"),
+        rows["dim_products"].alias("products"),
+        rows["fact_orders"].alias("facts"),
         "first_order",
         "last_order",
         "total_sales",
         quarantine.result().agg(F.count("*")).scalar().alias("rejected_lines"),
-        (loadable.result() - F.col("fact_orders_rows")).alias("repeated_lines"),
+        (loadable.result() - rows["fact_orders"]).alias("repeated_lines"),
     )
 
 
-def load_increment(raw: DataFrame, warehouse: str) -> DataFrame:
+def _distinct_keys(lines: DataFrame) -> Star:
+    """Each warehouse table's keys among the lines, stored so that the planner knows their size."""
+    keys = (partial(materialized, lines.select(key).distinct()) for key in PRIMARY_KEYS.values())
+    return Star(*run_together(lines.sparkSession, keys))
+
+
+def load_increment(raw: DataFrame, warehouse: str, export_name: str) -> DataFrame:
     """Append an export's unseen customers, products and lines to the tables in a folder; report per table.
 
     Only keys that a table lacks are inserted and no stored row changes, so running it again after a stop
-    completes the load. Rows that cannot be loaded go to ``quarantined_rows``, in one partition per export.
+    completes the load. Only the export's keys are looked up and verified. Rows that cannot be loaded go to
+    ``quarantined_rows``, in one partition per ``export_name``.
     """
     spark = raw.sparkSession
-    stored = read_star(spark, warehouse)
     with in_background(spark) as start:
         refused = rejected_lines(raw, NOT_NULL_COLUMNS)
-        start(replace_table, refused, warehouse, f"quarantined_rows/export={input_fingerprint(raw)}")
-        staged = start(materialized, loadable_lines(raw))
-        before = _row_counts(stored)
-    lines = staged.result()
+        start(replace_table, refused, warehouse, f"quarantined_rows/export={export_name}")
+        counted = start(_row_counts, read_star(spark, warehouse))
+        lines = materialized(loadable_lines(raw))
+        keys = _distinct_keys(lines)
 
+    def concerned() -> Star:
+        return star.rows_with_keys(read_star(spark, warehouse), keys)
+
+    stored = concerned()
     with in_background(spark) as start:
         start(append_rows, star.dim_customers(lines, stored.dim_customers), warehouse, "dim_customers")
         start(append_rows, star.dim_products(lines, stored.dim_products), warehouse, "dim_products")
-        offered = _key_counts(lines)
-    quality.require_no_violations(quality.check_foreign_keys(read_star(spark, warehouse)._replace(fact_orders=lines)))
-    append_rows(_in_date_order(star.fact_orders(lines, stored.fact_orders)), warehouse, "fact_orders")
+        offered = _row_counts(keys)
+    quality.require_no_violations(quality.check_foreign_keys(concerned()._replace(fact_orders=lines)))
+    append_rows(in_date_order(star.fact_orders(lines, stored.fact_orders)), warehouse, "fact_orders")
 
-    loaded = read_star(spark, warehouse)
-    quality.require_no_violations(quality.primary_key_violations(loaded))
-    after = _row_counts(loaded)
+    quality.require_no_violations(quality.primary_key_violations(concerned()))
+    before, after = counted.result(), _row_counts(read_star(spark, warehouse))
     inserted = {name: after[name] - before[name] for name in Star._fields}
     report = [(name, before[name], count, offered[name] - count, after[name]) for name, count in inserted.items()]
     return small_table(spark, _LOAD_REPORT, report)
@@ -164,17 +180,37 @@ def _copy_table(spark: SparkSession, source: str, output: str, name: str) -> Non
     append_rows(with_delivery(missing) if name == "fact_orders" else missing, output, name)
 
 
+def start_warehouse(spark: SparkSession, source: str, output: str) -> None:
+    """Copy the input location's warehouse tables, if it has any, to an output folder that lacks them."""
+    with in_background(spark) as start:
+        for name in Star._fields:
+            if holds_table(spark, source, name) and not storage.is_complete(spark, table_path(spark, output, name)):
+                start(_copy_table, spark, source, output, name)
+
+
 def star_incremental_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Insert an export's unseen customers, products and lines into the warehouse in the output folder.
 
     On the first run that warehouse starts as a copy of the one in the input location.
     """
     output = output_folder(spark, source, output)
-    with in_background(spark) as start:
-        for name in Star._fields:
-            if holds_table(spark, source, name) and not storage.is_complete(spark, table_path(spark, output, name)):
-                start(_copy_table, spark, source, output, name)
-    return load_increment(read_export(spark, source), output)
+    start_warehouse(spark, source, output)
+    return load_increment(read_export(spark, source), output, input_fingerprint(spark, source))
+
+
+def dim_customers_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Keep each customer's changing attributes as dated versions, with the lines and sales of each.
+
+    Replaces ``dim_customers_history``, and ``versioned_lines``: the loadable lines, repeats included, each with
+    the customer ``version`` that was valid on its order date.
+    """
+    lines = _loadable(spark, source)
+    days = materialized(history.customer_days(lines))
+    tables = {
+        "dim_customers_history": history.customer_versions(days),
+        "versioned_lines": history.with_customer_version(lines, days),
+    }
+    return replace_tables(spark, tables, output_folder(spark, source, output))["dim_customers_history"]
 
 
 def dim_customers_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -201,21 +237,41 @@ def fact_orders_merge(spark: SparkSession, source: str, output: str | None = Non
     return replace_tables(spark, tables, output_folder(spark, source, output))["fact_orders"]
 
 
-def daily_sales_mart_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Take an export's new lines into the ``daily_sales`` mart, restating only the groups that they touch.
+def update_daily_sales(stored: DataFrame, output: str, offered: DataFrame | None = None) -> DataFrame:
+    """Publish the next version of ``daily_sales``, over the ``stored`` facts and all that were ever ``offered``.
 
-    The first run builds the mart from the stored facts. Run it before the export is loaded into them.
+    Offered facts whose ids are not stored yet are kept beside the mart, as ``daily_sales_pending``, until they
+    are. So loads and updates can come in any order.
     """
-    mart = Versions(spark, f"{output_folder(spark, source, output)}/daily_sales")
-    stored = read_facts(spark, source)
+    spark = stored.sparkSession
+    mart, pending = (Versions(spark, f"{output}/{name}") for name in ("daily_sales", "daily_sales_pending"))
     starting_mart = marts.daily_sales(stored)
-    with in_background(spark) as start:
-        if mart.current() is None:
-            start(mart.write, starting_mart)
-        new_facts = materialized(star.fact_orders(_loadable(spark, source), stored))
-    updated = marts.upsert_daily_sales(mart.read(starting_mart.schema), stored, new_facts)
-    mart.write(updated)
-    return mart.read(updated.schema)
+    if mart.current() is None:
+        mart.write(starting_mart)
+    current, number = mart.current(), mart.next_number()
+    earlier = waiting = read_if_present(spark, pending.path(current), stored.schema)
+    if offered is not None:
+        unseen = offered.select(*stored.columns).join(earlier, "row_id", "left_anti")
+        waiting = earlier.unionByName(materialized(unseen))
+    loaded_ids = stored.select("row_id").join(waiting, "row_id", "left_semi")
+    pending.write(waiting.join(loaded_ids, "row_id", "left_anti"), number)
+
+    still_pending = pending.read(stored.schema, number)
+    # A pending line may have been loaded in another version, which leaves the number of lines as it was.
+    replaced = earlier.join(still_pending, "row_id", "left_anti")
+    facts = stored.unionByName(still_pending)
+    updated = marts.upsert_daily_sales(mart.read(starting_mart.schema, current), facts, replaced)
+    mart.write(updated, number)
+    return mart.read(updated.schema, number)
+
+
+def daily_sales_mart_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Take an export's new lines into the ``daily_sales`` mart, restating only the groups that have changed.
+
+    The first run builds the mart from the stored facts. The export may be loaded into them before or after.
+    """
+    output = output_folder(spark, source, output)
+    return update_daily_sales(read_facts(spark, source), output, star.fact_orders(_loadable(spark, source)))
 
 
 def fact_table_publish(
@@ -228,10 +284,36 @@ def fact_table_publish(
     table = "fact_orders"
     if (jdbc := jdbc_options(spark)) is None:
         table = f"{create_database(spark, output_folder(spark, source, output), database)}.{table}"
-    published = table_sink_overwrite(with_delivery(read_facts(spark, source)), table, jdbc, split_by="row_id")
+    published = table_sink_overwrite(with_delivery(read_facts(spark, source)), table, jdbc)
     return published.groupBy(F.year("order_date").alias("yr")).agg(
         F.count("*").alias("line_count"),
         F.sum("sales").cast("double").alias("total_sales"),
         F.sum("delivery_days").alias("total_delivery_days"),
         F.sum("is_delayed").alias("delayed_count"),
     )
+
+
+def star_schema_publish(
+    spark: SparkSession, source: str, output: str | None = None, *, database: str | None = None
+) -> DataFrame:
+    """Replace the whole star in the reporting database, and return totals by region and category joined there.
+
+    The destination is the SQL database in the session's settings, or else a catalog database. Facts that lack
+    their customer or product go to ``quarantine`` in the output folder. The three tables are written and their
+    counts and keys verified before any takes its live name, the dimensions first.
+    """
+    output, stored = output_folder(spark, source, output), read_star(spark, source)
+    judged = materialized(star.with_missing_references(stored))
+    set_aside = replace_table(judged.where(F.isnotnull("reason")), output, "quarantine")
+    sound = in_date_order(with_delivery(judged.where(F.isnull("reason")).drop("reason")))
+    tables, expected = stored._replace(fact_orders=sound)._asdict(), _row_counts(stored)
+    expected["fact_orders"] -= set_aside.count()
+
+    if jdbc := jdbc_options(spark):
+        return marts.star_totals(Star(**replace_database_tables(spark, tables, jdbc, partial(_verify_star, expected))))
+    versions = Versions(spark, f"{output}/star")
+    folder = versions.publish(lambda folder: _verify_star(expected, replace_tables(spark, tables, folder)))
+    database = create_database(spark, output, database)
+    for name, rows in tables.items():
+        point_catalog_table(spark, f"{database}.{name}", f"{folder}/{name}", rows.schema)
+    return marts.star_totals(Star(*(spark.table(f"{database}.{name}") for name in tables)))

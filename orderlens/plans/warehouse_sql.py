@@ -2,7 +2,7 @@
 
 from orderlens.plans.ingest_sql import PARSED
 from orderlens.plans.shared_sql import DAYS, DELAYED, DELAYED_COUNT, LOADABLE, all_present, typed_from
-from orderlens.schema import NOT_NULL_COLUMNS, PRIMARY_KEYS, TABLE_SCHEMAS
+from orderlens.schema import CUSTOMER_ATTRIBUTES, NOT_NULL_COLUMNS, PRIMARY_KEYS, TABLE_SCHEMAS
 
 
 def _from_export(table: str) -> str:
@@ -73,3 +73,31 @@ SELECT year(order_date)::INT AS yr, count(*) AS line_count, sum(sales)::DOUBLE A
     sum({DAYS})::BIGINT AS total_delivery_days, {DELAYED_COUNT} AS delayed_count
 FROM fact_orders GROUP BY ALL
 """
+
+STAR_SCHEMA_PUBLISH = f"""
+SELECT region, category, count(*) AS line_count, sum(sales)::DOUBLE AS total_sales,
+    sum({DAYS})::BIGINT AS total_delivery_days, {DELAYED_COUNT} AS delayed_count, region_customers, category_products
+FROM fact_orders
+JOIN (SELECT *, count(*) OVER (PARTITION BY region) AS region_customers FROM dim_customers) USING (customer_id)
+JOIN (SELECT *, count(*) OVER (PARTITION BY category) AS category_products FROM dim_products) USING (product_id)
+GROUP BY ALL
+"""
+
+_ATTRIBUTES = ", ".join(CUSTOMER_ATTRIBUTES)
+
+DIM_CUSTOMERS_HISTORY = f"""
+WITH {LOADABLE}, days AS (
+    SELECT * FROM loadable
+    QUALIFY row_number() OVER (PARTITION BY customer_id, order_date ORDER BY row_id, {_ATTRIBUTES}) = 1
+), starts AS (
+    SELECT * FROM days
+    QUALIFY [{_ATTRIBUTES}] IS DISTINCT FROM lag([{_ATTRIBUTES}]) OVER (PARTITION BY customer_id ORDER BY order_date)
+), versions AS (
+    SELECT customer_id, (row_number() OVER by_date)::INT AS version, {_ATTRIBUTES},
+        order_date AS valid_from, lead(order_date) OVER by_date AS valid_to
+    FROM starts WINDOW by_date AS (PARTITION BY customer_id ORDER BY order_date)
+)
+SELECT versions.*, count(*) AS line_count, sum(sales)::DOUBLE AS total_sales
+FROM loadable ASOF JOIN versions ON loadable.customer_id = versions.customer_id AND order_date >= valid_from
+GROUP BY ALL
+"""

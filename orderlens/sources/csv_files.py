@@ -2,10 +2,13 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.errors import DataQualityError
+from orderlens.functions import csv_text
+from orderlens.operators.ranking import with_running_totals
 from orderlens.schema import EXPORT_SCHEMA
 from orderlens.session import materialized
 
@@ -17,17 +20,65 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A record beyond this can only come from a quote that was never closed.
+_MAX_RECORD_BYTES = 64 << 20
 
 
-def read_typed_csv(
-    spark: SparkSession, path: str, schema: StructType = EXPORT_SCHEMA, *, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV files by column position with a declared schema. A malformed row fails the read.
+def read_typed_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """Read export files by column position. They are checked first, and any malformed line fails the read.
 
-    Files whose values may hold line breaks are read one per task. Pass ``multi_line=False`` for very
-    large files without such values, so that Spark can split them.
+    Many tasks share a large file. A value with a line break is malformed unless ``multi_line`` is set, which
+    takes a few more passes to put records together.
     """
-    return spark.read.schema(schema).options(**_DIALECT).csv(path, mode="FAILFAST", multiLine=multi_line)
+    text = F.col("line_text")
+    records = _multi_line_records(spark, path) if multi_line else _single_line_records(spark, path)
+    parsed = csv_text.parse_record(text, EXPORT_SCHEMA).alias("record")
+    return records.where(csv_text.is_order_record(text)).select(parsed).select("record.*")
+
+
+def refuse_faults(faults: DataFrame) -> None:
+    """Fail with the first of ``faults`` (``file_name, line_no, reason``), if there is any."""
+    if first := faults.orderBy("file_name", "line_no").first():
+        raise DataQualityError(f"{first.file_name}, line {first.line_no}: {first.reason}")
+
+
+def _refuse_malformed(lines: DataFrame) -> None:
+    """Fail unless every line is an order record or, in first place, a properly quoted header."""
+    text = F.col("line_text")
+    is_header = (F.col("line_no") == 1) & csv_text.is_record(text) & ~text.contains("\n")
+    malformed = lines.where(~csv_text.is_order_record(text) & ~is_header)
+    refuse_faults(malformed.select("file_name", "line_no", csv_text.order_record_fault(text).alias("reason")))
+
+
+def _single_line_records(spark: SparkSession, path: str) -> DataFrame:
+    """The checked lines of the files. They are numbered only if one besides a header is no record."""
+    lines = _physical_lines(spark, path)
+    suspect = F.when(~csv_text.is_order_record(F.col("line_text")), F.col("serial"))
+    splits = lines.groupBy("file_name", "split").agg(
+        *_split_extent(), F.min(suspect).alias("first_suspect"), F.count(suspect).alias("suspects")
+    )
+    first_line = F.col("last_serial") - F.col("length") + 1
+    has_header = (F.col("split") == 0) & F.col("first_suspect").eqNullSafe(first_line)
+    if splits.where(F.col("suspects") > has_header.cast("int")).count():
+        _refuse_malformed(read_numbered_lines(spark, path))
+    return lines
+
+
+def _multi_line_records(spark: SparkSession, path: str) -> DataFrame:
+    """The checked records of the files. A line starts one if an even number of quotes precedes it."""
+    place, text = ["file_name", "line_no"], F.col("line_text")
+    lines = read_numbered_lines(spark, path, "\n").withColumn("quotes", F.regexp_count(text, F.lit('"')))
+    is_start = (F.col("line_no") == 1) | ((F.col("running_quotes") - F.col("quotes")) % 2 == 0)
+    lines = with_running_totals(lines, place, ["quotes"]).select(*place, text, is_start.cast("int").alias("starts"))
+    records = with_running_totals(lines, place, ["starts"]).groupBy("file_name", "running_starts")
+
+    line_no = F.min("line_no").alias("line_no")
+    sizes = records.agg(line_no, F.sum(F.octet_length(text) + 1).alias("size"))
+    refuse_faults(sizes.where(F.col("size") > _MAX_RECORD_BYTES).withColumn("reason", F.lit("unclosed quote")))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n")
+    joined = materialized(records.agg(line_no, F.regexp_replace(whole, r"\r\z", "").alias("line_text")))
+    _refuse_malformed(joined)
+    return joined
 
 
 def read_inferred_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
@@ -39,25 +90,33 @@ def read_inferred_csv(spark: SparkSession, path: str, *, multi_line: bool = True
     return rows.toDF(*(re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in rows.columns))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _physical_lines(spark: SparkSession, path: str, ending: str | None = None) -> DataFrame:
+    """Lines with their file and split. Within a split, ``serial`` counts up by one."""
+    return spark.read.text(path, lineSep=ending).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.to_date("_metadata.file_modification_time").alias("received_on"),
+        F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
+def _split_extent() -> tuple[Column, Column]:
+    return F.count("*").alias("length"), F.max("serial").alias("last_serial")
+
+
+def read_numbered_lines(spark: SparkSession, path: str, ending: str | None = None) -> DataFrame:
     """The physical lines of text files, as ``file_name, line_no, received_on, line_text``.
 
     Lines are numbered within each split of a file and shifted by the lengths of the splits before it,
     so a large file is still read by many tasks. ``received_on`` is the day the file was last written.
+    By default a line's ``ending`` is LF, CR or both.
     """
-    lines = materialized(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.to_date("_metadata.file_modification_time").alias("received_on"),
-            F.col("value").alias("line_text"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    lines = materialized(_physical_lines(spark, path, ending))
     lines_so_far = F.sum("length").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = (
         lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
+        .agg(*_split_extent())
         .select("file_name", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")

@@ -6,11 +6,12 @@ to Spark's JDBC source as options: ``url``, ``user``, ``password``, ``driver``,
 
 import hashlib
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.errors import DataQualityError
 from orderlens.schema import TABLE_SCHEMAS, Star
@@ -21,6 +22,13 @@ JDBC_SETTING_PREFIX = "spark.orderlens.jdbc."
 
 # A cluster can open far more connections than a database accepts, so writers are limited by default.
 _JDBC_DEFAULTS = {"numPartitions": "32", "batchsize": "10000"}
+# The databases that do not rename a table with ALTER TABLE.
+_RENAME_BY_PRODUCT = {
+    "db2": "RENAME TABLE {} TO {}",
+    "derby": "RENAME TABLE {} TO {}",
+    "sqlserver": "EXEC sp_rename '{}', '{}'",
+    "teradata": "RENAME TABLE {} TO {}",
+}
 
 
 def jdbc_options(spark: SparkSession) -> dict[str, str] | None:
@@ -72,24 +80,76 @@ def create_star_schema(spark: SparkSession, database: str) -> None:
         _replace_catalog_table(small_table(spark, TABLE_SCHEMAS[name].toDDL() + computed), f"{database}.{name}")
 
 
-def table_sink_overwrite(
-    rows: DataFrame, table: str, jdbc: dict[str, str] | None = None, split_by: str | None = None
-) -> DataFrame:
-    """Drop and recreate a table with ``rows``, in the catalog or in the ``jdbc`` database, and read it back.
-
-    A database table is read back in parallel, by ranges of the numeric column ``split_by``, if that is given.
+def point_catalog_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
+    """Make a catalog table show the finished Parquet table at ``path``: in one step if its columns stay the same."""
+    names = {"table": table, "path": storage.absolute(spark, path)}
+    catalog = spark.catalog
+    is_external = catalog.tableExists(table) and catalog.getTable(table).tableType == "EXTERNAL"
+    if is_external and spark.table(table).schema.simpleString() == schema.simpleString():
+        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", names)
+    else:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", names)
+        catalog.createTable(table, names["path"], "parquet", schema)
+
+
+def table_sink_overwrite(rows: DataFrame, table: str, jdbc: dict[str, str] | None = None) -> DataFrame:
+    """Replace a table with ``rows``, in the catalog or in the ``jdbc`` database, and read it back."""
+    if jdbc is not None:
+        return replace_database_tables(rows.sparkSession, {table: rows}, jdbc)[table]
+    _replace_catalog_table(rows, table)
+    return rows.sparkSession.table(table)
+
+
+def replace_database_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    jdbc: dict[str, str],
+    verify: Callable[[dict[str, DataFrame]], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Replace tables of the ``jdbc`` database together, and read them back.
+
+    All are first filled as ``<name>_staging``, counted, and shown to ``verify``. Only then do they take the live
+    names, in the given order and in one transaction. A database that commits each rename on its own can be
+    stopped between two of them, but it never shows a partly filled table.
     """
-    spark = rows.sparkSession
-    if jdbc is None:
-        _replace_catalog_table(rows, table)
-        return spark.table(table)
-    options = jdbc | {"dbtable": table, "truncate": "false"}
-    rows.write.format("jdbc").options(**options).mode("overwrite").save()
-    if split_by:
-        least, greatest = rows.agg(F.min(split_by), F.max(split_by)).first()
-        options |= {"partitionColumn": split_by, "lowerBound": least or 0, "upperBound": greatest or 0}
-    published = spark.read.format("jdbc").options(**options).load()
-    # Each task commits on its own, so one that is retried after its commit inserts its rows twice.
-    if (found := published.count()) != (expected := rows.count()):
-        raise DataQualityError(f"{table} holds {found} rows instead of {expected}; publish it again")
-    return published
+    readers, staged = {}, {}
+    for name, rows in tables.items():
+        staging = {"dbtable": f"{name}_staging", "truncate": "false"}
+        rows.write.format("jdbc").options(**jdbc | staging).mode("overwrite").save()
+        readers[name] = jdbc | _parallel_read_options(rows)
+        staged[name] = spark.read.format("jdbc").options(**readers[name] | staging).load()
+        # Each task commits on its own, so one that is retried after its commit inserts its rows twice.
+        if (found := staged[name].count()) != (expected := rows.count()):
+            raise DataQualityError(f"{name} was staged with {found} rows instead of {expected}; publish it again")
+    if verify:
+        verify(staged)
+    _swap_in_staged_tables(spark, tables, jdbc)
+    return {name: spark.read.format("jdbc").options(**readers[name] | {"dbtable": name}).load() for name in tables}
+
+
+def _parallel_read_options(rows: DataFrame) -> dict[str, str | int]:
+    """Options that read a table of lines back by ranges of their ids."""
+    if "row_id" not in rows.columns:
+        return {}
+    least, greatest = rows.agg(F.min("row_id"), F.max("row_id")).first()
+    return {"partitionColumn": "row_id", "lowerBound": least or 0, "upperBound": greatest or 0}
+
+
+def _swap_in_staged_tables(spark: SparkSession, names: Iterable[str], jdbc: dict[str, str]) -> None:
+    jvm = spark._jvm
+    source = jvm.org.apache.spark.sql.execution.datasources.jdbc
+    options = {name: source.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(jdbc | {"dbtable": name})) for name in names}
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(jdbc["url"])
+    rename = _RENAME_BY_PRODUCT.get(jdbc["url"].split(":")[1].lower(), "ALTER TABLE {} RENAME TO {}")
+    with closing(dialect.createConnectionFactory(next(iter(options.values()))).apply(-1)) as connection:
+        live = [name for name in options if source.JdbcUtils.tableExists(connection, options[name])]
+        connection.setAutoCommit(False)
+        try:
+            with closing(connection.createStatement()) as statement:
+                for name in options:
+                    if name in live:
+                        statement.executeUpdate(dialect.dropTable(name))
+                    statement.executeUpdate(rename.format(f"{name}_staging", name))
+            connection.commit()
+        finally:
+            connection.rollback()

@@ -1,29 +1,21 @@
 """Releases: sets of tables that are published together, so that readers always see them agree."""
 
-import uuid
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.errors import OrderLensError
 from orderlens.sources import storage
 from orderlens.sources.versions import Versions
 
+EXPIRED_MARKER = "_EXPIRED"
+
 
 def _releases(spark: SparkSession, output: str) -> Versions:
     return Versions(spark, f"{output}/releases")
 
 
-def input_fingerprint(rows: DataFrame) -> str:
-    """A text that changes when a file behind ``rows`` is added, removed or rewritten. No content is read."""
-    if not (paths := rows.inputFiles()):
-        return uuid.uuid4().hex
-    files = rows.sparkSession.read.format("binaryFile").load([unquote(path) for path in paths])
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
-
-
 def open_release(spark: SparkSession, output: str, made_from: str) -> str:
     """The folder to write a release into: the last one if it is unfinished and has the same ``made_from``."""
     releases = _releases(spark, output)
@@ -40,6 +32,28 @@ def publish_release(spark: SparkSession, release: str) -> None:
     storage.write_text(spark, f"{release}/{storage.SUCCESS_MARKER}")
 
 
+def holds_releases(spark: SparkSession, output: str) -> bool:
+    """Whether a release was ever started in a folder."""
+    return bool(_releases(spark, output).numbers())
+
+
+def expired_releases(spark: SparkSession, output: str, keep: int) -> list[str]:
+    """The folders of all releases, finished or not, before the newest ``keep`` published ones."""
+    if keep < 1:
+        raise ValueError("the current release must be kept")
+    releases = _releases(spark, output)
+    numbers = releases.numbers()
+    kept = list(islice(filter(releases.is_complete, numbers), keep))
+    return [releases.path(number) for number in numbers if len(kept) == keep and number < kept[-1]]
+
+
+def expire_releases(spark: SparkSession, output: str, keep: int) -> None:
+    """Put an ``_EXPIRED`` file into each of the ``expired_releases``, for the storage's clean-up job to act on."""
+    for release in expired_releases(spark, output, keep):
+        if not storage.exists(spark, f"{release}/{EXPIRED_MARKER}"):
+            storage.write_text(spark, f"{release}/{EXPIRED_MARKER}")
+
+
 def current_release(spark: SparkSession, output: str) -> str:
     """The folder of the newest published release."""
     releases = _releases(spark, output)

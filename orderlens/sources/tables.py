@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.errors import ConfigurationError
@@ -68,7 +69,7 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
         return read_table(spark, source, "raw_order_lines")
     if source.rstrip("/").endswith(".parquet") or storage.any_match(spark, f"{source}/*.parquet"):
         return spark.read.parquet(source).select(*EXPORT_SCHEMA.names).to(EXPORT_SCHEMA)
-    return read_typed_csv(spark, source, multi_line=spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false")
+    return read_typed_csv(spark, source, multi_line=spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true")
 
 
 def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -78,6 +79,20 @@ def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_numbered_lines(spark, source)
 
 
+def input_fingerprint(spark: SparkSession, source: str, name: str = "raw_order_lines") -> str:
+    """A text that changes when a file of an input is added, removed or rewritten. Files are listed, not read."""
+    path = source
+    if source.startswith(CATALOG_PREFIX):
+        table = f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
+        details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
+        if not (path := {row.col_name: row.data_type for row in details}.get("Location")):
+            return uuid.uuid4().hex
+    elif holds_table(spark, source, name):
+        path = table_path(spark, source, name)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The given columns of a Parquet table, or no rows if nothing has been written yet."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -28,10 +28,22 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _test_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Realistic tables with enough rows to fit models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_tables() -> str:
+    """Tables in which even the series of one region and sub-category can be forecast."""
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

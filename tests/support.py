@@ -4,6 +4,7 @@ import contextlib
 import datetime
 import io
 import math
+from collections.abc import Callable
 from decimal import Decimal
 from pathlib import Path
 
@@ -117,6 +118,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plans, as text, of the statements that ``action`` runs."""
+
+    def executions() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        history = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {entry.executionId(): entry for entry in map(history.apply, range(history.size()))}
+
+    earlier = executions()
+    action()
+    return [entry.physicalPlanDescription() for number, entry in executions().items() if number not in earlier]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 

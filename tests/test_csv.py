@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from orderlens.errors import DataQualityError
-from orderlens.plans import ingest
+from orderlens.plans import explore, ingest, refresh
 from orderlens.schema import EXPORT_COLUMNS
 from orderlens.session import small_table
 from orderlens.sources import csv_files
+from orderlens.sources.releases import read_published
 from orderlens.sources.tables import MULTI_LINE_SETTING, read_export
-from tests.support import assert_same_rows, csv_file, csv_record, deliver, raw_line, rows_of
+from tests.support import assert_same_rows, csv_file, csv_record, deliver, export, raw_line, rows_of
 
 
 def _drop(folder: Path, name: str, lines: list[str], ending: str = "\n", start: str = "") -> str:
@@ -78,7 +79,8 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_the_export_can_be_csv_files(spark, tmp_path, ending):
+def test_the_export_can_be_csv_files(spark, tmp_path, configure, ending):
+    configure(MULTI_LINE_SETTING, "true")
     record = csv_record(product_name='"Tape, 1"" x 2""\nclear"', city=" padded ", sales="1.5")
     raw = read_export(spark, _drop(tmp_path, "a.csv", [record], ending, start="\N{BYTE ORDER MARK}"))
     assert rows_of(raw, "product_name", "city", "postal_code", "sales") == [
@@ -86,17 +88,61 @@ def test_the_export_can_be_csv_files(spark, tmp_path, ending):
     ]
 
 
-def test_a_large_export_without_line_breaks_can_be_split(spark, tmp_path, configure):
+def test_a_large_export_is_split_by_default(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "2000")
-    configure(MULTI_LINE_SETTING, "false")
     raw = read_export(spark, _drop(tmp_path, "a.csv", [csv_record(row_id=number) for number in range(100)]))
     assert raw.rdd.getNumPartitions() > 1
     assert sorted(rows_of(raw, "row_id")) == list(zip(range(100)))
 
 
-def test_a_malformed_row_fails_a_typed_read(spark, tmp_path):
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        csv_files.read_typed_csv(spark, _drop(tmp_path, "a.csv", [csv_record(row_id="R1")])).collect()
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize(
+    ("fault", "reason"),
+    [
+        ({"product_name": '"Tape'}, "stray or unclosed quote"),
+        ({"sales": '"12,50"'}, "unreadable sales"),
+        ({"sales": "1e3"}, "unreadable sales"),
+        ({"row_id": "R1"}, "unreadable row_id"),
+    ],
+)
+def test_a_malformed_row_fails_a_typed_read(spark, tmp_path, fault, reason, multi_line):
+    # A deliberately corrupted line, made up for the test, before one whose quotes could close its own.
+    lines = [csv_record(), csv_record(**fault), csv_record(), csv_record(product_name='"Tape, clear"'), csv_record()]
+    with pytest.raises(DataQualityError, match=f"a.csv, line 3: {reason}"):
+        csv_files.read_typed_csv(spark, _drop(tmp_path, "a.csv", lines), multi_line=multi_line)
+
+
+@pytest.mark.parametrize("job", [refresh.daily_etl_refresh, explore.eda_report])
+def test_a_line_break_in_a_value_fails_a_job_unless_it_is_expected(spark, tmp_path, job):
+    with pytest.raises(DataQualityError, match="line 2: stray or unclosed quote"):
+        job(spark, _drop(tmp_path, "a.csv", [csv_record(city='"two\nlines"')]))
+
+
+def test_values_with_line_breaks_round_trip_across_splits(spark, tmp_path, configure):
+    texts = [*filter(None, _tricky_texts('a",\n\r')), "long\n" * 2000]
+    raw = export(spark, *(raw_line(number, city=text) for number, text in enumerate(texts)))
+    path = csv_files.csv_sink(raw.coalesce(2), str(tmp_path), "export")
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    assert_same_rows(rows_of(csv_files.read_typed_csv(spark, path, multi_line=True)), rows_of(raw))
+
+
+def test_the_refresh_takes_files_with_glob_characters_in_their_names(spark, tmp_path):
+    source = _drop(tmp_path / "in", "orders[1].csv", [csv_record()])
+    assert rows_of(refresh.daily_etl_refresh(spark, source), "row_id") == [(1,)]
+
+
+def test_a_strict_import_refuses_whole_files_and_names_each_rows_origin(spark, tmp_path):
+    _drop(tmp_path / "in", "bad.csv", [csv_record(sales=1), "", "1,2"])
+    source = _drop(tmp_path / "in", "good.csv", [csv_record(order_id=" "), csv_record(), csv_record()])
+    lines = refresh.daily_etl_strict_import(spark, source, output := str(tmp_path / "out"))
+
+    def origins(rows, *columns: str) -> list[tuple]:
+        return [(Path(name).name, *rest) for name, *rest in rows_of(rows, "file_name", "line_no", *columns)]
+
+    assert origins(lines, "sales") == [("good.csv", 3, 10)]
+    assert origins(read_published(spark, output, "refused_files"), "reason") == [("bad.csv", 3, "empty line")]
+    assert origins(read_published(spark, output, "quarantine"), "reason") == [("good.csv", 2, "missing order_id")]
+    assert rows_of(read_published(spark, output, "kpi_category"), "total_sales") == [(10,)]
 
 
 def test_an_inferred_read_names_and_types_columns_from_the_files(spark, tmp_path):

@@ -2,13 +2,14 @@ from pathlib import Path
 
 import pytest
 
-from orderlens.errors import OrderLensError
+from orderlens.errors import ConfigurationError, OrderLensError
 from orderlens.plans import refresh
 from orderlens.sources.csv_files import read_csv_export
 from orderlens.sources.database import JDBC_SETTING_PREFIX
 from orderlens.sources.releases import current_release, read_published
 from orderlens.sources.run_log import read_run_log
-from tests.support import assert_same_rows, day, deliver, raw_line, rows_of
+from orderlens.sources.tables import input_fingerprint
+from tests.support import assert_same_rows, day, deliver, export, raw_line, rows_of
 
 
 @pytest.fixture
@@ -84,6 +85,23 @@ def test_missing_input_is_logged_as_a_failure(spark, tmp_path, output):
     assert _outcomes(spark, output, "run") == ["started", "failed"]
 
 
+def test_a_catalog_tables_fingerprint_changes_only_with_its_files(spark):
+    spark.sql("CREATE DATABASE exports")
+    append = export(spark, raw_line()).write.mode("append").saveAsTable
+    append("exports.raw_order_lines")
+    first, second = (input_fingerprint(spark, "catalog:exports") for _ in range(2))
+    append("exports.raw_order_lines")
+    assert first == second != input_fingerprint(spark, "catalog:exports")
+
+
+def test_old_releases_expire_and_a_single_mart_cannot_bypass_the_current_one(spark, source, output):
+    for _ in range(3):
+        refresh.daily_etl_refresh(spark, source, output, keep_releases=2)
+    assert [marker.parent.name for marker in Path(output).glob("releases/*/_EXPIRED")] == ["version=0"]
+    with pytest.raises(ConfigurationError, match="run the whole refresh"):
+        refresh.kpi_regional_mart(spark, source, output)
+
+
 def test_scoring_appends_a_probability_to_the_published_lines(spark, source, output):
     refresh.etl_delay_scoring(spark, source, output)
     lines = read_published(spark, output, "order_lines")

@@ -1,5 +1,6 @@
 import os
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -158,6 +159,53 @@ def test_the_daily_mart_counts_an_order_once_however_often_its_lines_are_applied
     assert_same_rows(rows_of(again.drop("change")), rows_of(first.drop("change")))
 
 
+def test_the_daily_mart_equals_a_rebuild_whatever_the_order_of_loads_and_upserts(spark, tmp_path, output):
+    def upsert(step: str, facts: list[dict], *lines: dict) -> list[tuple]:
+        deliver(tmp_path / step, "fact_orders", facts)
+        mart = warehouse.daily_sales_mart_upsert(spark, deliver(tmp_path / step, "raw_order_lines", lines), output)
+        return rows_of(mart, "line_count", "total_sales", "change")
+
+    stored = [fact(1, sales=10)]
+    assert upsert("first export", stored, raw_line(2, 5)) == [(2, 15, "updated")]
+    assert upsert("second export", stored, raw_line(3, 7), raw_line(2, 1)) == [(3, 22, "updated")]
+    stored += [fact(2, sales=5, order_id="O1")]
+    assert upsert("loaded afterwards", stored, raw_line(2, 5)) == [(3, 22, "kept")]
+    stored += [fact(4, sales=100)]
+    assert upsert("loaded before", stored, raw_line(4, 100)) == [(4, 122, "updated")]
+    stored += [fact(3, sales=8, order_id="O1")]
+    assert upsert("loaded in another version", stored) == [(4, 123, "updated")]
+
+
+def test_a_customer_who_moves_back_gets_a_third_version(spark, tmp_path, output):
+    visits = [(1, "A"), (2, "A"), (3, "B"), (3, "C"), (4, "A")]
+    lines = [raw_line(n, order_date=f"{date}/3/2017", city=city) for n, (date, city) in enumerate(visits)]
+    history = warehouse.dim_customers_history(spark, deliver(tmp_path / "in", "raw_order_lines", lines * 2), output)
+    assert sorted(rows_of(history, "version", "city", "valid_to", "line_count")) == [
+        (1, "A", day("2017-03-03"), 4),
+        (2, "B", day("2017-03-04"), 4),
+        (3, "A", None, 2),
+    ]
+    credited = rows_of(spark.read.parquet(f"{output}/versioned_lines"), "row_id", "version")
+    assert_same_rows(credited, list(enumerate([1, 1, 2, 2, 3])) * 2)
+
+
+def test_the_published_star_has_sound_keys_and_outlasts_a_failed_run(spark, source, output):
+    spark.sql("CREATE DATABASE dashboards")
+    spark.range(5).write.saveAsTable("dashboards.dim_products")
+    publish = partial(warehouse.star_schema_publish, spark, source, output, database="dashboards")
+    assert rows_of(publish()) == [("West", "Office", 1, 10.1234, 3, 0, 1, 1)]
+
+    deliver(Path(source), "fact_orders", [fact(2, days=6), fact(3, customer_id="c1", product_id="P1 ")])
+    assert rows_of(publish()) == [("West", "Office", 2, 20.1234, 9, 1, 1, 1)]
+    set_aside = spark.read.parquet(f"{output}/quarantine")
+    assert rows_of(set_aside, "row_id", "reason") == [(3, "unknown customer, unknown product")]
+
+    deliver(Path(source), "fact_orders", [fact(2)])
+    with pytest.raises(DataQualityError, match="pk_fact_orders"):
+        publish()
+    assert spark.table("dashboards.fact_orders").count() == 2
+
+
 def test_publishing_replaces_a_catalog_table_of_any_shape(spark, source):
     spark.sql("CREATE DATABASE reporting")
     spark.range(5).write.saveAsTable("reporting.fact_orders")
