@@ -1,7 +1,6 @@
 """Running figures over the raw order stream, in which repeated rows all count."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from orderlens.operators.cleansing import dated_lines, shipped_lines
 from orderlens.operators.joins import lookup
 from orderlens.sources.versions import Versions
 from orderlens.streaming.runner import checkpointed_writer
-from orderlens.streaming.sinks import add_to_totals, append_batch, read_latest
+from orderlens.streaming.sinks import ChangeLog, add_to_totals
 
 _ACTIVITY = "customer_id string, first_order date, last_order date, frequency long, monetary double"
 _WEEKLY_DELAYS = (
@@ -39,6 +38,15 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates()
 
 
+def _latest_activity(updates: DataFrame) -> DataFrame:
+    figures = F.struct(*updates.drop("customer_id").columns)
+    return updates.groupBy("customer_id").agg(F.max_by(figures, "batch").alias("last")).select("customer_id", "last.*")
+
+
+def _activity_log(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/customer_activity", _ACTIVITY, _latest_activity)
+
+
 def customer_activity_writer(raw: DataFrame, output: str) -> DataStreamWriter:
     """Keep each customer's first and last order, distinct orders and spend; append what a batch changes.
 
@@ -56,13 +64,12 @@ def customer_activity_writer(raw: DataFrame, output: str) -> DataStreamWriter:
             total("sales").cast("double").alias("monetary"),
         )
     )
-    append = partial(append_batch, path=f"{output}/customer_activity")
-    return checkpointed_writer(activity, output, "update").foreachBatch(append)
+    return checkpointed_writer(activity, output, "update").foreachBatch(_activity_log(raw.sparkSession, output).append)
 
 
 def read_customer_activity(spark: SparkSession, output: str) -> DataFrame:
     """Each customer's current figures, with recency and churn status as of the day after the latest order."""
-    customers = read_latest(spark, f"{output}/customer_activity", _ACTIVITY, "customer_id")
+    customers = _latest_activity(_activity_log(spark, output).read()).drop("batch")
     recency = F.datediff(customers.agg(F.max("last_order")).scalar(), "last_order") + 1
     return customers.withColumn("recency", recency).withColumn("churn_status", churn_status(F.col("recency")))
 

@@ -1,40 +1,64 @@
 """A cleaned, duplicate-free line table, and the regional mart on top of it, kept current from a stream.
 
-The table itself is the state. It is partitioned by ranges of line ids, and since ids are handed out in
-sequence, a batch rewrites only the few ranges that it touches.
+The table is a change log, and is itself the state. A batch appends only its new line ids and the corrections
+that beat the stored version; a resent copy writes nothing. Files are clustered by ranges of line ids, and since
+ids are handed out in sequence, looking up a batch's ids skips nearly all of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderlens.operators.cleansing import calendar_parts, clean_lines, dedup_rows, rejected_lines
 from orderlens.operators.joins import lookup
 from orderlens.operators.marts import REGIONAL_KEYS, regional_figures, regional_totals
-from orderlens.schema import LINE_SCHEMA
+from orderlens.schema import EXPORT_COLUMNS, LINE_SCHEMA
 from orderlens.session import small_table
-from orderlens.sources import storage
-from orderlens.sources.tables import read_if_present, replace_table
+from orderlens.sources.tables import replace_table
 from orderlens.sources.versions import Versions
 from orderlens.streaming.runner import checkpointed_writer
-from orderlens.streaming.sinks import add_to_totals, append_batch, replace_partitions
+from orderlens.streaming.sinks import ChangeLog, add_to_totals, append_batch
 
-# A range holds 2 ** 26 consecutive ids. Ranges wrap around, so scattered ids cannot multiply the folders.
-_RANGE_BITS = 26
-_MAX_PARTITIONS = 4096
+# A range holds 2 ** 22 consecutive ids. Ranges wrap around, so scattered ids cannot multiply them.
+_RANGE_BITS = 22
+_MAX_RANGES = 4096
 
-_STORED_SCHEMA = StructType([*LINE_SCHEMA, StructField("id_range", IntegerType())])
+# A line's first version is revision 0, and each correction is one more.
+_LOG_COLUMNS = "revision int, id_range int, quarter date"
 _MEASURED = ("row_id", "order_id", "order_date", "ship_date", "region", "sales")
 
 
-def _id_range() -> Column:
-    return F.pmod(F.shiftright("row_id", _RANGE_BITS), _MAX_PARTITIONS).cast("int")
+def _skipping_columns() -> dict[str, Column]:
+    """Stored columns with few values, whose Parquet statistics let a lookup skip files."""
+    id_range = F.pmod(F.shiftright("row_id", _RANGE_BITS), _MAX_RANGES).cast("int")
+    return {"id_range": id_range, "quarter": F.trunc("order_date", "quarter")}
+
+
+def _clustered(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(_skipping_columns()).hint("rebalance", "id_range").sortWithinPartitions("row_id")
+
+
+def _near(logged: DataFrame, lines: DataFrame, column: str) -> DataFrame:
+    """The logged rows that share the value of a skipping column with one of ``lines``."""
+    values = [value for (value,) in lines.select(_skipping_columns()[column]).distinct().collect()]
+    return logged.where(F.col(column).isin(values))
+
+
+def _current(versions: DataFrame, logged: DataFrame | None = None) -> DataFrame:
+    """The versions that no correction among them, or in ``logged``, replaces. Only corrections are aggregated."""
+    corrections = (versions if logged is None else logged).where("revision > 0")
+    newest = corrections.groupBy("row_id").agg(F.max("revision").alias("newest"))
+    return versions.join(newest, "row_id", "left").where("revision = coalesce(newest, 0)").select(*versions.columns)
+
+
+def _line_log(spark: SparkSession, output: str) -> ChangeLog:
+    schema = f"{LINE_SCHEMA.toDDL()}, {_LOG_COLUMNS}"
+    return ChangeLog(spark, f"{output}/order_lines", schema, lambda versions: _clustered(_current(versions)))
 
 
 def read_order_lines(spark: SparkSession, output: str) -> DataFrame:
     """The line table: the least cleaned version seen so far of each line id."""
-    return read_if_present(spark, f"{output}/order_lines", LINE_SCHEMA)
+    return _current(_line_log(spark, output).read()).select(*EXPORT_COLUMNS)
 
 
 def _work_table(rows: DataFrame, output: str, name: str) -> DataFrame:
@@ -42,22 +66,25 @@ def _work_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return replace_table(rows, f"{output}/work", name)
 
 
-def _stored_in_ranges_of(rows: DataFrame, output: str) -> DataFrame:
-    """The stored lines of the partitions that the ids of ``rows`` fall into."""
-    ranges = [number for (number,) in rows.select(_id_range()).dropna().distinct().collect()]
-    stored = read_if_present(rows.sparkSession, f"{output}/order_lines", _STORED_SCHEMA)
-    return stored.where(F.col("id_range").isin(ranges)).drop("id_range")
+def _upsert(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
+    """Log and return what a batch changes. It is judged against earlier batches only, so a replay does the same."""
+    append_batch(rejected_lines(batch), batch_id, f"{output}/quarantine")
+    log = _line_log(batch.sparkSession, output)
+    if not log.runs(before=batch_id):
+        return log.append(_clustered(clean_lines(batch).withColumn("revision", F.lit(0))), batch_id)
 
+    arrivals = _work_table(clean_lines(batch), output, "arrivals")
+    challenged = _work_table(_stored_versions(log.read(before=batch_id), arrivals), output, "challenged")
+    # An arrival has no revision yet, so it sorts after a stored version that it equals.
+    contest = challenged.select(*EXPORT_COLUMNS, "revision").unionByName(arrivals, allowMissingColumns=True)
+    winners = dedup_rows(contest).where(F.isnull("revision")).drop("revision")
+    revisions = challenged.select("row_id", (F.col("revision") + 1).alias("revision"))
+    return log.append(_clustered(winners.join(revisions, "row_id", "left").fillna({"revision": 0})), batch_id)
 
-def _upsert(batch: DataFrame, arrivals: DataFrame, batch_id: int, output: str) -> None:
-    path = f"{output}/order_lines"
-    append_batch(rejected_lines(batch), batch_id, f"{output}/quarantine")
-    if storage.exists(batch.sparkSession, path):
-        merged = dedup_rows(_stored_in_ranges_of(batch, output).unionByName(arrivals))
-        replace_partitions(merged.withColumn("id_range", _id_range()), batch_id, path, "id_range")
-    else:
-        # Nothing can be lost yet, and a replay merges with whatever part of this write got through.
-        arrivals.withColumn("id_range", _id_range()).write.parquet(path, partitionBy="id_range")
+
+def _stored_versions(logged: DataFrame, lines: DataFrame) -> DataFrame:
+    """The current logged versions of the ids of ``lines``."""
+    return _current(_near(logged, lines, "id_range").join(lines, "row_id", "left_semi"))
 
 
 def order_lines_writer(raw: DataFrame, output: str) -> DataStreamWriter:
@@ -65,44 +92,34 @@ def order_lines_writer(raw: DataFrame, output: str) -> DataStreamWriter:
 
     As in the daily refresh the least version of a line wins, whenever it arrives.
     """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch, clean_lines(batch), batch_id, output)
-
-    return checkpointed_writer(raw, output).foreachBatch(upsert)
+    return checkpointed_writer(raw, output).foreachBatch(lambda batch, batch_id: _upsert(batch, batch_id, output))
 
 
 def kpi_regional_writer(raw: DataFrame, output: str) -> DataStreamWriter:
     """Like ``order_lines_writer``, and keep ``kpi_regional`` equal to a rebuild from the line table."""
-    mart = f"{output}/kpi_regional"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _work_table(clean_lines(batch), output, "arrivals")
-        # The mart goes first: its change can be worked out only while the old lines are still in place.
-        if not Versions(batch.sparkSession, mart).is_complete(batch_id):
-            add_to_totals(_regional_change(arrivals, output), batch_id, mart, REGIONAL_KEYS)
-        _upsert(batch, arrivals, batch_id, output)
+        changes = _upsert(batch, batch_id, output)
+        earlier = _line_log(batch.sparkSession, output).read(before=batch_id)
+        add_to_totals(_regional_change(changes, earlier, output), batch_id, f"{output}/kpi_regional", REGIONAL_KEYS)
 
     return checkpointed_writer(raw, output).foreachBatch(update)
 
 
-def _regional_change(arrivals: DataFrame, output: str) -> DataFrame:
-    """What the arrivals add to the regional totals, or take from them where a line is replaced.
+def _regional_change(changes: DataFrame, earlier: DataFrame, output: str) -> DataFrame:
+    """What changed lines add to the regional totals, or take from them where a line is replaced.
 
-    Totals of disjoint sets of orders add up, distinct order counts included. So the change is the
-    difference that the arrivals make to just the orders they concern.
+    Totals of disjoint sets of orders or quarters add up, distinct order counts included. So the change is the
+    difference that the lines make to just the orders and quarters they concern.
     """
-    stored = read_order_lines(arrivals.sparkSession, output)
-    if stored.isEmpty():
-        return regional_totals(calendar_parts(arrivals))
-    arriving_ids = arrivals.select("row_id")
-    challenged = _stored_in_ranges_of(arrivals, output).join(arriving_ids, "row_id", "left_semi")
-    versions = _work_table(challenged, output, "challenged").unionByName(arrivals)
-    first_quarter = versions.agg(F.trunc(F.min("order_date"), "quarter")).scalar()
-    recent = stored.where(F.col("order_date") >= first_quarter).select(*_MEASURED)
-    concerned = lookup(recent, {"order_id": versions.select("order_id").distinct()}, "left_semi")
-    before = _work_table(concerned, output, "concerned")
-    after = before.join(arriving_ids, "row_id", "left_anti").unionByName(dedup_rows(versions).select(*_MEASURED))
+    if earlier.isEmpty():
+        return regional_totals(calendar_parts(changes))
+    replaced = _stored_versions(earlier, changes.where("revision > 0"))
+    touched = _work_table(replaced.select(*_MEASURED).union(changes.select(*_MEASURED)), output, "touched")
+    same_quarters = _near(earlier, touched, "quarter").select(*_MEASURED, "revision")
+    concerned = lookup(same_quarters, {"order_id": touched.select("order_id").distinct()}, "left_semi")
+    before = _work_table(_current(concerned, earlier).drop("revision"), output, "concerned")
+    after = before.join(changes, "row_id", "left_anti").unionByName(changes.select(*_MEASURED))
 
     added, removed = regional_totals(calendar_parts(after)), regional_totals(calendar_parts(before))
     negated = {name: -F.col(name) for name in removed.columns if name not in REGIONAL_KEYS}

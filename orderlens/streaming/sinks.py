@@ -1,14 +1,18 @@
 """Ways to write a micro-batch to Parquet such that writing it again changes nothing."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.session import small_table
 from orderlens.sources import storage
-from orderlens.sources.tables import read_if_present
 from orderlens.sources.versions import Versions
 
+_RUN_PREFIX = "batches-"
+
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
     """Append a batch to a table as a partition of its own, which a replay replaces.
@@ -18,13 +22,6 @@ def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
     rows.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
 
 
-def read_latest(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
-    """The newest row of each key in a table of updates written by ``append_batch``."""
-    updates = read_if_present(spark, path, f"{schema}, batch long")
-    values = F.struct(*updates.drop(key, "batch").columns)
-    return updates.groupBy(key).agg(F.max_by(values, "batch").alias("latest")).select(key, "latest.*")
-
-
 def add_to_totals(change: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
     """Add a batch's sums to a small table of running sums, published as one version per batch."""
     totals = Versions(change.sparkSession, path)
@@ -36,17 +33,54 @@ def add_to_totals(change: DataFrame, batch_id: int, path: str, keys: Sequence[st
     totals.write(change.groupBy(*keys).agg(*sums), batch_id)
 
 
-def replace_partitions(rows: DataFrame, batch_id: int, path: str, column: str) -> None:
-    """Replace the partitions of a table that occur in ``rows``, which may be computed from that table.
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table that grows by the changes of each batch and is compacted in tiers.
 
-    Spark swaps partitions one by one, and a stop in between would lose their rows. So the new content is
-    staged first, and a replay of the batch finishes the swap from the staged copy.
+    A *run* is a folder with the changes of consecutive batches. Every ``fan_in`` runs of one tier are merged into
+    one of the next by ``merge``, which drops outdated rows. So both the runs to read and the rewrites of a row grow
+    only with the logarithm of the number of batches. Merged runs are no longer read, and may be deleted.
     """
-    spark = rows.sparkSession
-    staged = f"{path}_staged"
-    marker = f"{staged}/_BATCH_{batch_id}"
-    if not storage.exists(spark, marker):
-        rows.write.parquet(staged, mode="overwrite")
-        storage.write_text(spark, marker)
-    writer = spark.read.schema(rows.schema).parquet(staged).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+
+    spark: SparkSession
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    fan_in: int = 16
+
+    def runs(self, before: float = math.inf) -> list[range]:
+        """The fewest finished runs that hold all batches ``before`` one, oldest first."""
+        names = storage.matching_names(self.spark, f"{self.path}/{_RUN_PREFIX}*")
+        bounds = (map(int, name.removeprefix(_RUN_PREFIX).split("-")) for name in names)
+        chosen, covered = [], 0
+        for run in sorted((range(first, last + 1) for first, last in bounds), key=lambda run: (run.start, -run.stop)):
+            if covered <= run.start and run.stop <= before and storage.is_complete(self.spark, self._folder(run)):
+                chosen.append(run)
+                covered = run.stop
+        return chosen
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The logged rows with their ``batch``, outdated ones included."""
+        return self._read(self.runs(before))
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch, in place of an earlier attempt, and compact if it is due. Returns the batch as stored."""
+        own = range(batch_id, batch_id + 1)
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(self._folder(own), mode="overwrite")
+        span = 1
+        while own.stop % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        merged = range(own.stop - span, own.stop)
+        if not storage.is_complete(self.spark, self._folder(merged)):
+            parts = [run for run in self.runs(merged.stop) if run.start in merged]
+            self.merge(self._read(parts)).write.parquet(self._folder(merged), mode="overwrite")
+        return self._read([own]).drop("batch")
+
+    def _folder(self, run: range) -> str:
+        return f"{self.path}/{_RUN_PREFIX}{run[0]}-{run[-1]}"
+
+    def _read(self, runs: Sequence[range]) -> DataFrame:
+        schema = f"{self.schema}, batch long"
+        if not runs:
+            return small_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, runs))

@@ -1,6 +1,7 @@
 """Streams must end up with the batch answer, however rows are cut into batches and wherever a run stops."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from orderlens.plans import streams, streams_sql
 from orderlens.plans.shared_sql import DELAYED, TYPED
 from orderlens.streaming import monitors, order_lines
 from orderlens.streaming.runner import read_table_stream, run_until_caught_up
+from orderlens.streaming.sinks import ChangeLog
 from tests.support import assert_matches_sql, assert_same_rows, connect, deliver, fact, raw_line, rows_of
 
 
@@ -77,12 +79,12 @@ def _stop(*_):
     raise InterruptedError
 
 
-def test_a_late_correction_moves_a_line_even_if_the_run_stops_between_mart_and_lines(spark, inbox, output, monkeypatch):
+def test_a_late_correction_moves_a_line_even_if_the_run_stops_between_lines_and_mart(spark, inbox, output, monkeypatch):
     original = [raw_line(1, 10, region="West"), raw_line(2, 5, region="East", order_date="5/1/2017")]
     streams.stream_kpi_regional(spark, deliver(inbox, "raw_order_lines", original), output)
     source = deliver(inbox, "raw_order_lines", [raw_line(1, 7, region="East"), raw_line(None)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(order_lines, "replace_partitions", _stop)
+        patch.setattr(order_lines, "add_to_totals", _stop)
         streams.stream_kpi_regional(spark, source, output)
 
     mart = streams.stream_kpi_regional(spark, source, output)
@@ -90,17 +92,51 @@ def test_a_late_correction_moves_a_line_even_if_the_run_stops_between_mart_and_l
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "reason") == [("missing row_id",)]
 
 
-def test_a_stop_in_the_middle_of_swapping_partitions_loses_no_lines(spark, inbox, output):
+def test_a_stop_in_the_middle_of_a_write_loses_no_lines(spark, inbox, output):
     streams.stream_order_lines_upsert(spark, deliver(inbox, "raw_order_lines", [raw_line(1), raw_line(2**30)]), output)
-    untouched = set(Path(output).glob("order_lines/id_range=16/*.parquet"))
     source = deliver(inbox, "raw_order_lines", [raw_line(2)])
     streams.stream_order_lines_upsert(spark, source, output)
     _forget_last_commit(output)
-    for file in Path(output).glob("order_lines/id_range=0/*.parquet"):
+    for file in Path(output, "order_lines", "batches-1-1").iterdir():
         file.unlink()
-
     assert sorted(rows_of(streams.stream_order_lines_upsert(spark, source, output), "row_id")) == [(1,), (2,), (2**30,)]
-    assert untouched and all(file.exists() for file in untouched)
+
+
+def test_a_batch_writes_only_the_lines_that_it_adds_or_corrects(spark, inbox, output):
+    def rows_written(*lines: dict) -> int:
+        before = set(Path(output).glob("order_lines/*/*.parquet"))
+        streams.stream_order_lines_upsert(spark, deliver(inbox, "raw_order_lines", lines), output)
+        after = set(Path(output).glob("order_lines/*/*.parquet"))
+        assert before <= after
+        return sum(pq.read_metadata(file).num_rows for file in after - before)
+
+    assert rows_written(*map(raw_line, range(100))) == 100
+    assert rows_written(raw_line(5), raw_line(6, sales=11), raw_line(7, order_id=None)) == 0
+    assert rows_written(raw_line(100), raw_line(101), raw_line(8, sales=9)) == 3
+    sales = rows_of(order_lines.read_order_lines(spark, output), "row_id", "sales")
+    assert sorted(sales) == [(row_id, 9 if row_id == 8 else 10) for row_id in range(102)]
+
+
+def test_a_change_log_is_compacted_in_tiers_even_if_a_batch_is_replayed(spark, output):
+    def newest(rows):
+        return rows.groupBy("id").max("batch").toDF("id", "batch")
+
+    log = ChangeLog(spark, output, "id long", newest, fan_in=2)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        log.append(spark.range(2), batch_id)
+    assert log.runs() == [range(4), range(4, 6), range(6, 7)]
+    assert log.runs(before=3) == [range(2), range(2, 3)]
+    assert sorted(rows_of(log.read())) == [(key, batch) for key in (0, 1) for batch in (3, 5, 6)]
+
+
+@pytest.mark.parametrize("job", [streams.stream_order_lines_upsert, streams.stream_customer_activity])
+def test_compaction_does_not_change_the_answer(spark, awkward_tables, inbox, output, monkeypatch, job):
+    for module in (order_lines, monitors):
+        monkeypatch.setattr(module, "ChangeLog", partial(ChangeLog, fan_in=2))
+    for rows in _deliveries(awkward_tables, "raw_order_lines", 6):
+        result = job(spark, deliver(inbox, "raw_order_lines", rows), output)
+    assert {Path(file).parent.name for file in result.inputFiles()} == {"batches-0-3", "batches-4-5"}
+    assert_matches_sql(result, getattr(streams_sql, job.__name__.upper()), awkward_tables)
 
 
 def test_every_line_is_scored_once_and_by_the_same_model_after_a_restart(spark, awkward_tables, inbox, output):
