@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import ratio
 from orderlens.functions.rules import is_late
-from orderlens.operators.kpis import fact_totals
+from orderlens.operators.kpis import fact_totals, sales_by_attribute
 from orderlens.operators.star import facts_with
 from orderlens.schema import Star
 from orderlens.session import materialized
@@ -34,9 +34,8 @@ def delay_hot_spots(star: Star) -> DataFrame:
 
 def seasonality_profile(star: Star) -> DataFrame:
     """Per category and calendar month: sales against an average month, and the years in which it peaked."""
-    months = fact_totals(
-        facts_with(star, "category"), "category", F.year("order_date").alias("yr"), F.month("order_date").alias("month")
-    )
+    dated = star.fact_orders.withColumns({"yr": F.year("order_date"), "month": F.month("order_date")})
+    months = sales_by_attribute(dated, star.dim_products, "product_id", "category", "yr", "month")
     place_in_year = F.row_number().over(Window.partitionBy("category", "yr").orderBy(F.desc("sales"), "month"))
     profile = (
         months.withColumn("is_peak", place_in_year == 1)

@@ -16,39 +16,86 @@ from orderlens.session import small_table
 
 DELAY_DIMENSIONS = ("ship_mode", "region", "category")
 
+_IDS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 
-def dataset_profile(lines: DataFrame) -> DataFrame:
-    """Size, date range, distinct ids, revenue and delay rate, in one row."""
-    return lines.agg(
-        F.count("*").alias("line_count"),
+
+def line_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
+    """The measures of the profile that can be merged over groups, by ``keys``."""
+    return lines.groupBy(*keys).agg(*_mergeable_measures())
+
+
+def _mergeable_measures() -> list[Column]:
+    return [
+        F.count("*").alias("lines"),
+        F.sum("sales").alias("sales"),
+        F.count("sales").alias("priced_lines"),
+        F.count_if(is_late()).alias("delayed_lines"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("product_id").alias("products"),
-        rounded(total("sales"), 2, HALF_EVEN).alias("total_revenue"),
-        rounded_ratio(F.sum("sales"), F.count("sales"), 2, HALF_EVEN).alias("avg_order_line"),
-        rounded_percent(F.count_if(is_late()), F.count("*"), HALF_EVEN).alias("delay_rate_pct"),
+    ]
+
+
+def distinct_ids(lines: DataFrame) -> DataFrame:
+    """Per ``yr``, null included: its distinct ``orders``, ``customers`` and ``products``, and as ``new_orders``
+    and so on those of no earlier year, which add up to the overall numbers."""
+    ids = lines.select(F.year("order_date").alias("yr"), *(F.col(column).alias(kind) for kind, column in _IDS.items()))
+    first_year = F.row_number().over(Window.partitionBy("kind", "id").orderBy("yr")) == 1
+    sightings = ids.unpivot("yr", list(_IDS), "kind", "id").dropna(subset="id").distinct().withColumn("new", first_year)
+    return sightings.groupBy("yr").agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _IDS),
+        *(F.count_if((F.col("kind") == kind) & F.col("new")).alias(f"new_{kind}") for kind in _IDS),
     )
 
 
-def annual_summary(lines: DataFrame) -> DataFrame:
-    """Orders, sales in whole units, customers and growth of the rounded sales per year."""
-    years = (
-        lines.dropna(subset=["order_date"])
-        .groupBy(F.year("order_date").alias("yr"))
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            HALF_EVEN(total("sales"), 0).alias("sales"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .withColumn("previous", F.lag("sales").over(Window.orderBy("yr")))
+def _profile(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        F.col("lines").alias("line_count"),
+        "first_order",
+        "last_order",
+        *_IDS,
+        rounded(F.coalesce("sales", F.lit(0)), 2, HALF_EVEN).alias("total_revenue"),
+        rounded_ratio("sales", "priced_lines", 2, HALF_EVEN).alias("avg_order_line"),
+        rounded_percent("delayed_lines", "lines", HALF_EVEN).alias("delay_rate_pct"),
+    )
+
+
+def dataset_profile(lines: DataFrame) -> DataFrame:
+    """Size, date range, distinct ids, revenue and delay rate, in one row."""
+    distinct = (F.count_distinct(column).alias(kind) for kind, column in _IDS.items())
+    return _profile(lines.agg(*_mergeable_measures(), *distinct))
+
+
+def merged_profile(totals: DataFrame, ids: DataFrame) -> DataFrame:
+    """``dataset_profile`` from ``line_totals`` by any keys and from ``distinct_ids``."""
+    overall = totals.unionByName(ids, allowMissingColumns=True).agg(
+        *(total(name).alias(name) for name in ("lines", "sales", "priced_lines", "delayed_lines")),
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+        *(total(f"new_{kind}").alias(kind) for kind in _IDS),
     )
+    return _profile(overall)
+
+
+def _with_growth(years: DataFrame) -> DataFrame:
+    years = years.dropna(subset="yr").withColumn("sales", HALF_EVEN("sales", 0))
+    years = years.withColumn("previous", F.lag("sales").over(Window.orderBy("yr")))
     growth = rounded_percent(F.col("sales") - F.col("previous"), "previous", HALF_EVEN)
     report = years.select("yr", "orders", F.col("sales").cast("double"), "customers", growth.alias("yoy_pct"))
     return report.orderBy("yr")
 
 
+def annual_summary(lines: DataFrame) -> DataFrame:
+    """Orders, sales in whole units, customers and growth of the rounded sales per year."""
+    distinct = (F.count_distinct(_IDS[kind]).alias(kind) for kind in ("orders", "customers"))
+    return _with_growth(lines.groupBy(F.year("order_date").alias("yr")).agg(total("sales").alias("sales"), *distinct))
+
+
+def merged_annual_summary(totals: DataFrame, ids: DataFrame) -> DataFrame:
+    """``annual_summary`` from ``line_totals`` with an ``order_date`` and from ``distinct_ids``."""
+    sales = totals.groupBy(F.year("order_date").alias("yr")).agg(total("sales").alias("sales"))
+    return _with_growth(sales.join(ids, "yr"))
+
+
 def monthly_sales_for_year(lines: DataFrame, year: int) -> DataFrame:
     """Sales per month of one year. ``is_peak`` marks the best month, the earliest if several tie."""
     months = (
@@ -91,15 +138,19 @@ def delivery_histogram(lines: DataFrame, bins: int = 8) -> DataFrame:
 
     The last bin includes its end and empty bins are kept. A single value gets a range of width 1 around it.
     """
+    return histogram_of_days(line_totals(lines, days_to_ship().alias("days")), bins)
+
+
+def histogram_of_days(totals: DataFrame, bins: int = 8) -> DataFrame:
+    """``delivery_histogram`` from numbers of ``lines`` by ``days``."""
     everything = Window.partitionBy()
     least, greatest = F.min("days").over(everything), F.max("days").over(everything)
     margin = F.when(least == greatest, 0.5).otherwise(0.0)
     # One row per number of days, so the range is found without a second pass over the lines.
     days = (
-        lines.select(days_to_ship().alias("days"))
-        .dropna()
+        totals.dropna(subset="days")
         .groupBy("days")
-        .count()
+        .agg(F.sum("lines").alias("count"))
         .withColumns({"start": least - margin, "span": greatest - least + 2 * margin})
     )
     own_bin = F.least(F.floor((F.col("days") - F.col("start")) * bins / F.col("span")) + 1, F.lit(bins))

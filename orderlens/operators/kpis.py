@@ -42,6 +42,15 @@ def totals_by_product(star: Star) -> DataFrame:
     return fact_totals(star.fact_orders, "product_id").join(star.dim_products, "product_id")
 
 
+def sales_by_attribute(facts: DataFrame, dimension: DataFrame, key: str, attribute: str, *by: str) -> DataFrame:
+    """``lines`` and ``sales`` by one attribute of a dimension and the facts' columns ``by``.
+
+    Both add up, so facts are summed per key before the join, which then has no hot key.
+    """
+    sums = fact_totals(facts, key, *by).join(dimension.select(key, attribute), key)
+    return sums.groupBy(attribute, *by).agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+
+
 def _share_of(measure: str, *within: str) -> Column:
     return rounded_percent(measure, F.sum(measure).over(Window.partitionBy(*within)))
 
@@ -150,7 +159,7 @@ def state_sales(star: Star) -> DataFrame:
 
 def ship_mode_by_segment(star: Star) -> DataFrame:
     """How each segment's lines divide over the ship modes. Here ``orders`` counts lines."""
-    pairs = fact_totals(facts_with(star, "segment"), "segment", "ship_mode")
+    pairs = sales_by_attribute(star.fact_orders, star.dim_customers, "customer_id", "segment", "ship_mode")
     return pairs.select(
         "segment",
         "ship_mode",

@@ -186,9 +186,11 @@ def region_attribution_gap(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales by the region a line went to and the region its customer is stored under, null if unknown."""
     stored = customers.select("customer_id", F.col("region").alias("customer_region"))
     pairs = (
-        lookup(lines, {"customer_id": stored}, "left")
-        .groupBy(F.col("region").alias("line_region"), "customer_region")
+        lines.groupBy("customer_id", F.col("region").alias("line_region"))
         .agg(F.count("*").alias("line_count"), total("sales").alias("sales"))
+        .join(stored, "customer_id", "left")
+        .groupBy("line_region", "customer_region")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("sales").alias("sales"))
     )
     return pairs.select(
         "line_region",

@@ -1,13 +1,17 @@
 """Exploratory reports straight from the raw export. Repeated rows all count, and regions are the line's own."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.functions.dates import month_start
+from orderlens.functions.rules import days_to_ship
 from orderlens.operators import explore
 from orderlens.operators.cleansing import shipped_lines, typed_lines
 from orderlens.operators.features import line_counts
 from orderlens.schema import DATE_COLUMNS
+from orderlens.session import checkpointed, run_together
 from orderlens.sources.tables import output_folder, read_export, replace_tables
 
 DEFAULT_YEAR = 2018
@@ -78,14 +82,24 @@ def delay_rate_by(spark: SparkSession, source: str, *, dimensions: Sequence[str]
 
 
 def eda_report(spark: SparkSession, source: str, output: str | None = None, *, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Write the tables behind the exploratory dashboard and return the export's profile."""
+    """Write the tables behind the exploratory dashboard and return the export's profile.
+
+    The export is scanned twice: for one small table of sums, and for the distinct ids.
+    """
+    raw = read_export(spark, source)
+    month, days = month_start("order_date").alias("order_date"), days_to_ship().alias("days")
+    summaries = (
+        explore.line_totals(typed_lines(raw), month, days, "region", "category", "sub_category"),
+        explore.distinct_ids(typed_lines(raw.drop("ship_date"))),
+    )
+    totals, ids = run_together(spark, (partial(checkpointed, summary) for summary in summaries))
     tables = {
-        "dataset_profile": dataset_profile(spark, source),
-        "annual_summary": annual_summary(spark, source),
-        "monthly_sales_peak": monthly_sales_peak(spark, source, year=year),
-        "delivery_histogram": delivery_histogram(spark, source),
-        "sales_by_region": sales_by_region(spark, source),
-        "category_share": category_share(spark, source),
-        "top_sub_categories": top_sub_categories(spark, source),
+        "dataset_profile": explore.merged_profile(totals, ids),
+        "annual_summary": explore.merged_annual_summary(totals, ids),
+        "monthly_sales_peak": explore.monthly_sales_for_year(totals, year),
+        "delivery_histogram": explore.histogram_of_days(totals),
+        "sales_by_region": explore.sales_by_region(totals),
+        "category_share": explore.category_share(totals),
+        "top_sub_categories": explore.top_sub_categories(totals),
     }
     return replace_tables(spark, tables, output_folder(spark, source, output))["dataset_profile"]

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
-from orderlens.plans import delay, explore, forecast, kpis, quality
-from tests.support import assert_same_rows, plan_of, rows_of
+from orderlens.plans import delay, explore, forecast, kpis, quality, warehouse
+from tests.support import assert_same_rows, executed_plans, plan_of, rows_of
 
 
 def _skewed(spark, hot_key: str):
@@ -70,3 +70,25 @@ def test_overall_figures_are_attached_without_cross_joins_or_python(spark, awkwa
 
 def test_a_single_series_is_predicted_without_a_cross_join(spark, awkward_tables):
     assert not re.search("Cartesian|NestedLoop", plan_of(forecast.forward_forecast(spark, awkward_tables, keys=())))
+
+
+def test_the_exploration_report_scans_the_export_twice(spark, awkward_tables, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plans = executed_plans(spark, lambda: explore.eda_report(spark, awkward_tables))
+    assert len(re.findall("Location: .*raw_order_lines", "".join(plans))) == 2
+
+
+@pytest.mark.parametrize("report", [kpis.ship_mode_by_segment, kpis.seasonality_profile, quality.region_attribution_gap])
+def test_additive_reports_aggregate_before_they_join(spark, awkward_tables, without_broadcast, report):
+    steps = re.findall(r"\n\(\d+\) (HashAggregate|Exchange|SortMergeJoin)", plan_of(report(spark, awkward_tables)))
+    assert steps[:3] == ["HashAggregate", "Exchange", "HashAggregate"] and "SortMergeJoin" in steps
+
+
+def test_a_small_increment_filters_the_stored_facts_before_any_shuffle(spark, awkward_tables, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    warehouse.start_warehouse(spark, awkward_tables, str(tmp_path))
+    plans = executed_plans(spark, lambda: warehouse.star_incremental_load(spark, awkward_tables, str(tmp_path)))
+    id_scan = r"Location: .*/fact_orders\]\n(?:PushedFilters.*\n)?ReadSchema: struct<row_id:bigint>"
+    following = re.findall(id_scan + r"(?s:.*?)\n\(\d+\) (\w*Join|Exchange)", "".join(plans))
+    assert following == ["BroadcastHashJoin"] * 2
