@@ -74,13 +74,21 @@ def _days_since(date: Column | str) -> Column:
 def forecast_predict(
     model: DataFrame, calendar: DataFrame, keys: Sequence[str] = (), interval_width: float = INTERVAL_WIDTH
 ) -> DataFrame:
-    """Add ``trend``, ``seasonal``, their sum ``yhat`` and its bounds to the calendar rows of fitted series."""
+    """Add ``trend``, ``seasonal``, their sum ``yhat`` and its bounds to the calendar rows of fitted series.
+
+    In the training months the bounds follow the residuals. After them they follow the errors that refits made on
+    the last training year, scaled to the trend, because a real season grows with sales and the model's does not.
+    """
     bends = F.zip_with("changepoints", "slope_changes", lambda date, change: change * _days_since(date))
     line = F.col("level") + F.col("daily_slope") * F.datediff("ds", "first_month")
-    variance = F.col("noise_sd") ** 2 + F.col("drift_variance") * _days_since("last_month") ** 3
-    parts = with_summary(calendar, model, keys).select(
+    trend = F.aggregate(bends, line, lambda so_far, bend: so_far + bend)
+    days_ahead = _days_since("last_month")
+    forecast_sd = F.when(days_ahead > 0, F.col("relative_error") * F.greatest(F.abs("trend"), "typical_size"))
+    variance = F.greatest("noise_sd", forecast_sd) ** 2 + F.col("drift_variance") * days_ahead**3
+    months = with_summary(calendar, model, keys).withColumn("trend", trend)
+    parts = months.select(
         *calendar.columns,
-        F.aggregate(bends, line, lambda so_far, bend: so_far + bend).alias("trend"),
+        "trend",
         F.element_at("month_effects", F.month("ds")).alias("seasonal"),
         (NormalDist().inv_cdf((1 + interval_width) / 2) * F.sqrt(variance)).alias("margin"),
     )
@@ -164,12 +172,14 @@ def model_parameters(model: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             value.alias("value"),
         )
 
+    overall = ("noise_sd", "typical_size", "relative_error", "converged")
     entries = F.concat(
         F.array(*(entry(name, F.col(name), F.col("first_month")) for name in ("level", "daily_slope"))),
         F.transform("slope_changes", lambda value, i: entry("slope_change", value, F.get("changepoints", i), i)),
         F.transform("month_effects", lambda value, i: entry("month_effect", value, index=i)),
         F.array(
-            entry("noise_sd", F.col("noise_sd")), entry("drift_variance", F.col("drift_variance"), F.col("last_month"))
+            entry("drift_variance", F.col("drift_variance"), F.col("last_month")),
+            *(entry(name, F.col(name).cast("double")) for name in overall),
         ),
     )
     return model.select(*keys, "training_months", F.inline(entries))

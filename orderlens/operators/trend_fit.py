@@ -5,13 +5,15 @@ The model is the additive one of Taylor and Letham, "Forecasting at Scale" (The
 series over the year with a normal prior, estimated at the posterior mode.
 """
 
+import datetime
+
 import numpy as np
 import pandas as pd
 
 MODEL_SCHEMA = (
     "first_month date, last_month date, training_months int, level double, daily_slope double, "
     "changepoints array<date>, slope_changes array<double>, month_effects array<double>, "
-    "noise_sd double, drift_variance double"
+    "noise_sd double, drift_variance double, typical_size double, relative_error double, converged boolean"
 )
 
 MAX_CHANGEPOINTS = 25
@@ -21,8 +23,12 @@ SEASONALITY_PRIOR_SCALE = 10.0
 
 # Relative to the largest value. Keeps the system solvable when the model can hit every point.
 _MIN_NOISE_SD = 1e-3
-_MAX_ITERATIONS = 300
 _TOLERANCE = 1e-5
+# Fits take up to a few thousand steps. One that is still moving after this many is reported as not converged.
+_PATIENCE = 1_000_000
+# Forecast errors are measured on the last year of the history, by refits that each forecast four months of it.
+_CALIBRATION_CUTOFFS = (4, 8, 12)
+_CALIBRATION_HORIZON = 4
 
 # Monthly data can tell only six harmonics apart, and the sine of the sixth is zero in every month.
 _ANGLES = np.outer(np.arange(12), np.arange(1, 7)) * (2 * np.pi / 12)
@@ -32,6 +38,26 @@ _MONTH_BASIS = np.hstack([np.cos(_ANGLES), np.sin(_ANGLES[:, :-1])])
 def fit_series(history: pd.DataFrame, changepoint_prior_scale: float) -> dict:
     """The ``MODEL_SCHEMA`` values, in currency and days, of a series with two or more rows of ``ds, y``."""
     history = history.sort_values("ds")
+    model = _fit(history, changepoint_prior_scale) | {"typical_size": history["y"].abs().mean()}
+    errors = []
+    for cutoff in _CALIBRATION_CUTOFFS:
+        if len(history) - cutoff >= 2 and model["typical_size"]:
+            refit, unseen = _fit(history[:-cutoff], changepoint_prior_scale), history[-cutoff:][:_CALIBRATION_HORIZON]
+            model["converged"] &= refit["converged"]
+            for month, sales in zip(unseen["ds"], unseen["y"]):
+                trend = _trend_at(refit, month)
+                error = sales - trend - refit["month_effects"][month.month - 1]
+                errors.append(error / max(abs(trend), model["typical_size"]))
+    return model | {"relative_error": float(np.sqrt(np.mean(np.square(errors)))) if errors else 0.0}
+
+
+def _trend_at(model: dict, month: datetime.date) -> float:
+    bends = zip(model["changepoints"], model["slope_changes"])
+    line = model["level"] + model["daily_slope"] * (month - model["first_month"]).days
+    return line + sum(change * max((month - since).days, 0) for since, change in bends)
+
+
+def _fit(history: pd.DataFrame, changepoint_prior_scale: float) -> dict:
     months = pd.DatetimeIndex(history["ds"].to_numpy("datetime64[D]"))
     days = (months - months[0]).days.to_numpy()
     span, size = days[-1], history["y"].abs().max() or 1.0
@@ -42,7 +68,7 @@ def fit_series(history: pd.DataFrame, changepoint_prior_scale: float) -> dict:
     hinges = np.maximum(time[:, None] - time[knots], 0)
     design = np.column_stack([np.ones_like(time), time, hinges, _MONTH_BASIS[months.month - 1]])
     changes = slice(2, 2 + len(knots))
-    weights, used_freedom = _posterior_mode(design, target, changes, changepoint_prior_scale)
+    weights, used_freedom, converged = _posterior_mode(design, target, changes, changepoint_prior_scale)
 
     # Later slope changes are taken to be as frequent and as large as the fitted ones. The variance
     # that they add to a forecast grows with the cube of the days ahead.
@@ -58,13 +84,14 @@ def fit_series(history: pd.DataFrame, changepoint_prior_scale: float) -> dict:
         "month_effects": _MONTH_BASIS @ weights[changes.stop :] * size,
         "noise_sd": _noise_sd(target, target - design @ weights, used_freedom) * size,
         "drift_variance": 2 * len(knots) * (typical_change * size) ** 2 / (3 * float(span) ** 3),
+        "converged": converged,
     }
 
 
 def _posterior_mode(
     design: np.ndarray, target: np.ndarray, changes: slice, prior_scale: float
-) -> tuple[np.ndarray, float]:
-    """The coefficients and the degrees of freedom that they use up.
+) -> tuple[np.ndarray, float, bool]:
+    """The coefficients, the degrees of freedom that they use up, and whether they stopped changing.
 
     Each step is a ridge regression in which the Laplace prior of a slope change is replaced by the normal
     prior that touches it at the current estimate. Level and slope are not penalised, so the fit is never
@@ -75,16 +102,16 @@ def _posterior_mode(
     prior_sd[changes] = prior_scale
     gram, moments = design.T @ design, design.T @ target
     weights, noise_variance = np.zeros_like(moments), _MIN_NOISE_SD**2
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(_PATIENCE):
         fit_term = gram * np.outer(prior_sd, prior_sd)
         system = fit_term + np.diag(noise_variance * penalised)
         previous, weights = weights, prior_sd * np.linalg.solve(system, prior_sd * moments)
-        if np.abs(weights - previous).max() < _TOLERANCE:
+        if converged := bool(np.abs(weights - previous).max() < _TOLERANCE):
             break
         residuals = target - design @ weights
         noise_variance = max(residuals @ residuals / len(target), _MIN_NOISE_SD**2)
         prior_sd[changes] = np.sqrt(prior_scale * np.abs(weights[changes]))
-    return weights, float(np.trace(np.linalg.solve(system, fit_term)))
+    return weights, float(np.trace(np.linalg.solve(system, fit_term))), converged
 
 
 def _noise_sd(target: np.ndarray, residuals: np.ndarray, used_freedom: float) -> float:

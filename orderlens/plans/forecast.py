@@ -1,5 +1,6 @@
 """Monthly sales forecasts from an export. Models never see the last four observed months of a series."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,8 @@ from orderlens.session import checkpointed, in_background
 from orderlens.sources.csv_files import csv_sink
 from orderlens.sources.tables import output_folder, read_export, replace_table, replace_tables
 
+logger = logging.getLogger(__name__)
+
 DETAIL_KEYS = ("region", "sub_category")
 
 _PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
@@ -23,7 +26,10 @@ def _series(spark: SparkSession, source: str, keys: Sequence[str]) -> DataFrame:
 def _fitted(spark: SparkSession, source: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The models and the series behind them. The export is read once and each series is fitted once."""
     monthly = checkpointed(_series(spark, source, keys))
-    return checkpointed(forecast.fit_before_holdout(monthly, keys)), monthly
+    model = checkpointed(forecast.fit_before_holdout(monthly, keys))
+    if unsettled := model.where(~F.col("converged")).count():
+        logger.warning("the fit of %d series did not converge; forecast_model_parameters names them", unsettled)
+    return model, monthly
 
 
 def _predicted_holdout(model: DataFrame, monthly: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import sketches
 from orderlens.plans import estimates
+from orderlens.plans.shared_sql import TYPED
 from tests.support import connect, rows_of, write_empty_tables
 
 both_inputs = pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
@@ -40,6 +41,16 @@ def test_quintile_edges_are_close_in_rank(spark, request, tables):
         assert (values[metric] < edge).mean() - 0.001 <= percent / 100 <= (values[metric] <= edge).mean() + 0.001
 
 
+@both_inputs
+def test_the_exports_frequent_products_are_those_of_an_exact_count(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    counts = f"WITH {TYPED} SELECT product_id, count(*) FROM typed WHERE product_id IS NOT NULL GROUP BY ALL"
+    exact = dict(connect(folder).sql(counts).fetchall())
+    found, lines = dict(rows_of(estimates.approx_frequent_products(spark, folder))), sum(exact.values())
+    assert found and {name for name, count in exact.items() if count >= 0.003 * lines} <= set(found)
+    assert all(exact[name] >= 0.002 * lines and abs(exact[name] - found[name]) <= 0.001 * lines for name in found)
+
+
 def test_frequent_products_are_found_in_a_catalogue_larger_than_the_sketch(spark):
     place = F.col("id") % 1000
     name = F.when(place < 333, "hot").when(place < 336, "warm").when(place < 337, "cool").otherwise(F.hex("id"))

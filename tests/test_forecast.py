@@ -6,9 +6,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import forecast, series
+from orderlens.operators import forecast, series, trend_fit
+from orderlens.operators.cleansing import dated_lines
 from orderlens.plans import forecast as plans
 from orderlens.session import checkpointed, small_table
+from orderlens.sources.tables import read_export
 from tests.support import assert_same_rows, day, deliver, raw_line, rows_of
 
 _KEYS = ("name",)
@@ -161,6 +163,49 @@ def test_each_regions_outlook_is_near_its_sales_a_year_earlier(spark, sample_tab
     assert all(0.8 < outlook[region] / earlier[region] < 1.6 for region in earlier)
 
 
+def test_every_series_converges_and_one_that_does_not_is_reported(spark, sample_tables, monkeypatch):
+    flags = plans.forecast_model_parameters(spark, sample_tables).where("parameter = 'converged'")
+    assert flags.count() >= 68 and set(rows_of(flags, "value")) == {(1,)}
+    monkeypatch.setattr(trend_fit, "_PATIENCE", 2)
+    assert not trend_fit.fit_series(pd.DataFrame({"ds": map(_month, _STEP), "y": _PLANTED}), 0.1)["converged"]
+
+
+def _beats_a_line(train: pd.DataFrame, errors: pd.Series) -> bool:
+    days = [date.toordinal() for date in train.ds]
+    return (errors**2).sum() <= np.polyfit(days, train.y, 1, full=True)[1][0]
+
+
+@pytest.mark.parametrize("keys", [["region"], ["region", "category"], ["region", "sub_category"]])
+def test_grouped_forecasts_beat_simple_ones_and_their_intervals_are_calibrated(spark, large_sample_tables, keys):
+    rows = plans.grouped_sales_forecast(spark, large_sample_tables, keys=keys).toPandas()
+    train, holdout = rows[rows.phase == "train"], rows[rows.phase == "holdout"]
+    assert all(_beats_a_line(own, own.y - own.yhat) for _, own in train.groupby(keys) if len(own) >= 24)
+    if "sub_category" in keys:
+        assert 0.7 <= holdout.y.between(holdout.yhat_lower, holdout.yhat_upper).mean() <= 0.9
+
+    sizes = dated_lines(read_export(spark, large_sample_tables), *keys).groupBy(keys).count().toPandas()
+    large = holdout.merge(sizes[sizes["count"] >= 2000]).join(train.groupby(keys).y.mean().rename("usual"), on=keys)
+    assert 0 < (large.y - large.yhat).abs().sum() <= 0.9 * (large.y - large.usual).abs().sum()
+
+
+def test_the_backtest_beats_each_fits_training_mean(spark, large_sample_tables):
+    rows = plans.forecast_rolling_backtest(spark, large_sample_tables).toPandas()
+    sales = plans.monthly_series(spark, large_sample_tables, keys=["region"]).toPandas().sort_values("ds")
+    means = [sales.y[sales.region == row.region][: -row.months_withheld].mean() for row in rows.itertuples()]
+    assert len(rows) == 12 * rows.region.nunique() > 0
+    assert rows.abs_error.sum() <= 0.8 * (rows.y - means).abs().sum()
+
+
+def test_each_categorys_trend_and_season_explain_its_sales(spark, sample_tables):
+    parts = plans.forecast_trend_component(spark, sample_tables).toPandas().sort_values("ds")
+    assert parts.category.nunique() >= 3
+    for _, own in parts.groupby("category"):
+        assert _beats_a_line(own[:-4], own.residual[:-4])
+        assert (own.groupby([date.month for date in own.ds]).seasonal.nunique() == 1).all()
+        slopes = np.diff(own.trend[-5:]) / np.diff([date.toordinal() for date in own.ds[-5:]])
+        assert slopes == pytest.approx(slopes[0])
+
+
 @pytest.mark.parametrize("lines", [[], [raw_line()]])
 def test_too_little_history_gives_no_forecast(spark, tmp_path, lines):
     assert plans.sales_forecast(spark, deliver(tmp_path, "raw_order_lines", lines)).collect() == []
