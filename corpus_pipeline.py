@@ -7,7 +7,7 @@ including any extra ones. An empty table gives an empty one.
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import exact_dedup, jaccard_join, language_id, mixing, packing
-from orderlens.llm.staging import scratch_tables, staged
+from orderlens.llm.staging import scratch_tables
 from orderlens.llm.tables import read_documents
 from orderlens.llm.text_likelihood import fit_trigram_model
 
@@ -65,4 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_tables(spark) as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return staged(last(spark, docs, sf_dir))
+        # Packing stores its own result, which outlasts the tables before it.
+        return last(spark, docs, sf_dir)
