@@ -29,8 +29,7 @@ RISK_PREDICTORS = (*RISK_CATEGORIES, "order_month")
 
 # A fit runs hundreds of short jobs, so it gets only as many tasks as its rows can keep busy.
 _ROWS_PER_TASK = 8_000
-# Up to this many codes of a feature, a tree can split between any two of them.
-_MAX_BINS = 256
+_MIN_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -93,19 +92,26 @@ def fit_logistic(counts: DataFrame, codes: DataFrame, max_iterations: int = MAX_
     return DelayModel(estimator.fit(train), codes)
 
 
+def _bins_for(train: DataFrame, codes: DataFrame) -> int:
+    """Enough bins for a split between any two codes. MLlib looks for split points in only bins squared rows."""
+    largest_code = codes.agg(F.max("code")).first()[0]
+    return max(_MIN_BINS, largest_code + 2, math.isqrt(train.count()) + 1)
+
+
 def fit_boosted_trees(counts: DataFrame, codes: DataFrame, trees: int = TREES) -> DelayModel:
     """Gradient-boosted trees in which every line has the same weight."""
+    train = _training_set(_with_vector(_merged(counts), codes), PROFILE)
     estimator = GBTClassifier(
         labelCol=LABEL,
         weightCol="lines",
         maxIter=trees,
         maxDepth=TREE_DEPTH,
         stepSize=LEARNING_RATE,
-        maxBins=_MAX_BINS,
+        maxBins=_bins_for(train, codes),
         checkpointInterval=5,
         seed=SEED,
     )
-    return DelayModel(estimator.fit(_training_set(_with_vector(_merged(counts), codes), PROFILE)), codes)
+    return DelayModel(estimator.fit(train), codes)
 
 
 def score_delays(rows: DataFrame, model: DelayModel) -> DataFrame:

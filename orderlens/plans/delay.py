@@ -1,7 +1,9 @@
 """Training, judging and applying the late-delivery classifiers.
 
 They learn from an export's shipped lines. ``logistic`` is a class-balanced logistic regression and
-``boosted`` an ensemble of gradient-boosted trees.
+``boosted`` an ensemble of gradient-boosted trees. Boosting takes most of the time, so it can be done once:
+``delay_boosted_model`` stores the model, and the reports take its folder as ``model``. They hold out the same
+lines as long as they read the same export.
 """
 
 from functools import partial
@@ -16,7 +18,7 @@ from orderlens.operators.cleansing import dated_lines, delay_flag, shipped_lines
 from orderlens.operators.delay_models import TREES, DelayModel
 from orderlens.operators.explore import delay_overview
 from orderlens.operators.features import LABEL, PROFILE, TEXT_FEATURES
-from orderlens.session import checkpointed, in_background, run_together, small_table
+from orderlens.session import checkpointed, in_background, small_table
 from orderlens.sources.csv_files import csv_sink, read_csv_export
 from orderlens.sources.tables import output_folder, read_export, read_facts, replace_table, replace_tables
 from orderlens.sources.versions import Versions
@@ -57,10 +59,16 @@ def _trainers(trees: int) -> dict[str, evaluation.Trainer]:
     return {"boosted": partial(delay_models.fit_boosted_trees, trees=trees), "logistic": delay_models.fit_logistic}
 
 
-def _fit_both(data: _Holdout, trees: int) -> dict[str, DelayModel]:
-    trainers = _trainers(trees)
-    fits = (partial(train, data.train, data.codes) for train in trainers.values())
-    return dict(zip(trainers, run_together(data.train.sparkSession, fits)))
+def _boosted(data: _Holdout, trees: int, stored: str | None) -> DelayModel:
+    if stored is not None:
+        return DelayModel.load(data.counts.sparkSession, stored)
+    return delay_models.fit_boosted_trees(data.train, data.codes, trees)
+
+
+def _both_models(data: _Holdout, trees: int, stored: str | None) -> dict[str, DelayModel]:
+    with in_background(data.counts.sparkSession) as start:
+        logistic = start(delay_models.fit_logistic, data.train, data.codes)
+        return {"boosted": _boosted(data, trees, stored), "logistic": logistic.result()}
 
 
 def _curves(data: _Holdout, models: dict[str, DelayModel]) -> DataFrame:
@@ -85,6 +93,11 @@ def _store(spark: SparkSession, model: DelayModel, output: str) -> str:
     return Versions(spark, f"{output}/delay_model").publish(model.save)
 
 
+def _export_scores(scored: DataFrame, output: str) -> DataFrame:
+    scored = scored.select(*_SCORED_COLUMNS, "delivery_days", LABEL, "delay_probability")
+    return read_csv_export(scored.sparkSession, csv_sink(scored, output, "scored_lines_csv"), scored.schema)
+
+
 def delay_features(spark: SparkSession, source: str) -> DataFrame:
     """Every shipped line as the seven numeric features and the label of the delay models."""
     return features.delay_features(_lines(spark, source))
@@ -121,16 +134,18 @@ def delay_logistic_fit(spark: SparkSession, source: str) -> DataFrame:
     return delay_models.odds_ratios(delay_models.fit_logistic(counts, features.label_codes(counts)))
 
 
-def delay_model_comparison(spark: SparkSession, source: str, *, trees: int = TREES) -> DataFrame:
+def delay_model_comparison(
+    spark: SparkSession, source: str, *, model: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Both models' ROC AUC on the same held-out lines."""
     data = _holdout(_lines(spark, source))
-    return _comparison(data, _curves(data, _fit_both(data, trees)))
+    return _comparison(data, _curves(data, _both_models(data, trees, model)))
 
 
-def delay_roc_curves(spark: SparkSession, source: str, *, trees: int = TREES) -> DataFrame:
+def delay_roc_curves(spark: SparkSession, source: str, *, model: str | None = None, trees: int = TREES) -> DataFrame:
     """Both models' ROC curves on the held-out lines."""
     data = _holdout(_lines(spark, source))
-    return _curve_points(_curves(data, _fit_both(data, trees)))
+    return _curve_points(_curves(data, _both_models(data, trees, model)))
 
 
 def delay_cross_validation(spark: SparkSession, source: str, *, trees: int = TREES) -> DataFrame:
@@ -138,17 +153,20 @@ def delay_cross_validation(spark: SparkSession, source: str, *, trees: int = TRE
     return _cross_validation(_lines(spark, source), trees)
 
 
-def delay_feature_importance(spark: SparkSession, source: str, *, trees: int = TREES) -> DataFrame:
+def delay_feature_importance(
+    spark: SparkSession, source: str, *, model: str | None = None, trees: int = TREES
+) -> DataFrame:
     """The boosted model's features by importance, to name the main cause of late delivery."""
-    data = _holdout(_lines(spark, source))
-    return delay_models.feature_importance(delay_models.fit_boosted_trees(data.train, data.codes, trees))
+    boosted = DelayModel.load(spark, model) if model else _boosted(_holdout(_lines(spark, source)), trees, None)
+    return delay_models.feature_importance(boosted)
 
 
-def delay_classification_report(spark: SparkSession, source: str, *, trees: int = TREES) -> DataFrame:
+def delay_classification_report(
+    spark: SparkSession, source: str, *, model: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Precision, recall and F1 of the boosted model on the held-out lines."""
     data = _holdout(_lines(spark, source))
-    model = delay_models.fit_boosted_trees(data.train, data.codes, trees)
-    return evaluation.classification_report(delay_models.score_delays(data.test, model))
+    return evaluation.classification_report(delay_models.score_delays(data.test, _boosted(data, trees, model)))
 
 
 def delay_boosted_model(
@@ -179,16 +197,25 @@ def score_unshipped_lines(
 
 
 def delay_prediction(
-    spark: SparkSession, source: str, output: str | None = None, *, trees: int = TREES, cross_validate: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    model: str | None = None,
+    trees: int = TREES,
+    cross_validate: bool = False,
 ) -> DataFrame:
     """Train both models, write their evaluation, and export every shipped line with its boosted probability.
 
-    ``cross_validate`` adds the cross-validated AUC, which takes five more fits of each model.
+    ``cross_validate`` adds the cross-validated AUC, which takes five more fits of each model. Without shipped
+    lines there is nothing to train or evaluate, and the export is empty.
     """
     output = output_folder(spark, source, output)
     lines = _lines(spark, source, "order_id", "customer_name")
     data = _holdout(lines)
-    models = _fit_both(data, trees)
+    if data.counts.isEmpty():
+        return _export_scores(lines.withColumn("delay_probability", F.lit(None).cast("double")), output)
+    models = _both_models(data, trees, model)
     boosted = models["boosted"]
     curves = _curves(data, models)
     reports = {
@@ -202,7 +229,4 @@ def delay_prediction(
         reports["cross_validation"] = _cross_validation(lines, trees)
     with in_background(spark) as start:
         start(replace_tables, spark, reports, output)
-        scored = delay_models.score_by_profile(lines, data.counts, boosted)
-        scored = scored.select(*_SCORED_COLUMNS, "delivery_days", LABEL, "delay_probability")
-        export = csv_sink(scored, output, "scored_lines_csv")
-    return read_csv_export(spark, export, scored.schema)
+        return _export_scores(delay_models.score_by_profile(lines, data.counts, boosted), output)

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -8,8 +9,9 @@ from orderlens.errors import DataQualityError
 from orderlens.operators import delay_models, features
 from orderlens.operators.cleansing import shipped_lines
 from orderlens.plans import delay, refresh
+from orderlens.session import run_together
 from orderlens.sources.tables import read_export
-from tests.support import deliver, raw_line, rows_of, write_empty_tables
+from tests.support import assert_same_rows, deliver, raw_line, rows_of, write_empty_tables
 
 
 def _auc(labels: pd.Series, scores: pd.Series) -> float:
@@ -82,6 +84,9 @@ def test_the_prediction_job_beats_a_lookup_and_writes_its_reports(spark, sample_
     sizes = comparison[["train_rows", "test_rows", "test_delayed"]].drop_duplicates().to_numpy().tolist()
     assert sizes == [[len(lines) - held_out.sum(), held_out.sum(), held_out[1]]]
     assert _lookup_auc(lines, ["ship_mode"]) < comparison.auc["boosted"] < 0.9
+    assert _lookup_auc(lines, ["ship_mode"]) - 0.05 < comparison.auc["logistic"] < 0.9
+    assert comparison.auc.min() > 0.68
+    assert report("classification_report").accuracy.min() >= held_out.max() / held_out.sum() - 0.03
     for model, curve in report("roc_curves").sort_values("point").groupby("model"):
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(comparison.auc[model])
     importance = report("feature_importance").sort_values("importance_rank")
@@ -90,6 +95,39 @@ def test_the_prediction_job_beats_a_lookup_and_writes_its_reports(spark, sample_
     assert set(report("delay_rates").dimension) == {"all", "ship_mode", "region", "category"}
 
 
+def test_cross_validated_models_keep_up_with_a_lookup(spark, sample_tables):
+    lookup = _lookup_auc(delay.delay_features(spark, sample_tables).toPandas(), ["ship_mode_code"])
+    means = dict(rows_of(delay.delay_cross_validation(spark, sample_tables), "model", "mean_auc"))
+    assert len(means) == 2 and all(lookup - 0.03 <= mean < 0.9 for mean in means.values())
+
+
+def test_no_shipped_lines_give_no_predictions(spark, tmp_path):
+    scored = delay.delay_prediction(spark, deliver(tmp_path, "raw_order_lines", [raw_line(ship_date=None)]))
+    assert scored.collect() == [] and scored.dtypes[-1] == ("delay_probability", "double")
+
+
+def test_trees_can_single_out_one_of_a_thousand_codes(spark, tmp_path):
+    lines = [
+        raw_line(n, sub_category=f"S{n % 1000:03}", ship_date="9/3/2017" if n % 1000 == 501 else "2/3/2017")
+        for n in range(10_000)
+    ]
+    scored = delay.delay_prediction(spark, deliver(tmp_path, "raw_order_lines", lines), trees=3)
+    scores = dict(rows_of(scored, "sub_category", "delay_probability"))
+    assert scores["S501"] > 0.8 and max(scores["S500"], scores["S502"]) < 0.2
+
+
+def test_reports_from_a_stored_model_equal_those_from_a_fresh_fit(spark, awkward_tables, tmp_path):
+    delay.delay_boosted_model(spark, awkward_tables, str(tmp_path), trees=2)
+    model = str(next(tmp_path.glob("delay_model/version=*")))
+
+    def compare(report) -> None:
+        stored, fresh = report(spark, awkward_tables, model=model), report(spark, awkward_tables, trees=2)
+        assert_same_rows(rows_of(stored), rows_of(fresh))
+
+    names = ("model_comparison", "roc_curves", "feature_importance", "classification_report", "prediction")
+    run_together(spark, (partial(compare, getattr(delay, f"delay_{name}")) for name in names))
+
+
 def test_published_trees_reproduce_the_models_probabilities(spark, awkward_tables, tmp_path):
     published = delay.delay_boosted_model(spark, awkward_tables, str(tmp_path), trees=4)
     nodes = {(row.tree, row.node): row for row in published.collect()}
