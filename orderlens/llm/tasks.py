@@ -1,6 +1,7 @@
 """Running this package's Python code inside Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -38,7 +39,7 @@ def _prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{storage.temporary_folder(spark, shared_folder(spark))}/orderlens-modules.zip"
+    path = f"{storage.temporary_folder(spark, shared_folder(spark))}/orderlens-{uuid.uuid4().hex}.zip"
     storage.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _contexts_with_library.add(spark.sparkContext)

@@ -14,7 +14,6 @@ from orderlens.llm import urls
 from orderlens.llm.components import connected_components
 from orderlens.llm.staging import Stage, scratch_tables, staged
 from orderlens.operators.joins import lookup
-from orderlens.session import small_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -23,9 +22,11 @@ def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
     """A few rules, such as ``{"example.com/private/": "block"}``, as the table that ``judge_pages`` takes."""
     if not set(rules.values()) <= {ALLOW, BLOCK}:
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
-    parts = ((*rule.partition("/"), verdict) for rule, verdict in rules.items())
-    rows = [(host, slash + rest, verdict) for host, slash, rest, verdict in parts]
-    return small_table(spark, "host string, path string, verdict string", rows)
+    pairs = F.lit([list(pair) for pair in rules.items()]).cast("array<array<string>>")
+    rule, verdict = F.col("pair")[0], F.col("pair")[1]
+    host, path = (F.regexp_extract(rule, "([^/]*)(.*)", group) for group in (1, 2))
+    listed = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    return listed.select(host.alias("host"), path.alias("path"), verdict.alias("verdict"))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = lookup(parts.withColumn("domain", F.explode(domains)), {"domain": rules})
     fitting = fitting.where(F.startswith("path", "prefix")).withColumn("rule", F.concat("domain", "prefix"))
     precedence = F.struct(F.length("rule"), F.col("verdict") == ALLOW, F.length("domain"), "rule", "verdict")
-    return fitting.groupBy("address").agg(F.max(precedence).alias("best")).select("address", "best.rule", "best.verdict")
+    best = fitting.groupBy("address").agg(F.max(precedence).alias("best"))
+    return best.select("address", "best.rule", "best.verdict")
 
 
 def _aliases_of_blocked(edges: DataFrame, blocked: DataFrame, stage: Stage) -> DataFrame:

@@ -35,17 +35,17 @@ def address(url: Column) -> Column:
     return F.concat(host(url), path(url), _url_part(url, 3))
 
 
-def resolve(base: Column, reference: Column) -> Column:
+def resolve(base: Column, link: Column) -> Column:
     """The URL that a link on the page at ``base`` leads to; null for an empty link or one to the page itself."""
     scheme = F.concat(F.substring_index(base, "://", 1), F.lit(":"))
     origin = F.concat(scheme, F.lit("//"), host(base))
     folder = F.regexp_extract(path(base), r"(?s)^(.*)/", 1)
-    own_path, rest = (F.regexp_extract(reference, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
-    whole_path = F.when(reference.startswith("/"), own_path).otherwise(F.concat(folder, F.lit("/"), own_path))
+    own_path, rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
+    whole_path = F.when(link.startswith("/"), own_path).otherwise(F.concat(folder, F.lit("/"), own_path))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(scheme, reference))
-        .when(reference.startswith("?"), F.concat(origin, path(base), reference))
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(link.startswith("?"), F.concat(origin, path(base), link))
         .when(own_path != "", F.concat(origin, _without_dot_segments(whole_path), rest))
     )
 

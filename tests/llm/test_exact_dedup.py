@@ -27,8 +27,8 @@ def _brute_force(rows: list[tuple]) -> list[tuple]:
 
 def _rows() -> list[tuple]:
     long = prose(1, 200_000)
-    odd = [None, "", " ", "\t\n", "a b", "a \v\f\r b", " a b", "a b ", "A b", "a\u00a0b", "a\x1cb", long, long, long + "."]
-    texts = [*odd, *["a hot text"] * 300, *(prose(seed % 400, 10) for seed in range(600))]
+    odd = [None, "", " ", "\t\n", "a b", "a \v\f\r b", " a b", "a b ", "A b", "a\u00a0b", "a\x1cb"]
+    texts = [*odd, long, long, long + ".", *["a hot text"] * 300, *(prose(seed % 400, 10) for seed in range(600))]
     rows = list(zip(random.Random(8).sample(range(-100, 2000), len(texts)), texts))
     return [*rows, rows[8]]
 

@@ -59,7 +59,8 @@ def test_terms_are_counted_without_a_shuffle(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(1, None), (2, ""), (3, "?!"), (4, "b A a"), (4, "b A a"), (None, "a b a"), (5, long), (6, long + " z" * 10**5)]
+    rows = [(1, None), (2, ""), (3, "?!"), (4, "b A a"), (4, "b A a"), (None, "a b a")]
+    rows += [(5, long), (6, long + " z" * 10**5)]
     result = fingerprint_documents(corpus(spark, rows))
     prints = dict(found := rows_of(result))
     assert len(found) == 7 and all(re.fullmatch("[0-9a-f]{256}", value) for value in prints.values())

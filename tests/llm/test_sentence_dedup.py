@@ -49,8 +49,8 @@ def test_the_first_occurrence_stays_and_later_ones_go(spark):
 
 
 def test_removal_equals_brute_force(spark, without_broadcast):
-    chance = random.Random(4)
-    stock = [prose(seed, chance.choice([1, 2, 5, 17])) + chance.choice([". ", "\n", "?) ", "!\r\n"]) for seed in range(9)]
+    chance, endings = random.Random(4), [". ", "\n", "?) ", "!\r\n"]
+    stock = [prose(seed, chance.choice([1, 2, 5, 17])) + chance.choice(endings) for seed in range(9)]
     texts = [" " * (size % 2) + "".join(chance.choices(stock, k=size % 11)) for size in range(300)]
     long = "".join(prose(seed, 12) + ". " for seed in range(20_000))
     texts += [None, "", "\n\n", '"', "Again and again é. " * 50, long, "New. " + long]

@@ -60,7 +60,7 @@ def test_blocks_reach_all_aliases_but_those_that_are_allowed(spark):
 
 
 def test_links_resolve_like_the_standard_library(spark):
-    links = ["g", "./g/", "/g", "//g.test/x", "?y", "g?y/../z", "..", "../g", "../../../g", ".", "a/../b#s", "https://g/"]
+    links = "g ./g/ /g //g.test/x ?y g?y/../z .. ../g ../../../g . a/../b#s https://g/".split()
     pairs = [(base, link) for base in ("http://a.test/b/c/d?q", "https://a.test") for link in links]
     resolved = small_table(spark, "base string, link string", pairs).select(urls.resolve(F.col("base"), F.col("link")))
     assert rows_of(resolved) == [(urljoin(*pair),) for pair in pairs]
