@@ -30,7 +30,9 @@ def customer_versions(days: DataFrame) -> DataFrame:
         F.sum("sales").cast("double").alias("total_sales"),
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("version")).alias("valid_to")
-    return versions.select("customer_id", "version", "attributes.*", "valid_from", valid_to, "line_count", "total_sales")
+    return versions.select(
+        "customer_id", "version", "attributes.*", "valid_from", valid_to, "line_count", "total_sales"
+    )
 
 
 def with_customer_version(lines: DataFrame, days: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def test_the_exploration_report_scans_the_export_twice(spark, awkward_tables, co
     assert len(re.findall("Location: .*raw_order_lines", "".join(plans))) == 2
 
 
-@pytest.mark.parametrize("report", [kpis.ship_mode_by_segment, kpis.seasonality_profile, quality.region_attribution_gap])
+@pytest.mark.parametrize(
+    "report", [kpis.ship_mode_by_segment, kpis.seasonality_profile, quality.region_attribution_gap]
+)
 def test_additive_reports_aggregate_before_they_join(spark, awkward_tables, without_broadcast, report):
     steps = re.findall(r"\n\(\d+\) (HashAggregate|Exchange|SortMergeJoin)", plan_of(report(spark, awkward_tables)))
     assert steps[:3] == ["HashAggregate", "Exchange", "HashAggregate"] and "SortMergeJoin" in steps
