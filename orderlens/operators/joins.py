@@ -10,6 +10,8 @@ from orderlens.session import checkpointed, shuffle_partitions
 _SAMPLE_FRACTION = 0.01
 # A hot key is cut into pieces this many times smaller than an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# 16 MB of ids.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
@@ -27,6 +29,21 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner")
     return joined
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` of a table that grows with the rows, and so is never broadcast."""
+    return _salted_join(rows, table, key, how, _hot_keys(rows, key), "merge")
+
+
+def filter_by_ids(rows: DataFrame, column: str, ids: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join of wide rows to a stored table with one column of 64-bit ids.
+
+    Up to ``MAX_BROADCAST_IDS`` are broadcast, unless broadcasts are turned off, which spares shuffling the rows.
+    """
+    if _broadcast_threshold(rows) >= 0 and ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, rows[column] == ids[0], how)
+
+
 def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Inner-join ``rows`` to a summary that has one row per ``keys``, or at most one row without keys."""
     if keys:
@@ -37,9 +54,12 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ())
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's estimate of a table's size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    return int(str(estimate)) <= _broadcast_threshold(table)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -55,7 +75,9 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return checkpointed(salts.where(F.col("_salts") > 1))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: DataFrame) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: DataFrame, strategy: str | None = None
+) -> DataFrame:
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
 
@@ -66,4 +88,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = with_salts(rows).select(*rows.columns, own_salt.alias("_salt"))
     repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    return spread.join(repeated.hint(strategy) if strategy else repeated, [key, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import joins
 from orderlens.operators.joins import lookup
 from orderlens.plans import delay, explore, forecast, kpis, quality, warehouse
 from tests.support import assert_same_rows, executed_plans, plan_of, rows_of
@@ -40,6 +41,20 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, configure):
     assert "SortMergeJoin" in plan_of(lookup(rows, {"key": table}))
 
 
+def test_a_table_that_grows_with_the_rows_is_always_shuffled(spark):
+    rows, table = _skewed(spark, "7")
+    joined = joins.salted_lookup(rows, table, "key")
+    assert "SortMergeJoin" in plan_of(joined) and joined.count() == rows.join(table, "key").count()
+
+
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_ids_are_broadcast_only_up_to_a_limit(spark, configure, monkeypatch, limit, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+    kept = joins.filter_by_ids(spark.range(5), "id", spark.range(3), "left_anti")
+    assert join in plan_of(kept) and sorted(rows_of(kept)) == [(3,), (4,)]
+
+
 @pytest.mark.parametrize(
     ("report", "scans"),
     [
