@@ -138,7 +138,7 @@ def delivery_histogram(lines: DataFrame, bins: int = 8) -> DataFrame:
 
     The last bin includes its end and empty bins are kept. A single value gets a range of width 1 around it.
     """
-    return histogram_of_days(line_totals(lines, days_to_ship().alias("days")), bins)
+    return histogram_of_days(lines.select(days_to_ship().alias("days"), F.lit(1).alias("lines")), bins)
 
 
 def histogram_of_days(totals: DataFrame, bins: int = 8) -> DataFrame:
