@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.llm.tables import ids_and_texts
 from orderlens.llm.tasks import Batches, map_batches, text_slices
@@ -31,13 +30,12 @@ def span_lists(row_count: int, rows: np.ndarray, starts: np.ndarray, ends: np.nd
 
 
 def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Cut ``spans`` (``doc_id, spans``; any number of rows per document) out of the documents' UTF-8 bytes.
+    """Cut ``spans`` (``doc_id, spans``; at most one row per document) out of the documents' UTF-8 bytes.
 
     Returns one row per input row: ``doc_id``, the original ``n_bytes``, the ``kept`` bytes, and the maximal
     ``removed`` spans in order, each with ``start`` and an exclusive ``end``.
     """
-    gathered = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return map_batches(ids_and_texts(documents).join(gathered, "doc_id", "left"), _cut, _CUT_TEXTS)
+    return map_batches(ids_and_texts(documents).join(spans, "doc_id", "left"), _cut, _CUT_TEXTS)
 
 
 def _cut(batches: Batches) -> Batches:

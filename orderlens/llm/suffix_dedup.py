@@ -55,6 +55,7 @@ _MAX_FREQUENT_ANCHORS = 1 << 20
 _ANCHOR_RECORD = np.dtype([("tag", "<u4"), ("weight", "<u4"), ("doc_id", "<i8")])
 # A settled record is a span that its task found in an earlier document already. It has no bytes.
 _FRAGMENT_RECORD = np.dtype([("tag", "<u4"), ("start", "<i4"), ("length", "<i4"), ("settled", "?"), ("doc_id", "<i8")])
+_SPAN_RECORD = np.dtype([("start", "<i4"), ("end", "<i4"), ("doc_id", "<i8")])
 
 _PARCELS = pa.schema({"shard": pa.int64(), "records": pa.binary(), "content": pa.binary()})
 _CENSUS = pa.schema({"doc_id": pa.int64(), "anchors": pa.list_(pa.int64()), "frequency": pa.int64()})
@@ -70,9 +71,6 @@ class _Layout:
         mixed = scramble(hashes)
         return ((mixed >> 32) % self.shards << 32 | mixed & 0xFFFFFFFF).view(np.int64)
 
-    def shards_of_documents(self, doc_ids: np.ndarray) -> np.ndarray:
-        return self.anchors(doc_ids.view(np.uint64)) >> 32
-
 
 class _Fragments(NamedTuple):
     """Runs of windows with one anchor: the row of the batch, the first byte in that text, the number of windows."""
@@ -115,11 +113,12 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, freque
 
     with scratch_tables(spark) as stage:
         anchors = map_batches(texts, partial(_send_anchors, layout), _PARCELS)
-        census = stage(map_groups(anchors, "shard", partial(_count_anchors, frequent), _CENSUS))
-        shared = census.where(F.isnotnull("doc_id")).groupBy("doc_id")
-        suspects = texts.join(shared.agg(F.flatten(F.collect_list("anchors")).alias("anchors")), "doc_id")
+        shared = map_groups(anchors, "shard", partial(_count_anchors, layout, frequent), _PARCELS)
+        census = stage(map_groups(shared, "shard", _gather_anchors, _CENSUS))
+        suspects = texts.join(census.drop("frequency"), "doc_id")
         fragments = map_batches(suspects, partial(_send_fragments, layout, _frequent_anchors(census)), _PARCELS)
-        spans = staged(map_groups(fragments, "shard", partial(_find_repeats, min_bytes), _SPANS))
+        repeats = map_groups(fragments, "shard", partial(_find_repeats, layout), _PARCELS)
+        spans = staged(map_groups(repeats, "shard", _gather_spans, _SPANS))
     return remove_spans(documents, spans)
 
 
@@ -186,6 +185,11 @@ def _parcels(shards: np.ndarray, records: np.ndarray, content: pa.Array | None =
     return pa.record_batch([shards[order[firsts]], packed.to_arrow(), attached.to_arrow()], _PARCELS)
 
 
+def _to_documents(layout: _Layout, records: np.ndarray) -> pa.RecordBatch:
+    """Parcels that bring each document's records together."""
+    return _parcels(layout.anchors(records["doc_id"].astype(np.uint64)) >> 32, records)
+
+
 def _send_anchors(layout: _Layout, batches: Batches) -> Batches:
     for batch in text_slices(batches, _COMBINE_BYTES):
         fragments = _fragments(batch, layout)
@@ -197,26 +201,33 @@ def _send_anchors(layout: _Layout, batches: Batches) -> Batches:
         weights = 1 + np.add.reduceat(later, firsts, dtype=np.int64)
         counted = _records(_ANCHOR_RECORD, tag=anchors[firsts], weight=weights, doc_id=least)
         yield _parcels(anchors[firsts] >> 32, counted)
-        known = _records(_ANCHOR_RECORD, tag=anchors[later], doc_id=doc_ids[later])
-        yield _parcels(layout.shards_of_documents(doc_ids[later]), known)
+        yield _to_documents(layout, _records(_ANCHOR_RECORD, tag=anchors[later], doc_id=doc_ids[later]))
 
 
-def _count_anchors(frequent: int, parcels: pa.Table) -> pa.Table:
-    """Rows of two kinds: a document with the tags of its shared anchors, and a frequent anchor with its count."""
+def _count_anchors(layout: _Layout, frequent: int, parcels: pa.Table) -> pa.Table:
+    """Return the records of shared anchors to their documents. One more parcel lists frequent anchors and counts."""
     records = Texts.of(parcels["records"]).data.view(_ANCHOR_RECORD)
     records = records.take(np.argsort(records["tag"]))
     firsts, counts = equal_runs(records["tag"])
     totals = np.add.reduceat(records["weight"], firsts, dtype=np.int64)
-
     shared = records[(records["weight"] == 0) | np.repeat(totals > 1, counts)]
+
+    shard, hot = parcels["shard"][0].as_py(), totals >= frequent
+    tallies = np.column_stack([records["tag"][firsts[hot]].astype(np.int64) | shard << 32, totals[hot]])
+    report = pa.record_batch([[shard], [b""], [tallies.tobytes()]], _PARCELS)
+    return pa.Table.from_batches([_to_documents(layout, shared), report])
+
+
+def _gather_anchors(parcels: pa.Table) -> pa.Table:
+    """Rows of two kinds: a document with the tags of its shared anchors, and a frequent anchor with its count."""
+    shared = Texts.of(parcels["records"]).data.view(_ANCHOR_RECORD)
     shared = shared.take(np.argsort(shared["doc_id"]))
-    doc_firsts, doc_counts = equal_runs(shared["doc_id"])
-    tags = pa.ListArray.from_arrays(offsets_of(doc_counts).astype(np.int32), shared["tag"].astype(np.int64))
-    documents = pa.record_batch([shared["doc_id"][doc_firsts], tags, pa.nulls(len(tags), pa.int64())], _CENSUS)
+    firsts, counts = equal_runs(shared["doc_id"])
+    tags = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), shared["tag"].astype(np.int64))
+    documents = pa.record_batch([shared["doc_id"][firsts], tags, pa.nulls(len(tags), pa.int64())], _CENSUS)
 
-    hot = totals >= frequent
-    hot_anchors = [[parcels["shard"][0].as_py() << 32 | tag] for tag in records["tag"][firsts[hot]].tolist()]
-    anchors = pa.record_batch([pa.nulls(len(hot_anchors), pa.int64()), hot_anchors, totals[hot]], _CENSUS)
+    tallies = Texts.of(parcels["content"]).data.view(np.int64).reshape(-1, 2)
+    anchors = pa.record_batch([pa.nulls(len(tallies), pa.int64()), tallies[:, :1].tolist(), tallies[:, 1]], _CENSUS)
     return pa.Table.from_batches([documents, anchors])
 
 
@@ -251,33 +262,42 @@ def _send_fragments(layout: _Layout, frequent_anchors: np.ndarray, batches: Batc
 
         rows, starts, ends = merge_spans(rows[~first], starts[~first], (starts + lengths)[~first])
         settled = _records(_FRAGMENT_RECORD, start=starts, length=ends - starts, settled=True, doc_id=doc_ids[rows])
-        yield _parcels(layout.shards_of_documents(doc_ids[rows]), settled)
+        yield _to_documents(layout, settled)
 
 
 def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
-def _find_repeats(window: int, parcels: pa.Table) -> pa.Table:
-    """The spans that one shard finds in an earlier document, by document."""
+def _find_repeats(layout: _Layout, parcels: pa.Table) -> pa.Table:
+    """Return to their documents the spans that one shard finds in an earlier document too."""
     records = Texts.of(parcels["records"]).data.view(_FRAGMENT_RECORD)
     settled, records = records[records["settled"]], records[~records["settled"]]
     content = Texts(Texts.of(parcels["content"]).data, offsets_of(records["length"])).to_arrow()
-    found = [(settled["doc_id"], settled["start"], settled["start"] + settled["length"])]
+    found = [_spans_of(settled, 0, settled["length"])]
 
     order = np.argsort(records["tag"])
     firsts, _ = equal_runs(records["tag"][order])
     portions, _ = equal_runs(offsets_of(records["length"][order])[firsts] // _SORT_BYTES)
     for start, end in pairwise([*firsts[portions], len(order)]):
-        found.append(_repeated_windows(records.take(order[start:end]), content.take(order[start:end]), window))
+        found.append(_repeated_windows(records.take(order[start:end]), content.take(order[start:end]), layout.window))
+    return pa.table(_to_documents(layout, np.concatenate(found)))
+
+
+def _spans_of(fragments: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> np.ndarray:
+    """Records of the bytes from ``start`` up to ``end`` of each fragment."""
+    origins = fragments["start"]
+    return _records(_SPAN_RECORD, start=origins + start, end=origins + end, doc_id=fragments["doc_id"])
+
 
-    doc_ids, starts, ends = map(np.concatenate, zip(*found))
-    doc_ids, rows = np.unique(doc_ids, return_inverse=True)
-    return pa.table([doc_ids, span_lists(len(doc_ids), *merge_spans(rows, starts, ends))], _SPANS)
+def _gather_spans(parcels: pa.Table) -> pa.Table:
+    spans = Texts.of(parcels["records"]).data.view(_SPAN_RECORD)
+    doc_ids, rows = np.unique(spans["doc_id"], return_inverse=True)
+    return pa.table([doc_ids, span_lists(len(doc_ids), *merge_spans(rows, spans["start"], spans["end"]))], _SPANS)
 
 
-def _repeated_windows(records: np.ndarray, content: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """``doc_id, start, end`` of the stretches of these fragments whose windows a lesser document has too."""
+def _repeated_windows(records: np.ndarray, content: pa.Array, window: int) -> np.ndarray:
+    """Records of the stretches of these fragments whose windows a lesser document has too."""
     doc_ids = np.ascontiguousarray(records["doc_id"])
     distinct, least, which = _collapse(content, doc_ids)
     data, offsets = Texts.of(distinct)
@@ -296,5 +316,4 @@ def _repeated_windows(records: np.ndarray, content: pa.Array, window: int) -> tu
     continues = np.zeros(len(removed) + 1, bool)
     continues[1:-1] = removed[1:] & removed[:-1] & (place[1:] > 0)
     heads, tails = np.flatnonzero(removed & ~continues[:-1]), np.flatnonzero(removed & ~continues[1:])
-    starts = records["start"][record[heads]]
-    return doc_ids[record[heads]], starts + place[heads], starts + place[tails] + window
+    return _spans_of(records.take(record[heads]), place[heads], place[tails] + window)
