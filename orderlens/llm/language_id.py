@@ -9,14 +9,14 @@ evidence decides short and ambiguous ones.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import urls
-from orderlens.llm.staging import staged
+from orderlens.llm.staging import Stage, scratch_tables, staged
 from orderlens.llm.text_likelihood import TrigramModel, with_text_likelihoods
 from orderlens.operators.joins import lookup
 
@@ -89,15 +89,17 @@ def identify_languages(
     and no rows give no rows.
     """
     rows = evidence.select(F.struct(*keys).alias("keys"), F.nullif("host", F.lit("")).alias("host"), "declared", "text")
-    scored = staged(with_text_likelihoods(rows, model))
-    language, confidence = F.lit(None).cast("string"), F.lit(0.0)
-    if model.languages:
-        scored = _with_posteriors(scored, model.languages, settings)
-        best = F.array_position("posterior", F.array_max("posterior")).cast("int")
-        language = F.when(F.col("familiarity") > 0, F.element_at(F.lit(list(model.languages)), best))
-        confidence = F.when(F.col("familiarity") > 0, F.array_max("posterior")).otherwise(0.0)
-
-    judged = scored.select("keys", language.alias("language"), confidence.alias("confidence"), "familiarity")
+    with scratch_tables(evidence.sparkSession) as stage:
+        scored = stage(with_text_likelihoods(rows, model))
+        language, confidence = F.lit(None).cast("string"), F.lit(0.0)
+        if model.languages:
+            scored = _with_posteriors(scored, model.languages, settings, stage)
+            best = F.array_position("posterior", F.array_max("posterior")).cast("int")
+            language = F.when(F.col("familiarity") > 0, F.element_at(F.lit(list(model.languages)), best))
+            confidence = F.when(F.col("familiarity") > 0, F.array_max("posterior")).otherwise(0.0)
+        verdict = language.alias("language"), confidence.alias("confidence")
+        judged = staged(scored.select("keys", *verdict, "familiarity"))
+
     wanted = F.col("language").isin(list(model.languages if settings.languages is None else settings.languages))
     sure = (F.col("confidence") >= settings.min_confidence) & (F.col("familiarity") >= settings.min_familiarity)
     accepted = F.coalesce(wanted & sure, F.lit(False))
@@ -126,62 +128,69 @@ def keep_languages(
     return kept.select(relabelled.alias("document")).select("document.*")
 
 
-def _softmax(rows: DataFrame, scores: Sequence[Column], name: str) -> DataFrame:
-    """Add the array ``name`` of probabilities in proportion to the exponentials of ``scores``."""
-    values, indexes = F.col(name), range(len(scores))
-    rows = rows.withColumn(name, F.array(*scores))
-    rows = rows.withColumn(name, F.array(*(F.exp(values[index] - F.array_max(values)) for index in indexes)))
-    rows = rows.withColumn("total", _total(values))
-    return rows.withColumn(name, F.array(*(values[index] / F.col("total") for index in indexes))).drop("total")
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, in which the value is written and computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _shares(weights: Column) -> Column:
+    """The array scaled to a sum of 1."""
+
+    def scaled(values: Column) -> Column:
+        whole = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return _let(whole, lambda total: F.transform(values, lambda value: value / total))
+
+    return _let(weights, scaled)
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _softmax(scores: Column) -> Column:
+    """Probabilities in proportion to the exponentials of an array."""
 
+    def exponentials(values: Column) -> Column:
+        return _let(F.array_max(values), lambda top: F.transform(values, lambda value: F.exp(value - top)))
 
-def _smoothed(counts: Column | str, left_out: Column | str, parent: Column | str, strength: float) -> Column:
+    return _shares(_let(scores, exponentials))
+
+
+def _smoothed(counts: str, left_out: str, parent: Column | str, strength: float) -> Column:
     """The shares of ``counts`` less ``left_out``, drawn towards the distribution ``parent``."""
     others = F.zip_with(counts, left_out, lambda count, own: F.greatest(count - own, F.lit(0.0)))
-    weights = F.zip_with(others, parent, lambda count, share: count + strength * share)
-    return F.aggregate(
-        weights,
-        F.lit(0.0),
-        lambda total, weight: total + weight,
-        lambda total: F.transform(weights, lambda weight: weight / total),
-    )
+    return _shares(F.zip_with(others, parent, lambda count, share: count + strength * share))
+
+
+def _favoured(scores: Column, languages: Sequence[str], named: Column, odds: float) -> Column:
+    """The languages' log scores, with the one that is ``named``, if any, likelier by these odds."""
+    names, bonus = F.lit(list(languages)), math.log(odds)
+    flags = _let(named, lambda chosen: F.transform(names, lambda name: name.eqNullSafe(chosen)))
+    return F.zip_with(scores, flags, lambda score, is_named: score + is_named.cast("double") * bonus)
 
 
-def _with_posteriors(scored: DataFrame, languages: Sequence[str], settings: LanguageSettings) -> DataFrame:
-    text_scores = [F.col("log_likelihoods")[index] * _TEXT_WEIGHT for index in range(len(languages))]
-    no_votes = F.lit([0.0] * len(languages))
-    rows = _softmax(scored, text_scores, "vote")
-    rows = rows.withColumn("vote", F.when(F.col("familiarity") > 0, F.col("vote")).otherwise(no_votes))
-    rows = _with_host_priors(rows, len(languages), settings.prior_strength)
+def _with_posteriors(rows: DataFrame, languages: Sequence[str], settings: LanguageSettings, stage: Stage) -> DataFrame:
+    text_scores = F.transform("log_likelihoods", lambda value: value * _TEXT_WEIGHT)
+    vote = F.when(F.col("familiarity") > 0, _softmax(text_scores)).otherwise(F.array_repeat(F.lit(0.0), len(languages)))
+    rows = _with_host_priors(rows.withColumn("vote", vote), len(languages), settings.prior_strength, stage)
 
-    suffix = F.regexp_extract("host", r"\.([^.]++)\z", 1)
-    scores = [
-        text_scores[index]
-        + F.when(F.col("declared") == language, math.log(settings.declared_odds)).otherwise(0.0)
-        + F.when(suffix.isin(*LANGUAGE_SUFFIXES.get(language, ())), math.log(settings.suffix_odds)).otherwise(0.0)
-        + F.ln(F.col("prior")[index])
-        for index, language in enumerate(languages)
-    ]
-    return _softmax(rows, scores, "posterior")
+    pairs = (F.lit(part) for name, suffixes in LANGUAGE_SUFFIXES.items() for own in suffixes for part in (own, name))
+    by_suffix = F.create_map(*pairs)[F.regexp_extract("host", r"\.([^.]++)\z", 1)]
+    scores = F.zip_with(text_scores, "prior", lambda score, prior: score + F.ln(prior))
+    scores = _favoured(scores, languages, F.col("declared"), settings.declared_odds)
+    scores = _favoured(scores, languages, by_suffix, settings.suffix_odds)
+    return rows.withColumn("posterior", _softmax(scores))
 
 
-def _with_host_priors(rows: DataFrame, language_count: int, strength: float) -> DataFrame:
+def _with_host_priors(rows: DataFrame, language_count: int, strength: float, stage: Stage) -> DataFrame:
     """Add each row's ``prior``, from the ``vote`` of the other rows of its host, of its domain and of the corpus."""
 
     def summed(name: str) -> Column:
         return F.array(*(F.coalesce(F.sum(F.col(name)[index]), F.lit(0.0)) for index in range(language_count)))
 
     domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host")
-    hosts = staged(rows.groupBy("host").agg(summed("vote").alias("host_votes")).withColumn("domain", domain))
-    domains = staged(hosts.groupBy("domain").agg(summed("host_votes").alias("domain_votes")))
+    hosts = stage(rows.groupBy("host").agg(summed("vote").alias("host_votes")).withColumn("domain", domain))
+    domains = hosts.groupBy("domain").agg(summed("host_votes").alias("domain_votes"))
     votes = domains.agg(summed("domain_votes")).first()[0]
     corpus_prior = F.lit([(count + 1) / (sum(votes) + language_count) for count in votes])
 
     domain_prior = _smoothed("domain_votes", "host_votes", corpus_prior, strength).alias("domain_prior")
-    hosts = staged(lookup(hosts, {"domain": domains}).select("host", "host_votes", domain_prior))
+    hosts = stage(lookup(hosts, {"domain": domains}).select("host", "host_votes", domain_prior))
     prior = F.coalesce(_smoothed("host_votes", "vote", "domain_prior", strength), corpus_prior)
     return lookup(rows, {"host": hosts}, "left").withColumn("prior", prior)

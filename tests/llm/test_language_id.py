@@ -34,7 +34,7 @@ def test_context_decides_an_ambiguous_text_but_not_a_clear_one(spark, model):
     cases = [
         *(("taxi", "a.test", language, language) for language in _SYLLABLES),
         *(("taxi", f"b.{language}", "xx", language) for language in _SYLLABLES),
-        *(("taxi", f"{sub}.{language}-site.co.uk", None, language) for language in _SYLLABLES for sub in ("www", "new")),
+        *(("taxi", f"{sub}.{name}-site.co.uk", None, name) for name in _SYLLABLES for sub in ("www", "new")),
         (_text("fr", 99), "www.de-site.co.uk", "de", "fr"),
     ]
     evidence = small_table(spark, _EVIDENCE, [*known, *((n, *case[:3]) for n, case in enumerate(cases))])
@@ -85,6 +85,13 @@ def test_filtering_relabels_good_rows_and_drops_the_rest(spark, model):
     assert language_id.keep_languages(documents, model, LanguageSettings(languages=["de"])).count() == 2
 
 
+def test_a_hundred_languages_are_told_apart(spark):
+    rows = [(number, chr(0x4E00 + number) * 20, f"l{number:02}") for number in range(100)]
+    documents = corpus(spark, rows)
+    kept = language_id.keep_languages(documents.withColumn("lang", F.lit("unknown")), fit_trigram_model(documents))
+    assert_same_rows(rows_of(kept, "doc_id", "text", "lang"), rows)
+
+
 def test_no_rows_and_no_labels(spark, model):
     assert identify_languages(small_table(spark, _EVIDENCE), model).count() == 0
     unlabelled = corpus(spark, [(1, "text", None)])
