@@ -26,7 +26,6 @@ from orderlens.llm.tokenizing import read_tokenizer, worker_encoder
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
 _PARTITIONS_PER_MERGE = 8
 # A sequence id is a flag for the merge pass, the task's partition, and a count within the task.
 _COUNT_BITS = 32
@@ -138,7 +137,7 @@ def pack_documents(documents: DataFrame, settings: PackingSettings = PackingSett
 
 
 def assemble_sequences(pieces: DataFrame, max_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
-    """``sequence_id, piece_lengths, ids`` per sequence, padded to ``max_tokens`` unless its length is a power of two."""
+    """``sequence_id, piece_lengths, ids`` per sequence, padded unless its length is a power of two."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order["ids"].alias("pieces"))
     return map_batches(sequences, partial(_pad, max_tokens, pad_id), _SEQUENCES)
@@ -147,7 +146,7 @@ def assemble_sequences(pieces: DataFrame, max_tokens: int = 2048, pad_id: int =
 def _pack_partition(tokenizer: str, settings: PackingSettings, batches: Batches) -> Batches:
     def sequences() -> Iterator[tuple[list[Piece], bool]]:
         packer = BestFitPacker(settings)
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, offsets = worker_encoder(tokenizer).encode(batch["text"])
             ids = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], settings.end_id)
             bounds = pairwise((offsets + np.arange(len(offsets))).tolist())

@@ -1,7 +1,11 @@
 """Turning batches of texts into token ids inside a task."""
 
 import os
+import re
+import string
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +20,12 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_PER_CALL = 256
-_MAX_REMEMBERED_WORDS = 1 << 20
-_WHITE_SPACE_PROBE = " One two,\tthree's\n\n4 5  é. "
+_MAX_REMEMBERED_WORDS = 3 << 19
+
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '.,;:!?")*#$%&'
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_PUNCTUATION}]*)")
+_PROBE = f" One twoFold,\tthree's\n\n4 5  é. Straße?! {_LATIN_LETTERS}{_PUNCTUATION} "
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -36,7 +44,8 @@ class Encoder:
     """Gives the ids of whole texts, without special tokens around them.
 
     A tokenizer that drops white space encodes each word on its own. For such a one, only words that were not seen
-    recently are tokenized, and the rest is array copying. Any other tokenizer gets the texts as they are.
+    recently are tokenized, and the rest is array copying. A tokenizer that gives other ids this way for a probe
+    text gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -45,44 +54,62 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, by_word = (self._encode(pa.array(texts)) for texts in ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split()))
-        self.drops_white_space = whole.flatten().equals(by_word.flatten())
-        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._tokenize = self.tokenizer.model.tokenize
+        self._spellings = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
+        self._ids_of_ending = lru_cache(maxsize=1024)(self._ids_of_text)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self.works_by_word = self._ids_of_text(_PROBE) == list(chain(*map(self._ids_of_word, _PROBE.split())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's start, followed by their number."""
-        if not self.drops_white_space:
-            lists = self._encode(texts)
+        if not self.works_by_word:
+            lists = _id_lists(self._ids_of_text, texts)
             return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = words.flatten().dictionary_encode()
-        lists = self._ids_of_words(distinct.dictionary).take(distinct.indices)
+        lists = self._remembered_ids(distinct.dictionary).take(distinct.indices)
         first_words = offsets_of(words.value_lengths().to_numpy())
         return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())[first_words]
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(parts)
-
-    def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        """The ids of these distinct words, which then become the most recently seen."""
-        places = pc.index_in(self.words, words)
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+
+    def _ids_of_word(self, word: str) -> list[int]:
+        """Normalizing and splitting cost more than the model itself, so a run of letters goes straight to that."""
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._ids_of_text(word)
+        letters, ending = plain.groups()
+        return [token.id for token in self._tokenize(letters.translate(self._spellings))] + self._ids_of_ending(ending)
+
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of these distinct words. Once too many words are remembered, all others are forgotten."""
+        places = pc.index_in(self._words, words)
         known = places.drop_null().to_numpy()
         is_new = np.ones(len(words), bool)
         is_new[known] = False
-        found = pa.concat_arrays([self.word_ids.filter(places.is_valid()), self._encode(words.filter(is_new))])
+        new_ids = _id_lists(self._ids_of_word, new_words := words.filter(is_new))
+        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
         ids = found.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
-        older = pc.indices_nonzero(places.is_null())[: max(_MAX_REMEMBERED_WORDS - len(words), 0)]
-        self.words = pa.concat_arrays([words, self.words.take(older)])
-        self.word_ids = pa.concat_arrays([ids, self.word_ids.take(older)])
+        if len(self._words) + len(new_words) > _MAX_REMEMBERED_WORDS:
+            self._words, self._word_ids = words, ids
+        else:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return ids
 
 
+def _id_lists(ids_of: Callable[[str], list[int]], texts: pa.Array) -> pa.Array:
+    """The ids of each text. Only a few are held as Python lists at a time."""
+    slices = (texts.slice(start, _TEXTS_PER_CALL) for start in range(0, len(texts) + 1, _TEXTS_PER_CALL))
+    return pa.concat_arrays([pa.array(list(map(ids_of, some.to_pylist())), _ID_LISTS) for some in slices])
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """One encoder per Python worker, so that its tasks share the words it has seen."""

@@ -57,9 +57,10 @@ def test_the_encoder_agrees_with_the_tokenizer_while_it_forgets_words(tokenizer_
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_WORDS", 150)
     path = str(Path(tokenizer_path).with_name(name))
     encoder, tokenizer = tokenizing.Encoder(tokenizing.read_tokenizer(path)), Tokenizer.from_file(path)
-    parts = [*" \t\n\r\v\u00a0\u2028\x1c\u0301\0'.,ΣİeA7\U0001f600", "'s", "word", "<|endoftext|>", "中文", "  "]
+    parts = [*" \t\n\r\v\u00a0\u2028\x1c\u0301\0'.,!#ΣİeAÉÿß7\U0001f600", "'s", "word", "<|endoftext|>", "中文", "  "]
+    assert encoder.works_by_word == (name == tokenizing.DEFAULT_TOKENIZER)
     chance = random.Random(2)
-    for _ in range(10):
+    for _ in range(60):
         texts = ["".join(chance.choices(parts, k=size)) for size in range(25)]
         ids, offsets = encoder.encode(pa.array(["unused", *texts]).slice(1))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [_ids(tokenizer, text) for text in texts]
@@ -94,7 +95,8 @@ def test_no_documents(spark, tokenizer_path):
 
 
 def test_the_report_on_sample_tables(spark, sample_tables, tokenizer_path):
-    tokenizer, texts = Tokenizer.from_file(tokenizer_path), sql_rows("SELECT doc_id, text FROM documents", sample_tables)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    texts = sql_rows("SELECT doc_id, text FROM documents", sample_tables)
     ids = {doc_id: np.array([*_ids(tokenizer, text), 1], "<u4") for doc_id, text in texts}
     pieces, covered = queries.packed_pieces(spark, sample_tables).orderBy("start").collect(), Counter()
     for piece in pieces:
