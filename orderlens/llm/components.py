@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, stage: Stage = staged) -> DataFrame:
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = stage(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct())
     while not _is_forest_of_stars(links):
-        links = stage(_small_star(stage(_large_star(links, stage)), stage))
+        links = stage(_small_star(stage(_large_star(links))))
     return links.withColumnRenamed("parent", "component")
 
 
@@ -29,16 +29,16 @@ def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(links: DataFrame, stage: Stage) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from a parent to that parent's least parent."""
-    grandparents = stage(_least_parents(links)).withColumnRenamed("node", "parent")
+    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
     moved = lookup(links, {"parent": grandparents}, "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, stage: Stage) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its parents, to the least of these parents."""
-    joined = lookup(links, {"node": stage(_least_parents(links))})
+    joined = lookup(links, {"node": _least_parents(links)})
     moved = joined.select(F.explode(F.array("node", "parent")).alias("node"), F.col("least").alias("parent"))
     return moved.where(F.col("node") != F.col("parent")).distinct()
 

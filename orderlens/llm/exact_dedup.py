@@ -28,6 +28,7 @@ from orderlens.llm.hash_directory import MAX_DEPTH, HashDirectory
 from orderlens.llm.staging import scratch_tables, staged, write_table
 from orderlens.llm.tables import identified_texts
 from orderlens.llm.tasks import Batches, as_batches, map_batches, text_slices
+from orderlens.operators.joins import filter_by_ids
 from orderlens.session import shared_folder, shuffle_partitions
 from orderlens.sources import storage
 from orderlens.sources.versions import Versions
@@ -158,11 +159,11 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """One unchanged row per distinct text, that with the least id, even if it is repeated. Rows without an id stay."""
     verdicts = find_exact_duplicates(documents).groupBy("doc_id").agg(F.count_if("kept").alias("kept_rows"))
     surplus = staged(verdicts.where("kept_rows != 1"))
-    single = documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    single = filter_by_ids(documents, "doc_id", surplus.select("doc_id"), "left_anti")
     repeated = surplus.where("kept_rows > 1")
     if repeated.isEmpty():
         return single
-    repeats = documents.join(repeated, documents["doc_id"] == repeated["doc_id"], "left_semi")
+    repeats = filter_by_ids(documents, "doc_id", repeated.select("doc_id"), "left_semi")
     return single.unionByName(repeats.dropDuplicates(["doc_id"]))
 
 

@@ -2,62 +2,36 @@
 
 1. Documents with the same n-gram set are collapsed into one, named by their least id.
 2. Each set gets MinHash bands, and a shuffle on the band hashes finds the buckets that several sets share.
-3. Buckets with the same least member form a *cell*, so a text travels once per cell and not once per band.
-   A large cell is cut into blocks, and each pair of blocks is a *tile* that any task can take.
+3. Buckets with the same least member, their *leader*, form a *cell*. So a text travels once per cell and not
+   once per band. A crowded cell is cut into blocks, and each pair of blocks is a *tile* that any task can take.
 4. A tile verifies its candidates on their full n-gram sets. A pair that shares several buckets is verified
    only in the least of their cells.
 
+A huge group of near copies would still need quadratically many tiles. So the members of a crowded cell are first
+compared with its most central one, and those close enough form a *core*. Jaccard distance is a metric, so within
+half the threshold distance of the centre all are linked with each other, and no tile has to compare them.
+
 No bucket is capped, no task holds more than two blocks, and candidate pairs never become rows.
 """
 
-import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
-from operator import attrgetter
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from orderlens.llm import jaccard_tiles, minhash
 from orderlens.llm.components import connected_components
-from orderlens.llm.minhash import Banding, band_hashes, choose_banding, ngram_sets
+from orderlens.llm.minhash import JaccardSettings
 from orderlens.llm.staging import Stage, scratch_tables, staged
 from orderlens.llm.tables import identified_texts
-from orderlens.llm.tasks import Batches, as_batches, map_batches, text_slices
-from orderlens.llm.text_arrays import equal_runs, expand, offsets_of
-from orderlens.operators.joins import lookup
+from orderlens.llm.tasks import map_batches
+from orderlens.operators.joins import filter_by_ids, lookup, salted_lookup
+from orderlens.session import small_table
 
-_SLICE_BYTES = 1 << 19
 # Counting each set as this many n-grams more also bounds the number of sets in a block.
 _NGRAMS_PER_MEMBER = 500
-_COLUMNS_PER_PRODUCT = 2048
-
-_SKETCHES = pa.schema({"doc_id": pa.int64(), "digest": pa.binary(), "size": pa.int64(), "bands": pa.list_(pa.int64())})
-_PAIRS = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "similarity": pa.float64()})
-_TALLIES = pa.schema({"set_id": pa.int64(), "least_id": pa.int64(), "links": pa.int64()})
-
-
-@dataclass(frozen=True)
-class JaccardSettings:
-    """Documents are linked if their sets of ``ngram`` words have a similarity of ``threshold`` or more.
-
-    A pair right at the threshold is found with probability ``recall``, and a closer one more surely, using up
-    to ``max_hashes`` minima. ``block_ngrams`` bounds a task's memory and does not affect results.
-    """
-
-    ngram: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
-    block_ngrams: int = 500_000
-
-    @property
-    def banding(self) -> Banding:
-        return choose_banding(self.threshold, self.recall, self.max_hashes)
 
 
 class JaccardJoin(NamedTuple):
@@ -67,12 +41,25 @@ class JaccardJoin(NamedTuple):
     membership: DataFrame
 
 
+class _Work(NamedTuple):
+    """Documents' digests, the distinct sets, those in cores, and the members of all tiles in order of tile."""
+
+    digests: DataFrame
+    sets: DataFrame
+    cores: DataFrame
+    tiles: DataFrame
+
+
 def jaccard_join(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> JaccardJoin:
-    """Every link between different n-gram sets. Odd rows are treated as in ``near_duplicate_classes``."""
+    """Every link between different n-gram sets. Odd rows are treated as in ``near_duplicate_classes``.
+
+    A group of near copies has quadratically many links, so prefer the classes for a corpus that may hold one.
+    """
     with scratch_tables(documents.sparkSession) as stage:
-        membership, tiles = _prepare(documents, settings, stage)
-        pairs = map_batches(tiles, partial(_list_pairs, settings), _PAIRS)
-        return JaccardJoin(staged(pairs), staged(membership.select("doc_id", "set_id")))
+        work = _plan_work(documents, settings, None, stage)
+        pairs = map_batches(work.tiles, partial(jaccard_tiles.list_pairs, settings), jaccard_tiles.PAIRS)
+        membership = lookup(work.digests, {"digest": work.sets}).select("doc_id", "set_id")
+        return JaccardJoin(staged(pairs), staged(membership))
 
 
 def near_duplicate_classes(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -82,13 +69,29 @@ def near_duplicate_classes(documents: DataFrame, settings: JaccardSettings = Jac
     of the same words; null and blank texts form one class. Repeated rows are copies of each other. Rows without
     an id are left out, and no documents give no rows.
     """
+    return _classes(documents, settings, core_similarity=(1 + settings.threshold) / 2)
+
+
+def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+    """Of each class, only the rows with its least id, unchanged. Rows without an id stay."""
+    # Links are not counted here, so a core may take everything that is linked with its centre.
+    classes = _classes(documents, settings, core_similarity=settings.threshold)
+    return filter_by_ids(documents, "doc_id", staged(classes.where("doc_id != class_id").select("doc_id")), "left_anti")
+
+
+def _classes(documents: DataFrame, settings: JaccardSettings, core_similarity: float) -> DataFrame:
+    """Classes and numbers of links, counting all members of a core as linked with each other."""
     with scratch_tables(documents.sparkSession) as stage:
-        membership, tiles = _prepare(documents, settings, stage)
-        tallies = stage(map_batches(tiles, partial(_tally_links, settings), _TALLIES))
-        classes = connected_components(tallies.select("set_id", "least_id"), stage).toDF("set_id", "class_id")
-        linked = stage(tallies.groupBy("set_id").agg(F.sum("links").alias("links")).join(classes, "set_id", "left"))
+        digests, sets, cores, tiles = _plan_work(documents, settings, core_similarity, stage)
+        core_sizes = cores.groupBy("core").agg(F.sum("copies").alias("rows"))
+        in_cores = lookup(cores, {"core": core_sizes}).select("set_id", "core", F.col("rows") - F.col("copies"))
+        in_tiles = map_batches(tiles, partial(jaccard_tiles.tally_links, settings), jaccard_tiles.TALLIES)
+        tallies = stage(in_tiles.union(in_cores))
+
+        classes = connected_components(tallies.select("set_id", "linked_id"), stage).toDF("set_id", "class_id")
+        linked = tallies.groupBy("set_id").agg(F.sum("links").alias("links")).join(classes, "set_id", "left")
         return staged(
-            lookup(membership, {"set_id": linked}, "left").select(
+            lookup(digests, {"digest": sets.join(linked, "set_id", "left")}).select(
                 "doc_id",
                 F.coalesce("class_id", "set_id").alias("class_id"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -96,16 +99,9 @@ def near_duplicate_classes(documents: DataFrame, settings: JaccardSettings = Jac
         )
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """Of each class, only the rows with its least id, unchanged. Rows without an id stay."""
-    dropped = near_duplicate_classes(documents, settings).where("doc_id != class_id")
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
-
-
-def _prepare(documents: DataFrame, settings: JaccardSettings, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """Each document's set, and the members of all tiles with their texts, in order of tile."""
+def _plan_work(documents: DataFrame, settings: JaccardSettings, core_similarity: float | None, stage: Stage) -> _Work:
     texts = identified_texts(documents)
-    sketches = stage(map_batches(texts, partial(_sketch, settings.ngram, settings.banding), _SKETCHES))
+    sketches = stage(map_batches(texts, partial(minhash.sketch, settings.ngram, settings.banding), minhash.SKETCHES))
     sets = stage(
         sketches.groupBy("digest").agg(
             F.min("doc_id").alias("set_id"),
@@ -114,140 +110,77 @@ def _prepare(documents: DataFrame, settings: JaccardSettings, stage: Stage) -> t
             F.first("bands").alias("bands"),
         )
     )
-    names = sets.select("digest", "set_id", "copies")
-    membership = stage(lookup(sketches.select("doc_id", "digest"), {"digest": names}).drop("digest"))
-
-    members = _cell_members(sets, settings.block_ngrams, stage).join(texts.toDF("set_id", "text"), "set_id")
-    tiles = (
-        members.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.array("cell", F.least("block", "other"), F.greatest("block", "other")))
-        .select("tile", "block", "set_id", "copies", "bands", "leaders", "text")
-    )
-    return membership, tiles.repartition("tile").sortWithinPartitions("tile", "set_id")
+    candidates = stage(_candidates(sets, stage))
+    texts = stage(filter_by_ids(texts.toDF("set_id", "text"), "set_id", candidates.select("set_id"), "left_semi"))
+    members = candidates.withColumn("cell", F.explode(F.array_distinct("leaders")))
+    centre = F.max(F.struct("centrality", "set_id"))["set_id"].alias("centre")
+    cells = members.groupBy("cell").agg(centre, F.sum("weight").alias("weight"))
+    crowded = stage(cells.where(F.col("weight") > settings.block_ngrams).drop("weight"))
+
+    cores = small_table(documents.sparkSession, from_arrow_schema(jaccard_tiles.CORE_MEMBERS))
+    if core_similarity is not None and not crowded.isEmpty():
+        cores = stage(_cores(candidates, crowded, texts, settings.ngram, core_similarity, stage))
+    tiles = _tiles(members, crowded, cores, settings.block_ngrams, stage).join(texts, "set_id")
+    tiles = tiles.withColumn("tile", F.explode("tiles")).select(*jaccard_tiles.TILE_COLUMNS)
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "set_id")
+    return _Work(sketches.select("doc_id", "digest"), sets.select("digest", "set_id", "copies"), cores, tiles)
 
 
-def _cell_members(sets: DataFrame, block_ngrams: int, stage: Stage) -> DataFrame:
-    """A row per cell and member, with the member's shared ``bands`` and the least id in each, its leader."""
+def _candidates(sets: DataFrame, stage: Stage) -> DataFrame:
+    """The sets that share buckets, with these buckets' ``bands`` and ``leaders``.
+
+    ``home`` is the cell of a set's largest bucket, and ``centrality`` the total size of its buckets.
+    """
     entries = sets.select("set_id", "copies", "size", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("set_id").alias("leader"), F.count("*").alias("members"))
-    shared = stage(buckets.where("members > 1").drop("members"))
-    candidates = stage(
-        lookup(entries, {"bucket": shared})
-        .groupBy("set_id", "copies", "size")
-        .agg(F.collect_list(F.struct("band", "leader")).alias("shared"))
-        .withColumns({"bands": F.col("shared.band"), "leaders": F.col("shared.leader")})
-        .drop("shared")
+    shared = salted_lookup(entries, stage(buckets.where("members > 1")), "bucket")
+    gathered = shared.groupBy("set_id", "copies", "size").agg(
+        F.collect_list(F.struct("members", "leader", "band")).alias("buckets"), F.sum("members").alias("centrality")
+    )
+    return gathered.select(
+        "set_id",
+        "copies",
+        "centrality",
+        (F.col("size") + _NGRAMS_PER_MEMBER).alias("weight"),
+        F.col("buckets.band").alias("bands"),
+        F.col("buckets.leader").alias("leaders"),
+        F.array_max("buckets")["leader"].alias("home"),
+    )
+
+
+def _cores(
+    candidates: DataFrame, crowded: DataFrame, texts: DataFrame, ngram: int, similarity: float, stage: Stage
+) -> DataFrame:
+    """The sets that have this similarity with the centre of their crowded home, which names their ``core``."""
+    centres = stage(crowded.toDF("home", "core").join(texts.toDF("core", "centre_text"), "core"))
+    pairs = lookup(candidates.select("set_id", "copies", "home"), {"home": centres}).join(texts, "set_id")
+    keep_close = partial(jaccard_tiles.keep_close_to_centre, ngram, similarity)
+    return map_batches(pairs, keep_close, jaccard_tiles.CORE_MEMBERS).distinct()
+
+
+def _tiles(members: DataFrame, crowded: DataFrame, cores: DataFrame, block_ngrams: int, stage: Stage) -> DataFrame:
+    """Add each cell member's ``block``, and its ``tiles``: the cell with two block numbers.
+
+    The core around a cell's centre fills the inner blocks, which are paired only with the outer ones.
+    """
+    members = members.join(cores.drop("copies"), "set_id", "left")
+    is_inner = F.coalesce(F.col("core") == F.col("centre"), F.lit(False))
+
+    def blocks(chosen: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_ngrams), F.count_if(chosen))
+
+    cells = lookup(members, {"cell": crowded}).groupBy("cell", "centre")
+    layouts = stage(cells.agg(blocks(is_inner).alias("inner"), blocks(~is_inner).alias("outer")))
+    inner, outer, block, draw = F.col("inner"), F.col("outer"), F.col("block"), F.xxhash64("set_id")
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+
+    def tile(other: Column) -> Column:
+        return F.array("cell", F.least(block, other), F.greatest(block, other))
+
+    return (
+        lookup(members, {"cell": layouts}, "left")
+        .fillna({"inner": 0, "outer": 1})
+        .where(partners > 0)
+        .withColumn("block", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("tiles", F.transform(F.sequence(F.lit(0), partners - 1), tile))
     )
-    members = candidates.withColumn("cell", F.explode(F.array_distinct("leaders")))
-    blocks = F.least(F.ceil(F.sum(F.col("size") + _NGRAMS_PER_MEMBER) / block_ngrams), F.count("*"))
-    large_cells = stage(members.groupBy("cell").agg(blocks.alias("blocks")).where("blocks > 1"))
-    return lookup(members, {"cell": large_cells}, "left").fillna({"blocks": 1})
-
-
-def _sketch(ngram: int, banding: Banding, batches: Batches) -> Batches:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        sets = ngram_sets(batch["text"], ngram)
-        digests = [hashlib.blake2b(members, digest_size=16).digest() for members in sets]
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * banding.bands
-        bands = pa.ListArray.from_arrays(offsets, band_hashes(sets, banding).ravel())
-        yield pa.record_batch([batch["doc_id"], digests, list(map(len, sets)), bands], _SKETCHES)
-
-
-class _Member(NamedTuple):
-    tile: list[int]
-    block: int
-    set_id: int
-    copies: int
-    bands: list[int]
-    leaders: list[int]
-    ngrams: np.ndarray
-
-
-class _Links(NamedTuple):
-    """The verified pairs of one tile. ``left`` and ``right`` index its members, which ascend by id."""
-
-    ids: np.ndarray
-    copies: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    similarity: np.ndarray
-
-
-def _members(ngram: int, batches: Batches) -> Iterator[_Member]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        columns = (batch[name].to_pylist() for name in _Member._fields[:-1])
-        yield from map(_Member, *columns, ngram_sets(batch["text"], ngram))
-
-
-def _verify_tiles(settings: JaccardSettings, batches: Batches) -> Iterator[_Links]:
-    band_count = settings.banding.bands
-    for _, rows in groupby(_members(settings.ngram, batches), attrgetter("tile")):
-        members = list({member.set_id: member for member in rows}.values())
-        left, right = _own_candidates(members, band_count)
-        if not len(left):
-            continue
-        ids, copies, sizes = np.array([(member.set_id, member.copies, len(member.ngrams)) for member in members]).T
-        common = _common_ngrams([member.ngrams for member in members], left, right)
-        similarity = common / (sizes[left] + sizes[right] - common)
-        close = similarity >= settings.threshold
-        if close.any():
-            yield _Links(ids, copies, left[close], right[close], similarity[close])
-
-
-def _own_candidates(members: list[_Member], band_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs across the tile's two blocks that share a bucket of its cell, but none of a lesser cell."""
-    cell, *blocks = members[0].tile
-    leaders = np.empty((len(members), band_count), np.int64)
-    for row, member in zip(leaders, members):
-        row[:] = member.set_id
-        row[member.bands] = member.leaders
-    left, right = (np.flatnonzero([member.block == block for member in members]) for block in blocks)
-    of_left = leaders[left, None, :]
-    together = of_left == leaders[None, right, :]
-    own = (together & (of_left == cell)).any(axis=2) & ~(together & (of_left < cell)).any(axis=2)
-    rows, columns = np.nonzero(np.triu(own, 1) if blocks[0] == blocks[1] else own)
-    return left[rows], right[columns]
-
-
-def _common_ngrams(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The size of each pair's intersection, from a product of 0/1 matrices over the n-grams that recur."""
-    ngrams = np.concatenate(sets)
-    order = np.argsort(ngrams)
-    _, holders = equal_runs(ngrams[order])
-    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order[np.repeat(holders > 1, holders)]]
-    holders = holders[holders > 1]
-    columns, _ = expand(holders)
-
-    left_sets, left = np.unique(left, return_inverse=True)
-    right_sets, right = np.unique(right, return_inverse=True)
-    common = np.zeros((len(left_sets), len(right_sets)))
-    for start, end in pairwise([*offsets_of(holders)[:-1:_COLUMNS_PER_PRODUCT], len(owners)]):
-        present = np.zeros((len(sets), columns[end - 1] - columns[start] + 1), np.float32)
-        present[owners[start:end], columns[start:end] - columns[start]] = 1
-        common += present[left_sets] @ present[right_sets].T
-    return common[left, right]
-
-
-def _list_pairs(settings: JaccardSettings, batches: Batches) -> Batches:
-    def rows() -> Iterator[tuple]:
-        for ids, _, left, right, similarity in _verify_tiles(settings, batches):
-            yield from zip(ids[np.minimum(left, right)], ids[np.maximum(left, right)], similarity)
-
-    return as_batches(rows(), _PAIRS)
-
-
-def _tally_links(settings: JaccardSettings, batches: Batches) -> Batches:
-    """Per tile and linked set: the least set that the tile connects it to, and the documents it is linked with."""
-
-    def rows() -> Iterator[tuple]:
-        for ids, copies, left, right, _ in _verify_tiles(settings, batches):
-            here, there = np.concatenate([left, right]), np.concatenate([right, left])
-            least = np.arange(len(ids))
-            while (least[here] != least[there]).any():
-                np.minimum.at(least, here, least[there])
-                least = least[least]
-            links = np.bincount(here, copies[there], len(ids)).astype(np.int64)
-            yield from np.column_stack([ids, ids[least], links])[links > 0].tolist()
-
-    return as_batches(rows(), _TALLIES)

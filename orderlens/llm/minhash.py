@@ -1,6 +1,8 @@
 """Word n-gram sets, their MinHash bands, and the choice of a banding for a wanted recall."""
 
+import hashlib
 import math
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from orderlens.llm.tasks import Batches, text_slices
 from orderlens.llm.text_arrays import (
     GOLDEN_GAMMA,
     Texts,
@@ -18,6 +21,11 @@ from orderlens.llm.text_arrays import (
     split_words,
 )
 
+# The n-grams of this much text stay in the processor's cache while all minima are taken.
+SLICE_BYTES = 1 << 19
+
+SKETCHES = pa.schema({"doc_id": pa.int64(), "digest": pa.binary(), "size": pa.int64(), "bands": pa.list_(pa.int64())})
+
 
 class Banding(NamedTuple):
     """Two sets are candidates if they agree on all ``rows`` minima of one of the ``bands``."""
@@ -46,6 +54,25 @@ def choose_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
     return min(options, key=lambda banding: banding.recall(below).mean())
 
 
+@dataclass(frozen=True)
+class JaccardSettings:
+    """Documents are linked if their sets of ``ngram`` words have a similarity of ``threshold`` or more.
+
+    A pair right at the threshold is found with probability ``recall``, and a closer one more surely, using up
+    to ``max_hashes`` minima. ``block_ngrams`` bounds a task's memory and does not affect results.
+    """
+
+    ngram: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    max_hashes: int = 192
+    block_ngrams: int = 500_000
+
+    @property
+    def banding(self) -> Banding:
+        return choose_banding(self.threshold, self.recall, self.max_hashes)
+
+
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``n`` lower-cased words, as sorted 64-bit hashes.
 
@@ -77,3 +104,13 @@ def band_hashes(sets: list[np.ndarray], banding: Banding) -> np.ndarray:
         minima[index] = np.minimum.reduceat(np.multiply(members, multiplier, out=permuted), starts)
     terms = scramble(minima + seeds[:, None]).reshape(banding.bands, banding.rows, len(sets))
     return terms.sum(axis=1).T.view(np.int64)
+
+
+def sketch(ngram: int, banding: Banding, batches: Batches) -> Batches:
+    """Each document's n-gram set as a 128-bit digest, its size and its band hashes."""
+    for batch in text_slices(batches, SLICE_BYTES):
+        sets = ngram_sets(batch["text"], ngram)
+        digests = [hashlib.blake2b(members, digest_size=16).digest() for members in sets]
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * banding.bands
+        bands = pa.ListArray.from_arrays(offsets, band_hashes(sets, banding).ravel())
+        yield pa.record_batch([batch["doc_id"], digests, list(map(len, sets)), bands], SKETCHES)

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 
 from orderlens.llm import jaccard_join, minhash, queries
-from orderlens.llm.jaccard_join import JaccardSettings
+from orderlens.llm.minhash import JaccardSettings
+from orderlens.llm.staging import staged
 from tests.llm.support import corpus, least_reachable, prose, sql_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -70,6 +71,19 @@ def test_dropping_keeps_the_least_id_and_rows_without_one(spark):
     assert kept.columns == documents.columns and set(rows_of(kept, "doc_id")) == {(1,), (3,), (None,)}
 
 
+def test_dropping_with_wide_cores_keeps_the_same_classes(spark):
+    kept = jaccard_join.drop_near_duplicates(corpus(spark, _rows()), JaccardSettings(block_ngrams=6_000))
+    expected = [(doc_id,) for doc_id, class_id, _ in _brute_force(_rows()) if doc_id == class_id]
+    assert_same_rows(rows_of(kept, "doc_id"), expected)
+
+
+def test_a_large_group_of_close_copies_is_linked_without_any_tile(spark):
+    documents = corpus(spark, [(doc_id, f"{prose(1, 100)} number{doc_id}") for doc_id in range(5000)])
+    assert set(rows_of(jaccard_join.near_duplicate_classes(documents), "class_id", "n_links")) == {(0, 4999)}
+    tiles = jaccard_join._plan_work(documents, JaccardSettings(), 0.9, staged).tiles
+    assert tiles.count() == 0
+
+
 def test_the_banding_reaches_the_recall_within_the_hashes():
     for threshold, recall, hashes in [(0.8, 0.9999, 192), (0.5, 0.9, 64), (1.0, 0.99, 16)]:
         banding = minhash.choose_banding(threshold, recall, hashes)
