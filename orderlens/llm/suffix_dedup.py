@@ -13,7 +13,6 @@ Each task passes on only one document's copy of an anchor or a fragment, so a pa
 reaches its shard once per batch. The windows of a very frequent anchor are dealt by their own hash instead.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -43,7 +42,8 @@ from orderlens.llm.text_arrays import (
 )
 from orderlens.session import shuffle_partitions
 
-_TEXT_BYTES_PER_SHARD = 16 << 20
+# Within these bounds on its text, shards are made small enough to give each shuffle partition two.
+_MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 1 << 19, 16 << 20
 _COMBINE_BYTES = 4 << 20
 _HASH_BYTES = 1 << 17
 _SORT_BYTES = 1 << 20
@@ -109,7 +109,8 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, freque
     spark = documents.sparkSession
     texts = identified_texts(documents)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    layout = _Layout(min_bytes, max(2 * shuffle_partitions(spark), math.ceil(total_bytes / _TEXT_BYTES_PER_SHARD)))
+    shard_bytes = min(max(total_bytes // (2 * shuffle_partitions(spark)) + 1, _MIN_SHARD_BYTES), _MAX_SHARD_BYTES)
+    layout = _Layout(min_bytes, total_bytes // shard_bytes + 1)
 
     with scratch_tables(spark) as stage:
         anchors = map_batches(texts, partial(_send_anchors, layout), _PARCELS)

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from orderlens.llm import queries
+from orderlens.llm import queries, suffix_dedup
 from orderlens.llm.suffix_dedup import remove_repeated_substrings
 from orderlens.llm.suffix_sort import sort_suffixes
 from orderlens.llm.text_arrays import GOLDEN_GAMMA
@@ -42,7 +42,8 @@ def _rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(("window", "frequent", "partitions"), [(50, 20_000, 5), (50, 10, 1), (17, 3, 8)])
-def test_removal_equals_brute_force(spark, window, frequent, partitions):
+def test_removal_equals_brute_force(spark, monkeypatch, window, frequent, partitions):
+    monkeypatch.setattr(suffix_dedup, "_MIN_SHARD_BYTES", 1)
     documents = corpus(spark, [*_rows(), (None, "a" * 60)], partitions)
     found = rows_of(remove_repeated_substrings(documents, window, frequent))
     expected = _brute_force(_rows(), window) | {None: (60, b"a" * 60, [])}
