@@ -45,7 +45,7 @@ def plan_mix(
 
     Each budget is a share of the total size. It is divided by weight; a source's target stops at
     ``max_repeats`` times its size, and the excess goes to the others by weight. What a source contributes
-    differs from its target by at most half of one document.
+    differs from its target by at most half of one document; one of which exactly half is wanted is taken.
 
     Null is a source like any other, and a null size is 0. A source without a positive weight or without size
     contributes nothing. Rows that share an id, or have none, all count and are taken or left together.

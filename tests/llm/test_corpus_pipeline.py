@@ -1,18 +1,24 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from orderlens.llm.staging import staged
 from tests.llm.support import corpus, prose, sql_rows
 from tests.support import rows_of
 
 
+def _ids(stage, result) -> Counter:
+    starts = result.where("start = 0") if stage is corpus_pipeline.pack else result
+    return Counter(doc_id for (doc_id,) in rows_of(starts, "doc_id"))
+
+
 def _ids_after_each_stage(spark, documents) -> list[Counter]:
     ids, columns = [], documents.dtypes
     for _, stage in corpus_pipeline.STAGES:
         assert documents.dtypes == columns
         documents = staged(stage(spark, documents, "unused"))
-        starts = documents.where("start = 0") if stage is corpus_pipeline.pack else documents
-        ids.append(Counter(doc_id for (doc_id,) in rows_of(starts, "doc_id")))
+        ids.append(_ids(stage, documents))
     return ids
 
 
@@ -36,6 +42,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer_path):
     assert mixed == packed == {None: 2, 2: 3}
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [4, 4, 5]),
+        ("exact_dedup", [1, 3, 4, None]),
+        ("near_dedup", [1, 4, 4, None]),
+        # The null source is taken twice. Source a is due half of its one id, and that tie takes both rows.
+        ("mixing", [1, 1, 2, 2, 3, 3, 4, 4, 5, 5, None, None]),
+        ("packing", [1, 2, 3, 4, 4, 5, None]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_other_has_cleaned(spark, tokenizer_path, name, expected):
+    long_text = prose(1, 100_000)
+    rows = [
+        (1, None, "en", None),
+        (2, "", "en", None),
+        (3, " \n", None, None),
+        (4, long_text, "en", "a"),
+        (4, long_text, "en", "a"),
+        (5, long_text, None, None),
+        (None, None, None, None),
+    ]
+    stage, documents = dict(corpus_pipeline.STAGES)[name], corpus(spark, rows)
+    result = stage(spark, documents, "unused")
+    assert _ids(stage, result) == Counter(expected)
+    assert stage is corpus_pipeline.pack or result.dtypes == documents.dtypes
+
+
 def test_no_documents(spark, tokenizer_path):
     assert not any(_ids_after_each_stage(spark, corpus(spark, [])))
 
