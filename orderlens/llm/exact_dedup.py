@@ -5,8 +5,9 @@ documents go in, the buckets that they would overfill are split, which doubles t
 bucket then has one owner task, which streams through its key range, chains the texts that share a key and tells
 them apart by their bytes. No hash is trusted to prove that two texts are equal.
 
-Equal texts are combined within each input batch, and their ids stay behind. So an owner gets a text that most
-documents share once per batch, and never the list of these documents.
+Equal texts are combined within each input batch, and their ids stay behind. If a text is in so many batches that
+its copies alone would overfill a bucket, helper tasks merge them first. So no task gets more than about the square
+root of these copies, and none the list of their documents.
 """
 
 import hashlib
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlens.llm.hash_directory import MAX_DEPTH, HashDirectory
-from orderlens.llm.staging import scratch_tables, staged, write_table
+from orderlens.llm.staging import Stage, scratch_tables, staged, write_table
 from orderlens.llm.tables import identified_texts
 from orderlens.llm.tasks import Batches, as_batches, map_batches, text_slices
-from orderlens.operators.joins import filter_by_ids
+from orderlens.operators.joins import filter_by_ids, lookup
 from orderlens.session import shared_folder, shuffle_partitions
 from orderlens.sources import storage
 from orderlens.sources.versions import Versions
@@ -104,11 +105,15 @@ class TextIndex:
             combined = map_batches(identified_texts(documents), partial(_combine, self.key_bits), _ARRIVALS)
             arrivals = stage(combined.withColumn("arrival", F.monotonically_increasing_id()))
             records = arrivals.select(*_ENTRY_FIELDS, "load", F.array("arrival").alias("arrivals"))
+            records, merged = _merge_frequent_texts(records, self._capacity(_total_load(records)), stage)
             if (stored := self.entries()) is not None:
                 records = records.union(stored.select(*_ENTRY_FIELDS, "load", F.array().cast("array<long>")))
             self._versions.publish(partial(self._write_version, records, self._directory_for(records)))
 
             groups = self.entries().select(F.explode("arrivals").alias("arrival"), "keep_id", "group_size")
+            if merged is not None:
+                all_arrivals = F.explode(F.coalesce("arrivals", F.array("arrival")))
+                groups = groups.join(merged, "arrival", "left").select(all_arrivals, "keep_id", "group_size")
             members = arrivals.join(groups.toDF("arrival", "first_id", "rows"), "arrival")
             return staged(
                 members.withColumn("doc_id", F.explode("doc_ids")).select(
@@ -120,10 +125,13 @@ class TextIndex:
                 )
             )
 
+    def _capacity(self, total_load: int) -> float:
+        return min(self.bucket_bytes, max(total_load / shuffle_partitions(self.spark), _MIN_BUCKET_BYTES))
+
     def _directory_for(self, records: DataFrame) -> HashDirectory:
         """The current directory, grown so that its buckets can hold ``records``."""
-        total = records.agg(F.sum("load")).first()[0] or 0
-        capacity = min(self.bucket_bytes, max(total / shuffle_partitions(self.spark), _MIN_BUCKET_BYTES))
+        total = _total_load(records)
+        capacity = self._capacity(total)
         depth = min(math.ceil(total / capacity).bit_length() + _SPARE_DEPTH, MAX_DEPTH)
         histogram = records.groupBy(_slot(depth).alias("slot")).agg(F.sum("load").alias("load")).toArrow()
         loads = np.zeros(1 << depth, np.int64)
@@ -171,6 +179,27 @@ def _slot(depth: int) -> Column:
     return F.shiftright("key", _KEY_BITS - depth)
 
 
+def _total_load(records: DataFrame) -> int:
+    return records.agg(F.sum("load")).first()[0] or 0
+
+
+def _merge_frequent_texts(records: DataFrame, capacity: float, stage: Stage) -> tuple[DataFrame, DataFrame | None]:
+    """Deal the records of each text whose copies outweigh ``capacity`` to helpers, which leave one record each.
+
+    Returns the remaining records and, if any were merged, the ``arrivals`` that each helper's ``arrival`` stands for.
+    """
+    surplus, helpers = F.sum("load") - F.max("load"), F.floor(F.sqrt(F.count("*")))
+    keys = records.groupBy("key").agg(surplus.alias("surplus"), helpers.alias("helpers"))
+    frequent = stage(keys.where(F.col("surplus") > capacity).drop("surplus"))
+    if frequent.isEmpty():
+        return records, None
+    dealt = lookup(records, {"key": frequent}).withColumn("bucket", F.pmod(F.xxhash64("arrivals"), "helpers"))
+    ordered = dealt.select(*_ENTRIES.names).repartition("key", "bucket").sortWithinPartitions("key", "keep_id")
+    merged = stage(map_batches(ordered, _merge_chains, _ENTRIES)).withColumn("arrival", F.col("arrivals")[0])
+    remaining = merged.withColumn("arrivals", F.array("arrival")).select(*records.columns)
+    return remaining.unionByName(lookup(records, {"key": frequent}, "left_anti")), merged.select("arrival", "arrivals")
+
+
 def _normalise(text: bytes) -> bytes:
     # The dots keep white space at either end from being dropped.
     return b" ".join((b"." + text + b".").split())[1:-1]

@@ -53,6 +53,16 @@ def test_a_stored_index_grows_and_keeps_its_first_documents(spark, tmp_path):
     assert len(list(Path(tmp_path).glob("version=1/buckets/bucket=*"))) == len(directory.buckets)
 
 
+def test_a_text_in_every_batch_is_merged_before_it_reaches_its_owner(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(doc_id, prose(doc_id if doc_id % 3 == 0 else -1, 20)) for doc_id in range(1200)]
+    index = TextIndex(spark, str(tmp_path), bucket_bytes=30_000)
+    assert_same_rows(rows_of(index.insert(corpus(spark, rows))), _brute_force(rows))
+    # Nearly all of the 400 batches hold the text.
+    assert 1 < max(len(arrivals) for (arrivals,) in rows_of(index.entries(), "arrivals")) <= 20
+
+
 def test_only_overfull_buckets_split_and_a_heavy_key_stops_the_doubling():
     directory = HashDirectory()
     directory.split_overfull(np.array([1, 1, 1, 1, 1, 1, 0, 99]), capacity=5)
