@@ -5,6 +5,9 @@ documents go in, the buckets that they would overfill are split, which doubles t
 bucket then has one owner task, which streams through its key range, chains the texts that share a key and tells
 them apart by their bytes. No hash is trusted to prove that two texts are equal.
 
+An insert appends a page to each bucket that it touches, with the entries of its own texts. Stored entries move
+only when their bucket splits. Bucket numbers are never reused, so a page counts while the directory names its bucket.
+
 Equal texts are combined within each input batch, and their ids stay behind. If a text is in so many batches that
 its copies alone would overfill a bucket, helper tasks merge them first. So no task gets more than about the square
 root of these copies, and none the list of their documents.
@@ -30,7 +33,7 @@ from orderlens.llm.staging import Stage, scratch_tables, staged, write_table
 from orderlens.llm.tables import identified_texts
 from orderlens.llm.tasks import Batches, as_batches, map_batches, text_slices
 from orderlens.operators.joins import filter_by_ids, lookup
-from orderlens.session import shared_folder, shuffle_partitions
+from orderlens.session import shared_folder, shuffle_partitions, small_table
 from orderlens.sources import storage
 from orderlens.sources.versions import Versions
 
@@ -53,7 +56,7 @@ _ENTRIES = pa.schema(_ENTRY_FIELDS | {"load": pa.int64(), "arrivals": pa.list_(p
 
 @dataclass(slots=True)
 class _Entry:
-    """A distinct text. ``arrivals`` numbers the combined input rows that the latest insert merged into it."""
+    """A distinct text after one insert. ``arrivals`` numbers the combined input rows that this merged into it."""
 
     key: int
     sha256: bytes
@@ -67,11 +70,11 @@ class _Entry:
 
 @dataclass(frozen=True)
 class TextIndex:
-    """The distinct texts seen so far, in a shared ``folder``.
+    """The distinct texts seen so far, in a shared ``folder`` with one writer at a time.
 
-    Each insert publishes a whole new version, so one that is stopped leaves the index as it was. Buckets split
-    beyond ``bucket_bytes``, or sooner to give every shuffle partition one. A key is the first ``key_bits`` of a
-    text's SHA-256; their number affects only the length of chains, but must stay the same for a folder.
+    An insert counts only once all its pages are written, so one that is stopped leaves the index as it was. Buckets
+    split beyond ``bucket_bytes``, or sooner to give every shuffle partition one. A key is the first ``key_bits`` of
+    a text's SHA-256; their number affects only the length of chains, but must stay the same for a folder.
     """
 
     spark: SparkSession
@@ -80,21 +83,26 @@ class TextIndex:
     key_bits: int = _KEY_BITS
 
     @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.folder)
+    def _directories(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/directories")
+
+    @property
+    def _pages(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/pages")
 
     def directory(self) -> HashDirectory:
         """The current directory. It has at most ``2 ** MAX_DEPTH`` slots."""
-        if (version := self._versions.current()) is None:
+        if (version := self._pages.current()) is None:
             return HashDirectory()
-        slots = self.spark.read.parquet(f"{self._versions.path(version)}/directory").toArrow().sort_by("slot")
+        slots = self._directories.read("slot long, bucket long", version).toArrow().sort_by("slot")
         return HashDirectory(slots["bucket"].to_numpy().copy())
 
     def entries(self) -> DataFrame | None:
-        """One row per distinct text, or None before the first insert."""
-        if (version := self._versions.current()) is None:
+        """The latest entry of each distinct text, or None before the first insert."""
+        if (pages := self._read_pages()) is None:
             return None
-        return self.spark.read.schema(from_arrow_schema(_ENTRIES)).parquet(f"{self._versions.path(version)}/buckets")
+        texts = self._live(pages).groupBy("key", "sha256", "content", "keep_id", "load", "bucket")
+        return texts.agg(F.max("group_size").alias("group_size"), F.max_by("arrivals", "group_size").alias("arrivals"))
 
     def insert(self, documents: DataFrame) -> DataFrame:
         """Add documents and return their rows as ``find_exact_duplicates`` does.
@@ -104,13 +112,19 @@ class TextIndex:
         with scratch_tables(self.spark) as stage:
             combined = map_batches(identified_texts(documents), partial(_combine, self.key_bits), _ARRIVALS)
             arrivals = stage(combined.withColumn("arrival", F.monotonically_increasing_id()))
+            loads = arrivals.select("key", "load")
+            if (pages := self._read_pages()) is not None:
+                loads = loads.union(self._live(pages).select("key", "load"))
+            directory, capacity = self._grown_directory(loads)
+
             records = arrivals.select(*_ENTRY_FIELDS, "load", F.array("arrival").alias("arrivals"))
-            records, merged = _merge_frequent_texts(records, self._capacity(_total_load(records)), stage)
-            if (stored := self.entries()) is not None:
+            records, merged = _merge_frequent_texts(records, capacity, stage)
+            if pages is not None:
+                stored = self._affected_entries(pages, arrivals.select("key"), directory, stage)
                 records = records.union(stored.select(*_ENTRY_FIELDS, "load", F.array().cast("array<long>")))
-            self._versions.publish(partial(self._write_version, records, self._directory_for(records)))
+            written = self._append_pages(records, directory)
 
-            groups = self.entries().select(F.explode("arrivals").alias("arrival"), "keep_id", "group_size")
+            groups = written.select(F.explode("arrivals").alias("arrival"), "keep_id", "group_size")
             if merged is not None:
                 all_arrivals = F.explode(F.coalesce("arrivals", F.array("arrival")))
                 groups = groups.join(merged, "arrival", "left").select(all_arrivals, "keep_id", "group_size")
@@ -125,29 +139,58 @@ class TextIndex:
                 )
             )
 
-    def _capacity(self, total_load: int) -> float:
-        return min(self.bucket_bytes, max(total_load / shuffle_partitions(self.spark), _MIN_BUCKET_BYTES))
+    def _read_pages(self) -> DataFrame | None:
+        """The pages of all finished inserts, including those of buckets that have split since."""
+        finished = [self._pages.path(number) for number in self._pages.numbers() if self._pages.is_complete(number)]
+        if not finished:
+            return None
+        reader = self.spark.read.schema(from_arrow_schema(_ENTRIES)).option("basePath", self._pages.folder)
+        return reader.parquet(*finished).select(*_ENTRIES.names)
+
+    def _live(self, pages: DataFrame) -> DataFrame:
+        buckets = small_table(self.spark, "bucket long", zip(self.directory().buckets))
+        return pages.join(F.broadcast(buckets), "bucket", "left_semi")
 
-    def _directory_for(self, records: DataFrame) -> HashDirectory:
-        """The current directory, grown so that its buckets can hold ``records``."""
-        total = _total_load(records)
-        capacity = self._capacity(total)
+    def _grown_directory(self, loads: DataFrame) -> tuple[HashDirectory, float]:
+        """The current directory, split until it holds ``loads`` (``key, load``), and the capacity of its buckets."""
+        total = loads.agg(F.sum("load")).first()[0] or 0
+        capacity = min(self.bucket_bytes, max(total / shuffle_partitions(self.spark), _MIN_BUCKET_BYTES))
         depth = min(math.ceil(total / capacity).bit_length() + _SPARE_DEPTH, MAX_DEPTH)
-        histogram = records.groupBy(_slot(depth).alias("slot")).agg(F.sum("load").alias("load")).toArrow()
-        loads = np.zeros(1 << depth, np.int64)
-        loads[histogram["slot"].to_numpy()] = histogram["load"].to_numpy()
+        histogram = loads.groupBy(_slot(depth).alias("slot")).agg(F.sum("load").alias("load")).toArrow()
+        slot_loads = np.zeros(1 << depth, np.int64)
+        slot_loads[histogram["slot"].to_numpy()] = histogram["load"].to_numpy()
         directory = self.directory()
-        directory.split_overfull(loads, capacity)
-        return directory
-
-    def _write_version(self, records: DataFrame, directory: HashDirectory, folder: str) -> None:
+        directory.split_overfull(slot_loads, capacity)
+        return directory, capacity
+
+    def _affected_entries(self, pages: DataFrame, keys: DataFrame, grown: HashDirectory, stage: Stage) -> DataFrame:
+        """The stored entries that owners need: all of a bucket that splits, and of the others those with these keys."""
+        current = self.directory()
+        touched = current.slots[keys.select(_slot(current.depth)).distinct().toArrow()[0].to_numpy()]
+        actions = dict.fromkeys(touched.tolist(), "search")
+        actions |= dict.fromkeys(set(current.buckets) - set(grown.buckets), "split")
+        # Spark prunes the pages' folders by a join only if its other side is a filtered table.
+        plan = stage(small_table(self.spark, "bucket long, action string", actions.items()))
+        searched, split = (
+            pages.join(F.broadcast(plan.where(F.col("action") == action)), "bucket", "left_semi")
+            for action in ("search", "split")
+        )
+        return split.union(filter_by_ids(searched, "key", keys, "left_semi"))
+
+    def _append_pages(self, records: DataFrame, directory: HashDirectory) -> DataFrame:
+        """Write the directory and then the owners' pages, whose completion publishes both."""
+        version = self._directories.next_number()
         table = pa.table({"slot": np.arange(len(directory.slots)), "bucket": directory.slots})
-        slots = write_table(self.spark.createDataFrame(table).coalesce(1), f"{folder}/directory")
+        slots = write_table(self.spark.createDataFrame(table).coalesce(1), self._directories.path(version))
         routed = records.withColumn("slot", _slot(directory.depth)).join(F.broadcast(slots), "slot")
         owned = routed.select(*_ENTRIES.names).repartition(len(directory.buckets), "bucket")
         # Within a key, stored entries come first and then the least ids: the first record of a text is its keeper.
         ordered = owned.sortWithinPartitions("key", F.size("arrivals"), "keep_id")
-        write_table(map_batches(ordered, _merge_chains, _ENTRIES), f"{folder}/buckets", "bucket")
+        written = write_table(map_batches(ordered, _merge_chains, _ENTRIES), self._pages.path(version), "bucket")
+        # A cluster may be set up to write no markers of its own.
+        if not self._pages.is_complete(version):
+            storage.write_text(self.spark, f"{self._pages.path(version)}/{storage.SUCCESS_MARKER}")
+        return written
 
 
 def find_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -179,10 +222,6 @@ def _slot(depth: int) -> Column:
     return F.shiftright("key", _KEY_BITS - depth)
 
 
-def _total_load(records: DataFrame) -> int:
-    return records.agg(F.sum("load")).first()[0] or 0
-
-
 def _merge_frequent_texts(records: DataFrame, capacity: float, stage: Stage) -> tuple[DataFrame, DataFrame | None]:
     """Deal the records of each text whose copies outweigh ``capacity`` to helpers, which leave one record each.
 
@@ -232,9 +271,11 @@ def _merge_chains(batches: Batches) -> Batches:
                 entry = next((entry for entry in chain if entry.content == record.content), None)
                 if entry is None:
                     chain.append(record)
-                else:
+                elif record.arrivals:
                     entry.group_size += record.group_size
                     entry.arrivals += record.arrivals
+                else:
+                    entry.group_size = max(entry.group_size, record.group_size)
             yield from map(attrgetter(*_ENTRIES.names), chain)
 
     return as_batches(rows(), _ENTRIES, _content_size)

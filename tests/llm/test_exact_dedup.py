@@ -3,6 +3,7 @@ import random
 import re
 from collections import defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -50,7 +51,34 @@ def test_a_stored_index_grows_and_keeps_its_first_documents(spark, tmp_path):
     entries = rows_of(index.entries(), "key", "bucket", "load")
     assert len(entries) == 299 and all(directory.slots[key >> 63 - directory.depth] == own for key, own, _ in entries)
     assert all(sum(load for _, own, load in entries if own == bucket) <= 5_000 for bucket in directory.buckets)
-    assert len(list(Path(tmp_path).glob("version=1/buckets/bucket=*"))) == len(directory.buckets)
+    assert len(list(Path(tmp_path).glob("pages/version=1/bucket=*"))) == len(directory.buckets)
+
+
+def test_inserts_write_only_their_own_texts_and_counts_survive_a_split(spark, tmp_path):
+    index = TextIndex(spark, str(tmp_path), 20_000)
+    index.insert(corpus(spark, [(seed, prose(seed, 10)) for seed in range(200)]))
+    for version in (1, 2):
+        verdicts = index.insert(corpus(spark, [(-version, prose(7, 10)), (-10 * version, f"new {version}")]))
+        assert rows_of(verdicts.where("NOT kept"), "keep_id", "group_size") == [(7, 1 + version)]
+        assert spark.read.parquet(f"{tmp_path}/pages/version={version}").count() == 2
+
+    before = index.directory().buckets
+    verdicts = index.insert(corpus(spark, [(-3, prose(7, 10)), *((seed, prose(seed, 10)) for seed in range(200, 600))]))
+    assert set(before).isdisjoint(index.directory().buckets)
+    assert rows_of(verdicts.where("NOT kept"), "keep_id", "group_size") == [(7, 4)]
+    assert sorted(rows_of(index.entries(), "group_size")) == [(1,)] * 601 + [(4,)]
+
+
+def test_a_stopped_insert_leaves_the_index_as_it_was(spark, tmp_path, configure):
+    index = TextIndex(spark, str(tmp_path), 5_000)
+    index.insert(corpus(spark, [(9, "old")]))
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    with mock.patch("orderlens.sources.storage.write_text", side_effect=OSError), pytest.raises(OSError):
+        index.insert(corpus(spark, [(1, "old"), (2, "lost"), *((seed, prose(seed, 10)) for seed in range(10, 110))]))
+    assert index.directory().depth == 0
+    verdicts = index.insert(corpus(spark, [(3, "old"), (4, "lost")]))
+    assert_same_rows(rows_of(verdicts, "doc_id", "keep_id", "group_size"), [(3, 9, 2), (4, 4, 1)])
+    assert index.entries().count() == 2
 
 
 def test_a_text_in_every_batch_is_merged_before_it_reaches_its_owner(spark, tmp_path, configure):
