@@ -6,7 +6,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,8 @@ from orderlens.sources.tables import output_folder, replace_table
 
 logger = logging.getLogger(__name__)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def _is_job(function: object) -> bool:
     if not inspect.isfunction(function) or function.__name__.startswith("_"):
@@ -24,14 +27,17 @@ def _is_job(function: object) -> bool:
     return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the plan modules that take a session and an input location and return a table."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's own public functions that take a session and an input location and return a table."""
+    return {name: job for name, job in inspect.getmembers(module, _is_job) if job.__module__ == module.__name__}
+
+
+def commands() -> Jobs:
+    """The jobs of all plan modules."""
     jobs = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if entry.name.endswith("_sql"):
-            continue
-        members = inspect.getmembers(importlib.import_module(entry.name), _is_job)
-        jobs |= {name: job for name, job in members if job.__module__ == entry.name}
+        if not entry.name.endswith("_sql"):
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return jobs
 
 
@@ -49,11 +55,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None, program: str = "orderlens") -> argparse.ArgumentParser:
     """A parser whose help and options come from the jobs' docstrings and keyword arguments."""
-    parser = argparse.ArgumentParser(prog="orderlens", description="Order analytics on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in commands().items():
+    for name, job in (jobs or commands()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         subcommand = subcommands.add_parser(name, help=summary, description=description)
@@ -66,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the first rows of its result. The exit status is 1 if it fails."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None, program: str = "orderlens") -> int:
+    """Run one of ``jobs``, by default ``commands()``, and show its first rows. The exit status is 1 if it fails."""
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     job, source, output = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)

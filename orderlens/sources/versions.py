@@ -57,7 +57,12 @@ class Versions:
 
     def publish(self, save: Callable[[str], None]) -> str:
         """Publish whatever ``save`` writes into the folder that it is given, and return that folder."""
-        folder = self.path(self.next_number())
-        save(folder)
-        storage.write_text(self.spark, f"{folder}/{storage.SUCCESS_MARKER}")
-        return folder
+        number = self.next_number()
+        save(self.path(number))
+        self.mark_complete(number)
+        return self.path(number)
+
+    def mark_complete(self, number: int) -> None:
+        """Make a written version count, unless Spark's own marker does that already."""
+        if not self.is_complete(number):
+            storage.write_text(self.spark, f"{self.path(number)}/{storage.SUCCESS_MARKER}")
