@@ -4,12 +4,20 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but
 including any extra ones. An empty table gives an empty one.
 """
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens import cli
 from orderlens.llm import exact_dedup, jaccard_join, language_id, mixing, packing
-from orderlens.llm.staging import scratch_tables
+from orderlens.llm.staging import scratch_tables, write_table
 from orderlens.llm.tables import read_documents
 from orderlens.llm.text_likelihood import fit_trigram_model
+from orderlens.session import small_table
+from orderlens.sources.releases import current_release, open_release, publish_release
+from orderlens.sources.tables import input_fingerprint, output_folder
+from orderlens.sources.versions import Versions
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +75,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         # Packing stores its own result, which outlasts the tables before it.
         return last(spark, docs, sf_dir)
+
+
+def publish(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Run the stages into a release under ``output``, and report the rows that each took and gave.
+
+    A stopped run on unchanged input continues after its last finished stage. Readers see the release only once
+    all stages are done.
+    """
+    release = open_release(spark, output_folder(spark, source, output), input_fingerprint(spark, source, "documents"))
+    docs, report = read_documents(spark, source), []
+    rows_in = docs.count()
+    for name, stage in STAGES:
+        attempts = Versions(spark, f"{release}/{name}")
+        if attempts.current() is None:
+            attempts.publish(partial(write_table, stage(spark, docs, source)))
+        docs = _finished(attempts)
+        rows_out = docs.count()
+        report.append((name, rows_in, rows_out))
+        rows_in = rows_out
+    publish_release(spark, release)
+    return small_table(spark, "stage string, rows_in long, rows_out long", report)
+
+
+def read_stage(spark: SparkSession, output: str, name: str = "packing") -> DataFrame:
+    """A stage's result in the newest release that ``publish`` has finished."""
+    return _finished(Versions(spark, f"{current_release(spark, output)}/{name}"))
+
+
+def _finished(attempts: Versions) -> DataFrame:
+    return attempts.spark.read.parquet(attempts.path(attempts.current()))
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(jobs={"publish": publish}, program="corpus_pipeline"))

@@ -187,9 +187,7 @@ class TextIndex:
         # Within a key, stored entries come first and then the least ids: the first record of a text is its keeper.
         ordered = owned.sortWithinPartitions("key", F.size("arrivals"), "keep_id")
         written = write_table(map_batches(ordered, _merge_chains, _ENTRIES), self._pages.path(version), "bucket")
-        # A cluster may be set up to write no markers of its own.
-        if not self._pages.is_complete(version):
-            storage.write_text(self.spark, f"{self._pages.path(version)}/{storage.SUCCESS_MARKER}")
+        self._pages.mark_complete(version)
         return written
 
 

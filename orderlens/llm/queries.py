@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import exact_dedup, jaccard_join, language_id, mixing, packing, secret_scan, url_filter
+from orderlens.llm.fingerprints import fingerprint_documents
+from orderlens.llm.minhash import JaccardSettings
 from orderlens.llm.sentence_dedup import remove_repeated_sentences
 from orderlens.llm.suffix_dedup import remove_repeated_substrings
 from orderlens.llm.tables import read_documents, read_pages
@@ -18,17 +20,21 @@ URL_RULES = {
 }
 
 
-def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """The words that a mix of the corpus's size takes of each document, with sources weighing 1, 2 and 3 in turn."""
+def source_mix(spark: SparkSession, source: str, *, budget: float = 1.0, weights: str | None = None) -> DataFrame:
+    """The words that a mix of ``budget`` times the corpus's size takes of each document.
+
+    ``weights`` is the path of a table of ``source, weight``. Without one, the sources weigh 1, 2 and 3 in turn.
+    """
     sizes = mixing.document_sizes(read_documents(spark, source))
-    mixed = mixing.with_copies(sizes, mixing.plan_mix(sizes, mixing.cyclic_weights(sizes)))
+    weight_table = spark.read.parquet(weights) if weights else mixing.cyclic_weights(sizes)
+    mixed = mixing.with_copies(sizes, mixing.plan_mix(sizes, weight_table, [budget]), budget)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, source: str, *, threshold: float = JaccardSettings.threshold) -> DataFrame:
     """Each document's class of near duplicates, and the number of documents that it is linked with."""
-    return jaccard_join.near_duplicate_classes(read_documents(spark, source))
+    return jaccard_join.near_duplicate_classes(read_documents(spark, source), JaccardSettings(threshold=threshold))
 
 
 def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
@@ -47,9 +53,22 @@ def repeated_sentences(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeated_sentences(read_documents(spark, source))
 
 
-def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by ``URL_RULES`` or through an alias."""
-    return url_filter.judge_pages(read_pages(spark, source), url_filter.rule_table(spark, URL_RULES))
+def url_verdicts(
+    spark: SparkSession, source: str, *, rules: str | None = None, redirects: str | None = None
+) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or through an alias.
+
+    ``rules`` is the path of a table of ``host, path, verdict`` to use instead of ``URL_RULES``, and ``redirects``
+    that of a table of ``url, target``.
+    """
+    rule_table = spark.read.parquet(rules) if rules else url_filter.rule_table(spark, URL_RULES)
+    redirect_table = spark.read.parquet(redirects) if redirects else None
+    return url_filter.judge_pages(read_pages(spark, source), rule_table, redirect_table)
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fingerprint. Two agree on about the share of their weighted words that their texts share."""
+    return fingerprint_documents(read_documents(spark, source))
 
 
 def secrets(spark: SparkSession, source: str) -> DataFrame:
@@ -70,9 +89,13 @@ def secrets(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group of equal texts, and whether it is the one that stays."""
-    return exact_dedup.find_exact_duplicates(read_documents(spark, source))
+def exact_duplicates(spark: SparkSession, source: str, *, index: str | None = None) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one that stays.
+
+    With the folder of an ``index``, the documents are also compared with those of earlier runs, and added to it.
+    """
+    find = exact_dedup.TextIndex(spark, index).insert if index else exact_dedup.find_exact_duplicates
+    return find(read_documents(spark, source))
 
 
 def languages(spark: SparkSession, source: str) -> DataFrame:
@@ -84,8 +107,8 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
     return language_id.identify_languages(evidence, fit_trigram_model(documents), ["doc_id", "page_id"])
 
 
-def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_documents(spark, source))
+    pieces = packing.pack_documents(read_documents(spark, source), packing.PackingSettings(tokenizer=tokenizer))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

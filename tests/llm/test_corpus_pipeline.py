@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from orderlens.errors import OrderLensError
 from orderlens.llm.staging import staged
 from tests.llm.support import corpus, prose, sql_rows
 from tests.support import rows_of
@@ -78,3 +79,31 @@ def test_a_whole_run_packs_no_two_copies(spark, sample_tables, tokenizer_path):
     texts = dict(sql_rows("SELECT doc_id, text FROM documents", sample_tables))
     packed = [doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, sample_tables).select("doc_id").distinct())]
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > len(texts) / 2
+
+
+@pytest.mark.parametrize("input_grows", [False, True])
+def test_a_stopped_run_keeps_its_finished_stages_unless_the_input_changed(spark, tmp_path, monkeypatch, input_grows):
+    source, output, calls = f"{tmp_path}/in", f"{tmp_path}/out", []
+
+    def drop_empty(spark, docs, sf_dir):
+        calls.append("drop_empty")
+        return docs.where("text != ''")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        return docs if calls.count("fail_once") > 1 else docs.where("isnull(raise_error('stopped'))")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_empty), ("second", fail_once)])
+    corpus(spark, [(1, "a"), (2, ""), (3, "b")]).write.parquet(f"{source}/documents")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.publish(spark, source, output)
+    with pytest.raises(OrderLensError):
+        corpus_pipeline.read_stage(spark, output, "first")
+
+    if input_grows:
+        corpus(spark, [(4, "c")]).write.parquet(f"{source}/documents", mode="append")
+    kept = 3 if input_grows else 2
+    report = corpus_pipeline.publish(spark, source, output)
+    assert rows_of(report) == [("first", kept + 1, kept), ("second", kept, kept)]
+    assert calls.count("drop_empty") == (2 if input_grows else 1)
+    assert corpus_pipeline.read_stage(spark, output, "second").count() == kept
