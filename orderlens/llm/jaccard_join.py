@@ -25,7 +25,7 @@ from orderlens.llm import jaccard_tiles, minhash
 from orderlens.llm.components import connected_components
 from orderlens.llm.minhash import JaccardSettings
 from orderlens.llm.staging import Stage, scratch_tables, staged
-from orderlens.llm.tables import identified_texts
+from orderlens.llm.tables import identified_texts, with_valid_text
 from orderlens.llm.tasks import map_batches
 from orderlens.operators.joins import filter_by_ids, lookup, salted_lookup
 from orderlens.session import small_table
@@ -67,7 +67,7 @@ def near_duplicate_classes(documents: DataFrame, settings: JaccardSettings = Jac
 
     Words are split at ASCII white space and lower-cased. A text shorter than one n-gram is linked only to texts
     of the same words; null and blank texts form one class. Repeated rows are copies of each other. Rows without
-    an id are left out, and no documents give no rows.
+    an id are left out, and no documents give no rows. Bytes that are not UTF-8 are read as U+FFFD.
     """
     return _classes(documents, settings, core_similarity=(1 + settings.threshold) / 2)
 
@@ -100,7 +100,7 @@ def _classes(documents: DataFrame, settings: JaccardSettings, core_similarity: f
 
 
 def _plan_work(documents: DataFrame, settings: JaccardSettings, core_similarity: float | None, stage: Stage) -> _Work:
-    texts = identified_texts(documents)
+    texts = with_valid_text(identified_texts(documents))
     sketches = stage(map_batches(texts, partial(minhash.sketch, settings.ngram, settings.banding), minhash.SKETCHES))
     sets = stage(
         sketches.groupBy("digest").agg(

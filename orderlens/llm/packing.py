@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.staging import staged
-from orderlens.llm.tables import ids_and_texts
+from orderlens.llm.tables import ids_and_texts, with_valid_text
 from orderlens.llm.tasks import Batches, as_batches, map_batches, text_slices
 from orderlens.llm.tokenizing import read_tokenizer, worker_encoder
 
@@ -126,10 +126,10 @@ def pack_documents(documents: DataFrame, settings: PackingSettings = PackingSett
     Sequence ids are unique but not consecutive. The result is stored, so it is the same whenever it is read.
 
     A null or empty text is just the end id. Rows with null or repeated ids are all packed, each on its own, so
-    the repeats of a mix take effect. No documents give no rows.
+    the repeats of a mix take effect. Bytes that are not UTF-8 are read as U+FFFD. No documents give no rows.
     """
     pack = partial(_pack_partition, read_tokenizer(settings.tokenizer), settings)
-    packed = staged(map_batches(ids_and_texts(documents), pack, _PIECES))
+    packed = staged(map_batches(with_valid_text(ids_and_texts(documents)), pack, _PIECES))
     merge_group = F.floor(F.shiftright("sequence_id", _COUNT_BITS) / _PARTITIONS_PER_MERGE)
     leftovers = packed.where("is_open").repartition(merge_group).sortWithinPartitions("sequence_id", "offset")
     merged = staged(map_batches(leftovers, partial(_merge_leftovers, settings), _PIECES))

@@ -24,3 +24,8 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 def identified_texts(documents: DataFrame) -> DataFrame:
     """``ids_and_texts`` of the rows that have an id. Others cannot be referred to, or ordered, as copies."""
     return ids_and_texts(documents).where(F.isnotnull("doc_id"))
+
+
+def with_valid_text(rows: DataFrame) -> DataFrame:
+    """Put U+FFFD for whatever is not UTF-8 in ``text``. Spark lets such bytes through, but decoders fail on them."""
+    return rows.withColumn("text", F.make_valid_utf8("text"))

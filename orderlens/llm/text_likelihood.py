@@ -1,4 +1,4 @@
-"""A naive Bayes model of the byte trigrams of each language."""
+"""A naive Bayes model of the byte trigrams of each language. Bytes that are not UTF-8 are read as U+FFFD."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from orderlens.llm.tables import with_valid_text
 from orderlens.llm.tasks import Batches, map_batches, text_slices
 from orderlens.llm.text_arrays import Texts
 
@@ -59,7 +60,7 @@ def fit_trigram_model(labelled: DataFrame, rows_per_language: int = 5000) -> Tri
         share = F.get(F.lit([rows_per_language / size for size in sizes.values()]), language)
         sample = labelled.where(F.isnotnull("text") & (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < share * 2**53))
         partial_counts = map_batches(
-            sample.select(language.alias("language"), "text"), partial(_count, len(sizes)), _COUNTS
+            with_valid_text(sample.select(language.alias("language"), "text")), partial(_count, len(sizes)), _COUNTS
         )
         totals = partial_counts.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
         counts[totals["language"].to_numpy(), totals["feature"].to_numpy()] = totals["count"].to_numpy()
@@ -75,7 +76,7 @@ def with_text_likelihoods(rows: DataFrame, model: TrigramModel) -> DataFrame:
     added = [pa.field("log_likelihoods", pa.list_(pa.float64())), pa.field("familiarity", pa.float64())]
     schema = pa.schema([*to_arrow_schema(others.schema), *added])
     texts = rows.select(*others.columns, F.coalesce("text", F.lit("")).alias("text"))
-    return map_batches(texts, partial(_score, model, schema), schema)
+    return map_batches(with_valid_text(texts), partial(_score, model, schema), schema)
 
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

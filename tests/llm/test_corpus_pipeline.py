@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlens.errors import OrderLensError
@@ -71,6 +72,14 @@ def test_a_stage_takes_odd_rows_that_no_other_has_cleaned(spark, tokenizer_path,
     assert stage is corpus_pipeline.pack or result.dtypes == documents.dtypes
 
 
+def test_bytes_that_are_not_utf8_pass_through_every_stage(spark, tokenizer_path):
+    # Made-up damage: every text ends with a Latin-1 letter, a forbidden byte and half a character.
+    damaged = F.concat(F.col("text").cast("binary"), F.lit(b" caf\xe9 \xff \xc3")).cast("string")
+    rows = [(1, prose(1, 300)), (2, prose(1, 300)), (3, prose(1, 301)), (4, prose(2, 300))]
+    ids = _ids_after_each_stage(spark, corpus(spark, rows, 1).withColumn("text", damaged))
+    assert list(map(sorted, ids)) == [[1, 2, 3, 4], [1, 3, 4], [1, 4], [1, 4], [1, 4]]
+
+
 def test_no_documents(spark, tokenizer_path):
     assert not any(_ids_after_each_stage(spark, corpus(spark, [])))
 
