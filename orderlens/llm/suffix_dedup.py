@@ -13,6 +13,7 @@ Each task passes on only one document's copy of an anchor or a fragment, so a pa
 reaches its shard once per batch. The windows of a very frequent anchor are dealt by their own hash instead.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -48,6 +49,7 @@ _COMBINE_BYTES = 4 << 20
 _HASH_BYTES = 1 << 17
 _SORT_BYTES = 1 << 20
 _MAX_FRAGMENT_WINDOWS = 256
+_SINGLE_WINDOWS_AT_ONCE = 1 << 17
 _MAX_FREQUENT_ANCHORS = 1 << 20
 
 # An anchor's high half is its shard, so a shard needs only the low half, the tag. A record's weight counts its
@@ -66,6 +68,7 @@ _SPANS = pa.schema({"doc_id": pa.int64(), "spans": SPAN_LIST})
 class _Layout:
     window: int
     shards: int
+    singles_at_once: int
 
     def anchors(self, hashes: np.ndarray) -> np.ndarray:
         mixed = scramble(hashes)
@@ -110,7 +113,7 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 50, freque
     texts = identified_texts(documents)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_bytes = min(max(total_bytes // (2 * shuffle_partitions(spark)) + 1, _MIN_SHARD_BYTES), _MAX_SHARD_BYTES)
-    layout = _Layout(min_bytes, total_bytes // shard_bytes + 1)
+    layout = _Layout(min_bytes, total_bytes // shard_bytes + 1, _SINGLE_WINDOWS_AT_ONCE)
 
     with scratch_tables(spark) as stage:
         anchors = map_batches(texts, partial(_send_anchors, layout), _PARCELS)
@@ -243,27 +246,49 @@ def _collapse(content: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndar
 
 def _send_fragments(layout: _Layout, frequent_anchors: np.ndarray, batches: Batches) -> Batches:
     for batch in text_slices(batches, _COMBINE_BYTES):
-        data, offsets = Texts.of(batch["text"])
+        texts, doc_ids = Texts.of(batch["text"]), batch["doc_id"].to_numpy()
         fragments = _fragments(batch, layout)
         fragments = fragments.select(_is_among(fragments.anchors & 0xFFFFFFFF, batch["anchors"].flatten().to_numpy()))
+        fragments, content, settled = _settle(layout, texts, doc_ids, fragments.cut(_MAX_FRAGMENT_WINDOWS))
         hot = _is_among(fragments.anchors, frequent_anchors)
-        singles = fragments.select(hot).cut(1)
-        hashes = slice_hashes(data, offsets[singles.rows] + singles.starts, singles.windows + layout.window - 1)
-        rows, starts, windows, anchors = _Fragments.joined(
-            [fragments.select(~hot).cut(_MAX_FRAGMENT_WINDOWS), singles._replace(anchors=layout.anchors(hashes))]
-        )
-
-        lengths, raw, doc_ids = windows + layout.window - 1, data.tobytes(), batch["doc_id"].to_numpy()
-        places = zip((offsets[rows] + starts).tolist(), lengths.tolist())
-        content = pa.array([raw[place : place + length] for place, length in places], pa.large_binary())
-        _, least, which = _collapse(content, doc_ids[rows])
-        first = doc_ids[rows] == least[which]
-        records = _records(_FRAGMENT_RECORD, tag=anchors, start=starts, length=lengths, doc_id=doc_ids[rows])
-        yield _parcels(anchors[first] >> 32, records[first], content.filter(first))
-
-        rows, starts, ends = merge_spans(rows[~first], starts[~first], (starts + lengths)[~first])
-        settled = _records(_FRAGMENT_RECORD, start=starts, length=ends - starts, settled=True, doc_id=doc_ids[rows])
-        yield _to_documents(layout, settled)
+        yield from (settled, _to_shards(layout, doc_ids, fragments.select(~hot), content.filter(~hot)))
+        for singles in _single_windows(layout, texts, fragments.select(hot)):
+            singles, content, settled = _settle(layout, texts, doc_ids, singles)
+            yield from (settled, _to_shards(layout, doc_ids, singles, content))
+
+
+def _settle(
+    layout: _Layout, texts: Texts, doc_ids: np.ndarray, fragments: _Fragments
+) -> tuple[_Fragments, pa.Array, pa.RecordBatch]:
+    """The fragments that no lesser document of the batch has, their bytes, and parcels of the others' spans."""
+    rows, starts, windows, _ = fragments
+    lengths, raw = windows + layout.window - 1, texts.data.tobytes()
+    places = zip((texts.offsets[rows] + starts).tolist(), lengths.tolist())
+    content = pa.array([raw[place : place + length] for place, length in places], pa.large_binary())
+    _, least, which = _collapse(content, doc_ids[rows])
+    first = doc_ids[rows] == least[which]
+
+    rows, starts, ends = merge_spans(rows[~first], starts[~first], (starts + lengths)[~first])
+    settled = _records(_FRAGMENT_RECORD, start=starts, length=ends - starts, settled=True, doc_id=doc_ids[rows])
+    return fragments.select(first), content.filter(first), _to_documents(layout, settled)
+
+
+def _to_shards(layout: _Layout, doc_ids: np.ndarray, fragments: _Fragments, content: pa.Array) -> pa.RecordBatch:
+    rows, starts, windows, anchors = fragments
+    lengths = windows + layout.window - 1
+    records = _records(_FRAGMENT_RECORD, tag=anchors, start=starts, length=lengths, doc_id=doc_ids[rows])
+    return _parcels(anchors >> 32, records, content)
+
+
+def _single_windows(layout: _Layout, texts: Texts, fragments: _Fragments) -> Iterator[_Fragments]:
+    """Every window on its own, anchored by its hash. That takes far more memory, so they come in portions."""
+    fragments = fragments.select(np.argsort(fragments.anchors))
+    portions, _ = equal_runs(offsets_of(fragments.windows)[:-1] // layout.singles_at_once)
+    for start, end in pairwise([*portions, len(fragments.rows)]):
+        singles = fragments.select(np.arange(start, end)).cut(1)
+        first_bytes = texts.offsets[singles.rows] + singles.starts
+        hashes = slice_hashes(texts.data, first_bytes, np.full(len(first_bytes), layout.window))
+        yield singles._replace(anchors=layout.anchors(hashes))
 
 
 def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

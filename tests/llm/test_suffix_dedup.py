@@ -44,6 +44,7 @@ def _rows() -> list[tuple]:
 @pytest.mark.parametrize(("window", "frequent", "partitions"), [(50, 20_000, 5), (50, 10, 1), (17, 3, 8)])
 def test_removal_equals_brute_force(spark, monkeypatch, window, frequent, partitions):
     monkeypatch.setattr(suffix_dedup, "_MIN_SHARD_BYTES", 1)
+    monkeypatch.setattr(suffix_dedup, "_SINGLE_WINDOWS_AT_ONCE", 1000)
     documents = corpus(spark, [*_rows(), (None, "a" * 60)], partitions)
     found = rows_of(remove_repeated_substrings(documents, window, frequent))
     expected = _brute_force(_rows(), window) | {None: (60, b"a" * 60, [])}
