@@ -5,6 +5,7 @@ brings that back to all occurrences, and the sentences of every occurrence but t
 hashes and offsets are shuffled for this, and the join salts a span that many documents share.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,6 +34,9 @@ _SPANS = pa.schema(
 class SpanSettings:
     """A span is a run of ``sentences`` sentences with at least ``min_words`` words; fewer recur by chance.
 
+    A run with too few words takes in further sentences until it has enough, once forwards and once backwards, so
+    that a passage of short sentences is covered up to both its ends.
+
     A shorter run of sentences is a span too if it has ``passage_words`` words, so that a long passage cannot
     escape by having few full stops.
     """
@@ -78,20 +82,34 @@ def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def _sentence_runs(settings: SpanSettings, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The first word and the end of each run of sentences that is long enough. Some reach beyond their text."""
+    for count in range(1, settings.sentences):
+        first, end = bounds[:-count], bounds[count:]
+        is_long = end - first >= settings.passage_words
+        yield first[is_long], end[is_long]
+
+    first, end = bounds[: -settings.sentences], bounds[settings.sentences :]
+    is_short = end - first < settings.min_words
+    yield first[~is_short], end[~is_short]
+    first = first[is_short & (first + settings.min_words <= bounds[-1])]
+    yield first, bounds[np.searchsorted(bounds, first + settings.min_words)]
+    end = end[is_short & (end >= settings.min_words)]
+    yield bounds[np.searchsorted(bounds, end - settings.min_words, "right") - 1], end
+
+
 def _hash_spans(settings: SpanSettings, batches: Batches) -> Batches:
     """Every span with its byte offsets and digest. An ``echo`` repeats an earlier span of its own text."""
     for batch in text_slices(batches, _SLICE_BYTES):
         texts = Texts.of(batch["text"])
         words = split_words(texts)
         bounds = _sentence_bounds(texts, words)
-        owners = np.searchsorted(words.offsets, bounds, "right") - 1
-        runs = []
-        for count in range(1, settings.sentences + 1):
-            rows, first, end = owners[:-count], bounds[:-count], bounds[count:]
-            needed = settings.min_words if count == settings.sentences else settings.passage_words
-            is_span = (end <= words.offsets[rows + 1]) & (end - first >= needed)
-            runs.append((rows[is_span], first[is_span], end[is_span]))
-        rows, first, end = map(np.concatenate, zip(*runs))
+        first, end = map(np.concatenate, zip(*_sentence_runs(settings, bounds)))
+        # A run that is found from both its ends must not pass for its own echo.
+        first, end = np.divmod(np.unique(first << 32 | end), 1 << 32)
+        rows = np.searchsorted(words.offsets, first, "right") - 1
+        in_one_text = end <= words.offsets[rows + 1]
+        rows, first, end = rows[in_one_text], first[in_one_text], end[in_one_text]
 
         hashes = np.column_stack([phrase_hashes(words, first, end, base) for base in MIXERS])
         order = np.lexsort((first, *hashes.T))

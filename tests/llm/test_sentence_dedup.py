@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import chain, islice
 
 from orderlens.llm import queries
 from orderlens.llm.sentence_dedup import remove_repeated_sentences
@@ -16,16 +17,26 @@ def _sentences(text: str) -> list[str]:
     return list(filter(None, sentences))
 
 
+def _runs(sizes: list[int]) -> set[tuple[int, int]]:
+    runs = set()
+    for first in range(len(sizes)):
+        ends = range(first + 1, len(sizes) + 1)
+        runs.update((first, end) for end in ends[:2] if sum(sizes[first:end]) >= 30)
+        if len(ends) >= 3:
+            for grown in ((first, end) for end in ends[2:]), ((start, first + 3) for start in range(first, -1, -1)):
+                runs.update(islice((run for run in grown if sum(sizes[slice(*run)]) >= 8), 1))
+    return runs
+
+
 def _brute_force(rows: list[tuple]) -> dict[int, str]:
     seen, results = set(), {}
     for doc_id, text in sorted(dict(rows).items()):
         sentences, removed = _sentences(text or ""), set()
-        for first in range(len(sentences)):
-            for end in range(first + 1, min(first + 3, len(sentences)) + 1):
-                words = tuple("".join(sentences[first:end]).encode().split())
-                if len(words) >= (8 if end - first == 3 else 30):
-                    removed.update(range(first, end) if words in seen else ())
-                    seen.add(words)
+        split = [sentence.encode().split() for sentence in sentences]
+        for first, end in sorted(_runs(list(map(len, split)))):
+            words = tuple(chain(*split[first:end]))
+            removed.update(range(first, end) if words in seen else ())
+            seen.add(words)
         kept = (sentence for index, sentence in enumerate(sentences) if index not in removed)
         results[doc_id] = re.match(r"\s*", text or "", re.ASCII)[0] + "".join(kept)
     return results
@@ -48,6 +59,14 @@ def test_the_first_occurrence_stays_and_later_ones_go(spark):
     assert (result[5].n_removed, list(map(tuple, result[5].removed))) == (len(passage) + 1, [(12, 13 + len(passage))])
 
 
+def test_a_copied_passage_of_short_sentences_goes_entirely(spark):
+    lines, short_tail = prose(1, 150).replace(" ", "\n") + "\n", f"{prose(2, 10)}. Yes. No. Stop! Go! "
+    rows = [(1, lines), (2, lines), (3, f"Menu\n{lines}End"), (4, short_tail), (5, f"{short_tail}Bye.")]
+    rows += [(6, "Too. Few. Words. Here."), (7, "Too. Few. Words. Here.")]
+    found = dict(rows_of(remove_repeated_sentences(corpus(spark, rows, 1)), "doc_id", "text"))
+    assert found == dict(rows) | {2: "", 3: "Menu\nEnd", 5: "Bye."}
+
+
 def test_removal_equals_brute_force(spark, without_broadcast):
     chance, endings = random.Random(4), [". ", "\n", "?) ", "!\r\n"]
     stock = [prose(seed, chance.choice([1, 2, 5, 17])) + chance.choice(endings) for seed in range(9)]
