@@ -1,13 +1,14 @@
 """Removing repeated passages by sliding spans of sentences.
 
-Every run of a few consecutive sentences is hashed. An aggregation finds the first document of each hash, a join
-brings that back to all occurrences, and the sentences of every occurrence but the first are cut out. Only
-hashes and offsets are shuffled for this, and the join salts a span that many documents share.
+Every run of a few consecutive sentences is hashed, and so is every sentence with the words around it. An
+aggregation finds the first document of each hash, a join brings that back to all occurrences, and the sentences
+of every occurrence but the first are cut out. Only hashes and offsets are shuffled for this, and the join salts
+a span that many documents share.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.spans import remove_spans
-from orderlens.llm.staging import scratch_tables, staged
+from orderlens.llm.staging import Stage, scratch_tables, staged
 from orderlens.llm.tables import identified_texts
 from orderlens.llm.tasks import Batches, map_batches, text_slices
 from orderlens.llm.text_arrays import MIXERS, Texts, Words, phrase_hashes, split_words
 from orderlens.operators.joins import lookup
 
 _SLICE_BYTES = 1 << 20
+# The spans outweigh their texts, so they are split by hash into parts that are on disk one after the other.
+_PASSES = 2
 _TERMINATORS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 
@@ -37,8 +40,10 @@ class SpanSettings:
     A run with too few words takes in further sentences until it has enough, once forwards and once backwards, so
     that a passage of short sentences is covered up to both its ends.
 
-    A shorter run of sentences is a span too if it has ``passage_words`` words, so that a long passage cannot
-    escape by having few full stops.
+    A shorter run of sentences is a span too if it has ``passage_words`` words. A sentence with fewer is filled up
+    to that many with the words before it, with those after it, and with half of each. These must match too, but
+    only the sentence is removed. So a repeated passage of 1.5 times ``passage_words`` loses all its whole
+    sentences, wherever it starts and ends. A sentence that is repeated only in part stays.
     """
 
     sentences: int = 3
@@ -57,11 +62,8 @@ def remove_repeated_sentences(documents: DataFrame, settings: SpanSettings = Spa
     repeated rows get the same result, and no documents give no rows.
     """
     with scratch_tables(documents.sparkSession) as stage:
-        spans = stage(map_batches(identified_texts(documents), partial(_hash_spans, settings), _SPANS))
-        holders = spans.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        shared = stage(holders.where("first_id < last_id").drop("last_id"))
-        copied = lookup(spans, {"digest": shared}).where("doc_id > first_id").drop("first_id")
-        repeats = copied.unionByName(spans.where("echo")).groupBy("doc_id")
+        parts = [_repeated_spans(documents, settings, part, stage) for part in range(_PASSES)]
+        repeats = reduce(DataFrame.unionByName, parts).groupBy("doc_id")
         cuts = staged(repeats.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return remove_spans(documents, cuts).select(
         "doc_id",
@@ -72,6 +74,16 @@ def remove_repeated_sentences(documents: DataFrame, settings: SpanSettings = Spa
     )
 
 
+def _repeated_spans(documents: DataFrame, settings: SpanSettings, part: int, store: Stage) -> DataFrame:
+    """``doc_id, start, end`` of the spans in one part of the hashes that occur earlier."""
+    with scratch_tables(documents.sparkSession) as stage:
+        spans = stage(map_batches(identified_texts(documents), partial(_hash_spans, settings, part), _SPANS))
+        holders = spans.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        shared = stage(holders.where("first_id < last_id").drop("last_id"))
+        copied = lookup(spans, {"digest": shared}).where("doc_id > first_id").drop("first_id")
+        return store(copied.unionByName(spans.where("echo")).select("doc_id", "start", "end"))
+
+
 def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
     """The first word of every sentence, followed by the number of words."""
     last = words.ends - 1
@@ -98,25 +110,47 @@ def _sentence_runs(settings: SpanSettings, bounds: np.ndarray) -> Iterator[tuple
     yield bounds[np.searchsorted(bounds, end - settings.min_words, "right") - 1], end
 
 
-def _hash_spans(settings: SpanSettings, batches: Batches) -> Batches:
-    """Every span with its byte offsets and digest. An ``echo`` repeats an earlier span of its own text."""
+def _spans(settings: SpanSettings, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The first word and the end of what each span compares, and the same of the sentences that it removes."""
+    first, end = map(np.concatenate, zip(*_sentence_runs(settings, bounds)))
+    # A run may be found from both its ends.
+    first, end = np.divmod(np.unique(first << 32 | end), 1 << 32)
+    yield first, end, first, end
+
+    is_short = np.diff(bounds) < settings.passage_words
+    first, end = bounds[:-1][is_short], bounds[1:][is_short]
+    missing = settings.passage_words - (end - first)
+    for before in (0, missing // 2, missing):
+        yield first - before, end + missing - before, first, end
+
+
+def _hash_spans(settings: SpanSettings, part: int, batches: Batches) -> Batches:
+    """The spans of one part with their byte offsets and digests. An ``echo`` repeats an earlier span of its text."""
     for batch in text_slices(batches, _SLICE_BYTES):
         texts = Texts.of(batch["text"])
         words = split_words(texts)
-        bounds = _sentence_bounds(texts, words)
-        first, end = map(np.concatenate, zip(*_sentence_runs(settings, bounds)))
-        # A run that is found from both its ends must not pass for its own echo.
-        first, end = np.divmod(np.unique(first << 32 | end), 1 << 32)
-        rows = np.searchsorted(words.offsets, first, "right") - 1
-        in_one_text = end <= words.offsets[rows + 1]
-        rows, first, end = rows[in_one_text], first[in_one_text], end[in_one_text]
-
-        hashes = np.column_stack([phrase_hashes(words, first, end, base) for base in MIXERS])
-        order = np.lexsort((first, *hashes.T))
-        echo = np.zeros(len(order), bool)
-        echo[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]).all(axis=1) & (np.diff(rows[order]) == 0)
+        spans = np.hstack(list(_spans(settings, _sentence_bounds(texts, words))))
+        rows = np.searchsorted(words.offsets, spans[2], "right") - 1
+        in_one_text = (spans[0] >= words.offsets[rows]) & (spans[1] <= words.offsets[rows + 1])
+        spans = np.vstack([spans, rows])[:, in_one_text]
+
+        hashes = np.column_stack([phrase_hashes(words, *spans[:2], base) for base in MIXERS])
+        in_part = hashes[:, 0] % _PASSES == part
+        hashes, (position, _, first, end, rows) = hashes[in_part], spans[:, in_part]
+        echo = _echoes(hashes, rows, position)
 
         next_word = np.append(words.starts, len(texts.data))[end]
         edges = np.array([words.starts[first], np.minimum(next_word, texts.offsets[rows + 1])]) - texts.offsets[rows]
         digests = Texts(hashes.ravel().view(np.uint8), 16 * np.arange(len(hashes) + 1)).to_arrow()
         yield pa.record_batch([batch["doc_id"].take(rows), *edges.astype(np.int32), digests, echo], _SPANS)
+
+
+def _echoes(hashes: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Whether each hash has an earlier position in its row. Spans of different sentences may share a position."""
+    order = np.lexsort((positions, *hashes.T))
+    hashes, rows, positions = hashes[order], rows[order], positions[order]
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (hashes[1:] != hashes[:-1]).any(axis=1) | (rows[1:] != rows[:-1])
+    echo = np.empty(len(order), bool)
+    echo[order] = positions > positions[is_new][np.cumsum(is_new) - 1]
+    return echo

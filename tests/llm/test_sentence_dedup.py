@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import chain, islice
+from itertools import accumulate, chain, count, islice
 
 from orderlens.llm import queries
 from orderlens.llm.sentence_dedup import remove_repeated_sentences
@@ -29,14 +29,19 @@ def _runs(sizes: list[int]) -> set[tuple[int, int]]:
 
 
 def _brute_force(rows: list[tuple]) -> dict[int, str]:
-    seen, results = set(), {}
+    seen, results = {}, {}
     for doc_id, text in sorted(dict(rows).items()):
         sentences, removed = _sentences(text or ""), set()
         split = [sentence.encode().split() for sentence in sentences]
-        for first, end in sorted(_runs(list(map(len, split)))):
-            words = tuple(chain(*split[first:end]))
-            removed.update(range(first, end) if words in seen else ())
-            seen.add(words)
+        words, sizes = tuple(chain(*split)), list(map(len, split))
+        bounds = [0, *accumulate(sizes)]
+        spans = [(bounds[first], bounds[end], first, end) for first, end in _runs(sizes)]
+        for index, size in enumerate(sizes):
+            starts = (bounds[index] - before for before in (0, (30 - size) // 2, 30 - size) if size < 30)
+            spans += [(start, start + 30, index, index + 1) for start in starts if 0 <= start <= len(words) - 30]
+        for start, stop, first, end in sorted(spans):
+            if seen.setdefault(words[start:stop], (doc_id, start)) != (doc_id, start):
+                removed.update(range(first, end))
         kept = (sentence for index, sentence in enumerate(sentences) if index not in removed)
         results[doc_id] = re.match(r"\s*", text or "", re.ASCII)[0] + "".join(kept)
     return results
@@ -67,6 +72,20 @@ def test_a_copied_passage_of_short_sentences_goes_entirely(spark):
     assert found == dict(rows) | {2: "", 3: "Menu\nEnd", 5: "Bye."}
 
 
+def test_a_passage_that_starts_and_ends_inside_sentences_loses_its_whole_ones(spark):
+    shapes = [(sizes, lead) for sizes in ([1], [12], [29], [9, 14]) for lead in range(1, 45 - sum(sizes))]
+    seeds, rows, expected = count(), [], {}
+    for sizes, lead in shapes:
+        whole = "".join(f"{prose(next(seeds), size)}. " for size in sizes)
+        head, tail = f"{prose(next(seeds), lead)}. ", prose(next(seeds), 45 - sum(sizes) - lead)
+        for kept in (whole, ""):
+            before, after = prose(next(seeds), 5), prose(next(seeds), 5)
+            expected[len(rows)] = f"{before} {head}{kept}{tail} {after}."
+            rows.append((len(rows), f"{before} {head}{whole}{tail} {after}."))
+        rows.append((len(rows), f"{prose(next(seeds), 30)}. {whole}{prose(next(seeds), 30)}."))
+    assert dict(rows_of(remove_repeated_sentences(corpus(spark, rows)), "doc_id", "text")) == dict(rows) | expected
+
+
 def test_removal_equals_brute_force(spark, without_broadcast):
     chance, endings = random.Random(4), [". ", "\n", "?) ", "!\r\n"]
     stock = [prose(seed, chance.choice([1, 2, 5, 17])) + chance.choice(endings) for seed in range(9)]
