@@ -39,6 +39,15 @@ _CREDENTIAL = re.compile(
     re.ASCII | re.IGNORECASE | re.VERBOSE,
 )
 _VARIABLE = re.compile(r"\$[A-Z_]+|\$?\{.*\}|<.*>|%\w+%")
+# What stands where a credential is unset, hidden or still to be filled in.
+_PLACEHOLDER = re.compile(
+    rf"""
+    none | null | nil | true | false | redacted | example | sample | dummy | todo | change[_-]?me
+    | your [_-]? (?:{_CREDENTIAL_NAMES}|key) (?:[_-]?here)?
+    | x{{3,}} | \*{{3,}} | \.{{3,}}
+    """,
+    re.ASCII | re.IGNORECASE | re.VERBOSE,
+)
 # Every finding holds one of these. One automaton pass over a batch spares most texts the four searches.
 _ANY_SIGN = f"(?i:{_CREDENTIAL_NAMES}|authorization:)|://|AKIA|[0-9a-f]{{16}}"
 
@@ -59,13 +68,11 @@ _FINDINGS = pa.schema({"doc_id": pa.int64(), "findings": pa.list_(_FINDING)})
 
 @dataclass(frozen=True)
 class SecretSettings:
-    """Bounds on the decimal logarithm of a credential's guesses, for an attacker who knows the ranked ``words``.
+    """A bound on the decimal logarithm of a credential's guesses, for an attacker who knows the ranked ``words``.
 
-    Below ``placeholder_cost`` a value, such as ``changeme`` or ``xxxx``, gives nothing away. From ``strong_cost``
-    it is ``strong``, and between the two ``weak``.
+    From ``strong_cost`` a value is ``strong``. Below that it is ``weak``, however easy it is to guess.
     """
 
-    placeholder_cost: float = 4.0
     strong_cost: float = 12.0
     words: Sequence[str] = COMMON_WORDS
 
@@ -75,8 +82,8 @@ def scan_secrets(documents: DataFrame, settings: SecretSettings = SecretSettings
 
     ``assign`` is a credential's name with an assigned value of 12 or more key characters, ``access`` a cloud
     access key id, and ``hex`` 16 or more hexadecimal digits. ``weak`` and ``strong`` are values in a credential's
-    place: an assignment, a command-line flag, an authorization header or a URL. Findings of different kinds may
-    overlap.
+    place: an assignment, a command-line flag, an authorization header or a URL. Variables and placeholders, such
+    as ``changeme`` or ``xxxx``, are neither. Findings of different kinds may overlap.
 
     Rows are scanned on their own, so null and repeated ids pass through. A null or empty text has no findings,
     and no documents give no rows.
@@ -106,9 +113,8 @@ def _pattern_findings(text: str) -> Iterator[Finding]:
 def _credential_findings(text: str, guess_cost: GuessCost, settings: SecretSettings) -> Iterator[Finding]:
     for match in _CREDENTIAL.finditer(text):
         value = match[match.lastindex]
-        if _VARIABLE.fullmatch(value):
+        if _VARIABLE.fullmatch(value) or _PLACEHOLDER.fullmatch(value):
             continue
         cost, segments = guess_cost.estimate(value)
-        if cost >= settings.placeholder_cost:
-            kind = "strong" if cost >= settings.strong_cost else "weak"
-            yield Finding(kind, *match.span(match.lastindex), cost, [segment.kind for segment in segments])
+        kind = "strong" if cost >= settings.strong_cost else "weak"
+        yield Finding(kind, *match.span(match.lastindex), cost, [segment.kind for segment in segments])

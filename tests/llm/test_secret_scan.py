@@ -63,6 +63,16 @@ def test_credentials_are_rated_and_placeholders_left_alone(spark):
         assert [(found.kind, text[found.start : found.end]) for found in findings] == cases[text]
 
 
+def test_the_easiest_passwords_are_weak_and_not_placeholders(spark):
+    # Made-up credentials.
+    passwords = ["admin", "letmein", "P@ssw0rd", "Welcome1", "password", "0000", "changeme1"]
+    values = [*passwords, "CHANGE_ME", "null", "XXXX", "****", "your_token_here", "$DB_PASSWORD"]
+    texts = ["db://root:letmein@host", *(f"pwd: {value}" for value in values)]
+    scanned = rows_of(scan_secrets(corpus(spark, list(enumerate(texts)))))
+    found = [(one.kind, texts[doc_id][one.start : one.end]) for doc_id, findings in scanned for one in findings]
+    assert_same_rows(found, [("weak", password) for password in ["letmein", *passwords]])
+
+
 @pytest.mark.parametrize(
     ("password", "kinds"),
     [
