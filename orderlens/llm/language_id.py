@@ -84,7 +84,7 @@ def identify_languages(
     """For each row of ``evidence`` (keys, ``text, host, declared``): ``language, confidence, familiarity, accepted``.
 
     Confidence is the language's posterior probability, and a tie goes to the first language by name. A text
-    that is null or has no letters the model knows gets no language and is not accepted. A null host gives the
+    that is null or has no familiar letter trigram gets no language and is not accepted. A null host gives the
     corpus's prior; a null or unknown declaration or suffix says nothing. Null and repeated keys pass through,
     and no rows give no rows.
     """

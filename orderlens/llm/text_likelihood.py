@@ -1,6 +1,7 @@
 """A naive Bayes model of the byte trigrams of each language. Bytes that are not UTF-8 are read as U+FFFD."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -19,26 +20,37 @@ MAX_LANGUAGES = 256
 _FEATURE_BITS = 16
 _SLICE_BYTES = 1 << 19
 _SMOOTHING = 0.01
+# A large sample holds nearly every trigram somewhere, in names, codes and quotations. So the rarest trigrams, which
+# together make up this share of a language, are unfamiliar.
+_STRAY_SHARE = 0.01
+# A trigram with this share is familiar in any case, so that a very repetitive text does not crowd it out.
+_COMMON_SHARE = 1e-4
+# Texts with more than this share of trigrams that occur only once are too few to recognise their own language.
+_MAX_UNIQUE_SHARE = 0.1
 # Trigrams that are not centred on a letter all go to this feature, which says nothing about the language.
 _IGNORED = 0
 # Bytes of characters beyond ASCII count as letters. Everything else but a-z is a word break.
 _BREAK = ord(" ")
 _LETTERS = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else _BREAK for byte in range(256)], np.uint32)
 
-_COUNTS = pa.schema({"language": pa.int64(), "feature": pa.int64(), "count": pa.int64()})
+# Each row counts either a feature or the copies of a text.
+_COUNTS = pa.schema({"language": pa.int64(), "feature": pa.int64(), "text_hash": pa.int64(), "count": pa.int64()})
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """How often each hashed trigram occurred in each of the ``languages``: one row of ``counts`` for each."""
+    """How often each hashed trigram occurred in each of the ``languages``: one row of ``counts`` for each.
+
+    ``fitted_texts`` has the hash of every text that was counted, with its number of copies in each such row.
+    """
 
     languages: tuple[str, ...]
     counts: np.ndarray
+    fitted_texts: dict[int, dict[int, int]] = field(default_factory=dict)
 
     def log_probabilities(self) -> np.ndarray:
         """Each language's trigram frequencies, mixed with a little of the uniform distribution."""
-        shares = self.counts / np.maximum(self.counts.sum(axis=1, keepdims=True), 1)
-        table = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / self.counts.shape[1])
+        table = _smoothed_log(self.counts / np.maximum(self.counts.sum(axis=1, keepdims=True), 1))
         table[:, _IGNORED] = 0
         return table.astype(np.float32)
 
@@ -46,7 +58,7 @@ class TrigramModel:
 def fit_trigram_model(labelled: DataFrame, rows_per_language: int = 5000) -> TrigramModel:
     """Count trigrams in the whole texts of a sample of ``labelled`` (``doc_id, text, lang``).
 
-    A hash of the id picks about ``rows_per_language`` rows of each language, or all if it has fewer. Rows
+    A hash of id and text picks about ``rows_per_language`` rows of each language, or all if it has fewer. Rows
     without a label are skipped, and without any the model knows no language. The model's size is bounded by
     ``MAX_LANGUAGES``; more labels than that are an error.
     """
@@ -55,27 +67,36 @@ def fit_trigram_model(labelled: DataFrame, rows_per_language: int = 5000) -> Tri
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     counts = np.zeros((len(sizes), 1 << _FEATURE_BITS), np.float32)
+    fitted_texts = {}
     if sizes:
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         share = F.get(F.lit([rows_per_language / size for size in sizes.values()]), language)
-        sample = labelled.where(F.isnotnull("text") & (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < share * 2**53))
-        partial_counts = map_batches(
-            with_valid_text(sample.select(language.alias("language"), "text")), partial(_count, len(sizes)), _COUNTS
-        )
-        totals = partial_counts.groupBy("language", "feature").agg(F.sum("count").alias("count")).toArrow()
-        counts[totals["language"].to_numpy(), totals["feature"].to_numpy()] = totals["count"].to_numpy()
-    return TrigramModel(tuple(sizes), counts)
+        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11)
+        sample = labelled.where(F.isnotnull("text") & (draw < share * 2**53))
+        sample = sample.select(language.alias("language"), F.xxhash64("text").alias("text_hash"), "text")
+        partial_counts = map_batches(with_valid_text(sample), partial(_count, len(sizes)), _COUNTS)
+        totals = partial_counts.groupBy("language", "feature", "text_hash").agg(F.sum("count").alias("count")).toArrow()
+        trigrams = totals.filter(totals["feature"].is_valid())
+        counts[trigrams["language"].to_numpy(), trigrams["feature"].to_numpy()] = trigrams["count"].to_numpy()
+        for text in totals.filter(totals["feature"].is_null()).to_pylist():
+            fitted_texts.setdefault(text["text_hash"], {})[text["language"]] = text["count"]
+    return TrigramModel(tuple(sizes), counts, fitted_texts)
 
 
 def with_text_likelihoods(rows: DataFrame, model: TrigramModel) -> DataFrame:
     """Replace ``text`` by its ``log_likelihoods``, one per language, and its ``familiarity``.
 
-    That is the share of its letter trigrams that its likeliest language was seen with, and 0 without letters.
+    That is the share of its letter trigrams that are usual in its likeliest language, and 0 without letters. What
+    is usual depends on relative frequencies, so a larger sample does not make strange texts more familiar.
+
+    A text that the model was fitted on is scored without its own counts and those of its copies, unless the rest
+    of its language is too little to judge by.
     """
     others = rows.drop("text")
     added = [pa.field("log_likelihoods", pa.list_(pa.float64())), pa.field("familiarity", pa.float64())]
     schema = pa.schema([*to_arrow_schema(others.schema), *added])
-    texts = rows.select(*others.columns, F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = rows.select(*others.columns, F.xxhash64(text).alias("text_hash"), text.alias("text"))
     return map_batches(with_valid_text(texts), partial(_score, model, schema), schema)
 
 
@@ -95,21 +116,59 @@ def _count(language_count: int, batches: Batches) -> Batches:
         features, offsets = _features(batch["text"])
         cells = np.repeat(batch["language"].to_numpy().astype(np.intp) << _FEATURE_BITS, np.diff(offsets)) + features
         np.add.at(counts, cells[features != _IGNORED], 1)
+        copies = np.ones(len(batch), np.int64)
+        yield pa.record_batch([batch["language"], pa.nulls(len(batch)), batch["text_hash"], copies], _COUNTS)
     cells = np.flatnonzero(counts)
-    yield pa.record_batch([*np.divmod(cells, 1 << _FEATURE_BITS), counts[cells]], _COUNTS)
+    yield pa.record_batch([*np.divmod(cells, 1 << _FEATURE_BITS), pa.nulls(len(cells)), counts[cells]], _COUNTS)
+
+
+def _smoothed_log(shares: np.ndarray) -> np.ndarray:
+    return np.log((1 - _SMOOTHING) * shares + _SMOOTHING / (1 << _FEATURE_BITS))
+
+
+def _least_usual_count(counts: np.ndarray) -> float:
+    """The count from which a trigram is usual in the language that has these ``counts``."""
+    ranked = np.sort(counts[counts > 0]).astype(np.float64)
+    if not len(ranked):
+        return np.inf
+    sums = np.cumsum(ranked)
+    return min(ranked[np.searchsorted(sums, _STRAY_SHARE * sums[-1], "right")], _COMMON_SHARE * sums[-1])
+
+
+def _held_out_scores(model: TrigramModel, text_hash: int, features: np.ndarray) -> Iterator[tuple[int, float, int]]:
+    """Each language that a text was counted in, with its log-likelihood and usual trigrams as if it had not been."""
+    features, own = np.unique(features[features != _IGNORED], return_counts=True)
+    for language, copies in model.fitted_texts[text_hash].items():
+        rest = model.counts[language].copy()
+        rest[features] -= (copies * own).astype(rest.dtype)
+        total = rest.sum()
+        if np.count_nonzero(rest == 1) < _MAX_UNIQUE_SHARE * total:
+            is_usual = rest[features] >= _least_usual_count(rest)
+            yield language, own @ _smoothed_log(rest[features] / total), own @ is_usual
 
 
 def _score(model: TrigramModel, schema: pa.Schema, batches: Batches) -> Batches:
-    tables, seen = model.log_probabilities(), model.counts.ravel() > 0
+    tables, held_out = model.log_probabilities(), {}
+    is_usual = np.array([counts >= _least_usual_count(counts) for counts in model.counts]).ravel()
     for batch in text_slices(batches, _SLICE_BYTES):
         features, offsets = _features(batch["text"])
         starts = offsets[:-1]
         scores, familiarity = np.empty((len(batch), len(tables))), np.zeros(len(batch))
         for language, table in enumerate(tables):
             scores[:, language] = np.add.reduceat(table[features], starts)
+
+        held_out_usual = np.full(scores.shape, -1)
+        for row, text_hash in enumerate(batch["text_hash"].to_pylist()):
+            if text_hash in model.fitted_texts and text_hash not in held_out:
+                held_out[text_hash] = list(_held_out_scores(model, text_hash, features[starts[row] : offsets[row + 1]]))
+            for language, score, usual in held_out.get(text_hash, ()):
+                scores[row, language], held_out_usual[row, language] = score, usual
+
         if len(tables):
-            cells = np.repeat(scores.argmax(axis=1) << _FEATURE_BITS, np.diff(offsets)) + features
-            letters = np.add.reduceat(features != _IGNORED, starts, dtype=np.int64)
-            familiarity = np.add.reduceat(seen[cells], starts, dtype=np.int64) / np.maximum(letters, 1)
+            best = scores.argmax(axis=1)
+            cells = np.repeat(best << _FEATURE_BITS, np.diff(offsets)) + features
+            usual = held_out_usual[np.arange(len(batch)), best]
+            usual = np.where(usual < 0, np.add.reduceat(is_usual[cells], starts, dtype=np.int64), usual)
+            familiarity = usual / np.maximum(np.add.reduceat(features != _IGNORED, starts, dtype=np.int64), 1)
         lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * len(tables), scores.ravel())
-        yield pa.record_batch([*batch.columns[:-1], lists, familiarity], schema)
+        yield pa.record_batch([*batch.columns[:-2], lists, familiarity], schema)

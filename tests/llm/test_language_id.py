@@ -85,6 +85,34 @@ def test_filtering_relabels_good_rows_and_drops_the_rest(spark, model):
     assert language_id.keep_languages(documents, model, LanguageSettings(languages=["de"])).count() == 2
 
 
+def test_a_fitted_text_is_scored_as_if_it_were_new(spark):
+    clean = [(seed, _text(language, seed), language) for language in _SYLLABLES for seed in range(20)]
+    # Made-up junk, twice, under a language's label.
+    documents = corpus(spark, [*clean, (50, "zzz wxyj plmk", "de"), (51, "zzz wxyj plmk", "de")])
+    with_junk, without_junk = fit_trigram_model(documents), fit_trigram_model(corpus(spark, clean))
+    junk = documents.where("doc_id = 50").select("text")
+    fitted, new = (with_text_likelihoods(junk, model).first() for model in (with_junk, without_junk))
+    assert fitted.familiarity == new.familiarity and fitted.log_likelihoods == pytest.approx(new.log_likelihoods)
+    assert_same_rows(rows_of(language_id.keep_languages(documents, with_junk), "doc_id", "text", "lang"), clean)
+
+
+@pytest.mark.parametrize("size", [50, 3000])
+def test_stray_codes_do_not_become_familiar_in_a_larger_sample(spark, size):
+    chance = random.Random(3)
+    # Made-up codes: one ends each labelled text, and the last hundred are a text of their own.
+    codes = ["".join(chance.choices("abcdef", k=4)) for _ in range(size + 100)]
+    rows = [(seed, f"{_text('de', seed, 100)} {codes[seed]}", "de") for seed in range(size)]
+    texts = small_table(spark, "doc_id long, text string", [(1, " ".join(codes[size:])), (2, _text("de", size))])
+    scored = with_text_likelihoods(texts, fit_trigram_model(corpus(spark, rows)))
+    familiarity = dict(rows_of(scored, "doc_id", "familiarity"))
+    assert familiarity[1] < 0.5 and familiarity[2] == 1
+
+
+def test_a_language_with_too_little_text_keeps_its_labelled_rows(spark):
+    documents = corpus(spark, [(1, "The river was cold."), (2, "Bring your own lunch."), (3, "Few ships sail by.")])
+    assert language_id.keep_languages(documents, fit_trigram_model(documents)).count() == 3
+
+
 def test_a_hundred_languages_are_told_apart(spark):
     rows = [(number, chr(0x4E00 + number) * 20, f"l{number:02}") for number in range(100)]
     documents = corpus(spark, rows)
