@@ -119,10 +119,20 @@ def check_foreign_keys(star: Star) -> DataFrame:
     )
 
 
+def _broken_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each null or repeated key once.
+
+    Sorted keys need no hash table, and a merge join leaves them sorted. No task shuffles more than two of a key.
+    """
+    copy = F.col("_copy")
+    numbered = rows.select(key, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))).alias("_copy"))
+    return numbered.where((copy <= 2) & (copy == F.when(F.isnull(key), 1).otherwise(2))).select(key)
+
+
 def primary_key_violations(star: Star) -> DataFrame:
     """One row, with the ``constraint_name``, for each null or repeated key of the three tables."""
     violations = (
-        check_primary_key(getattr(star, table).select(key), key).select(F.lit(f"pk_{table}").alias("constraint_name"))
+        _broken_keys(getattr(star, table), key).select(F.lit(f"pk_{table}").alias("constraint_name"))
         for table, key in PRIMARY_KEYS.items()
     )
     return reduce(DataFrame.unionByName, violations)

@@ -16,7 +16,7 @@ from orderlens.operators.joins import lookup
 from orderlens.operators.ledger import LEDGER_SCHEMA, ledger_entries
 from orderlens.plans.warehouse import in_date_order, start_warehouse, update_daily_sales
 from orderlens.schema import PRIMARY_KEYS, Star
-from orderlens.session import in_background, materialized
+from orderlens.session import bounded_tasks, in_background, materialized
 from orderlens.sources.tables import (
     append_rows,
     output_folder,
@@ -57,11 +57,12 @@ def _apply_plan(plans: Versions, ledger: Versions, warehouse: str) -> None:
         start(append_rows, missing.dim_customers, warehouse, "dim_customers")
         start(append_rows, missing.dim_products, warehouse, "dim_products")
         start(replace_table, planned("quarantine"), warehouse, f"quarantined_lines/backfill={number}")
-    append_rows(in_date_order(missing.fact_orders), warehouse, "fact_orders")
-    with in_background(spark) as start:
-        start(update_daily_sales, read_facts(spark, warehouse), warehouse)
-        loaded = star.rows_with_keys(read_star(spark, warehouse), inserts)
-        quality.require_no_violations(quality.primary_key_violations(loaded))
+    with bounded_tasks(spark, max(inserts.fact_orders.count(), read_facts(spark, warehouse).count())):
+        append_rows(in_date_order(missing.fact_orders), warehouse, "fact_orders")
+        with in_background(spark) as start:
+            start(update_daily_sales, read_facts(spark, warehouse), warehouse)
+            loaded = star.rows_with_keys(read_star(spark, warehouse), inserts)
+            quality.require_no_violations(quality.primary_key_violations(loaded))
     ledger.write(planned("ledger"), number)
 
 

@@ -11,7 +11,7 @@ from orderlens.operators import history, marts, quality, star
 from orderlens.operators.cleansing import loadable_lines, rejected_lines, with_delivery
 from orderlens.operators.csv_lines import LINE_KEY, stage_order_lines
 from orderlens.schema import NOT_NULL_COLUMNS, PRIMARY_KEYS, Star
-from orderlens.session import in_background, materialized, run_together, small_table
+from orderlens.session import bounded_tasks, in_background, materialized, run_together, small_table
 from orderlens.sources import storage
 from orderlens.sources.database import (
     create_database,
@@ -91,8 +91,9 @@ def load_star(lines: DataFrame, database: str, first_by: Sequence[str] = ()) ->
         start(star.dim_customers(lines).write.insertInto, f"{database}.dim_customers")
         start(star.dim_products(lines).write.insertInto, f"{database}.dim_products")
         expected = _key_counts(lines)
-    in_date_order(star.fact_orders(lines, first_by=first_by)).write.insertInto(f"{database}.fact_orders")
-    _verify_star(expected, read_star(spark, CATALOG_PREFIX + database)._asdict())
+    with bounded_tasks(spark, expected["fact_orders"]):
+        in_date_order(star.fact_orders(lines, first_by=first_by)).write.insertInto(f"{database}.fact_orders")
+        _verify_star(expected, read_star(spark, CATALOG_PREFIX + database)._asdict())
     return expected
 
 
@@ -140,20 +141,9 @@ def _distinct_keys(lines: DataFrame) -> Star:
     return Star(*run_together(lines.sparkSession, keys))
 
 
-def load_increment(raw: DataFrame, warehouse: str, export_name: str) -> DataFrame:
-    """Append an export's unseen customers, products and lines to the tables in a folder; report per table.
-
-    Only keys that a table lacks are inserted and no stored row changes, so running it again after a stop
-    completes the load. Only the export's keys are looked up and verified. Rows that cannot be loaded go to
-    ``quarantined_rows``, in one partition per ``export_name``.
-    """
-    spark = raw.sparkSession
-    with in_background(spark) as start:
-        refused = rejected_lines(raw, NOT_NULL_COLUMNS)
-        start(replace_table, refused, warehouse, f"quarantined_rows/export={export_name}")
-        counted = start(_row_counts, read_star(spark, warehouse))
-        lines = materialized(loadable_lines(raw))
-        keys = _distinct_keys(lines)
+def _insert_unseen(lines: DataFrame, warehouse: str) -> dict[str, int]:
+    """Append and verify what the tables lack, the dimensions first; count the lines' distinct keys per table."""
+    spark, keys = lines.sparkSession, _distinct_keys(lines)
 
     def concerned() -> Star:
         return star.rows_with_keys(read_star(spark, warehouse), keys)
@@ -167,7 +157,26 @@ def load_increment(raw: DataFrame, warehouse: str, export_name: str) -> DataFram
     append_rows(in_date_order(star.fact_orders(lines, stored.fact_orders)), warehouse, "fact_orders")
 
     quality.require_no_violations(quality.primary_key_violations(concerned()))
-    before, after = counted.result(), _row_counts(read_star(spark, warehouse))
+    return offered
+
+
+def load_increment(raw: DataFrame, warehouse: str, export_name: str) -> DataFrame:
+    """Append an export's unseen customers, products and lines to the tables in a folder; report per table.
+
+    Only keys that a table lacks are inserted and no stored row changes, so running it again after a stop
+    completes the load. Only the export's keys are looked up and verified. Rows that cannot be loaded go to
+    ``quarantined_rows``, in one partition per ``export_name``.
+    """
+    spark = raw.sparkSession
+    with bounded_tasks(spark), in_background(spark) as start:
+        refused = rejected_lines(raw, NOT_NULL_COLUMNS)
+        start(replace_table, refused, warehouse, f"quarantined_rows/export={export_name}")
+        counted = start(_row_counts, read_star(spark, warehouse))
+        lines = materialized(loadable_lines(raw))
+    before = counted.result()
+    with bounded_tasks(spark, max(lines.count(), *before.values())):
+        offered = _insert_unseen(lines, warehouse)
+    after = _row_counts(read_star(spark, warehouse))
     inserted = {name: after[name] - before[name] for name in Star._fields}
     report = [(name, before[name], count, offered[name] - count, after[name]) for name, count in inserted.items()]
     return small_table(spark, _LOAD_REPORT, report)

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -38,6 +39,15 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 6
 
+ROWS_PER_PARTITION = 500_000
+# Spark counts these in compressed bytes. In a sort or a hash table, order lines and ids take about ten times that.
+_MAX_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    # A row group cannot be shared between the tasks that read it back.
+    "parquet.block.size": 16 << 20,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults. Without ``master``, ``spark-submit`` decides."""
@@ -66,6 +76,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
+    """Size the block's tasks for sorting ``row_count`` rows in memory: more rows get more tasks, not larger ones.
+
+    The sizes hold for the whole session until the block ends. Where the session's own are finer, they stay.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {name: min(as_bytes(spark.conf.get(name, str(size))), size) for name, size in _MAX_TASK_BYTES.items()}
+    settings["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_PARTITION))
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows, or none, as a table that lives in the plan: reading it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

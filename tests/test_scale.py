@@ -2,13 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens import session
 from orderlens.operators import joins
 from orderlens.operators.joins import lookup
+from orderlens.operators.quality import primary_key_violations
 from orderlens.plans import delay, explore, forecast, kpis, quality, warehouse
-from tests.support import assert_same_rows, executed_plans, plan_of, rows_of
+from tests.support import assert_same_rows, deliver, executed_plans, fact, plan_of, raw_line, rows_of, star
 
 
 def _skewed(spark, hot_key: str):
@@ -109,3 +112,34 @@ def test_a_small_increment_filters_the_stored_facts_before_any_shuffle(spark, aw
     id_scan = r"Location: .*/fact_orders\]\n(?:PushedFilters.*\n)?ReadSchema: struct<row_id:bigint>"
     following = re.findall(id_scan + r"(?s:.*?)\n\(\d+\) (\w*Join|Exchange)", "".join(plans))
     assert following == ["BroadcastHashJoin"] * 2
+
+
+def test_a_larger_increment_is_sorted_by_more_tasks(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "1")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100, raising=False)
+    for name in ("dim_customers", "dim_products", "fact_orders"):
+        deliver(tmp_path / "in", name, [])
+    source = deliver(tmp_path / "in", "raw_order_lines", [raw_line(number) for number in range(600)])
+    report = warehouse.star_incremental_load(spark, source, str(tmp_path / "out"))
+    assert rows_of(report)[-1] == ("fact_orders", 0, 600, 0, 600)
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("out/fact_orders/*.parquet")) < 150
+
+
+def test_task_bounds_keep_finer_settings_and_end_with_their_block(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), session.bounded_tasks(spark, 100 * session.ROWS_PER_PARTITION):
+        assert session.shuffle_partitions(spark) == 100
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
+        raise InterruptedError
+    assert spark.conf.getAll == before
+
+
+def test_keys_are_verified_without_hash_tables_and_thinned_before_the_shuffle(spark):
+    facts = [fact(row_id) for row_id in (1, 2, 2, 3, 3, 3, 3, None, None, None)]
+    violations = primary_key_violations(star(spark, facts))
+    assert "HashAggregate" not in plan_of(violations) and "row_number(), 2, Partial" in plan_of(violations)
+    assert rows_of(violations) == [("pk_fact_orders",)] * 3
+    assert rows_of(primary_key_violations(star(spark, [fact(1), fact(None)]))) == [("pk_fact_orders",)]
