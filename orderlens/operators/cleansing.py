@@ -11,7 +11,9 @@ from pyspark.sql.types import StringType
 from orderlens.functions import rules
 from orderlens.functions.dates import day_first_date, quarter_label
 from orderlens.functions.text import is_blank, null_if_empty, trimmed
+from orderlens.operators.joins import ids_fit_broadcast
 from orderlens.schema import DATE_COLUMNS, KEY_COLUMNS, NOT_NULL_COLUMNS
+from orderlens.session import materialized
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -147,8 +149,18 @@ def rejected_lines(raw: DataFrame, required: Sequence[str] = KEY_COLUMNS) -> Dat
     return raw.withColumn("reason", _evaluated_once(reject_reason(raw, required))).where(F.isnotnull("reason"))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """One cleaned row per line id."""
+def clean_lines(raw: DataFrame, *, find_repeats_first: bool = False) -> DataFrame:
+    """One cleaned row per line id.
+
+    With ``find_repeats_first``, the ids are counted at once and only rows that share theirs are shuffled, unless
+    those ids are too many to broadcast. That takes two more scans of ``raw``. The other rows stay in their order,
+    which usually keeps an order's lines together and so shrinks later aggregations too.
+    """
+    if find_repeats_first:
+        repeated = materialized(raw.groupBy("row_id").count().where("count > 1").select("row_id").dropna())
+        if ids_fit_broadcast(repeated):
+            single, contested = (raw.join(F.broadcast(repeated), "row_id", how) for how in ("left_anti", "left_semi"))
+            return accepted_lines(single).unionByName(clean_lines(contested)).select(*raw.columns)
     return dedup_rows(accepted_lines(raw))
 
 

@@ -1,6 +1,8 @@
 """The totals that tie the five pages of the dashboard together."""
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.errors import DataQualityError
@@ -13,14 +15,43 @@ PAGES = ("executive", "regional", "product", "customers", "forecast")
 _MONTH = "yyyy-MM"
 
 
+def _lines_and_sales() -> tuple[Column, Column]:
+    return F.count("*").alias("line_count"), F.sum("sales").alias("sales")
+
+
+def _order_counts(items: DataFrame, pages: list[str]) -> DataFrame:
+    """The distinct orders of each item. An order is shuffled as one row that lists its items on all ``pages``."""
+    # The struct keeps a null item, which the set would leave out.
+    item_sets = (F.collect_set(F.struct(page))[page].alias(page) for page in pages)
+    return (
+        items.dropna(subset=["order_id"])
+        .groupBy("order_id")
+        .agg(*item_sets)
+        .unpivot([], pages, "page", "items")
+        .select("page", F.explode("items").alias("item"))
+        .groupBy("page", "item")
+        .agg(F.count("*").alias("orders"))
+    )
+
+
+def _segment_totals(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """The customers' page. It alone needs a join, so the other pages' items stay out of that shuffle."""
+    customer = F.struct(*CUSTOMER).alias("_customer")
+    items = segments.select(customer, F.col("segment").alias("item"))
+    return (
+        lookup(lines.select(customer, "order_id", "sales"), {"_customer": items}, "left")
+        .groupBy("item")
+        .agg(*_lines_and_sales(), F.count_distinct("order_id").alias("orders"))
+        .withColumn("page", F.lit("customers"))
+    )
+
+
 def page_totals(lines: DataFrame, segments: DataFrame, forecast: DataFrame) -> DataFrame:
     """Lines, orders and exact sales for every ``item`` of every ``page``, and ``yhat`` for the forecast's months.
 
     The items are years, regions, sub-categories, the customers' ``segments`` and months. Null is an item too.
     """
-    customer = F.struct(*CUSTOMER).alias("_customer")
     items = lines.select(
-        customer,
         "order_id",
         "sales",
         F.year("order_date").cast("string").alias("executive"),
@@ -28,19 +59,12 @@ def page_totals(lines: DataFrame, segments: DataFrame, forecast: DataFrame) -> D
         F.col("sub_category").alias("product"),
         F.date_format("order_date", _MONTH).alias("forecast"),
     )
-    segmented = lookup(items, {"_customer": segments.select(customer, F.col("segment").alias("customers"))}, "left")
-    observed = (
-        segmented.unpivot(["order_id", "sales"], list(PAGES), "page", "item")
-        .groupBy("page", "item")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("sales").alias("sales"),
-        )
-    )
+    pages = items.drop("order_id", "sales").columns
+    sums = items.unpivot("sales", pages, "page", "item").groupBy("page", "item").agg(*_lines_and_sales())
     predicted = forecast.select(F.lit("forecast").alias("page"), F.date_format("ds", _MONTH).alias("item"), "yhat")
+    parts = [sums, _order_counts(items, pages), _segment_totals(lines, segments), predicted]
     return (
-        observed.unionByName(predicted, allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("page", "item")
         .agg(*(total(name).alias(name) for name in ("line_count", "orders", "sales")), F.max("yhat").alias("yhat"))
     )

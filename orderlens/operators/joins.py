@@ -39,7 +39,7 @@ def filter_by_ids(rows: DataFrame, column: str, ids: DataFrame, how: str) -> Dat
 
     Up to ``MAX_BROADCAST_IDS`` are broadcast, unless broadcasts are turned off, which spares shuffling the rows.
     """
-    if _broadcast_threshold(rows) >= 0 and ids.count() <= MAX_BROADCAST_IDS:
+    if ids_fit_broadcast(ids):
         ids = F.broadcast(ids)
     return rows.join(ids, rows[column] == ids[0], how)
 
@@ -58,6 +58,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= _broadcast_threshold(table)
 
 
+def ids_fit_broadcast(ids: DataFrame) -> bool:
+    """Whether broadcasts are on and a stored table of 64-bit ids has at most ``MAX_BROADCAST_IDS`` rows."""
+    return _broadcast_threshold(ids) >= 0 and ids.count() <= MAX_BROADCAST_IDS
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

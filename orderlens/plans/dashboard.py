@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import dashboard, forecast, kpis, rfm, series
 from orderlens.operators.cleansing import clean_lines, rejected_lines
 from orderlens.plans.refresh import Release, new_release
-from orderlens.session import checkpointed, in_background
+from orderlens.session import bounded_tasks, checkpointed, in_background
 from orderlens.sources.tables import output_folder, read_export
 
 
@@ -35,12 +35,13 @@ def dashboard_refresh(
     output = output_folder(spark, source, output)
     with new_release(spark, source, output, "dashboard", run_date=run_date) as release:
         raw = read_export(spark, source)
-        lines = release.write_main_tables(clean_lines(raw), rejected_lines(raw))
-        with in_background(spark) as start:
-            segments = start(_customer_page, release, lines)
-            months = start(_forecast_page, release, lines)
-            start(release.table, "headline_kpis", kpis.executive_snapshot(lines))
-            start(release.table, "annual_kpis", kpis.annual_kpis(lines))
-        totals = release.table("page_totals", dashboard.page_totals(lines, segments.result(), months.result()))
-        dashboard.require_agreement(totals, lines)
+        with bounded_tasks(spark, raw.count()):
+            lines = release.write_main_tables(clean_lines(raw, find_repeats_first=True), rejected_lines(raw))
+            with in_background(spark) as start:
+                segments = start(_customer_page, release, lines)
+                months = start(_forecast_page, release, lines)
+                start(release.table, "headline_kpis", kpis.executive_snapshot(lines))
+                start(release.table, "annual_kpis", kpis.annual_kpis(lines))
+            totals = release.table("page_totals", dashboard.page_totals(lines, segments.result(), months.result()))
+            dashboard.require_agreement(totals, lines)
     return totals.withColumn("sales", F.col("sales").cast("double"))

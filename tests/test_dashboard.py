@@ -1,14 +1,28 @@
+import re
 from pathlib import Path
 
 import pytest
 
 from orderlens.errors import DataQualityError
-from orderlens.operators import dashboard
+from orderlens.operators import dashboard, joins
+from orderlens.operators.cleansing import clean_lines, typed_lines
 from orderlens.plans import forecast
 from orderlens.plans.dashboard import dashboard_refresh
 from orderlens.plans.dashboard_sql import OBSERVED_PAGE_TOTALS
+from orderlens.session import small_table
 from orderlens.sources.releases import current_release, read_published
-from tests.support import assert_matches_sql, deliver, raw_line, rows_of, write_empty_tables
+from orderlens.sources.tables import read_export
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    executed_plans,
+    export,
+    plan_of,
+    raw_line,
+    rows_of,
+    write_empty_tables,
+)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
@@ -37,3 +51,31 @@ def test_pages_are_published_with_the_forecast_and_only_if_they_agree(spark, tmp
     with pytest.raises(DataQualityError, match="pages disagree"):
         dashboard_refresh(spark, deliver(Path(source), "raw_order_lines", [raw_line(99)]), output)
     assert rows_of(read_published(spark, output, "headline_kpis"), "total_revenue") == [(6500,)]
+
+
+def test_lines_with_an_id_of_their_own_are_published_without_a_shuffle(spark, tmp_path):
+    source = deliver(tmp_path, "raw_order_lines", [raw_line(1), raw_line(2), raw_line(2, 5)])
+    plans = executed_plans(spark, lambda: dashboard_refresh(spark, source))
+    (written,) = (plan for plan in plans if re.search(r"Arguments: \S*/order_lines, .*Parquet", plan))
+    first_branch = written[: written.index(") Exchange\n")]
+    assert "Join type: LeftAnti" in first_branch and "SortMergeJoin" not in written
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_finding_repeats_first_gives_the_same_lines_however_many_there_are(spark, awkward_tables, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+    raw = read_export(spark, awkward_tables)
+    cleaned, expected = clean_lines(raw, find_repeats_first=True), clean_lines(raw)
+    assert ("Broadcast" in plan_of(cleaned)) == (limit > 0)
+    assert cleaned.dtypes == expected.dtypes
+    assert_same_rows(rows_of(cleaned), rows_of(expected))
+
+
+def test_an_order_counts_for_each_of_its_items_but_is_not_shuffled_for_each(spark):
+    raw = export(spark, raw_line(1), raw_line(2, region=None), raw_line(3, region=None), raw_line(4, order_id="O2"))
+    segments = small_table(spark, "customer_id string, customer_name string, segment string")
+    totals = dashboard.page_totals(typed_lines(raw), segments, small_table(spark, "ds date, yhat double"))
+    assert not re.search(r"hashpartitioning\(page#\d+, item#\d+, order_id", plan_of(totals))
+    regions = rows_of(totals.where("page = 'regional'"), "item", "line_count", "orders", "sales")
+    assert set(regions) == {("West", 2, 2, 20), (None, 2, 1, 20)}
+    assert rows_of(totals.where("page = 'customers'"), "item", "line_count", "orders") == [(None, 4, 2)]
