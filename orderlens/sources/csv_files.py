@@ -22,6 +22,8 @@ _DIALECT = {
 }
 # A record beyond this can only come from a quote that was never closed.
 _MAX_RECORD_BYTES = 64 << 20
+# About 20 MB of order lines.
+RECORDS_PER_FILE = 100_000
 
 
 def read_typed_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
@@ -124,9 +126,14 @@ def read_numbered_lines(spark: SparkSession, path: str, ending: str | None = Non
 
 
 def csv_sink(rows: DataFrame, folder: str, name: str) -> str:
-    """Export ``rows`` as the CSV files of ``folder/name``, in place of an earlier export of that name."""
+    """Export ``rows`` as the CSV files of ``folder/name``, in place of an earlier export of that name.
+
+    Values may hold line breaks, so readers cannot split a file. A new one, with its own header, is therefore
+    started every ``RECORDS_PER_FILE`` rows, or as often as ``spark.sql.files.maxRecordsPerFile`` says if it is set.
+    """
     path = f"{folder}/{name}"
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", emptyValue="", lineSep="\n")
+    records = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or RECORDS_PER_FILE
+    rows.write.options(**_DIALECT, maxRecordsPerFile=records).csv(path, mode="overwrite", emptyValue="", lineSep="\n")
     return path
 
 

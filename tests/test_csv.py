@@ -71,6 +71,23 @@ def test_any_text_survives_an_export(spark, tmp_path):
     assert_same_rows(by_other_tool, expected)
 
 
+def test_one_large_partition_is_exported_as_files_that_many_tasks_read(spark, tmp_path, configure):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "concat('two\\nlines, ', id) AS text")
+    path = csv_files.csv_sink(rows, str(tmp_path), "large")
+    sizes = []
+    for part in Path(path).glob("*.csv"):
+        with open(part, newline="", encoding="utf-8") as file:
+            header, *records = csv.reader(file)
+        assert header == ["id", "text"]
+        sizes.append(len(records))
+    assert sorted(sizes) == [50_000, 100_000, 100_000]
+
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    read_back = csv_files.read_csv_export(spark, path, rows.schema)
+    assert read_back.rdd.getNumPartitions() == 3
+    assert rows.exceptAll(read_back).isEmpty()
+
+
 def test_a_new_export_replaces_the_old_one(spark, tmp_path):
     output = str(tmp_path / "out")
     ingest.csv_export_round_trip(spark, deliver(tmp_path / "old", "raw_order_lines", [raw_line(1)]), output)
