stream_order_lines_upsert: stop reshuffling deduplicated lines

Symptom: Keeping the line table current shuffled about ten times the bytes of its input.
Evidence: On 1.86M lines (0.06 GB), deduplication shuffled 279 MB, regrouping the same rows by id range 284 MB, and joining them to their corrections on reading 80 MB.
Fix: Write a batch in the id order that deduplication leaves, regroup by range only when compacting, and on reading join only the id ranges that hold a correction. Until compaction, lookups skip pages of a batch's files rather than whole files. stream_kpi_regional shares the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1197 -> 839 s, shuffle 6.70 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.72 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4459 -> 3738 s, shuffle 40.62 -> 17.68 GB, spill 11.05 -> 11.05 GB, read 9.71 -> 10.49 GB, longest task 47 -> 43 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1019 -> 804 s, shuffle 6.62 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.71 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,8 +1,9 @@
 """A cleaned, duplicate-free line table, and the regional mart on top of it, kept current from a stream.
 
 The table is a change log, and is itself the state. A batch appends only its new line ids and the corrections
-that beat the stored version; a resent copy writes nothing. Files are clustered by ranges of line ids, and since
-ids are handed out in sequence, looking up a batch's ids skips nearly all of them.
+that beat the stored version; a resent copy writes nothing. Files are sorted by line id, and compaction gives each
+range of ids files of its own. Since ids are handed out in sequence, looking up a batch's ids skips nearly all files,
+and in the others the pages of other ranges.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,13 +36,18 @@ def _skipping_columns() -> dict[str, Column]:
 
 
 def _clustered(lines: DataFrame) -> DataFrame:
-    return lines.withColumns(_skipping_columns()).hint("rebalance", "id_range").sortWithinPartitions("row_id")
+    """The lines in id order within each task, which is how deduplication leaves them, with the skipping columns."""
+    return lines.withColumns(_skipping_columns()).sortWithinPartitions("row_id")
 
 
-def _near(logged: DataFrame, lines: DataFrame, column: str) -> DataFrame:
-    """The logged rows that share the value of a skipping column with one of ``lines``."""
+def _is_near(lines: DataFrame, column: str) -> Column:
+    """Whether a logged row shares the value of a skipping column with one of ``lines``."""
     values = [value for (value,) in lines.select(_skipping_columns()[column]).distinct().collect()]
-    return logged.where(F.col(column).isin(values))
+    return F.col(column).isin(values)
+
+
+def _near(logged: DataFrame, lines: DataFrame, column: str) -> DataFrame:
+    return logged.where(_is_near(lines, column))
 
 
 def _current(versions: DataFrame, logged: DataFrame | None = None) -> DataFrame:
@@ -51,14 +57,23 @@ def _current(versions: DataFrame, logged: DataFrame | None = None) -> DataFrame:
     return versions.join(newest, "row_id", "left").where("revision = coalesce(newest, 0)").select(*versions.columns)
 
 
+def _compacted(versions: DataFrame) -> DataFrame:
+    return _clustered(_current(versions).hint("rebalance", "id_range"))
+
+
 def _line_log(spark: SparkSession, output: str) -> ChangeLog:
     schema = f"{LINE_SCHEMA.toDDL()}, {_LOG_COLUMNS}"
-    return ChangeLog(spark, f"{output}/order_lines", schema, lambda versions: _clustered(_current(versions)))
+    return ChangeLog(spark, f"{output}/order_lines", schema, _compacted)
 
 
 def read_order_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The line table: the least cleaned version seen so far of each line id."""
-    return _current(_line_log(spark, output).read()).select(*EXPORT_COLUMNS)
+    """The line table: the least cleaned version seen so far of each line id.
+
+    Only a range of ids with a correction can hold a replaced version, so the others are read without a join.
+    """
+    logged = _line_log(spark, output).read()
+    corrected = _is_near(logged.where("revision > 0"), "id_range")
+    return logged.where(~corrected).unionByName(_current(logged.where(corrected))).select(*EXPORT_COLUMNS)
 
 
 def _work_table(rows: DataFrame, output: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams must end up with the batch answer, however rows are cut into batches and wherever a run stops."""
 
 import random
+import re
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +14,17 @@ from orderlens.plans.shared_sql import DELAYED, TYPED
 from orderlens.streaming import monitors, order_lines
 from orderlens.streaming.runner import read_table_stream, run_until_caught_up
 from orderlens.streaming.sinks import ChangeLog
-from tests.support import assert_matches_sql, assert_same_rows, connect, deliver, fact, raw_line, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    connect,
+    deliver,
+    executed_plans,
+    fact,
+    plan_of,
+    raw_line,
+    rows_of,
+)
 
 
 def _stored_rows(folder: str, name: str) -> list[dict]:
@@ -117,6 +128,41 @@ def test_a_batch_writes_only_the_lines_that_it_adds_or_corrects(spark, inbox, ou
     assert sorted(sales) == [(row_id, 9 if row_id == 8 else 10) for row_id in range(102)]
 
 
+def test_lines_are_logged_from_the_shuffle_that_deduplicates_them(spark, inbox, output):
+    for ids in (range(50, 0, -1), range(100, 40, -1)):
+        source = deliver(inbox, "raw_order_lines", [raw_line(row_id) for row_id in ids])
+        plans = executed_plans(spark, partial(streams.stream_order_lines_upsert, spark, source, output))
+        (written,) = (plan for plan in plans if re.search(r"Arguments: \S*/order_lines/batches-", plan))
+        assert set(re.findall(r"hashpartitioning\((\w+)#", written)) == {"row_id"}
+        assert "row_number(), 1, Partial" in written
+    files = [pq.read_table(file)["row_id"].to_pylist() for file in Path(output).glob("order_lines/*/*.parquet")]
+    assert sum(map(len, files)) == 100 and all(ids == sorted(ids) for ids in files)
+
+
+def test_only_ranges_of_ids_with_a_correction_are_joined_when_read(spark, inbox, output, without_broadcast):
+    def upsert(*lines: dict):
+        return streams.stream_order_lines_upsert(spark, deliver(inbox, "raw_order_lines", lines), output)
+
+    upsert(raw_line(1), raw_line(2**30))
+    assert "Exchange" not in plan_of(upsert(raw_line(1), raw_line(2**30 + 1)))
+    corrected = upsert(raw_line(2**30, sales=9))
+    assert "Not(EqualTo(id_range,256))" in plan_of(corrected)
+    assert sorted(rows_of(corrected, "row_id", "sales")) == [(1, 10), (2**30, 9), (2**30 + 1, 10)]
+
+
+def test_the_line_table_takes_empty_batches_nulls_repeats_and_ids_of_any_size(spark, inbox, output):
+    def upsert(*lines: dict) -> list[tuple]:
+        table = streams.stream_order_lines_upsert(spark, deliver(inbox, "raw_order_lines", lines), output)
+        return sorted(rows_of(table, "row_id", "sales"))
+
+    assert upsert() == upsert(raw_line(None), raw_line(None), raw_line(0, order_id=" ")) == []
+    lines = [raw_line(-1, sales=None), raw_line(0, ship_mode=None), raw_line(2**62)]
+    assert upsert(*lines, *lines) == [(-1, None), (0, 10), (2**62, 10)]
+    assert upsert(raw_line(-1, sales=5), raw_line(0, sales=20)) == [(-1, 5), (0, 20), (2**62, 10)]
+    assert upsert(raw_line(-1, sales=4), *lines) == [(-1, 4), (0, 20), (2**62, 10)]
+    assert spark.read.parquet(f"{output}/quarantine").count() == 3
+
+
 def test_a_change_log_is_compacted_in_tiers_even_if_a_batch_is_replayed(spark, output):
     def newest(rows):
         return rows.groupBy("id").max("batch").toDF("id", "batch")
