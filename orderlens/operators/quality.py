@@ -106,17 +106,24 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def check_foreign_keys(star: Star) -> DataFrame:
-    """One row for each fact and each of its references that the dimension lacks."""
+def check_foreign_keys(star: Star, referenced: Star | None = None) -> DataFrame:
+    """One row for each fact and each of its references that the dimension lacks.
 
-    def orphans(constraint: str, key: str, dimension: DataFrame) -> DataFrame:
-        return lookup(star.fact_orders, {key: dimension.select(key)}, "left_anti").select(
+    ``referenced`` may hold the facts' distinct keys for each dimension. Those are then looked up at once, and the
+    facts are read only if one is missing.
+    """
+
+    def orphans(constraint: str, dimension: str) -> DataFrame:
+        key, suspects = PRIMARY_KEYS[dimension], star.fact_orders
+        known = getattr(star, dimension).select(key)
+        if referenced is not None:
+            missing = getattr(referenced, dimension).join(known.hint("merge"), key, "left_anti")
+            suspects = suspects if missing.count() else suspects.limit(0)
+        return lookup(suspects, {key: known}, "left_anti").select(
             "row_id", F.lit(constraint).alias("constraint_name"), F.col(key).alias("missing_id"), "sales"
         )
 
-    return orphans("fk_customer", "customer_id", star.dim_customers).unionByName(
-        orphans("fk_product", "product_id", star.dim_products)
-    )
+    return orphans("fk_customer", "dim_customers").unionByName(orphans("fk_product", "dim_products"))
 
 
 def _broken_keys(rows: DataFrame, key: str) -> DataFrame:

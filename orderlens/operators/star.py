@@ -65,6 +65,16 @@ def rows_with_keys(stored: Star, keys: Star) -> Star:
     return Star(*(rows.join(own, key, "left_semi") for rows, own, key in zip(stored, keys, PRIMARY_KEYS.values())))
 
 
+def rows_to_search(stored: Star, keys: Star) -> Star:
+    """Enough of the stored rows for a join that looks up ``keys``.
+
+    Keys that can be broadcast narrow a table before its shuffle. With more, that would only do the join twice, so
+    the whole table is merged. It is never broadcast, as it grows with every load.
+    """
+    tables = zip(rows_with_keys(stored, keys), keys, stored)
+    return Star(*(narrowed if fits_broadcast(own) else whole.hint("merge") for narrowed, own, whole in tables))
+
+
 def with_missing_references(star: Star) -> DataFrame:
     """The facts with a ``reason`` that names the dimensions which lack their key, or null if neither does."""
     known = {

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from orderlens.errors import DataQualityError
 from orderlens.operators import history, marts, quality, star
-from orderlens.operators.cleansing import loadable_lines, rejected_lines, with_delivery
+from orderlens.operators.cleansing import dedup_rows, loadable_lines, rejected_lines, with_delivery
 from orderlens.operators.csv_lines import LINE_KEY, stage_order_lines
+from orderlens.operators.joins import fits_broadcast
 from orderlens.schema import NOT_NULL_COLUMNS, PRIMARY_KEYS, Star
 from orderlens.session import bounded_tasks, in_background, materialized, run_together, small_table
 from orderlens.sources import storage
@@ -135,10 +136,24 @@ def star_schema_load(
     )
 
 
+def _dimension_keys(lines: DataFrame) -> list[DataFrame]:
+    """The distinct customer ids and the distinct product ids of loadable lines, from one scan."""
+    keys = ("customer_id", "product_id")
+    either = materialized(lines.groupingSets([[key] for key in keys], *keys).count().select(*keys))
+    return [either.select(key).dropna() for key in keys]
+
+
+def _line_ids(lines: DataFrame) -> DataFrame:
+    """The distinct line ids. If they are too many to broadcast, storing them would not spare a join its shuffle."""
+    # Unlike ``distinct``, this adds no hash table to the merge join that reads them.
+    ids = dedup_rows(lines.select("row_id", F.lit(0).alias("_any_order"))).select("row_id")
+    return materialized(ids) if fits_broadcast(ids) else ids
+
+
 def _distinct_keys(lines: DataFrame) -> Star:
-    """Each warehouse table's keys among the lines, stored so that the planner knows their size."""
-    keys = (partial(materialized, lines.select(key).distinct()) for key in PRIMARY_KEYS.values())
-    return Star(*run_together(lines.sparkSession, keys))
+    """Each warehouse table's keys among the lines. Any that may be broadcast are stored, so their size is known."""
+    references, ids = run_together(lines.sparkSession, (partial(find, lines) for find in (_dimension_keys, _line_ids)))
+    return Star(*references, ids)
 
 
 def _insert_unseen(lines: DataFrame, warehouse: str) -> dict[str, int]:
@@ -148,12 +163,12 @@ def _insert_unseen(lines: DataFrame, warehouse: str) -> dict[str, int]:
     def concerned() -> Star:
         return star.rows_with_keys(read_star(spark, warehouse), keys)
 
-    stored = concerned()
+    stored = star.rows_to_search(read_star(spark, warehouse), keys)
     with in_background(spark) as start:
         start(append_rows, star.dim_customers(lines, stored.dim_customers), warehouse, "dim_customers")
         start(append_rows, star.dim_products(lines, stored.dim_products), warehouse, "dim_products")
         offered = _row_counts(keys)
-    quality.require_no_violations(quality.check_foreign_keys(concerned()._replace(fact_orders=lines)))
+    quality.require_no_violations(quality.check_foreign_keys(concerned()._replace(fact_orders=lines), keys))
     append_rows(in_date_order(star.fact_orders(lines, stored.fact_orders)), warehouse, "fact_orders")
 
     quality.require_no_violations(quality.primary_key_violations(concerned()))

@@ -10,6 +10,7 @@ from orderlens import session
 from orderlens.operators import joins
 from orderlens.operators.joins import lookup
 from orderlens.operators.quality import primary_key_violations
+from orderlens.operators.star import rows_to_search
 from orderlens.plans import delay, explore, forecast, kpis, quality, warehouse
 from tests.support import assert_same_rows, deliver, executed_plans, fact, plan_of, raw_line, rows_of, star
 
@@ -114,6 +115,21 @@ def test_a_small_increment_filters_the_stored_facts_before_any_shuffle(spark, aw
     assert following == ["BroadcastHashJoin"] * 2
 
 
+def test_a_large_increment_is_read_once_per_table_key_check_and_count(spark, awkward_tables, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plans = executed_plans(spark, lambda: warehouse.star_incremental_load(spark, awkward_tables))
+    (staged,) = re.findall(r"Arguments: \S*/(orderlens-temporary-\w+), .*product_name", "".join(plans))
+    assert len(re.findall(f"Location: .*{staged}", "".join(plans))) == 3 + 2 + 2
+
+
+def test_a_stored_table_that_is_searched_whole_is_not_broadcast(spark):
+    stored, ids = star(spark, [fact(1)]), spark.range(10**9).toDF("row_id")
+    searched = rows_to_search(stored, stored._replace(fact_orders=ids)).fact_orders
+    assert re.findall(r"\n\(\d+\) (\w*Join)", plan_of(ids.join(searched, "row_id", "left_anti"))) == ["SortMergeJoin"]
+
+
 def test_a_larger_increment_is_sorted_by_more_tasks(spark, tmp_path, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", "1")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")

@@ -105,6 +105,37 @@ def test_an_incremental_load_inserts_only_unseen_keys_and_can_be_repeated(spark,
     assert read_facts(spark, source).count() == 1
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_an_increment_counts_each_loadable_key_once(spark, source, tmp_path, output, configure, threshold):
+    def load(name: str, *lines: dict) -> list[tuple]:
+        report = warehouse.star_incremental_load(spark, deliver(tmp_path / name, "raw_order_lines", lines), output)
+        return rows_of(report, "rows_inserted", "keys_skipped", "rows_after")
+
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    warehouse.start_warehouse(spark, source, output)
+    incomplete = [raw_line(None), raw_line(7, customer_id=None), raw_line(8, product_id=" ")]
+    assert load("empty") == load("incomplete", *incomplete) == [(0, 0, 1)] * 3
+    # The losing version of line 2 still brings its customer and its product, which share an id.
+    lines = [raw_line(1), raw_line(2), raw_line(2, customer_id="X", product_id="X")]
+    assert load("repeated", *lines, *lines, *incomplete) == [(1, 1, 2)] * 3
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_no_fact_is_inserted_if_a_dimension_lacks_its_key(spark, source, output, configure, monkeypatch, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr(warehouse.star, "dim_products", lambda *_: table(spark, "dim_products", []))
+    with pytest.raises(DataQualityError, match=r"constraints: fk_product \(3\)$"):
+        warehouse.star_incremental_load(spark, source, output)
+    assert read_facts(spark, output).count() == 1
+
+
+def test_a_key_stored_twice_fails_only_an_increment_that_has_it(spark, source, output, without_broadcast):
+    deliver(Path(source), "fact_orders", [fact(9), fact(9)])
+    assert rows_of(warehouse.star_incremental_load(spark, source, output))[-1] == ("fact_orders", 3, 2, 1, 5)
+    with pytest.raises(DataQualityError, match=r"pk_fact_orders \(1\)"):
+        warehouse.star_incremental_load(spark, deliver(Path(source), "raw_order_lines", [raw_line(9)]), output)
+
+
 def test_a_load_that_stopped_after_the_dimensions_is_completed_by_a_rerun(spark, source, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
