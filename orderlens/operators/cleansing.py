@@ -13,7 +13,7 @@ from orderlens.functions.dates import day_first_date, quarter_label
 from orderlens.functions.text import is_blank, null_if_empty, trimmed
 from orderlens.operators.joins import ids_fit_broadcast
 from orderlens.schema import DATE_COLUMNS, KEY_COLUMNS, NOT_NULL_COLUMNS
-from orderlens.session import materialized
+from orderlens.session import bounded_files, materialized
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -149,6 +149,10 @@ def rejected_lines(raw: DataFrame, required: Sequence[str] = KEY_COLUMNS) -> Dat
     return raw.withColumn("reason", _evaluated_once(reject_reason(raw, required))).where(F.isnotnull("reason"))
 
 
+def _repeated_ids(raw: DataFrame) -> DataFrame:
+    return materialized(raw.groupBy("row_id").count().where("count > 1").select("row_id").dropna())
+
+
 def clean_lines(raw: DataFrame, *, find_repeats_first: bool = False) -> DataFrame:
     """One cleaned row per line id.
 
@@ -157,13 +161,30 @@ def clean_lines(raw: DataFrame, *, find_repeats_first: bool = False) -> DataFram
     which usually keeps an order's lines together and so shrinks later aggregations too.
     """
     if find_repeats_first:
-        repeated = materialized(raw.groupBy("row_id").count().where("count > 1").select("row_id").dropna())
+        repeated = _repeated_ids(raw)
         if ids_fit_broadcast(repeated):
             single, contested = (raw.join(F.broadcast(repeated), "row_id", how) for how in ("left_anti", "left_semi"))
             return accepted_lines(single).unionByName(clean_lines(contested)).select(*raw.columns)
     return dedup_rows(accepted_lines(raw))
 
 
+def clean_and_rejected_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both ``clean_lines`` and ``rejected_lines`` of an export, with repeats found first.
+
+    One scan, run at once, sets aside the rows that are rejected or share their id, and only the latter are shuffled.
+    If the repeated ids are too many to broadcast, all rows are.
+    """
+    repeated = _repeated_ids(raw).toDF("_repeated")
+    if not ids_fit_broadcast(repeated):
+        return clean_lines(raw), rejected_lines(raw)
+    same_id = F.col("row_id") == F.col("_repeated")
+    single, marked = (raw.join(F.broadcast(repeated), same_id, how) for how in ("left_anti", "left"))
+    doubtful = marked.where(F.isnotnull("_repeated") | F.isnotnull(reject_reason(raw, KEY_COLUMNS)))
+    with bounded_files(raw.sparkSession):
+        set_aside = materialized(doubtful.drop("_repeated"))
+    return accepted_lines(single).unionByName(clean_lines(set_aside)), rejected_lines(set_aside)
+
+
 def enrich_lines(lines: DataFrame) -> DataFrame:
     """Add the six business fields: delivery days, delay flag, year, month, quarter and revenue band."""
     return lines.transform(with_delivery).transform(calendar_parts).transform(revenue_band)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from orderlens.errors import ConfigurationError, OrderLensError
 from orderlens.functions.numbers import total
 from orderlens.operators import csv_lines, marts
-from orderlens.operators.cleansing import clean_lines, enrich_lines, rejected_lines
+from orderlens.operators.cleansing import clean_and_rejected_lines, clean_lines, enrich_lines, rejected_lines
 from orderlens.operators.delay_models import RISK_PREDICTORS, etl_delay_score
 from orderlens.operators.joins import lookup
 from orderlens.operators.quality import require_not_null
 from orderlens.schema import EXPORT_COLUMNS, KEY_COLUMNS
-from orderlens.session import bounded_tasks, in_background, materialized
+from orderlens.session import bounded_by_size, in_background, materialized
 from orderlens.sources import storage
 from orderlens.sources.csv_files import csv_sink
 from orderlens.sources.database import jdbc_options, replace_database_tables
@@ -141,8 +141,8 @@ def run_etl(
     variant = "scored" if score_delays else "plain"
     with new_release(spark, source, output, variant, run_date=run_date, stop_after=stop_after) as release:
         raw = read_export(spark, source)
-        with bounded_tasks(spark, raw.count()):
-            release.write_main_tables(clean_lines(raw, find_repeats_first=True), rejected_lines(raw), score_delays)
+        with bounded_by_size(raw):
+            release.write_main_tables(*clean_and_rejected_lines(raw), score_delays)
     return release.main_tables
 
 

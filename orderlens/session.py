@@ -4,7 +4,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -40,6 +40,8 @@ SESSION_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 6
 
 ROWS_PER_PARTITION = 500_000
+# Holds no more rows than that, unless a whole row compresses to about 16 bytes.
+_FILE_BYTES_PER_PARTITION = 8 << 20
 # Spark counts these in compressed bytes. In a sort or a hash table, order lines and ids take about ten times that.
 _MAX_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 32 << 20,
@@ -47,6 +49,8 @@ _MAX_TASK_BYTES = {
     # A row group cannot be shared between the tasks that read it back.
     "parquet.block.size": 16 << 20,
 }
+# By default, Spark counts 4 MB for opening a file when it fills a split.
+_MAX_FILES_PER_TASK = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -77,14 +81,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
-    """Size the block's tasks for sorting ``row_count`` rows in memory: more rows get more tasks, not larger ones.
-
-    The sizes hold for the whole session until the block ends. Where the session's own are finer, they stay.
-    """
-    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    settings = {name: min(as_bytes(spark.conf.get(name, str(size))), size) for name, size in _MAX_TASK_BYTES.items()}
-    settings["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_PARTITION))
+def _applied(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
@@ -98,6 +95,31 @@ def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int = 0) -> Iterator[None]:
+    """Size the block's tasks for sorting ``row_count`` rows in memory: more rows get more tasks, not larger ones.
+
+    The sizes hold for the whole session until the block ends. Where the session's own are finer, they stay.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {name: min(as_bytes(spark.conf.get(name, str(size))), size) for name, size in _MAX_TASK_BYTES.items()}
+    settings["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_PARTITION))
+    with _applied(spark, settings):
+        yield
+
+
+def bounded_by_size(rows: DataFrame) -> AbstractContextManager[None]:
+    """``bounded_tasks`` for stored rows, going by the size of their files. Unlike a count, that takes no scan."""
+    with _applied(rows.sparkSession, {"spark.sql.files.maxPartitionBytes": _FILE_BYTES_PER_PARTITION}):
+        partitions = rows.rdd.getNumPartitions()
+    return bounded_tasks(rows.sparkSession, partitions * ROWS_PER_PARTITION)
+
+
+def bounded_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write files of which a bounded task reads at most ``ROWS_PER_PARTITION`` rows, however well they compress."""
+    return _applied(spark, {"spark.sql.files.maxRecordsPerFile": ROWS_PER_PARTITION // _MAX_FILES_PER_TASK})
+
+
 def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows, or none, as a table that lives in the plan: reading it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

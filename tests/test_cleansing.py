@@ -3,10 +3,10 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from orderlens.operators import cleansing
+from orderlens.operators import cleansing, joins
 from orderlens.operators.quality import require_not_null
 from orderlens.session import small_table
-from tests.support import day, export, plan_of, raw_line, rows_of
+from tests.support import assert_same_rows, day, export, plan_of, raw_line, rows_of
 
 
 def test_trimming_removes_ascii_white_space_only(spark):
@@ -71,6 +71,18 @@ def test_rejected_rows_keep_their_values_and_get_a_reason(spark):
     assert cleansing.loadable_lines(raw).isEmpty()
 
 
+@pytest.mark.parametrize(("copies", "limit"), [(0, 10), (1, 10), (2, 10), (2, 0)])
+def test_setting_rows_aside_changes_neither_the_cleaned_nor_the_rejected_lines(spark, monkeypatch, copies, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+    versions = [raw_line(1, 2), raw_line(1, 1, city=" Sampleton"), raw_line(1, 0, product_id=None)]
+    lines = [*versions, raw_line(None), raw_line(2, order_date=" soon"), raw_line(3, None, segment=None)] * copies
+    raw = export(spark, *lines)
+    cleaned, rejected = cleansing.clean_and_rejected_lines(raw)
+    for actual, expected in ((cleaned, cleansing.clean_lines(raw)), (rejected, cleansing.rejected_lines(raw))):
+        assert actual.dtypes == expected.dtypes
+        assert_same_rows(rows_of(actual), rows_of(expected))
+
+
 def test_a_null_key_stops_a_write(spark, tmp_path):
     checked = require_not_null(export(spark, raw_line(order_id=None)), ["row_id", "order_id"])
     with pytest.raises(PySparkException, match="order_id holds a null"):

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from orderlens.sources.database import JDBC_SETTING_PREFIX
 from orderlens.sources.releases import current_release, read_published
 from orderlens.sources.run_log import read_run_log
 from orderlens.sources.tables import input_fingerprint
-from tests.support import assert_same_rows, day, deliver, export, raw_line, rows_of
+from tests.support import assert_same_rows, day, deliver, executed_plans, export, raw_line, rows_of
 
 
 @pytest.fixture
@@ -43,6 +44,14 @@ def test_a_run_publishes_tables_exports_and_quarantine(spark, source, output):
     assert set(rows_of(read_run_log(spark, output), "run_date")) == {(day("2019-01-02"),)}
 
 
+def test_a_run_scans_the_ids_of_the_export_once_and_its_rows_twice(spark, source, output, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plans = "".join(executed_plans(spark, lambda: refresh.run_etl(spark, source, output)))
+    scans = re.findall(r"Location: .*raw_order_lines.*\n(?:PushedFilters.*\n)?ReadSchema: struct<(row_id.*|)>", plans)
+    assert sorted(columns.count(":") for columns in scans) == [1, 18, 18]
+
+
 def test_a_stopped_run_publishes_nothing_and_the_restart_keeps_its_work(spark, source, output):
     with pytest.raises(refresh.RunStopped):
         refresh.run_etl(spark, source, output, stop_after="order_lines")

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import session
-from orderlens.operators import joins
+from orderlens.operators import cleansing, joins
 from orderlens.operators.joins import lookup
 from orderlens.operators.quality import primary_key_violations
 from orderlens.operators.star import rows_to_search
 from orderlens.plans import delay, explore, forecast, kpis, quality, warehouse
+from orderlens.sources.tables import read_export
 from tests.support import assert_same_rows, deliver, executed_plans, fact, plan_of, raw_line, rows_of, star
 
 
@@ -153,6 +154,20 @@ def test_task_bounds_keep_finer_settings_and_end_with_their_block(spark, configu
     assert spark.conf.getAll == before
 
 
+def test_larger_files_get_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_PARTITION", 100)
+    (tmp_path / "lines.txt").write_text("line\n" * 800)
+    with session.bounded_by_size(spark.read.text(str(tmp_path / "lines.txt"))):
+        assert session.shuffle_partitions(spark) == 40
+
+
+def test_copies_of_a_hot_line_are_set_aside_in_files_of_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 80)
+    raw, before = read_export(spark, deliver(tmp_path, "raw_order_lines", [raw_line()] * 100)), spark.conf.getAll
+    _, rejected = cleansing.clean_and_rejected_lines(raw)
+    assert len(rejected.inputFiles()) == 10 and spark.conf.getAll == before
+
+
 def test_keys_are_verified_without_hash_tables_and_thinned_before_the_shuffle(spark):
     facts = [fact(row_id) for row_id in (1, 2, 2, 3, 3, 3, 3, None, None, None)]
     violations = primary_key_violations(star(spark, facts))
